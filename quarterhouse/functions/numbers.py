@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 # Digits with an optional sign between optional spaces, as in an HTTP header or a JSON string.
 SPACED_INTEGER = r"\A *+[+-]?[0-9]++ *\z"
 
-_INTEGER = r"\A\s*+[+-]?[0-9]++\s*\z"
-_DECIMAL = r"\A\s*+(?:[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity)\s*\z"
+_INTEGER = r"\A\s*[+-]?\d+\s*\z"
+_DECIMAL = r"\A\s*(?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|NaN|-?Infinity)\s*\z"
 
 
 def is_int(text: Column) -> Column:
     """Whether a text is a run of digits that fits 32 bits. Never null."""
-    return text.rlike(_INTEGER) & text.try_cast("int").isNotNull()
+    number = text.try_cast("int")
+    # Four bytes that make a four-digit number hold nothing but digits, so ordinary years skip the pattern.
+    is_plain = (F.octet_length(text) == 4) & (number >= 1000)
+    return is_plain.eqNullSafe(True) | (number.isNotNull() & text.rlike(_INTEGER))
 
 
 def is_double(text: Column) -> Column:

@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 # The characters that table formats refuse in a column name.
 UNSTORABLE_CHARACTERS = " ,;{}()\n\t="
 
-_OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+# The characters with the Unicode White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def named(name: str) -> Column:
@@ -21,11 +25,8 @@ def quoted(name: str) -> str:
 
 def strip_white_space(text: Column) -> Column:
     """Remove leading and trailing Unicode white space, tabs and no-break spaces included."""
-    trimmed = F.trim(text)
-    first, last = F.ascii(trimmed), F.ascii(F.substring(trimmed, -1, 1))
-    # Nearly all texts have visible ASCII at both ends once spaces are gone, and can skip the pattern.
-    plain = first.between(ord("!"), ord("~")) & last.between(ord("!"), ord("~"))
-    return F.when(plain, trimmed).otherwise(F.regexp_replace(text, _OUTER_WHITE_SPACE, ""))
+    # Plain trimming is far cheaper per character, and it leaves only the two ends to look up.
+    return F.btrim(F.trim(text), F.lit(WHITE_SPACE))
 
 
 def empty_as_null(text: Column) -> Column:

@@ -14,8 +14,8 @@ Result = TypeVar("Result")
 
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session in UTC. The master and the resources come from ``settings`` or spark-submit."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.sql.adaptive.enabled": "true"}
+    """Return a session in UTC without a web page. Master and resources come from ``settings`` or spark-submit."""
+    defaults = {"spark.sql.session.timeZone": "UTC", "spark.sql.adaptive.enabled": "true", "spark.ui.enabled": "false"}
     return SparkSession.builder.appName("quarterhouse").config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
