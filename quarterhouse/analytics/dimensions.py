@@ -42,7 +42,8 @@ def final_successors(raw_series: DataFrame) -> DataFrame:
     return ends.toDF("series_id", "final_id", "hops", "outcome")
 
 
-def wider_sectors(raw_sectors: DataFrame) -> DataFrame:
-    """Each ``sector_code`` with every other code above it, once, as ``wider_code``."""
+def covering_sectors(raw_sectors: DataFrame) -> DataFrame:
+    """Each ``sector_code`` that has a parent, with itself and every code above it, once, as ``covering_code``."""
     links = raw_sectors.select(F.trim("sector_code").alias("source"), F.trim("parent_code").alias("target")).dropna()
-    return transitive_closure(links).where(F.col("source") != F.col("target")).toDF("sector_code", "wider_code")
+    pairs = transitive_closure(links.union(links.select("source", "source")))
+    return pairs.toDF("sector_code", "covering_code")

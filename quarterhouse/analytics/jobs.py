@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from quarterhouse.analytics import dimensions, fits, population, quarterly, totals
 from quarterhouse.config import Settings
-from quarterhouse.functions.periods import FIRST_QUARTER
 from quarterhouse.layers import current, silver
 from quarterhouse.session import checkpointed
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
@@ -63,20 +62,20 @@ def sector_tree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarterly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every current value its change on the quarter, its change on the year and a moving average."""
-    return quarterly.growth(current.quarters(read_table(spark, data_dir, "raw_observations")))
+    return quarterly.growth(current.years(read_table(spark, data_dir, "raw_observations")))
 
 
 def index_rebase(spark: SparkSession, data_dir: str, base_year: int = 2017) -> DataFrame:
     """Put all index series on a common base year of 100, so that their levels can be compared."""
     raw, series = read_tables(spark, data_dir, "raw_observations", "raw_series")
-    indexes = current.of_series_with(current.quarters(raw), series, "duration_code", INDEX_LEVEL)
+    indexes = current.of_series_with(current.years(raw), series, "duration_code", INDEX_LEVEL)
     return quarterly.rebased(indexes, base_year)
 
 
 def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate and remove the quarterly pattern of the series that the publisher leaves unadjusted."""
     raw, series = read_tables(spark, data_dir, "raw_observations", "raw_series")
-    return quarterly.seasonally_adjusted(current.of_series_with(current.quarters(raw), series, "seasonal", UNADJUSTED))
+    return quarterly.seasonally_adjusted(current.of_series_with(current.years(raw), series, "seasonal", UNADJUSTED))
 
 
 def population_stats_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,14 +100,15 @@ def series_population_regression(spark: SparkSession, data_dir: str) -> DataFram
 
 def series_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a linear trend to every series: its yearly drift and how much of its movement that explains."""
-    return fits.trends(current.quarters(read_table(spark, data_dir, "raw_observations")))
+    return fits.trends(current.per_quarter(current.years(read_table(spark, data_dir, "raw_observations"))))
 
 
 def correlation_with_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how closely every other series moves with the headline series."""
-    quarters = current.quarters(read_table(spark, data_dir, "raw_observations"))
-    is_headline = F.col("series_id") == Settings(spark).headline_series
-    return fits.correlations(quarters.where(~is_headline), checkpointed(quarters.where(is_headline)))
+    raw, headline = read_table(spark, data_dir, "raw_observations"), Settings(spark).headline_series
+    target = checkpointed(current.years(silver.lines_of_series(raw, headline)))
+    others = current.years(raw.where(F.trim("series_id") != headline))
+    return fits.correlations(current.per_quarter(others), current.per_quarter(target))
 
 
 def _population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,5 +116,5 @@ def _population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_quarters_and_national_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    values = current.quarters(read_table(spark, data_dir, "raw_observations"), [FIRST_QUARTER])
+    values = current.first_quarters(read_table(spark, data_dir, "raw_observations"))
     return values, population.national_by_year(_population(spark, data_dir), Settings(spark).national_document)

@@ -1,60 +1,78 @@
 """Transforming each series along its quarters.
 
-The input is the current quarters, at most four per series and year, so a window over a series is bounded
-by the calendar. Frames are ranges of calendar quarters: an older value never stands in for a missing one.
+The input is the current values with one row per series and year, so a window over a series is bounded by
+the calendar. The output has a row per quarter. An older value never stands in for a missing one.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterhouse.functions.periods import QUARTER_COLUMNS, QUARTERS, quarter_index
+from quarterhouse.functions.periods import QUARTER_COLUMNS
+from quarterhouse.layers.current import per_quarter
 
 _SMALLEST_BASE = 0.000001
+_TREND_WEIGHTS = (1, 2, 2, 2, 1)
 
 
-def growth(quarters: DataFrame) -> DataFrame:
-    """Add the change on the quarter, the change on the year and the mean of the last four quarters."""
-    year_ago = _sum_of_quarters(-4, -4)
-    year_change = F.col("value") - year_ago
-    return quarters.withColumn("quarter", quarter_index()).select(
-        *quarters.columns,
-        (F.col("value") - _sum_of_quarters(-1, -1)).alias("quarter_change"),
-        year_change.alias("year_change"),
-        F.try_divide(100 * year_change, F.abs(year_ago)).alias("year_change_pct"),
-        (_sum_of_quarters(-3, 0) / 4).alias("four_quarter_mean"),
-    )
+def growth(years: DataFrame) -> DataFrame:
+    """Each value with its change on the quarter, its change on the year and the mean of the last four."""
+    values = _elements("year_before") + _own_quarters()
+
+    def changes(no: int) -> dict[str, Column]:
+        year_ago, *last_four = values[no : no + 5]
+        value = last_four[-1]
+        return {
+            "quarter_change": value - last_four[-2],
+            "year_change": value - year_ago,
+            "year_change_pct": F.try_divide(100 * (value - year_ago), F.abs(year_ago)),
+            "four_quarter_mean": sum(last_four) / 4,
+        }
+
+    return per_quarter(years.withColumn("year_before", _quarters_of_year(-1)), changes)
 
 
-def rebased(quarters: DataFrame, base_year: int) -> DataFrame:
-    """Add each series' mean of a complete base year, and its values as percentages of that."""
-    series, in_base_year = Window.partitionBy("series_id"), F.when(F.col("year") == base_year, F.col("value"))
-    base = F.when(F.count(in_base_year).over(series) == len(QUARTERS), F.avg(in_base_year).over(series))
-    usable_base = F.when(F.col("base_value") >= _SMALLEST_BASE, F.col("base_value"))
-    return quarters.withColumn("base_value", base).withColumn("rebased", 100 * F.col("value") / usable_base)
+def rebased(years: DataFrame, base_year: int) -> DataFrame:
+    """Each value with its series' mean of a complete base year, and as a percentage of that."""
+    base_mean = F.when(F.col("year") == base_year, sum(_own_quarters()) / 4)
+    based = years.withColumn("base_value", F.max(base_mean).over(Window.partitionBy("series_id")))
+    base = F.col("base_value")
+    divisor = F.when(base >= _SMALLEST_BASE, base)
+    return per_quarter(based, lambda no: {"base_value": base, "rebased": 100 * _own_quarters()[no] / divisor})
 
 
-def seasonally_adjusted(quarters: DataFrame) -> DataFrame:
-    """Classical additive decomposition: add ``trend``, ``seasonal_part`` and ``adjusted``.
+def seasonally_adjusted(years: DataFrame) -> DataFrame:
+    """Classical additive decomposition: each value with its ``trend``, ``seasonal_part`` and ``adjusted``.
 
-    The trend is the mean of the two four-quarter means around a quarter, which weighs five quarters
-    1, 2, 2, 2, 1. A period's effect is its mean distance from the trend, and the effects sum to zero.
+    The trend is a weighted mean of the five quarters around a value. A period's effect is its mean distance
+    from the trend, shifted so that the four effects sum to zero.
     """
-    series, period = Window.partitionBy("series_id"), F.col("period")
-    effects = {
-        name: F.avg(F.when(period == quarter, F.col("value") - F.col("trend"))).over(series)
-        for quarter, name in QUARTER_COLUMNS.items()
-    }
-    own_effect = F.coalesce(*[F.when(period == quarter, F.col(name)) for quarter, name in QUARTER_COLUMNS.items()])
-    return (
-        quarters.withColumn("quarter", quarter_index())
-        .withColumn("trend", (_sum_of_quarters(-2, 1) + _sum_of_quarters(-1, 2)) / 8)
-        .withColumns(effects)
-        .withColumn("seasonal_part", own_effect - sum(map(F.col, effects)) / len(effects))
-        .select(*quarters.columns, "trend", "seasonal_part", (F.col("value") - F.col("seasonal_part")).alias("adjusted"))
+    own, trends, effects = _own_quarters(), _elements("trends"), _elements("effects")
+    values = _elements("year_before")[2:] + own + _elements("year_after")[:2]
+    centred = [sum(weight * value for weight, value in zip(_TREND_WEIGHTS, values[no:])) for no in range(4)]
+    series = Window.partitionBy("series_id")
+    decomposed = (
+        years.withColumns({"year_before": _quarters_of_year(-1), "year_after": _quarters_of_year(1)})
+        .withColumn("trends", F.array(*[total / sum(_TREND_WEIGHTS) for total in centred]))
+        .withColumn("effects", F.array(*[F.avg(value - trend).over(series) for value, trend in zip(own, trends)]))
     )
 
+    def parts(no: int) -> dict[str, Column]:
+        seasonal_part = effects[no] - sum(effects) / 4
+        return {"trend": trends[no], "seasonal_part": seasonal_part, "adjusted": own[no] - seasonal_part}
+
+    return per_quarter(decomposed, parts)
+
+
+def _own_quarters() -> list[Column]:
+    return [F.col(name) for name in QUARTER_COLUMNS.values()]
+
+
+def _elements(four_values: str) -> list[Column]:
+    return [F.col(four_values)[no] for no in range(4)]
+
 
-def _sum_of_quarters(first: int, last: int) -> Column:
-    """The sum of the values from ``first`` to ``last`` quarters away; null if any of them is missing."""
-    frame = Window.partitionBy("series_id").orderBy("quarter").rangeBetween(first, last)
-    return F.when(F.count("*").over(frame) == last - first + 1, F.sum("value").over(frame))
+def _quarters_of_year(step: int) -> Column:
+    """The four values of the next (1) or the previous (-1) calendar year; null if the series lacks it."""
+    in_time = Window.partitionBy("series_id").orderBy("year")
+    is_adjacent = F.lead("year", step).over(in_time) == F.col("year").cast("bigint") + step
+    return F.when(is_adjacent, F.lead(F.array(*_own_quarters()), step).over(in_time))

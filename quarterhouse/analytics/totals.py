@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterhouse.analytics.dimensions import wider_sectors
+from quarterhouse.analytics.dimensions import covering_sectors
 from quarterhouse.functions.periods import QUARTER_COLUMNS, is_quarter
 from quarterhouse.layers import current, gold
 from quarterhouse.operators.ranking import top_per_group
@@ -70,7 +70,6 @@ def rolled_up_sectors(years: DataFrame, raw_series: DataFrame, raw_sectors: Data
         F.sum("quarter_count").alias("value_count"),
         F.sum("total_value").alias("total_value"),
     )
-    passed_up = lookup_join(own, wider_sectors(raw_sectors), ["sector_code"], "inner")
-    passed_up = passed_up.withColumn("sector_code", F.col("wider_code")).drop("wider_code")
+    passed_up = lookup_join(own, covering_sectors(raw_sectors), ["sector_code"])
     sums = [F.sum(name).alias(name) for name in own.columns if name not in group]
-    return own.unionByName(passed_up).groupBy(*group).agg(*sums)
+    return passed_up.withColumn("sector_code", F.coalesce("covering_code", "sector_code")).groupBy(*group).agg(*sums)

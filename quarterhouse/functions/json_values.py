@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quarterhouse.functions.numbers import SPACED_INTEGER
+_NUMBER_OR_QUOTED_INTEGER = r'\A(?:" *(?=[+-]?\d+ *"\z))?([+-]?\d[^ "]*)'
 
 
 def is_json_string(value: Column) -> Column:
@@ -11,17 +11,12 @@ def is_json_string(value: Column) -> Column:
     return F.schema_of_variant(value) == "STRING"
 
 
-def is_json_number(value: Column) -> Column:
-    """Whether a value is a JSON number."""
-    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-
-
 def is_json_count(value: Column) -> Column:
     """Whether a value is a JSON number that is whole and not negative, however it is written."""
+    # Spark writes a number without trailing zeros, unless it came with an exponent or has very many digits.
     number = value.try_cast("double")
-    return F.when(F.schema_of_variant(value) == "DOUBLE", (number >= 0) & (number == F.rint(number))).otherwise(
-        is_json_number(value) & value.try_cast("string").rlike(r"\A[0-9]+\z")
-    )
+    is_whole_double = (F.schema_of_variant(value) == "DOUBLE") & (number >= 0) & (number == F.rint(number))
+    return F.to_json(value).rlike(r"\A\d+\z") | is_whole_double
 
 
 def json_integer(value: Column) -> Column:
@@ -29,10 +24,12 @@ def json_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def lenient_number(value: Column, data_type: str) -> Column:
-    """A JSON number, or a string holding an integer, as the given type; null if it does not fit.
+def number_text(value: Column) -> Column:
+    """The text of a JSON number, or of a string that holds an integer; null for anything else."""
+    return F.get(F.regexp_extract_all(F.to_json(value), F.lit(_NUMBER_OR_QUOTED_INTEGER), 1), 0)
+
 
-    Integer types cut fractions toward zero.
-    """
-    readable = value.try_cast("string").rlike(SPACED_INTEGER) | is_json_number(value)
-    return F.when(readable, value.try_cast(data_type))
+def truncated(number: Column) -> Column:
+    """A :func:`number_text` as a bigint, with its fraction cut toward zero; null if it does not fit."""
+    with_exponent = number.try_cast("double").try_cast("bigint")
+    return F.when(number.contains("E"), with_exponent).otherwise(F.substring_index(number, ".", 1).try_cast("bigint"))

@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _REST_OF_TAG = rf"(?:[^>=]++|=\s*+{_VALUE})*+(?:>|\z)"
-_COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))"
-_SCRIPT, _STYLE = (rf"<{tag}(?=[\s/>]).*?(?:</{tag}(?=[\s/>])[^>]*+>|\z)" for tag in ("script", "style"))
-_MARKUP = rf"(?>{_COMMENT}|{_SCRIPT}|{_STYLE}|</?[a-z]{_REST_OF_TAG})"
-_ANCHOR_TAG = rf"<a(?=[\s/>]){_REST_OF_TAG}"
+_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))"
+_SCRIPT, _STYLE = (rf"{tag}(?=[\s/>]).*?(?:</{tag}(?=[\s/>])[^>]*+>|\z)" for tag in ("script", "style"))
+_MARKUP = rf"<(?>{_COMMENT}|{_SCRIPT}|{_STYLE}|/?[a-z]{_REST_OF_TAG})"
+_BEFORE_ANCHOR = rf"(?:[^<]++|(?!<a[\s/>])(?:{_MARKUP}|<))*+"
 _ANCHOR_CONTENT = rf"(?:[^<]++|(?!</?a[\s/>])(?:{_MARKUP}|<))*+"
+_NEXT_ANCHOR = rf"(?is){_BEFORE_ANCHOR}(<a{_REST_OF_TAG}{_ANCHOR_CONTENT})?"
 
-_ANCHOR_OR_MARKUP = rf"(?is)({_ANCHOR_TAG}{_ANCHOR_CONTENT})|{_MARKUP}"
 _OTHER_ATTRIBUTE = rf"(?!href[\s/>=])[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
-_HREF = rf"(?is)\A<a(?:[\s/]++|{_OTHER_ATTRIBUTE})*+href\s*+=\s*+({_VALUE})"
-_QUOTED = r"""(?s)\A(["'])(.*)\1\z"""
+_INSIDE_VALUE = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
+_HREF = rf"(?is)\A<a(?:[\s/]++|{_OTHER_ATTRIBUTE})*+href\s*+=\s*+{_INSIDE_VALUE}"
 _ENTITY = r"\A&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z][A-Za-z0-9]*+(?:;|(?!=)))"
 
 _NAMED_ENTITIES = json.dumps(html.entities.html5)
@@ -31,24 +31,23 @@ _NAMED_ENTITIES = json.dumps(html.entities.html5)
 _RENUMBERED = {number: html.unescape(f"&#{number};") for number in range(0x80, 0xA0)}
 
 
-def anchors(page: Column | str) -> Column:
-    """The anchors of a page, each as its start tag followed by its content."""
-    return F.array_remove(F.regexp_extract_all(page, F.lit(_ANCHOR_OR_MARKUP), 1), "")
+def links(page: Column | str) -> Column:
+    """The anchors of a page in their order, each with its ``href``, empty if it has none, and its ``text``.
 
+    The text is what the anchor shows, nested elements included. Entities are left to :func:`decode_entities`.
+    """
 
-def anchor_href(anchor: Column) -> Column:
-    """An anchor's href with entities decoded; empty if it has none."""
-    return decode_entities(F.regexp_replace(F.regexp_extract(anchor, _HREF, 1), _QUOTED, "$2"))
+    def link(anchor: Column) -> Column:
+        href, text = F.regexp_extract(anchor, _HREF, 1), F.regexp_replace(anchor, f"(?is){_MARKUP}", "")
+        return F.struct(href.alias("href"), text.alias("text"))
 
-
-def anchor_text(anchor: Column) -> Column:
-    """The text that an anchor shows, nested elements included."""
-    return decode_entities(F.regexp_replace(anchor, f"(?is){_MARKUP}", ""))
+    return F.transform(F.array_remove(F.regexp_extract_all(page, F.lit(_NEXT_ANCHOR), 1), ""), link)
 
 
 def decode_entities(text: Column) -> Column:
     """Replace named and numbered entities by their characters, as HTML does in an attribute value."""
-    return F.array_join(F.transform(F.split(text, "(?=&)"), _decode_leading_entity), "")
+    decoded = F.array_join(F.transform(F.split(text, "(?=&)"), _decode_leading_entity), "")
+    return F.when(text.contains("&"), decoded).otherwise(text)
 
 
 def _decode_leading_entity(piece: Column) -> Column:

@@ -22,6 +22,16 @@ def quarter_index(year: str = "year", period: str = "period") -> Column:
     return F.col(year).cast("bigint") * 4 + F.substring(period, 2, 2).try_cast("int") - 1
 
 
+def year_of_index(index: Column) -> Column:
+    """The year of the quarter with this :func:`quarter_index`."""
+    return F.shiftright(index, 2).cast("int")
+
+
+def period_of_index(index: Column) -> Column:
+    """The period code of the quarter with this :func:`quarter_index`."""
+    return F.lit(list(QUARTERS))[F.pmod(index, 4).cast("int")]
+
+
 def year_start(year: int) -> Column:
     """The first instant of a calendar year."""
     return F.lit(f"{year:04d}-01-01").cast("timestamp_ntz")

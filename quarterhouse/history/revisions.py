@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.numbers import is_finite
-from quarterhouse.functions.periods import is_quarter, year_start
+from quarterhouse.functions.periods import QUARTERS, year_start
 from quarterhouse.layers import current, gold
 from quarterhouse.layers.current import OBSERVATION_KEY, RELEASE_ORDER
 from quarterhouse.operators.versions import versions
@@ -22,7 +22,7 @@ def first_and_last_values(raw: DataFrame) -> DataFrame:
     """Per quarter, ``first_value`` with its ``footnote_codes`` and ``last_value``, among finite releases."""
     first = F.min(F.struct(*RELEASE_ORDER, "value", "footnote_codes"))
     last = F.max(F.struct(*RELEASE_ORDER, "value"))
-    quarters = current.releases(raw).where(is_quarter() & is_finite("value")).groupBy(*OBSERVATION_KEY)
+    quarters = current.releases(raw, periods=QUARTERS).where(is_finite("value")).groupBy(*OBSERVATION_KEY)
     return quarters.agg(
         first.value.alias("first_value"), first.footnote_codes.alias("footnote_codes"), last.value.alias("last_value")
     )
@@ -44,18 +44,24 @@ def sizes_by_measure(raw: DataFrame, raw_series: DataFrame) -> DataFrame:
 def best_years_as_known(raw: DataFrame, vintages: Sequence[int]) -> DataFrame:
     """Each series' best year on the values that had landed when each of these years began.
 
-    All vintages are columns of one aggregation, so the observations are read and shuffled once.
+    All vintages come from one aggregation per series and year, so the observations are read and shuffled once.
     """
-    landed, columns = F.col("landed_at"), [str(vintage) for vintage in vintages]
-    releases = current.releases(raw, "landed_at").where(is_quarter() & (landed < year_start(max(vintages))))
-    known = releases.groupBy(*OBSERVATION_KEY).agg(
-        *[current.latest_finite_value(landed < year_start(vintage)).alias(str(vintage)) for vintage in vintages]
-    )
-    values = known.unpivot(["series_id", "year"], columns, "vintage", "value").where(F.col("value").isNotNull())
-    totals = values.groupBy(F.col("vintage").cast("int").alias("vintage"), "series_id", "year").agg(
-        F.sum("value").alias("total_value"), F.count("*").cast("int").alias("quarter_count")
-    )
-    return gold.best_years(totals, ["vintage"])
+    landed, period = F.col("landed_at"), F.col("period")
+
+    def as_known(vintage: int) -> Column:
+        known = landed < year_start(vintage)
+        values = [current.latest_finite_value((period == quarter) & known) for quarter in QUARTERS]
+        return F.struct(
+            F.lit(vintage).alias("vintage"),
+            sum(map(F.zeroifnull, values)).alias("total_value"),
+            sum(value.isNotNull().cast("int") for value in values).alias("quarter_count"),
+        )
+
+    releases = current.releases(raw.where(landed < year_start(max(vintages))), "landed_at", periods=QUARTERS)
+    years = releases.groupBy("series_id", "year").agg(F.array(*map(as_known, vintages)).alias("vintages"))
+    totals = years.repartition("series_id").select("series_id", "year", F.inline_outer("vintages"))
+    best = gold.best_years(totals.where(F.col("quarter_count") > 0), ["vintage"])
+    return best.select("vintage", "series_id", "year", "total_value", "quarter_count")
 
 
 def best_year_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.http import answered
-from quarterhouse.functions.markup import anchor_href, anchor_text, anchors
+from quarterhouse.functions.markup import decode_entities, links
 from quarterhouse.functions.paths import folder_of, last_segment, sibling_url, site_of
 from quarterhouse.functions.text import byte_size
 from quarterhouse.operators.graphs import breadth_first
 from quarterhouse.operators.ranking import latest
 from quarterhouse.operators.skew import lookup_join
-from quarterhouse.operators.timeline import Timeline, nearest
+from quarterhouse.operators.timeline import Timeline, neighbour
 
 # The names and the link text by which a directory page points upwards instead of at a file.
 NAVIGATION_NAMES = ("pub", "time.series", "pr")
@@ -27,11 +27,8 @@ def is_usable() -> Column:
 
 def listed_names() -> Column:
     """The distinct file names that the page in ``html`` links to, in code-point order."""
-
-    def link(anchor: Column) -> Column:
-        return F.when(~anchor_text(anchor).contains(PARENT_LINK_TEXT), anchor_href(anchor))
-
-    hrefs = F.filter(F.transform(anchors("html"), link), lambda href: ~href.startswith("?"))
+    downwards = F.filter(links("html"), lambda link: ~decode_entities(link.text).contains(PARENT_LINK_TEXT))
+    hrefs = F.filter(F.transform(downwards.href, decode_entities), lambda href: ~href.startswith("?"))
     return F.sort_array(F.array_except(F.transform(hrefs, last_segment), F.lit(["", *NAVIGATION_NAMES])))
 
 
@@ -57,7 +54,7 @@ def newest_listings(listings: DataFrame) -> DataFrame:
 def changes_between_visits(listings: DataFrame) -> DataFrame:
     """The names that each usable listing adds to or removes from its folder's previous usable one."""
     visits = listings.where(is_usable()).select("folder", *VISIT_ORDER, listed_names().alias("names"))
-    pairs = Timeline.of(visits, ["folder"], VISIT_ORDER).before(earlier=nearest(F.col("names"))).rows()
+    pairs = Timeline.of(visits, ["folder"], VISIT_ORDER).before(earlier=neighbour(F.col("names"))).rows()
     changes = F.create_map(
         F.lit("ADDED"), F.array_except("names", "earlier"), F.lit("REMOVED"), F.array_except("earlier", "names")
     )
@@ -83,14 +80,15 @@ def unlisted_files(landed: DataFrame, listings: DataFrame) -> DataFrame:
 
 def crawl_depths(listings: DataFrame) -> DataFrame:
     """How many links each logged page is from its site's root, and which page leads to it."""
-    pages = latest(listings.where(is_usable()), ["url"], VISIT_ORDER).withColumn("site", site_of("url"))
-    hrefs = F.array_distinct(F.transform(anchors("html"), anchor_href))
+    visits, site = listings.where(is_usable()), site_of("url").alias("site")
+    hrefs = F.array_distinct(F.transform(links("html").href, decode_entities))
     folder_hrefs = F.filter(hrefs, lambda href: href.startswith("/") & href.endswith("/"))
-    links = pages.select("site", F.col("url").alias("source"), F.explode(folder_hrefs).alias("href"))
-    links = links.select("site", "source", F.concat("site", "href").alias("target"))
-    urls = listings.where(is_usable()).select("url").distinct()
-    roots = urls.where(F.col("url").endswith(SITE_ROOT)).select(
-        site_of("url").alias("site"), F.col("url").alias("target")
+    followed = (
+        latest(visits, ["url"], VISIT_ORDER)
+        .select(site, F.col("url").alias("source"), F.explode(folder_hrefs).alias("href"))
+        .select("site", "source", F.concat("site", "href").alias("target"))
     )
-    reached = breadth_first(links.unionByName(roots, allowMissingColumns=True), "site")
+    urls = visits.select("url").distinct()
+    roots = urls.where(F.col("url").endswith(SITE_ROOT)).select(site, F.col("url").alias("target"))
+    reached = breadth_first(followed.unionByName(roots, allowMissingColumns=True), "site")
     return urls.join(reached.toDF("url", "depth", "reached_from"), "url", "left")

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from quarterhouse.ingestion import changes, listings
 from quarterhouse.ingestion.changes import DOWNLOADED, FAILED, RESPONSE_ORDER, STATUSES
 from quarterhouse.operators.columns import union_all
 from quarterhouse.operators.ranking import latest
+from quarterhouse.operators.skew import broadcast_if_small
 from quarterhouse.session import checkpointed, side_by_side
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
 from quarterhouse.sources.inputs import read_tables
@@ -86,14 +88,15 @@ def _carry_out(
 ) -> tuple[DataFrame, DataFrame]:
     """Write each path's last download over the snapshot's files; return the items and the files after."""
     counts = Observation()
-    items = checkpointed(decisions.observe(counts, *_counts_by_status()))
-    chosen = latest(items.where(F.col("status") == DOWNLOADED), ["file_path"], RESPONSE_ORDER)
-    downloads = responses.join(chosen.select("response_id"), "response_id", "left_semi").select(
+    decide = partial(checkpointed, decisions.observe(counts, *_counts_by_status()))
+    items = side_by_side(area.spark, {"items": decide, "area": partial(area.restore, snapshot)})["items"]
+    chosen = latest(items.where(F.col("status") == DOWNLOADED), ["file_path"], RESPONSE_ORDER).select("response_id")
+    downloads = responses.join(broadcast_if_small(chosen), "response_id", "left_semi").select(
         "file_path", F.col("fetched_at").alias("modified_at"), F.col("body").alias("content")
     )
-    unwritten = area.restore(snapshot).store(downloads)
+    unwritten = area.store(downloads)
     log.info("Synced %s: %s", area, counts.get)
-    if not unwritten.isEmpty():
+    if unwritten is not None:
         log.warning("%d of these downloads could not be written and count as failed", unwritten.count())
         error = F.when(F.col("status") == DOWNLOADED, F.col("error"))
         outcome = {"status": F.nvl2(error, F.lit(FAILED), "status"), "reason": F.coalesce(error, "reason")}
@@ -108,8 +111,7 @@ def _merged_manifest(snapshot: DataFrame, downloads: DataFrame) -> DataFrame:
 
     both = described(snapshot, "old").join(described(downloads, "new"), "file_path", "full")
     action = F.when(F.col("old").isNull(), "ADDED").when(F.col("new").isNull(), "KEPT").otherwise("REPLACED")
-    final = F.coalesce("new", "old")
-    return both.select("file_path", action.alias("action"), final.size_bytes.alias("size_bytes"), final.md5.alias("md5"))
+    return both.withColumn("final", F.coalesce("new", "old")).select("file_path", action.alias("action"), "final.*")
 
 
 def _failure_rows(kind: str, failed: DataFrame, target: str, request_id: str) -> DataFrame:

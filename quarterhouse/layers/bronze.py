@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterhouse.functions.json_values import lenient_number
+from quarterhouse.functions.json_values import number_text, truncated
 from quarterhouse.layers import tables
+from quarterhouse.operators.columns import computed_once
 from quarterhouse.sinks.warehouse import TableSpec
 from quarterhouse.sources import documents
 from quarterhouse.sources.flat_files import DATA, MEASURE, SECTOR, SERIES, FlatFiles, is_of_kind
@@ -60,12 +61,13 @@ def population_rows(bodies: DataFrame, keep: tuple[str, ...] = ("file_path",)) -
     ``Population_exact`` holds the count once more as a bigint, because a double blurs it beyond 2**53.
     ``keep`` may name ``record_no``, the element's position in its array.
     """
-    record = F.col("record")
-    return documents.records(bodies).select(
+    record, year, count = F.col("record"), F.col("year_text"), F.col("count_text")
+    numbers = {"year_text": number_text(record["Year"]), "count_text": number_text(record["Population"])}
+    return computed_once(documents.records(bodies), **numbers).select(
         *keep,
         record["Nation ID"].cast("string").alias("Nation_ID"),
         record["Nation"].cast("string").alias("Nation"),
-        lenient_number(record["Year"], "double").alias("Year"),
-        lenient_number(record["Population"], "double").alias("Population"),
-        lenient_number(record["Population"], "bigint").alias("Population_exact"),
+        year.try_cast("double").alias("Year"),
+        count.try_cast("double").alias("Population"),
+        truncated(count).alias("Population_exact"),
     )

@@ -4,13 +4,13 @@ However often a series is restated, it has at most four current quarters a year.
 or sorts by series starts from here, so the calendar bounds each group.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterhouse.functions.numbers import finite_or_null, is_finite
-from quarterhouse.functions.periods import QUARTER_COLUMNS, QUARTERS
+from quarterhouse.functions.numbers import finite_or_null
+from quarterhouse.functions.periods import FIRST_QUARTER, QUARTER_COLUMNS, QUARTERS
 from quarterhouse.layers import silver
 from quarterhouse.operators.ranking import latest
 from quarterhouse.operators.skew import lookup_join
@@ -19,15 +19,11 @@ OBSERVATION_KEY = ("series_id", "year", "period")
 RELEASE_ORDER = ("released_at", "line_id")
 
 
-def releases(raw: DataFrame, *keep: str) -> DataFrame:
-    """Clean observations that have a period, with the columns that order their releases."""
-    return silver.observations(raw, *RELEASE_ORDER, *keep).where(F.col("period").isNotNull())
-
-
-def quarters(raw: DataFrame, periods: Sequence[str] = QUARTERS) -> DataFrame:
-    """The latest value of each series, year and period, left out if it is not finite."""
-    newest = latest(releases(raw).where(F.col("period").isin(*periods)), OBSERVATION_KEY, RELEASE_ORDER)
-    return newest.where(is_finite("value")).select(*OBSERVATION_KEY, "value")
+def releases(raw: DataFrame, *keep: str, periods: Collection[str] | None = None) -> DataFrame:
+    """Clean observations of these periods, or of any, with the columns that order their releases."""
+    # Spark tests conditions in the order given, so the cheap one goes before the cleaning.
+    wanted = F.col("period").isNotNull() if periods is None else F.trim("period").isin(*periods)
+    return silver.observations(raw.where(wanted), *RELEASE_ORDER, *keep)
 
 
 def latest_finite_value(among: Column) -> Column:
@@ -36,13 +32,13 @@ def latest_finite_value(among: Column) -> Column:
 
 
 def years(raw: DataFrame, columns: Mapping[str, str] = QUARTER_COLUMNS) -> DataFrame:
-    """The same values as :func:`quarters`, as one row per series and year with a column for each period.
+    """One row per series and year, with a column for each period's latest value; null unless it is finite.
 
-    ``quarter_count`` counts the quarters present, possibly 0, and ``total_value`` sums them. This form
-    shuffles a quarter of the rows, and works on streams too.
+    ``quarter_count`` counts the quarters present, possibly 0, and ``total_value`` sums them. A row per year
+    leaves a quarter as many rows to shuffle and sort as a row per quarter would. Works on streams too.
     """
     values = [latest_finite_value(F.col("period") == period).alias(name) for period, name in columns.items()]
-    wide = releases(raw).where(F.col("period").isin(*columns)).groupBy("series_id", "year").agg(*values)
+    wide = releases(raw, periods=columns).groupBy("series_id", "year").agg(*values)
     return wide.withColumns(
         {
             "total_value": sum(F.zeroifnull(name) for name in QUARTER_COLUMNS.values()),
@@ -56,6 +52,26 @@ def complete_years(raw: DataFrame) -> DataFrame:
     return years(raw).where(F.col("quarter_count") == len(QUARTERS))
 
 
+def per_quarter(wide: DataFrame, further: Callable[[int], Mapping[str, Column]] = lambda no: {}) -> DataFrame:
+    """Turn rows like those of :func:`years` into one row per quarter present, with ``period`` and ``value``.
+
+    ``further`` gives more columns for the quarter with a number from 0 to 3.
+    """
+
+    def quarter(no: int, period: str) -> Column:
+        columns = {"period": F.lit(period), "value": F.col(QUARTER_COLUMNS[period]), **further(no)}
+        return F.struct(*[column.alias(name) for name, column in columns.items()])
+
+    all_four = F.array(*[quarter(no, period) for no, period in enumerate(QUARTERS)])
+    return wide.select("series_id", "year", F.inline_outer(all_four)).where(F.col("value").isNotNull())
+
+
+def first_quarters(raw: DataFrame) -> DataFrame:
+    """The latest first-quarter ``value`` of each series and year, left out if it is not finite."""
+    per_year = releases(raw, periods=[FIRST_QUARTER]).groupBy("series_id", "year")
+    return per_year.agg(latest_finite_value(F.lit(True)).alias("value")).where(F.col("value").isNotNull())
+
+
 def entries(raw_series: DataFrame, *columns: str) -> DataFrame:
     """These columns of each series' latest metadata entry, trimmed."""
     return latest(silver.series(raw_series), ["series_id"], ["entry_id"]).select("series_id", *columns)

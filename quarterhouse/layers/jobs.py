@@ -99,17 +99,17 @@ def gold_best_year_per_series_sql(spark: SparkSession, data_dir: str) -> DataFra
 
 def gold_target_q1_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the headline series' first-quarter values beside that year's national population."""
-    settings = Settings(spark)
-    counts = gold.national_counts(_population(spark, data_dir), settings.national_document)
-    rows = gold.first_quarters_with_population(_observations(spark, data_dir), counts, settings.headline_series)
+    headline, document = Settings(spark).headline_series, Settings(spark).national_document
+    counts = gold.national_counts(_population(spark, data_dir), document)
+    rows = gold.first_quarters_with_population(_observations(spark, data_dir, headline), counts, headline)
     return Warehouse(spark).replace(tables.GOLD_TARGET_Q1, rows)
 
 
 def gold_target_q1_population_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the headline series' first quarters with national population with SQL."""
-    settings = Settings(spark)
-    inputs = _observations(spark, data_dir), _population(spark, data_dir)
-    rows = gold_statements.first_quarters_with_population(*inputs, settings.headline_series, settings.national_document)
+    headline, document = Settings(spark).headline_series, Settings(spark).national_document
+    inputs = _observations(spark, data_dir, headline), _population(spark, data_dir)
+    rows = gold_statements.first_quarters_with_population(*inputs, headline, document)
     return Warehouse(spark).replace(tables.GOLD_TARGET_Q1_SQL, rows)
 
 
@@ -119,8 +119,9 @@ def _landed_flat_files(spark: SparkSession, data_dir: str, *kinds: str) -> FlatF
     return LandingArea.of_source(spark, DIRECTORY).restore(snapshot).flat_files(*kinds)
 
 
-def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.observations(read_table(spark, data_dir, "raw_observations"))
+def _observations(spark: SparkSession, data_dir: str, series_id: str | None = None) -> DataFrame:
+    raw = read_table(spark, data_dir, "raw_observations")
+    return silver.observations(raw if series_id is None else silver.lines_of_series(raw, series_id))
 
 
 def _population(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,17 +4,17 @@ Trimming removes spaces only. Each set of hard rules maps a rule's name to the c
 which a bronze row passes it; the quarantine and the metrics use the same sets.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterhouse.functions.numbers import is_double, is_finite, is_int
+from quarterhouse.functions.numbers import is_double, is_finite, is_int, read_double, read_int
 from quarterhouse.functions.text import empty_as_null, strip_white_space
 from quarterhouse.layers import bronze
-from quarterhouse.operators.columns import by_position, trim_strings
+from quarterhouse.operators.columns import by_position, computed_once, trim_strings
 
 Rules = Mapping[str, Column]
 
@@ -58,10 +58,26 @@ def observations(rows: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def lines_of_series(rows: DataFrame, series_id: str) -> DataFrame:
+    """The raw rows of one series, to spare the others their cleaning. Parquet can apply the first condition."""
+    return rows.where(F.col("series_id").contains(series_id) & (F.trim("series_id") == series_id))
+
+
 def strict_observations(rows: DataFrame, *keep: str) -> DataFrame:
     """Clean observations with all white space stripped, blanks read as null and only finite values kept."""
-    stripped = rows.withColumns({name: empty_as_null(strip_white_space(F.col(name))) for name in bronze.DATA_COLUMNS})
-    return observations(stripped, *keep).where(is_finite("value"))
+
+    def number(text: Column, read: Callable[[Column], Column]) -> Column:
+        # Nearly all numbers are readable as they stand, and are spared the stripping.
+        return F.coalesce(read(text), read(strip_white_space(text)))
+
+    texts = {name: strip_white_space(F.col(name)) for name in ("series_id", "period", "footnote_codes")}
+    return (
+        computed_once(rows, year=number(F.col("year"), read_int), value=number(F.col("value"), read_double), **texts)
+        .withColumns({name: empty_as_null(F.col(name)) for name in texts})
+        .dropna(subset=["series_id", "year"])
+        .where(is_finite("value"))
+        .select(*bronze.DATA_COLUMNS, *keep)
+    )
 
 
 def series(rows: DataFrame, *keep: str) -> DataFrame:

@@ -9,6 +9,7 @@ earlier years only. Spark sums the normal equations in one pass; only those sums
 from itertools import combinations_with_replacement, product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +39,7 @@ def backtested_forecasts(years: DataFrame, first_year: int, last_year: int) -> D
     weights = _fit(cases, range(first_year, last_year + 1))
     move = sum(F.col("weights")[no] * F.col(name) for no, name in enumerate(MOVES)) / _STEPS_PER_SWING
     forecast = F.coalesce(finite_or_null(F.col("baseline") + F.col("swing") * move), "baseline")
+    # Eight rows per forecast year, however many series there are.
     weighted = cases.join(F.broadcast(weights), ["year", "period", "is_level"])
     return weighted.select("series_id", "year", "period", forecast.alias("forecast"), "baseline", "actual")
 
@@ -102,7 +104,8 @@ def _fit(cases: DataFrame, forecast_years: range) -> DataFrame:
         (year, *kind, _solve([row for row in sums if row.year < year and (row.period, row.is_level) == kind]))
         for year, kind in product(forecast_years, product(QUARTERS, (False, True)))
     ]
-    return cases.sparkSession.createDataFrame(weights, "year int, period string, is_level boolean, weights array<double>")
+    table = pa.table(list(zip(*weights)), names=["year", "period", "is_level", "weights"])
+    return cases.sparkSession.createDataFrame(table, "year int, period string, is_level boolean, weights array<double>")
 
 
 def _solve(sums: list[Row]) -> list[float]:

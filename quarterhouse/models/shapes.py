@@ -42,8 +42,10 @@ def clusters(series_shapes: DataFrame, count: int, seed: int = 0) -> DataFrame:
     k_means = KMeans(predictionCol="cluster", k=count, seed=seed, maxIter=_MOST_ITERATIONS, tol=_SETTLED_DISTANCE)
     members = k_means.fit(series_shapes).transform(series_shapes)
     means = members.select("cluster", F.posexplode("shape")).groupBy("cluster", "pos").agg(F.avg("col").alias("mean"))
-    centres = means.groupBy("cluster").agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre"))
+    centre = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"]
+    centres = means.groupBy("cluster").agg(centre.alias("centre"))
     squares = F.zip_with("shape", "centre", lambda value, mean: (value - mean) * (value - mean))
+    # One row per cluster, however many series there are.
     placed = members.join(F.broadcast(centres), "cluster")
     return placed.select("series_id", "cluster", F.sqrt(_sum(squares)).alias("distance"))
 

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -22,6 +22,16 @@ def by_position(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select(*map(named, rows.columns[: len(names)])).toDF(*names)
 
 
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add or replace costly columns so that each is evaluated once per row.
+
+    Spark copies a column's expression into every later filter that mentions it, but it does not look
+    through a generator. This one yields exactly one row; filters on the other columns still pass it.
+    """
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select(*[named(name) for name in rows.columns if name not in columns], F.inline_outer(F.array(values)))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, with columns matched by name."""
     return reduce(DataFrame.unionByName, tables)

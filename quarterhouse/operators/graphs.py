@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarterhouse.config import Settings
 from quarterhouse.operators.columns import union_all
 from quarterhouse.operators.skew import lookup_join
-from quarterhouse.session import checkpointed
+from quarterhouse.session import checkpointed, checkpointed_with_count
 
 _LEVELS_PER_MERGE = 16
 
@@ -21,15 +21,20 @@ _LEVELS_PER_MERGE = 16
 def transitive_closure(links: DataFrame) -> DataFrame:
     """Every distinct ``source`` and ``target`` joined by one or more links.
 
-    Meant for hierarchies, where a node reaches few others. Each pass doubles the path length covered.
+    Meant for hierarchies, where a node reaches few others. Each pass extends only the pairs that are furthest
+    apart so far, by all known pairs, which doubles the distance covered.
     """
-    reach = checkpointed(links.select("source", "target").distinct())
-    previous_size, size = 0, reach.count()
-    while size > previous_size:
-        longer = reach.toDF("source", "via").join(reach.toDF("via", "target"), "via").drop("via")
-        reach = checkpointed(reach.unionByName(longer).distinct())
-        previous_size, size = size, reach.count()
-    return reach
+    hops, distance = F.col("hops"), 1
+    direct = links.select("source", "target", F.lit(1).alias("hops")).distinct()
+    reach, furthest = checkpointed_with_count(direct, hops == distance)
+    while furthest:
+        halfway = reach.where(hops == distance).select("source", F.col("target").alias("via"))
+        beyond = halfway.join(reach.withColumnRenamed("source", "via"), "via")
+        pairs = reach.unionByName(beyond.select("source", "target", (hops + distance).alias("hops")))
+        distance *= 2
+        shortest = pairs.groupBy("source", "target").agg(F.min(hops).alias("hops"))
+        reach, furthest = checkpointed_with_count(shortest, hops == distance)
+    return reach.drop("hops")
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -41,17 +46,15 @@ def chain_ends(links: DataFrame) -> DataFrame:
     Each pass doubles the distance that a row looks ahead. As long as an open chain has an end, some
     chain is close enough to reach it in the next pass; so a pass that closes none leaves only loops.
     """
-    is_end = F.col("target").isNull()
-    chains = checkpointed(
-        links.select(
-            "source",
-            F.coalesce("target", "source").alias("end"),
-            (~is_end).cast("bigint").alias("hops"),
-            F.when(is_end, False).alias("dangling"),
-        )
+    is_end, is_open = F.col("target").isNull(), F.col("dangling").isNull()
+    first_hops = links.select(
+        "source",
+        F.coalesce("target", "source").alias("end"),
+        (~is_end).cast("bigint").alias("hops"),
+        F.when(is_end, False).alias("dangling"),
     )
-    is_open = F.col("dangling").isNull()
-    previously_open, still_open = None, chains.where(is_open).count()
+    chains, still_open = checkpointed_with_count(first_hops, is_open)
+    previously_open = None
     while still_open not in (0, previously_open):
         ahead = chains.toDF("end", "next_end", "next_hops", "next_dangling")
         jumped = chains.where(is_open).join(ahead, "end", "left").select(
@@ -60,8 +63,8 @@ def chain_ends(links: DataFrame) -> DataFrame:
             (F.col("hops") + F.zeroifnull("next_hops")).alias("hops"),
             F.when(F.col("next_end").isNull(), True).otherwise(F.col("next_dangling")).alias("dangling"),
         )
-        chains = checkpointed(chains.where(~is_open).unionByName(jumped).hint("rebalance"))
-        previously_open, still_open = still_open, chains.where(is_open).count()
+        previously_open, advanced = still_open, chains.where(~is_open).unionByName(jumped)
+        chains, still_open = checkpointed_with_count(advanced.hint("rebalance"), is_open)
     return chains.withColumns({name: F.when(~is_open, F.col(name)) for name in ("end", "hops")})
 
 

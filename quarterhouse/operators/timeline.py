@@ -5,7 +5,7 @@ slices, runs the window inside every slice, and hands each slice one row that su
 it. Without hot keys it is exactly a plain window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -22,13 +22,15 @@ class Fold:
     """An aggregate of ``value`` that can be put together from consecutive slices.
 
     ``aggregate`` runs over an ordered frame. ``combine`` takes the result inside a slice and the result
-    of the slices passed before it. A ``positional`` fold depends on which row comes last.
+    of the slices passed before it. A ``positional`` fold depends on which row comes last, and one that is
+    ``next_door`` on that row alone.
     """
 
     value: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
     positional: bool = False
+    next_door: bool = False
 
 
 def nearest(value: Column) -> Fold:
@@ -36,6 +38,11 @@ def nearest(value: Column) -> Fold:
     return Fold(value, lambda values: F.last(values, ignorenulls=True), F.coalesce, positional=True)
 
 
+def neighbour(value: Column) -> Fold:
+    """The value of the closest row, for values that are never null. Looking ahead then needs no second sort."""
+    return replace(nearest(value), next_door=True)
+
+
 def highest(value: Column) -> Fold:
     """The greatest value."""
     return Fold(value, F.max, F.greatest)
@@ -75,11 +82,11 @@ class Timeline:
 
     def before(self, **folds: Fold) -> "Timeline":
         """Add a column per fold, over the rows of the same key that come earlier."""
-        return self._scan(folds, F.asc, F.max_by)
+        return self._scan(folds, F.asc, F.max_by, F.lag)
 
     def after(self, **folds: Fold) -> "Timeline":
         """Add a column per fold, over the rows of the same key that come later."""
-        return self._scan(folds, F.desc, F.min_by)
+        return self._scan(folds, F.desc, F.min_by, F.lead)
 
     def where(self, condition: Column) -> "Timeline":
         """Keep the rows that meet a condition."""
@@ -89,9 +96,13 @@ class Timeline:
         """The rows with the columns added so far."""
         return self.sliced.drop(_SLICE)
 
-    def _scan(self, folds: dict[str, Fold], direction: Callable, final: Callable) -> "Timeline":
-        inside = _passed([*self.keys, _SLICE], map(direction, self.order))
-        rows = self.sliced.withColumns({name: fold.aggregate(fold.value).over(inside) for name, fold in folds.items()})
+    def _scan(self, folds: dict[str, Fold], direction: Callable, final: Callable, step: Callable) -> "Timeline":
+        def inside_slice(fold: Fold) -> Column:
+            if fold.next_door:
+                return step(fold.value).over(Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order))
+            return fold.aggregate(fold.value).over(_passed([*self.keys, _SLICE], map(direction, self.order)))
+
+        rows = self.sliced.withColumns({name: inside_slice(fold) for name, fold in folds.items()})
         if self.has_hot_keys:
             # Slices are consecutive ranges: there are no more of them than partitions plus hot keys.
             rows = rows.join(F.broadcast(self._carried(folds, direction, final)), [*self.keys, _SLICE], "left")
@@ -115,7 +126,7 @@ class Timeline:
         return checkpointed(summaries.select(*self.keys, _SLICE, *carried))
 
 
-def _passed(keys: Sequence[str], order) -> WindowSpec:
+def _passed(keys: Sequence[str], order: Iterable[Column]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterhouse.operators.timeline import Timeline, nearest, tally
+from quarterhouse.operators.timeline import Timeline, neighbour, tally
 
 
 def versions(rows: DataFrame, keys: Sequence[str], order: Sequence[str], tracked: Sequence[str]) -> DataFrame:
@@ -17,10 +17,10 @@ def versions(rows: DataFrame, keys: Sequence[str], order: Sequence[str], tracked
     state, since = F.struct(*tracked), F.col(order[0])
     openings = (
         Timeline.of(rows, keys, order, ignore_copies=True)
-        .before(previous=nearest(state))
+        .before(previous=neighbour(state))
         .where(~state.eqNullSafe(F.col("previous")))
         .before(earlier_versions=tally(F.lit(True)))
-        .after(valid_to=nearest(since))
+        .after(valid_to=neighbour(since))
     )
     return openings.rows().select(
         *rows.columns,

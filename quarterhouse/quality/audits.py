@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.numbers import at_six_decimals, read_int
-from quarterhouse.functions.periods import ANNUAL_AVERAGE, QUARTER_COLUMNS, is_quarter, quarter_index
+from quarterhouse.functions.periods import (
+    ANNUAL_AVERAGE,
+    QUARTER_COLUMNS,
+    is_quarter,
+    period_of_index,
+    quarter_index,
+    year_of_index,
+)
 from quarterhouse.layers import current
 from quarterhouse.operators.columns import tagged_union
 
@@ -90,27 +97,36 @@ def annual_averages(raw: DataFrame, tolerance: float = 0.05) -> DataFrame:
 
 def gaps(observations: DataFrame) -> DataFrame:
     """One row per run of missing quarters between two present ones."""
-    present = observations.where(is_quarter()).select("series_id", "year", "period").distinct()
-    in_time = Window.partitionBy("series_id").orderBy("year", "period")
-    neighbours = present.select(
+    names = list(QUARTER_COLUMNS.values())
+    years = observations.where(is_quarter()).withColumn("index", quarter_index()).groupBy("series_id", "year")
+    period, index = F.col("period"), F.col("index")
+    indexes = [F.max(F.when(period == quarter, index)).alias(name) for quarter, name in QUARTER_COLUMNS.items()]
+    last_before_year = F.lag(F.greatest(*names)).over(Window.partitionBy("series_id").orderBy("year"))
+    present = years.agg(*indexes).withColumn("earlier", last_before_year)
+    neighbours = current.per_quarter(present, lambda no: {"previous": F.coalesce(*reversed(names[:no]), "earlier")})
+    previous = F.col("previous")
+    missing = F.col("value") - previous - 1
+    return neighbours.where(missing > 0).select(
         "series_id",
-        F.lag("year").over(in_time).alias("after_year"),
-        F.lag("period").over(in_time).alias("after_period"),
+        year_of_index(previous).alias("after_year"),
+        period_of_index(previous).alias("after_period"),
         F.col("year").alias("before_year"),
         F.col("period").alias("before_period"),
+        missing.alias("missing_quarters"),
     )
-    missing = quarter_index("before_year", "before_period") - quarter_index("after_year", "after_period") - 1
-    return neighbours.withColumn("missing_quarters", missing).where(F.col("missing_quarters") > 0)
 
 
-def outliers(quarters: DataFrame, min_values: int = 12, threshold: float = 3.5) -> DataFrame:
-    """The current values whose modified z-score, built on exact medians, passes the threshold."""
+def outliers(years: DataFrame, min_values: int = 12, threshold: float = 3.5) -> DataFrame:
+    """The quarters of the current years whose modified z-score, built on exact medians, passes the threshold."""
     series = Window.partitionBy("series_id")
     distance = F.col("value") - F.col("series_median")
     scored = (
-        quarters.withColumns({"values": F.count("*").over(series), "series_median": F.median("value").over(series)})
+        current.per_quarter(years.repartition("series_id"))
+        .withColumns({"values": F.count("*").over(series), "series_median": F.median("value").over(series)})
         .where(F.col("values") >= min_values)
         .withColumn("series_mad", F.median(F.abs(distance)).over(series))
         .withColumn("score", F.try_divide(_NORMAL_QUARTILE * distance, "series_mad"))
     )
-    return scored.where(at_six_decimals(F.abs("score")) > threshold).drop("values")
+    # Rounding is costly, so only the few values near or beyond the threshold are rounded.
+    candidates = scored.where(F.abs("score") > threshold - 1)
+    return candidates.where(at_six_decimals(F.abs("score")) > threshold).drop("values")

@@ -59,13 +59,15 @@ def header_drift(files: FlatFiles, expected: DataFrame) -> DataFrame:
     found = names.groupBy("file_kind", "column_name").agg(F.count("*").alias("files_with"))
     wanted = current_columns(expected).where(F.col("file_kind").isin(*KINDS))
     wanted = wanted.select("file_kind", F.lower("column_name").alias("column_name"), F.lit(True).alias("expected"))
+    # Four rows at most: one per kind.
     files_per_kind = headers.groupBy("file_kind").agg(F.count("*").alias("files"))
     return (
         found.join(wanted.distinct(), ["file_kind", "column_name"], "full")
         .join(F.broadcast(files_per_kind), "file_kind", "left")
         .fillna(0, ["files", "files_with"])
         .withColumn("files_without", F.col("files") - F.col("files_with"))
-        .select("file_kind", "column_name", "files_with", "files_without", drift_status("files_without").alias("status"))
+        .withColumn("status", drift_status("files_without"))
+        .select("file_kind", "column_name", "files_with", "files_without", "status")
     )
 
 

@@ -159,7 +159,7 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag values far from their series' usual level, such as unit slips that would win the best year."""
-    return audits.outliers(current.quarters(read_table(spark, data_dir, "raw_observations")))
+    return audits.outliers(current.years(read_table(spark, data_dir, "raw_observations")))
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

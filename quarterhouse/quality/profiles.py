@@ -42,6 +42,7 @@ def common_bad_texts(raw: DataFrame, min_percent: float = 2) -> DataFrame:
     cells = bad.unpivot([], list(readable), "column_name", "bad_text").dropna()
     counts = cells.groupBy("column_name", "bad_text").agg(F.count("*").alias("row_estimate"))
     totals = counts.groupBy("column_name").agg(F.sum("row_estimate").alias("bad_total"))
+    # Two rows at most: one per column.
     shares = counts.join(F.broadcast(totals), "column_name")
     return shares.where(F.col("row_estimate") * 100 >= F.col("bad_total") * min_percent)
 

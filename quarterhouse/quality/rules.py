@@ -40,15 +40,26 @@ def rule_metrics(rows: DataFrame, rules: Rules, alert_percent: float = 1) -> Dat
 
 
 def delivery_metrics(raw: DataFrame, alert_percent: float = 5) -> DataFrame:
-    """One row per delivery with its delay, its volume, its replayed rows and its failure rate."""
-    checked = raw.withColumn("passed", silver.passes(silver.observation_rules()))
-    deliveries = checked.groupBy("delivery_id").agg(
-        F.max("landed_at").alias("landed_at"),
-        seconds_between(F.min("released_at"), F.max("landed_at")).alias("delay_seconds"),
-        F.count("*").alias("rows_read"),
-        (F.count("*") - F.count_distinct("line_id")).alias("replayed_rows"),
-        F.count_if("passed").alias("rows_kept"),
-        (F.count("*") - F.count_if("passed")).alias("rows_dropped"),
+    """One row per delivery with its delay, its volume, its replayed rows and its failure rate.
+
+    Lines are first summed in blocks of 64 consecutive ids, with one bit for each id that occurs. That counts
+    distinct lines exactly, shuffles a row per block instead of one per line, and spreads a huge delivery.
+    """
+    blocks = raw.groupBy("delivery_id", F.shiftright("line_id", 6)).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(line_id & 63))")).alias("ids"),
+        F.min("released_at").alias("first_release"),
+        F.max("landed_at").alias("last_landing"),
+        F.count("*").alias("read"),
+        F.count_if(silver.passes(silver.observation_rules())).alias("kept"),
+    )
+    read, kept, landed_at = F.sum("read"), F.sum("kept"), F.max("last_landing")
+    deliveries = blocks.groupBy("delivery_id").agg(
+        landed_at.alias("landed_at"),
+        seconds_between(F.min("first_release"), landed_at).alias("delay_seconds"),
+        read.alias("rows_read"),
+        (read - F.sum(F.bit_count("ids"))).alias("replayed_rows"),
+        kept.alias("rows_kept"),
+        (read - kept).alias("rows_dropped"),
     )
     return with_failure_rate(deliveries, "rows_dropped", "rows_read", alert_percent)
 

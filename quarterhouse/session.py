@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
@@ -41,6 +42,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_with_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """Like :func:`checkpointed`, and count the rows that meet a condition in the same pass."""
+    counter = Observation()
+    stored = checkpointed(rows.observe(counter, F.count_if(condition).alias("rows")))
+    return stored, counter.get["rows"]
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings for the length of a block."""

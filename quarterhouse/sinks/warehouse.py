@@ -39,9 +39,8 @@ class Warehouse:
         self.spark = spark
         self.namespace = f"{quoted(settings.catalog)}.{quoted(schema)}"
         self.location = f"{root or settings.warehouse_root}/{schema}"
-        escaped = self.location.replace("\\", "\\\\").replace("'", "\\'")
         with _CATALOG_LOCK:
-            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace} LOCATION '{escaped}'")
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace} LOCATION {_sql_string(self.location)}")
 
     def table(self, spec: TableSpec, schema: StructType | str) -> Table:
         """The files behind a published table."""
@@ -87,7 +86,23 @@ class Warehouse:
         return rows
 
     def _register(self, spec: TableSpec, path: str, schema: StructType, **options: str) -> None:
-        name = f"{self.namespace}.{quoted(spec.name)}"
+        """Point the catalog entry at a path. Unless its columns or comment change, readers never find it absent."""
+        name, catalog = f"{self.namespace}.{quoted(spec.name)}", self.spark.catalog
         with _CATALOG_LOCK:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.catalog.createTable(name, path, "parquet", schema, spec.comment, **options)
+            if catalog.tableExists(name):
+                entry = catalog.getTable(name)
+                if entry.tableType != "EXTERNAL":
+                    raise ValueError(f"{name} was not made by this library; replacing it would delete its contents.")
+                if entry.description == spec.comment and _columns(self.spark.table(name).schema) == _columns(schema):
+                    self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_string(path)}")
+                    return
+                self.spark.sql(f"DROP TABLE {name}")
+            catalog.createTable(name, path, "parquet", schema, spec.comment, **options)
+
+
+def _columns(schema: StructType) -> list[tuple[str, str]]:
+    return [(field.name, field.dataType.simpleString()) for field in schema]
+
+
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

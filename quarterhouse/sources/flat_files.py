@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarterhouse.functions.paths import kind_of
 from quarterhouse.functions.text import empty_as_null, storable_name, unquoted
+from quarterhouse.operators.columns import computed_once
 from quarterhouse.operators.skew import broadcast_if_small
 from quarterhouse.session import checkpointed
 
@@ -139,10 +140,9 @@ class FlatFiles:
         """Pick fields by per-file positions from 0. Fields that are absent or empty are null."""
         layout = F.array(*positions.values()).cast("array<int>")
         lines = self.per_file(lambda files: files.withColumn("layout", layout)).lines()
-        fields = {name: F.get("fields", F.col("layout")[no]) for no, name in enumerate(positions)}
-        return lines.withColumn("fields", F.split("line", "\t")).withColumns(
-            {name: empty_as_null(unquoted(field)) for name, field in fields.items()}
-        )
+        fields = {name: unquoted(F.get("fields", F.col("layout")[no])) for no, name in enumerate(positions)}
+        records = computed_once(lines.withColumn("fields", F.split("line", "\t")), **fields)
+        return records.withColumns({name: empty_as_null(F.col(name)) for name in fields})
 
 
 def _is_filled(line: str) -> Column:

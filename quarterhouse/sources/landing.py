@@ -1,5 +1,6 @@
 """The landing area: downloaded files, kept byte for byte under their own paths."""
 
+import math
 from contextlib import AbstractContextManager
 from functools import partial
 
@@ -7,9 +8,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterhouse.config import Settings
+from quarterhouse.config import MEBIBYTE, Settings
 from quarterhouse.operators.columns import union_all
-from quarterhouse.session import checkpointed, overridden
+from quarterhouse.session import checkpointed_with_count, overridden
 from quarterhouse.sinks import file_tasks
 from quarterhouse.sinks.storage import Folder, without_wildcards
 from quarterhouse.sources.flat_files import FlatFiles, is_of_kind
@@ -19,6 +20,9 @@ cloudpickle.register_pickle_by_value(file_tasks)
 
 DIRECTORY, POPULATION = "directory", "population"
 
+_BYTES_PER_TASK = 128 * MEBIBYTE
+_FILES_PER_TASK = 2000
+
 
 class LandingArea:
     """The files of one source, in a folder that is created if it is absent."""
@@ -36,74 +40,79 @@ class LandingArea:
         """The area of a source under the landing root, which comes from the settings unless given."""
         return cls(spark, f"{landing_root or Settings(spark).landing_root}/{source}")
 
-    def store(self, files: DataFrame, overwrite: bool = True) -> DataFrame:
+    def store(self, files: DataFrame) -> DataFrame | None:
         """Write rows of ``file_path`` and ``content``, one per path, each file whole or not at all.
 
-        A file that cannot be written stops no other. Returns its ``file_path`` and the ``error``.
+        A file that cannot be written stops no other. Returns the ``file_path`` and the ``error`` of such
+        files, or None if there are none.
         """
-        # Writing waits on storage once per file, so the files are spread over all cores however small.
-        spread = files.select("file_path", "content").repartition(self._cores, "file_path")
-        write = partial(file_tasks.write_files, self._root.uri, overwrite)
-        return checkpointed(spread.mapInArrow(write, "file_path string, error string"))
+        return self._write(self._spread(files.select("file_path", "content"), "file_path"), overwrite=True)
 
     def restore(self, snapshot: DataFrame, content: str = "content") -> "LandingArea":
         """Write the files of a snapshot table that the area lacks. Files already there stay as they are."""
-        failed = self.store(snapshot.withColumnRenamed(content, "content"), overwrite=False).coalesce(1).first()
-        if failed:
-            raise OSError(f"Could not restore {failed.file_path}: {failed.error}")
+        files = snapshot.select("file_path", F.col(content).alias("content"))
+        # A table that keeps all cores busy by itself is written straight from its scan.
+        if files.rdd.getNumPartitions() < self._cores:
+            files = self._spread(files, "file_path")
+        if (unwritten := self._write(files, overwrite=False)) is not None:
+            raise OSError("Could not restore {file_path}: {error}".format(**unwritten.first().asDict()))
         return self
 
     def snapshot(self) -> DataFrame:
-        """Every file, empty ones included, as ``file_path``, ``modified_at`` and ``content``."""
+        """Every file, empty ones included, as ``file_path``, ``modified_at`` and ``content``.
+
+        Executors walk the folders level by level, so the list of files is never held in one place.
+        """
         list_folders = partial(file_tasks.list_folders, self._root.uri)
-        folders, files = self.spark.range(1).select(F.lit("").alias("stored_path")), []
-        while not folders.isEmpty():
-            entries = folders.repartition(self._cores, "stored_path")
-            entries = checkpointed(entries.mapInArrow(list_folders, "stored_path string, is_file boolean"))
-            folders = entries.where(~F.col("is_file"))
-            files.append(entries.where("is_file"))
+        folders, folder_count, files = self.spark.range(1).select(F.lit("").alias("stored_path")), 1, []
+        while folder_count:
+            level = self._spread(folders, "stored_path").mapInArrow(list_folders, "stored_path string, is_file boolean")
+            level, folder_count = checkpointed_with_count(level, ~F.col("is_file"))
+            folders = level.where(~F.col("is_file"))
+            files.append(level.where("is_file"))
         read_files = partial(file_tasks.read_files, self._root.uri)
         return (
-            union_all(files)
-            .repartition(self._cores, "stored_path")
+            self._spread(union_all(files), "stored_path")
             .mapInArrow(read_files, "stored_path string, modified_at timestamp_ntz, content binary")
             .select(_unescaped(F.col("stored_path")).alias("file_path"), "modified_at", _content_as_text())
         )
 
     def documents(self) -> DataFrame:
         """Every file that is not empty, as ``file_path`` and ``body``."""
-        return self._files().select("file_path", _content_as_text().alias("body"))
+        files = self._with_file_path(self._listed("binaryFile"), F.col("path"))
+        tasks, _ = self._measure(files)
+        return files.select("file_path", _content_as_text().alias("body")).coalesce(tasks)
 
     def flat_files(self, *kinds: str) -> FlatFiles:
-        """The tab-separated files of these kinds."""
-        return self.open_flat_files(self._files().where(is_of_kind(*kinds)))
+        """The tab-separated files of these kinds: small ones whole, large ones in blocks that many tasks read."""
+        limit = Settings(self.spark).whole_file_bytes
+        files = self._with_file_path(self._listed("binaryFile", *kinds), F.col("path"))
+        tasks, largest = self._measure(files)
+        small = files.where(F.col("length") <= limit).select("file_path", _content_as_text())
+        opened = FlatFiles.of(small.coalesce(tasks))
+        if largest > limit:
+            opened = self._with_blocks(opened, self._listed("text", *kinds).where(F.col("_metadata.file_size") > limit))
+        return opened.where(is_of_kind(*kinds))
 
     def arrivals(self, *kinds: str) -> DataFrame:
-        """A stream of the ``path`` of each file of these kinds, once. Pass batches to :meth:`arrived_files`."""
-        reader = self.spark.readStream.format("binaryFile").options(**file_stream_options(self.spark))
+        """A stream with one row for each file of these kinds. Pass its batches to :meth:`arrived_files`."""
+        reader = self.spark.readStream.format("binaryFile").options(**file_stream_options(self.spark), **_below(kinds))
         reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
-        files = reader.option("recursiveFileLookup", True).load(without_wildcards(self._root.path))
-        return self._with_file_path(files, F.col("path")).where(is_of_kind(*kinds)).select("path")
+        files = self._with_file_path(reader.load(without_wildcards(self._root.path)), F.col("path"))
+        files, is_small = files.where(is_of_kind(*kinds)), F.col("length") <= Settings(self.spark).whole_file_bytes
+        small, large = files.where(is_small), files.where(~is_small).drop("content")
+        return small.unionByName(large, allowMissingColumns=True).select("path", "file_path", "length", "content")
 
     def arrived_files(self, arrivals: DataFrame) -> FlatFiles:
-        """Open one micro-batch of :meth:`arrivals`. Only names are collected, as Spark's own listing does."""
-        return self.open_flat_files(self._files([row.path for row in arrivals.collect()]))
-
-    def open_flat_files(self, files: DataFrame) -> FlatFiles:
-        """Open listed files: small ones whole, large ones in blocks that many tasks read."""
-        is_large = F.col("length") > Settings(self.spark).whole_file_bytes
-        small = files.where(~is_large).select("file_path", _content_as_text())
-        large = [without_wildcards(row.path) for row in files.where(is_large).select("path").collect()]
-        if not large:
-            return FlatFiles.of(small)
-        lines = self.spark.read.text(large).select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        )
-        path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-        return FlatFiles.of(small).with_blocks(lines, lambda blocks: self._with_file_path(blocks, path))
+        """Open one micro-batch of :meth:`arrivals`."""
+        tasks, largest = self._measure(arrivals)
+        is_small = F.col("content").isNotNull()
+        opened = FlatFiles.of(arrivals.where(is_small).select("file_path", _content_as_text()).coalesce(tasks))
+        if largest <= Settings(self.spark).whole_file_bytes:
+            return opened
+        # A batch has a limited size and these files are large, so there are few of them.
+        paths = [without_wildcards(row.path) for row in arrivals.where(~is_small).select("path").collect()]
+        return self._with_blocks(opened, self.spark.read.text(paths))
 
     def listing_per_core(self) -> AbstractContextManager:
         """A block in which Spark lists folders with a task per core instead of a task per folder."""
@@ -113,16 +122,47 @@ class LandingArea:
     def _cores(self) -> int:
         return self.spark.sparkContext.defaultParallelism
 
-    def _files(self, paths: list[str] | None = None) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    def _spread(self, files: DataFrame, path: str) -> DataFrame:
+        """Use all cores however few the bytes, because every file means a wait on storage."""
+        return files.repartition(self._cores, path)
+
+    def _write(self, files: DataFrame, overwrite: bool) -> DataFrame | None:
+        write = partial(file_tasks.write_files, self._root.uri, overwrite)
+        errors, count = checkpointed_with_count(files.mapInArrow(write, "file_path string, error string"), F.lit(True))
+        return errors if count else None
+
+    def _listed(self, source_format: str, *kinds: str) -> DataFrame:
         with self.listing_per_core():
-            files = reader.load([without_wildcards(path) for path in ([self._root.path] if paths is None else paths)])
-        return self._with_file_path(files, F.col("path"))
+            return self.spark.read.load(without_wildcards(self._root.path), source_format, **_below(kinds))
+
+    def _measure(self, files: DataFrame) -> tuple[int, int]:
+        """How many tasks should read these files, and the size of the largest.
+
+        Spark would start a task, and write an output file, for every 32 files however small.
+        """
+        sizes = [F.zeroifnull(F.sum("length")), F.zeroifnull(F.max("length"))]
+        count, total, largest = files.select("length").coalesce(self._cores).agg(F.count("*"), *sizes).first()
+        return max(self._cores, math.ceil(count / _FILES_PER_TASK + total / _BYTES_PER_TASK)), largest
+
+    def _with_blocks(self, opened: FlatFiles, text: DataFrame) -> FlatFiles:
+        lines = text.select(
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line"),
+        )
+        path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+        return opened.with_blocks(lines, lambda blocks: self._with_file_path(blocks, path))
 
     def _with_file_path(self, files: DataFrame, path: Column) -> DataFrame:
         return files.withColumn("file_path", _unescaped(F.substr(path, F.lit(len(self._root.path) + 2))))
 
 
+def _below(kinds: tuple[str, ...]) -> dict[str, str]:
+    """Reader options for the files of all subfolders whose names mention one of the kinds, if any are given."""
+    return {"recursiveFileLookup": "true", "pathGlobFilter": f"*{{{','.join(kinds)}}}*"}
+
+
 def _content_as_text() -> Column:
     return F.col("content").cast("string")
 

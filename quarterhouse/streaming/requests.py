@@ -44,9 +44,8 @@ def size_sync(responses: DataFrame, landed: DataFrame, folder: str) -> DataFrame
 def listing_matches(listings: DataFrame, responses: DataFrame, folder: str, minutes: int = 10) -> DataFrame:
     """Keep, per listing, the file responses that followed it within so many minutes. Either may come first."""
     throttled = F.lit(TOO_MANY_REQUESTS).isin(F.col("head_status"), F.col("get_status"))
-    both = listings.select("listing_id", "fetched_at", "folder").unionByName(
-        responses.select("listing_id", "fetched_at", "file_path", throttled.alias("throttled")), allowMissingColumns=True
-    )
+    responses = responses.select("listing_id", "fetched_at", "file_path", throttled.alias("throttled"))
+    both = listings.select("listing_id", "fetched_at", "folder").unionByName(responses, allowMissingColumns=True)
 
     def match(events: DataFrame) -> DataFrame:
         visits = events.dropna(subset=["folder"]).select("listing_id", "folder", F.col("fetched_at").alias("listed_at"))
