@@ -1,15 +1,16 @@
 """Jobs on revisions and stored state. Each takes a session and the folder of the input tables."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterhouse.config import Settings
-from quarterhouse.functions.periods import year_start
 from quarterhouse.history import file_changes, revisions
 from quarterhouse.history.backfill import ObservationsByYear
+from quarterhouse.history.batches import landed_between, next_batches
 from quarterhouse.history.stores import BestYears, CurrentObservations, SeriesHistory
 from quarterhouse.layers import silver
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
@@ -25,8 +26,8 @@ def observation_upsert(spark: SparkSession, data_dir: str, cuts: Sequence[int] =
     """
     raw = read_table(spark, data_dir, "raw_observations")
     table = CurrentObservations(spark, Settings(spark).state_folder("observation_upsert"))
-    for since, until in pairwise([None, *cuts, None]):
-        table.merge(_landed(raw, since, until))
+    for since, until in pairwise([None, *map(_new_year, cuts), None]):
+        table.merge(landed_between(raw, since, until))
     return table.read()
 
 
@@ -37,21 +38,29 @@ def observation_revision_history(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def series_dimension_history(spark: SparkSession, data_dir: str, cut: int = 2022) -> DataFrame:
-    """Track how series are reclassified: store the entries landed before ``cut``, then merge in the rest."""
+    """Track how series are reclassified, keeping each sector and measure assignment with its time in force.
+
+    An empty history first takes the entries landed before the year ``cut``. Then all newer ones are merged in.
+    """
     raw_series = read_table(spark, data_dir, "raw_series")
     history = SeriesHistory(spark, Settings(spark).state_folder("series_dimension_history"))
-    history.merge(_landed(raw_series, until=cut), f"before_{cut}")
-    history.merge(_landed(raw_series, since=cut), f"since_{cut}")
+    for batch in next_batches(raw_series, history.entries.labels(), _new_year(cut)):
+        history.merge(batch.rows, batch.label)
     return history.read()
 
 
 def best_year_incremental_refresh(spark: SparkSession, data_dir: str, cut: int = 2024) -> DataFrame:
-    """Store the best years of what landed before ``cut``, update them with the rest, and show the changes."""
+    """Bring the stored best years up to date with what has landed since, and show which series changed.
+
+    An empty store first takes the rows landed before the year ``cut``; they make the state to compare with.
+    """
     raw = read_table(spark, data_dir, "raw_observations")
     store = BestYears(spark, Settings(spark).state_folder("best_year_incremental_refresh"))
-    first_state = store.add(silver.observations(_landed(raw, until=cut)), f"before_{cut}")
-    store.add(silver.observations(_landed(raw, since=cut)), f"since_{cut}")
-    return revisions.best_year_changes(store.best.rows_of(first_state), store.read())
+    states = []
+    for batch in next_batches(raw, store.totals.labels(), _new_year(cut)):
+        store.add(silver.observations(batch.rows), batch.label)
+        states.append(store.read())
+    return revisions.best_year_changes(states[0], states[-1])
 
 
 def best_year_vintages(
@@ -77,15 +86,10 @@ def year_backfill(
     """Store what landed before ``cut`` by year, reload these ``years`` in full, and report on every year."""
     raw = read_table(spark, data_dir, "raw_observations")
     table = ObservationsByYear(spark, Settings(spark).state_folder("year_backfill"))
-    table.load(_landed(raw, until=cut))
+    table.load(landed_between(raw, None, _new_year(cut)))
     table.load(raw, years)
     return table.summary().withColumn("reloaded", F.col("year").isin(*years))
 
 
-def _landed(rows: DataFrame, since: int | None = None, until: int | None = None) -> DataFrame:
-    """The rows that landed from the start of the year ``since`` up to the start of the year ``until``."""
-    if since is not None:
-        rows = rows.where(F.col("landed_at") >= year_start(since))
-    if until is not None:
-        rows = rows.where(F.col("landed_at") < year_start(until))
-    return rows
+def _new_year(year: int) -> datetime:
+    return datetime(year, 1, 1)

@@ -51,10 +51,13 @@ def offers(responses: DataFrame) -> DataFrame:
 
 
 def decide_by_size(listings: DataFrame, responses: DataFrame, landed: DataFrame) -> DataFrame:
-    """A status, and a ``reason`` if it is FAILED, for each file in its folder's newest listing."""
+    """A status, and a ``reason`` if it is FAILED, for each file in its folder's newest listing.
+
+    ``landed`` is the :func:`manifest` of the files that are there already.
+    """
     wanted = listed_paths(newest_listings(listings)).select("file_path", "listing_id")
     last_attempts = latest(offers(responses), ["listing_id", "file_path"], ["response_id"])
-    sizes = landed.select("file_path", byte_size("content").alias("landed_size"))
+    sizes = landed.select("file_path", F.col("size_bytes").alias("landed_size"))
     unchanged = F.col("declared") == F.col("landed_size")
     status = F.when(unchanged, SKIPPED).when(F.col("size_bytes").isNotNull(), DOWNLOADED).otherwise(FAILED)
     reason = F.coalesce(F.when(F.col("response_id").isNull(), "no response"), "probe_fault", F.lit("download failed"))
@@ -66,17 +69,17 @@ def decide_by_size(listings: DataFrame, responses: DataFrame, landed: DataFrame)
     )
 
 
-def decide_by_hash(responses: DataFrame, documents: DataFrame) -> DataFrame:
+def decide_by_hash(responses: DataFrame, landed: DataFrame) -> DataFrame:
     """A status for each population response, and the hash of what is stored after it.
 
     Skipped or downloaded, a good answer leaves its own body stored. So each response only needs the hash
-    of the last good one before it, and the landed document simply goes first in its path's timeline.
+    of the last good one before it, and the hash in the ``landed`` manifest simply goes first in its timeline.
     """
     md5, before = F.col("md5"), F.col("stored_before")
     answers = responses.select(
         "file_path", *RESPONSE_ORDER, F.when(answered("http_status", "body"), F.md5("body")).alias("md5")
     )
-    events = answers.unionByName(manifest(documents, "body").select("file_path", "md5"), allowMissingColumns=True)
+    events = answers.unionByName(landed.select("file_path", "md5"), allowMissingColumns=True)
     replayed = Timeline.of(events, ["file_path"], RESPONSE_ORDER).before(stored_before=nearest(md5)).rows()
     return replayed.where(F.col("response_id").isNotNull()).select(
         "response_id",

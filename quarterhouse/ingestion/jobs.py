@@ -8,7 +8,7 @@ from quarterhouse.sinks.warehouse import TableSpec, Warehouse
 from quarterhouse.sources.inputs import read_table, read_tables
 from quarterhouse.sources.landing import DIRECTORY, POPULATION
 
-FAILURE_ALERTS = TableSpec("audit_failure_alerts", "Targets that failed three or more times in a row, once per run.")
+FAILURE_ALERTS = TableSpec("audit_failure_alerts", "Targets that failed three or more times in a row, one row per streak.")
 
 
 def ingestion_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,23 +16,30 @@ def ingestion_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A failed listing is recorded in the audit table but adds to no count, since its files are unknown.
     """
-    return sync.status_counts(*sync.sync_sources(spark, data_dir, DIRECTORY, POPULATION).values())
+    return sync.status_counts(*sync.sync_from_logs(spark, data_dir, DIRECTORY, POPULATION).values())
 
 
 def directory_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download the files of each folder's newest listing that are missing or have changed in size."""
-    return sync.sync_sources(spark, data_dir, DIRECTORY)[DIRECTORY].items.select("file_path", "listing_id", "status")
+    items = sync.sync_from_logs(spark, data_dir, DIRECTORY)[DIRECTORY].items
+    return items.select("file_path", "listing_id", "status")
+
+
+def guarded_directory_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync the directories, but never let an error page, an empty body or a cut transfer replace a file."""
+    items = sync.sync_from_logs(spark, data_dir, DIRECTORY, guarded=True)[DIRECTORY].items
+    return items.select("file_path", "listing_id", "status")
 
 
 def population_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each population answer only when its bytes differ from the stored document."""
-    items = sync.sync_sources(spark, data_dir, POPULATION)[POPULATION].items
+    items = sync.sync_from_logs(spark, data_dir, POPULATION)[POPULATION].items
     return items.select("response_id", "file_path", "status", "stored_md5")
 
 
 def landing_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync both sources and list each file of the landing area as added, replaced or kept."""
-    results = sync.sync_sources(spark, data_dir, DIRECTORY, POPULATION)
+    results = sync.sync_from_logs(spark, data_dir, DIRECTORY, POPULATION)
     return tagged_union("source", **{source: result.files for source, result in results.items()})
 
 
@@ -80,3 +87,13 @@ def ingestion_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = read_tables(spark, data_dir, "listing_pages", "file_responses", "population_responses")
     alerts = monitoring.failure_runs(monitoring.attempts(*logs))
     return Warehouse(spark).merge(FAILURE_ALERTS, alerts, ["source", "first_id"])
+
+
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each passing server error how often asking again brought the file, to tune the retry limit."""
+    return monitoring.retry_outcomes(read_table(spark, data_dir, "file_responses"))
+
+
+def request_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the file requests of each visit kept the agreed pause, since hasty clients get blocked."""
+    return monitoring.pacing(read_table(spark, data_dir, "file_responses"), Settings(spark).request_pause_seconds)

@@ -1,0 +1,60 @@
+"""Syncing straight from the publishers. The answers go through the same decisions as logged ones."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quarterhouse.config import Settings
+from quarterhouse.functions.http import PROBE_REFUSED, declared_size, is_success
+from quarterhouse.ingestion import listings, sync
+from quarterhouse.session import checkpointed
+from quarterhouse.sources.landing import DIRECTORY, POPULATION, LandingArea
+from quarterhouse.sources.web import fetch
+from quarterhouse.sources.web_tasks import Client
+
+
+def sync_from_web(addresses: DataFrame, client: Client) -> dict[str, sync.SyncResult]:
+    """Sync both sources into the configured landing root.
+
+    Each of the ``addresses`` has a ``source``, a ``url`` and a ``target``: the landing folder of a directory,
+    or the path of a population document.
+    """
+    spark = addresses.sparkSession
+    root = Settings(spark).landing_root
+    fetchers = {DIRECTORY: _fetch_directories, POPULATION: _fetch_population}
+
+    def sync_of(source: str) -> sync.SyncResult:
+        own = addresses.where(F.col("source") == source).select("target", "url")
+        return fetchers[source](own, LandingArea.of_source(spark, source, root), client)
+
+    return sync.run_together(spark, {source: partial(sync_of, source) for source in fetchers})
+
+
+def _fetch_directories(addresses: DataFrame, area: LandingArea, client: Client) -> sync.SyncResult:
+    """Get the pages, probe every listed file for its size, and get only the files that may have changed."""
+    pages = fetch(addresses, "GET", client).withColumnsRenamed(
+        {"target": "folder", "request_id": "listing_id", "status": "http_status", "content": "html"}
+    )
+    listed, landed = listings.listed_paths(pages).select("listing_id", "file_path", "url"), area.manifest()
+    probes = fetch(listed, "HEAD", client).withColumnsRenamed({"request_id": "response_id", "status": "head_status"})
+    probes = checkpointed(probes.drop("content").join(landed.select("file_path", "size_bytes"), "file_path", "left"))
+
+    refused = F.col("head_status").isin(*PROBE_REFUSED).eqNullSafe(True)
+    unchanged = (declared_size(F.col("content_length")) == F.col("size_bytes")).eqNullSafe(True)
+    needed = refused | (is_success(F.col("head_status")) & ~unchanged)
+    wanted = probes.where(needed).withColumnRenamed("content_length", "probed_length").drop("fetched_at")
+    downloads = (
+        fetch(wanted, "GET", client)
+        .withColumnsRenamed({"status": "get_status", "content": "body"})
+        .withColumn("content_length", F.when(refused, F.col("content_length")).otherwise(F.col("probed_length")))
+    )
+    responses = downloads.unionByName(probes.where(~needed), allowMissingColumns=True)
+    return sync.sync_directories(pages, responses, landed, area)
+
+
+def _fetch_population(addresses: DataFrame, area: LandingArea, client: Client) -> sync.SyncResult:
+    responses = fetch(addresses, "GET", client).withColumnsRenamed(
+        {"target": "file_path", "request_id": "response_id", "status": "http_status", "content": "body"}
+    )
+    return sync.sync_population(responses, checkpointed(area.manifest()), area)

@@ -1,28 +1,28 @@
-"""Checks on the request logs: bad downloads and targets that keep failing."""
+"""Checks on the request logs: bad downloads, targets that keep failing, retries and pacing."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.http import answered, declared_size, is_garbled_length
 from quarterhouse.functions.text import byte_size
+from quarterhouse.ingestion.changes import RESPONSE_ORDER
 from quarterhouse.operators.columns import tagged_union
-from quarterhouse.operators.timeline import Timeline, nearest
+from quarterhouse.operators.timeline import Timeline, nearest, neighbour
+from quarterhouse.sources.web_tasks import PASSING_ERRORS
 
+_FIT = "OK"
 _HTML_START = r"(?i)\A\s*+<(?:!doctype html|html)"
 
 
 def download_verdicts(responses: DataFrame) -> DataFrame:
     """Whether each response's body is fit to replace a landed file, and if not, why."""
-    size, length = byte_size("body"), F.col("content_length")
-    verdict = (
-        F.when(~answered("get_status", "body"), "NO_ANSWER")
-        .when(F.col("body").rlike(_HTML_START), "HTML_PAGE")
-        .when(size == 0, "EMPTY")
-        .when(is_garbled_length(length), "BAD_LENGTH")
-        .when(declared_size(length) != size, "LENGTH_MISMATCH")
-        .otherwise("OK")
-    )
-    return responses.select("response_id", "file_path", size.alias("body_bytes"), verdict.alias("verdict"))
+    size = byte_size("body").alias("body_bytes")
+    return responses.select("response_id", "file_path", size, _verdict().alias("verdict"))
+
+
+def without_unfit_bodies(responses: DataFrame) -> DataFrame:
+    """The responses with null for every body that is not fit to replace a landed file."""
+    return responses.withColumn("body", F.when(_verdict() == _FIT, F.col("body")))
 
 
 def attempts(listings: DataFrame, file_responses: DataFrame, population_responses: DataFrame) -> DataFrame:
@@ -57,3 +57,46 @@ def failure_runs(all_attempts: DataFrame, at_least: int = 3) -> DataFrame:
         "failures",
         F.col("recovery.fetched_at").alias("recovered_at"),
     )
+
+
+def retry_outcomes(responses: DataFrame) -> DataFrame:
+    """Per passing error with which a file's first attempt ended, what came of asking again during that visit."""
+    head, get = F.col("head_status"), F.col("get_status")
+    error = F.when(head.isin(*PASSING_ERRORS), head).when(get.isin(*PASSING_ERRORS), get)
+    requests = responses.groupBy("listing_id", "file_path").agg(
+        F.min_by(error, "response_id").alias("first_status"),
+        F.max_by(answered("get_status", "body"), "response_id").alias("arrived"),
+        F.count("*").alias("attempts"),
+    )
+    retried = F.col("attempts") > 1
+    by_status = requests.dropna(subset=["first_status"]).groupBy("first_status")
+    return by_status.agg(
+        F.count("*").alias("requests"),
+        F.count_if(retried).alias("retried"),
+        F.count_if(retried & F.col("arrived")).alias("recovered"),
+        F.max("attempts").alias("most_attempts"),
+    )
+
+
+def pacing(responses: DataFrame, pause_seconds: float) -> DataFrame:
+    """Per visit, how closely its file requests followed each other, and how many came before the pause was over."""
+    requests, asked_at = responses.select("listing_id", *RESPONSE_ORDER), F.col("fetched_at")
+    in_order = Timeline.of(requests, ["listing_id"], RESPONSE_ORDER).before(previous_at=neighbour(asked_at)).rows()
+    visits = in_order.withColumn("gap", seconds_between(F.col("previous_at"), asked_at)).groupBy("listing_id")
+    return visits.agg(
+        F.count("*").alias("requests"),
+        F.min("gap").alias("shortest_gap_seconds"),
+        F.count_if(F.col("gap") < pause_seconds).alias("hasty_requests"),
+    )
+
+
+def _verdict() -> Column:
+    size, length = byte_size("body"), F.col("content_length")
+    return (
+        F.when(~answered("get_status", "body"), "NO_ANSWER")
+        .when(F.col("body").rlike(_HTML_START), "HTML_PAGE")
+        .when(size == 0, "EMPTY")
+        .when(is_garbled_length(length), "BAD_LENGTH")
+        .when(declared_size(length) != size, "LENGTH_MISMATCH")
+        .otherwise(_FIT)
+    )

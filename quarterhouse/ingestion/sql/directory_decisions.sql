@@ -10,6 +10,7 @@ SELECT
         WHEN probed AND answered THEN 'DOWNLOADED'
         ELSE 'FAILED'
     END AS status,
+    response_id,
     body
 FROM listed_files
 JOIN newest USING (listing_id)

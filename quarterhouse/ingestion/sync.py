@@ -1,14 +1,14 @@
 """Carrying out the download decisions: writing files, logging every item and counting the outcomes."""
 
 import logging
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarterhouse.config import Settings
-from quarterhouse.ingestion import changes, listings
+from quarterhouse.ingestion import changes, listings, monitoring
 from quarterhouse.ingestion.changes import DOWNLOADED, FAILED, RESPONSE_ORDER, STATUSES
 from quarterhouse.operators.columns import union_all
 from quarterhouse.operators.ranking import latest
@@ -27,7 +27,6 @@ FAILURES = TableSpec("audit_ingestion_failures", "Every listing, file and respon
 class SyncResult:
     """What the sync of one source did."""
 
-    source: str
     area: LandingArea
     items: DataFrame
     """One row per file or response, with its ``status`` and the ``reason`` of a failure."""
@@ -38,41 +37,48 @@ class SyncResult:
 
 
 def sync_directories(pages: DataFrame, responses: DataFrame, landed: DataFrame, area: LandingArea) -> SyncResult:
-    """Download the listed files that the ``landed`` snapshot lacks or holds at another size."""
+    """Download the listed files that the ``landed`` manifest lacks or holds at another size."""
     decisions = changes.decide_by_size(pages, responses, landed)
     items, files = _carry_out(decisions, responses, landed, area)
     failed_listings = listings.newest_listings(pages.withColumn("usable", listings.is_usable())).where("not usable")
     failures = _failure_rows("file", items.where(F.col("status") == FAILED), "file_path", "response_id").union(
         _failure_rows("listing", failed_listings.withColumn("reason", F.lit("request failed")), "folder", "listing_id")
     )
-    return SyncResult(DIRECTORY, area, items, files, failures)
+    return SyncResult(area, items, files, failures)
 
 
-def sync_population(responses: DataFrame, documents: DataFrame, area: LandingArea) -> SyncResult:
+def sync_population(responses: DataFrame, landed: DataFrame, area: LandingArea) -> SyncResult:
     """Land the answers whose content differs from the document stored at that moment."""
-    decisions = changes.decide_by_hash(responses, documents)
-    items, files = _carry_out(decisions, responses, documents.withColumnRenamed("body", "content"), area)
+    items, files = _carry_out(changes.decide_by_hash(responses, landed), responses, landed, area)
     failures = _failure_rows("population", items.where(F.col("status") == FAILED), "file_path", "response_id")
-    return SyncResult(POPULATION, area, items, files, failures)
+    return SyncResult(area, items, files, failures)
 
 
-def sync_sources(spark: SparkSession, data_dir: str, *sources: str) -> dict[str, SyncResult]:
-    """Sync these sources from the logs in a data folder into the configured landing root, side by side.
+def sync_from_logs(spark: SparkSession, data_dir: str, *sources: str, guarded: bool = False) -> dict[str, SyncResult]:
+    """Sync these sources into the configured landing root, from the snapshots and logs in a data folder.
 
-    Failures are appended to the audit table and the counts by status are logged.
+    A ``guarded`` sync counts an error page, an empty body or a cut transfer as a failed download.
     """
     root = Settings(spark).landing_root
 
     def directories() -> SyncResult:
-        inputs = read_tables(spark, data_dir, "listing_pages", "file_responses", "landed_files")
-        return sync_directories(*inputs, LandingArea.of_source(spark, DIRECTORY, root))
+        pages, responses, snapshot = read_tables(spark, data_dir, "listing_pages", "file_responses", "landed_files")
+        area = LandingArea.of_source(spark, DIRECTORY, root).restore(snapshot)
+        responses = monitoring.without_unfit_bodies(responses) if guarded else responses
+        return sync_directories(pages, responses, changes.manifest(snapshot), area)
 
     def population() -> SyncResult:
-        inputs = read_tables(spark, data_dir, "population_responses", "population_documents")
-        return sync_population(*inputs, LandingArea.of_source(spark, POPULATION, root))
+        responses, snapshot = read_tables(spark, data_dir, "population_responses", "population_documents")
+        area = LandingArea.of_source(spark, POPULATION, root).restore(snapshot, "body")
+        return sync_population(responses, changes.manifest(snapshot, "body"), area)
 
     syncs = {DIRECTORY: directories, POPULATION: population}
-    results = side_by_side(spark, {source: syncs[source] for source in sources})
+    return run_together(spark, {source: syncs[source] for source in sources})
+
+
+def run_together(spark: SparkSession, syncs: Mapping[str, Callable[[], SyncResult]]) -> dict[str, SyncResult]:
+    """Run the syncs of several sources side by side and append their failures to the audit table."""
+    results = side_by_side(spark, syncs)
     Warehouse(spark).append_run(FAILURES, union_all(result.failures for result in results.values()))
     return results
 
@@ -84,12 +90,11 @@ def status_counts(*results: SyncResult) -> DataFrame:
 
 
 def _carry_out(
-    decisions: DataFrame, responses: DataFrame, snapshot: DataFrame, area: LandingArea
+    decisions: DataFrame, responses: DataFrame, landed: DataFrame, area: LandingArea
 ) -> tuple[DataFrame, DataFrame]:
-    """Write each path's last download over the snapshot's files; return the items and the files after."""
+    """Write each path's last download over the landed files; return the items and the files afterwards."""
     counts = Observation()
-    decide = partial(checkpointed, decisions.observe(counts, *_counts_by_status()))
-    items = side_by_side(area.spark, {"items": decide, "area": partial(area.restore, snapshot)})["items"]
+    items = checkpointed(decisions.observe(counts, *_counts_by_status()))
     chosen = latest(items.where(F.col("status") == DOWNLOADED), ["file_path"], RESPONSE_ORDER).select("response_id")
     downloads = responses.join(broadcast_if_small(chosen), "response_id", "left_semi").select(
         "file_path", F.col("fetched_at").alias("modified_at"), F.col("body").alias("content")
@@ -102,14 +107,14 @@ def _carry_out(
         outcome = {"status": F.nvl2(error, F.lit(FAILED), "status"), "reason": F.coalesce(error, "reason")}
         items = items.join(unwritten, "file_path", "left").withColumns(outcome).select(*items.columns)
         downloads = downloads.join(unwritten, "file_path", "left_anti")
-    return items, _merged_manifest(snapshot, downloads)
+    return items, _merged_manifest(landed, changes.manifest(downloads))
 
 
-def _merged_manifest(snapshot: DataFrame, downloads: DataFrame) -> DataFrame:
-    def described(files: DataFrame, name: str) -> DataFrame:
-        return changes.manifest(files).select("file_path", F.struct("size_bytes", "md5").alias(name))
+def _merged_manifest(landed: DataFrame, downloaded: DataFrame) -> DataFrame:
+    def described(manifest: DataFrame, name: str) -> DataFrame:
+        return manifest.select("file_path", F.struct("size_bytes", "md5").alias(name))
 
-    both = described(snapshot, "old").join(described(downloads, "new"), "file_path", "full")
+    both = described(landed, "old").join(described(downloaded, "new"), "file_path", "full")
     action = F.when(F.col("old").isNull(), "ADDED").when(F.col("new").isNull(), "KEPT").otherwise("REPLACED")
     return both.withColumn("final", F.coalesce("new", "old")).select("file_path", action.alias("action"), "final.*")
 

@@ -1,5 +1,6 @@
 """Operators on whole sets of columns, for tables whose columns are not known in advance."""
 
+from collections import Counter
 from collections.abc import Collection, Iterable
 from functools import reduce
 
@@ -7,7 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from quarterhouse.functions.text import named
+from quarterhouse.functions.text import UNSTORABLE_CHARACTERS, WHITE_SPACE, named
+
+
+def with_storable_names(rows: DataFrame) -> DataFrame:
+    """Strip every column name and put an underscore for each character that cannot be stored.
+
+    Names that become equal raise a ``ValueError`` here instead of failing a later write.
+    """
+    underscores = str.maketrans(dict.fromkeys(UNSTORABLE_CHARACTERS, "_"))
+    names = [name.strip(WHITE_SPACE).translate(underscores) for name in rows.columns]
+    if repeated := [name for name, count in Counter(map(str.lower, names)).items() if count > 1]:
+        raise ValueError(f"Several of the columns {rows.columns} would be stored as {repeated}.")
+    return rows.toDF(*names)
 
 
 def trim_strings(rows: DataFrame, leave: Collection[str] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from quarterhouse.config import Settings
 from quarterhouse.layers import bronze, gold, gold_statements, silver, tables
-from quarterhouse.plans.refresh import Refresh, Tables
+from quarterhouse.plans.refresh import Layer, Refresh, Tables
 from quarterhouse.sinks.warehouse import Warehouse
 from quarterhouse.sources.inputs import read_table
 
@@ -14,8 +14,12 @@ from quarterhouse.sources.inputs import read_table
 def refresh_of(warehouse: Warehouse, data_dir: str) -> Refresh:
     """The refresh of a warehouse from the input tables in a folder."""
     spark = warehouse.spark
-    layers = [partial(_bronze, spark, data_dir), _silver, partial(_gold, Settings(spark))]
-    return Refresh(warehouse, data_dir, layers)
+    return Refresh(warehouse, data_dir, [partial(_bronze, spark, data_dir), *silver_and_gold(spark)])
+
+
+def silver_and_gold(spark: SparkSession) -> list[Layer]:
+    """The two layers above the five bronze tables."""
+    return [_silver, partial(_gold, Settings(spark))]
 
 
 def _bronze(spark: SparkSession, data_dir: str, _: Tables) -> Tables:

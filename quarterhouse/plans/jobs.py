@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterhouse.config import Settings
-from quarterhouse.ingestion import sync
+from quarterhouse.ingestion import live, sync
 from quarterhouse.layers import tables
-from quarterhouse.plans import from_landed_files, from_raw_tables
+from quarterhouse.plans import from_landed_files, from_one_publication, from_raw_tables
 from quarterhouse.sinks.warehouse import Warehouse
+from quarterhouse.sources.as_published import read_tab_separated
 from quarterhouse.sources.landing import DIRECTORY, POPULATION
+from quarterhouse.sources.web_tasks import Client
 
 DRILL_STOPS_AFTER = (
     tables.BRONZE_OBSERVATIONS,
@@ -25,10 +27,17 @@ def sync_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     A failed download keeps the old file and stops nothing; a table that cannot be built raises an error.
     Returns each folder's labelled best years.
     """
-    warehouse = Warehouse(spark)
-    synced = sync.sync_sources(spark, data_dir, DIRECTORY, POPULATION)
-    refresh = from_landed_files.refresh_of(warehouse, synced[DIRECTORY].area, synced[POPULATION].area)
-    return refresh.run().tables[from_landed_files.GOLD_BEST_YEAR]
+    return _refresh_after(spark, sync.sync_from_logs(spark, data_dir, DIRECTORY, POPULATION))
+
+
+def fetch_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``sync_and_refresh``, but ask the publishers themselves instead of replaying logged answers.
+
+    Their addresses stand in ``addresses.tsv`` under the header ``source``, ``target`` and ``url``. Set
+    ``spark.quarterhouse.landingRoot``, so that the next run finds the files and skips the unchanged ones.
+    """
+    addresses = read_tab_separated(spark, f"{data_dir}/addresses.tsv")
+    return _refresh_after(spark, live.sync_from_web(addresses, Client(Settings(spark).user_agent)))
 
 
 def full_refresh(spark: SparkSession, data_dir: str, resume: bool = False) -> DataFrame:
@@ -39,6 +48,15 @@ def full_refresh(spark: SparkSession, data_dir: str, resume: bool = False) -> Da
     return from_raw_tables.refresh_of(Warehouse(spark), data_dir).run(resume).report().drop("attempt")
 
 
+def publication_refresh(spark: SparkSession, data_dir: str, folder: str = "pr", resume: bool = False) -> DataFrame:
+    """Rebuild the sixteen tables from the files of one publication, keeping whatever columns they have.
+
+    Here the data folder holds files, not tables: ``folder`` with its data, series, sector and measure file,
+    and the national population document.
+    """
+    return from_one_publication.refresh_of(Warehouse(spark), data_dir, folder).run(resume).report().drop("attempt")
+
+
 def refresh_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a recovery: stop a refresh inside silver, start it again, and report who built each table.
 
@@ -48,3 +66,8 @@ def refresh_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, f"{settings.schema}_drill", settings.run_folder)
     from_raw_tables.refresh_of(warehouse, data_dir).run(stop_after=DRILL_STOPS_AFTER)
     return from_raw_tables.refresh_of(warehouse, data_dir).run(resume=True).report().drop("layer")
+
+
+def _refresh_after(spark: SparkSession, synced: dict[str, sync.SyncResult]) -> DataFrame:
+    refresh = from_landed_files.refresh_of(Warehouse(spark), synced[DIRECTORY].area, synced[POPULATION].area)
+    return refresh.run().tables[from_landed_files.GOLD_BEST_YEAR]

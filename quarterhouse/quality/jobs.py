@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quarterhouse.config import Settings
 from quarterhouse.layers import bronze, current, silver, tables
 from quarterhouse.operators.columns import tagged_union, union_all
-from quarterhouse.quality import audits, file_schemas, payloads, profiles, rules
+from quarterhouse.plans import from_raw_tables
+from quarterhouse.quality import audits, file_schemas, gold_checks, payloads, profiles, rules
 from quarterhouse.session import checkpointed
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
 from quarterhouse.sources.flat_files import FlatFiles
@@ -162,6 +163,23 @@ def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.outliers(current.years(read_table(spark, data_dir, "raw_observations")))
 
 
+def best_year_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the series that owe their best year in gold to repeats, replaced values or NaN."""
+    return gold_checks.distorted_best_years(read_table(spark, data_dir, "raw_observations"))
+
+
+def gold_form_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild each gold table in its DataFrame form and its SQL form, and count where the two differ."""
+    stored = from_raw_tables.refresh_of(Warehouse(spark), data_dir).run().tables
+    twins = [
+        (tables.GOLD_POPULATION_STATS, tables.GOLD_POPULATION_STATS_SQL, ("mean_population", "stddev_population")),
+        (tables.GOLD_BEST_YEAR, tables.GOLD_BEST_YEAR_SQL, ("total_value",)),
+        (tables.GOLD_TARGET_Q1, tables.GOLD_TARGET_Q1_SQL, ()),
+    ]
+    checks = {spec.name: gold_checks.agreement(stored[spec], stored[twin], computed) for spec, twin, computed in twins}
+    return tagged_union("table_name", **checks).toDF("table_name", "dataframe_rows", "sql_rows", "differences")
+
+
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the raw text columns by landing month, to notice changes in nulls, padding and width."""
     return profiles.column_profile(read_table(spark, data_dir, "raw_observations"))

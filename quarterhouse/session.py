@@ -13,11 +13,18 @@ from pyspark.sql import functions as F
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column expression costs further calls into the JVM for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session in UTC without a web page. Master and resources come from ``settings`` or spark-submit."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.sql.adaptive.enabled": "true", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName("quarterhouse").config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName("quarterhouse").config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,7 +1,7 @@
-"""What executors do to the files of a landing area.
+"""How executors write the files of a landing area.
 
-Spark's writers choose their own file names and its readers pass over empty files, so these two steps use
-Arrow's file systems. The module imports nothing from the library and travels with the task.
+Spark's writers choose their own file names, so this step uses Arrow's file systems. The module imports
+nothing from the library and travels with the task.
 """
 
 import re
@@ -9,14 +9,13 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSystem, FileType
 
 ESCAPE = "~"
 
 # What Spark cannot read back in a name: a leading dot or underscore, the suffix of an unfinished copy,
 # colons, backslashes and control characters. Escaping a leading dot also keeps '..' inside the root.
 _UNSAFE = re.compile(r"\A[._]|\.(?=_COPYING_\Z)|[~:/\\\x00-\x1f\x7f]")
-_SNAPSHOT = pa.schema([("stored_path", pa.string()), ("modified_at", pa.timestamp("us")), ("content", pa.binary())])
 
 
 def stored_name(segment: str) -> str:
@@ -37,27 +36,6 @@ def write_files(root_uri: str, overwrite: bool, batches: Iterator[pa.RecordBatch
                 yield pa.record_batch({"file_path": [file_path], "error": [str(error)]})
 
 
-def list_folders(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Yield ``stored_path`` and ``is_file`` for what lies directly in each folder."""
-    file_system, root = FileSystem.from_uri(root_uri)
-    for batch in batches:
-        for folder in batch["stored_path"].to_pylist():
-            entries = file_system.get_file_info(FileSelector(f"{root}/{folder}".rstrip("/")))
-            if visible := [entry for entry in entries if not entry.base_name.startswith((".", "_"))]:
-                paths = [entry.path[len(root) + 1 :] for entry in visible]
-                yield pa.record_batch({"stored_path": paths, "is_file": [entry.is_file for entry in visible]})
-
-
-def read_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Yield ``stored_path``, ``modified_at`` and ``content`` for each file."""
-    file_system, root = FileSystem.from_uri(root_uri)
-    for batch in batches:
-        for stored_path in batch["stored_path"].to_pylist():
-            entry = file_system.get_file_info(f"{root}/{stored_path}")
-            with file_system.open_input_file(entry.path) as stream:
-                yield pa.record_batch([[stored_path], [entry.mtime_ns // 1000], [stream.read()]], schema=_SNAPSHOT)
-
-
 def _place(file_system: FileSystem, root: str, file_path: str) -> str:
     """Make a file's folder and return its location.
 

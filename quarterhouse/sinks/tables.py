@@ -51,8 +51,11 @@ class Table:
     def live_writes(self) -> list[Write]:
         """The writes that make up the table now: the last full one and the parts after it."""
         writes = self.writes()
-        start = max((position for position, write in enumerate(writes) if write.kind == _FULL), default=0)
-        return writes[start:]
+        return writes[len(superseded(writes)) :]
+
+    def labels(self) -> set[str]:
+        """The labels of all finished writes."""
+        return {write.label for write in self.writes() if write.label}
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, or those that agree with a row of ``matching`` in all of its columns."""
@@ -146,5 +149,10 @@ def finished_writes(spark: SparkSession, location: str) -> list[Write]:
     return sorted(Write(int(name[1]), name[2], name[3], f"{location}/{name[0]}") for name in names if name)
 
 
+def superseded(writes: Sequence[Write]) -> Sequence[Write]:
+    """Those of a table's writes, oldest first, that a later full one has replaced."""
+    return writes[: max((position for position, write in enumerate(writes) if write.kind == _FULL), default=0)]
+
+
 def _restricted(rows: DataFrame, matching: DataFrame) -> DataFrame:
     return lookup_join(rows, matching.distinct(), matching.columns, "left_semi").select(*rows.columns)

@@ -14,7 +14,7 @@ from quarterhouse.config import Settings
 from quarterhouse.functions.text import quoted
 from quarterhouse.session import checkpointed, side_by_side
 from quarterhouse.sinks.storage import without_wildcards
-from quarterhouse.sinks.tables import Table, Write, finished_writes
+from quarterhouse.sinks.tables import Table, Write, finished_writes, superseded
 
 _CATALOG_LOCK = threading.Lock()
 
@@ -79,6 +79,10 @@ class Warehouse:
         """The newest finished write of a table, if it has one."""
         return max(finished_writes(self.spark, f"{self.location}/{spec.name}"), default=None)
 
+    def superseded_folders(self, spec: TableSpec) -> list[str]:
+        """The folders of a table's earlier contents. The library never deletes them; a retention policy may."""
+        return [write.path for write in superseded(finished_writes(self.spark, f"{self.location}/{spec.name}"))]
+
     def attach(self, spec: TableSpec, write: Write) -> DataFrame:
         """Publish contents that are already stored, for instance by a session that has ended."""
         rows = self.spark.read.parquet(without_wildcards(write.path))

@@ -1 +1 @@
-"""Where rows come from: the input tables, the landing area, flat files and JSON documents."""
+"""Where rows come from: the input tables, the web, the landing area, flat files and JSON documents."""

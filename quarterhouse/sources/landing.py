@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterhouse.config import MEBIBYTE, Settings
-from quarterhouse.operators.columns import union_all
 from quarterhouse.session import checkpointed_with_count, overridden
 from quarterhouse.sinks import file_tasks
 from quarterhouse.sinks.storage import Folder, without_wildcards
@@ -58,24 +57,10 @@ class LandingArea:
             raise OSError("Could not restore {file_path}: {error}".format(**unwritten.first().asDict()))
         return self
 
-    def snapshot(self) -> DataFrame:
-        """Every file, empty ones included, as ``file_path``, ``modified_at`` and ``content``.
-
-        Executors walk the folders level by level, so the list of files is never held in one place.
-        """
-        list_folders = partial(file_tasks.list_folders, self._root.uri)
-        folders, folder_count, files = self.spark.range(1).select(F.lit("").alias("stored_path")), 1, []
-        while folder_count:
-            level = self._spread(folders, "stored_path").mapInArrow(list_folders, "stored_path string, is_file boolean")
-            level, folder_count = checkpointed_with_count(level, ~F.col("is_file"))
-            folders = level.where(~F.col("is_file"))
-            files.append(level.where("is_file"))
-        read_files = partial(file_tasks.read_files, self._root.uri)
-        return (
-            self._spread(union_all(files), "stored_path")
-            .mapInArrow(read_files, "stored_path string, modified_at timestamp_ntz, content binary")
-            .select(_unescaped(F.col("stored_path")).alias("file_path"), "modified_at", _content_as_text())
-        )
+    def manifest(self) -> DataFrame:
+        """The ``size_bytes`` and ``md5`` of every file that is not empty. Only asking for hashes reads contents."""
+        files = self._with_file_path(self._listed("binaryFile"), F.col("path"))
+        return files.select("file_path", F.col("length").alias("size_bytes"), F.md5("content").alias("md5"))
 
     def documents(self) -> DataFrame:
         """Every file that is not empty, as ``file_path`` and ``body``."""

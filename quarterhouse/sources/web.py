@@ -1,0 +1,33 @@
+"""Asking web servers for the addresses in a table, from the executors and at an agreed pace."""
+
+from functools import partial
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quarterhouse.config import Settings
+from quarterhouse.functions.paths import site_of
+from quarterhouse.session import checkpointed
+from quarterhouse.sources import web_tasks
+
+cloudpickle.register_pickle_by_value(web_tasks)
+
+_ANSWER = "fetched_at timestamp_ntz, status int, content_length string, content binary"
+
+
+def fetch(targets: DataFrame, method: str, client: web_tasks.Client) -> DataFrame:
+    """Ask for each row's ``url``; add ``request_id``, ``fetched_at``, ``status``, ``content_length`` and ``content``.
+
+    A failed request leaves nulls and stops no other. Each site is asked through a fixed number of connections
+    that together keep the configured pause. The answers are stored, so nothing is asked for twice.
+    """
+    spark = targets.sparkSession
+    connections = Settings(spark).connections_per_site
+    connection = F.pmod(F.xxhash64("url"), connections)
+    ask = partial(client.answer_all, method, Settings(spark).request_pause_seconds * connections)
+    queues = targets.repartition(spark.sparkContext.defaultParallelism, site_of("url"), connection)
+    answers = queues.mapInArrow(ask, StructType([*targets.schema, *StructType.fromDDL(_ANSWER)]))
+    as_text = F.col("content").cast("string")
+    return checkpointed(answers.withColumns({"content": as_text, "request_id": F.monotonically_increasing_id()}))

@@ -1,0 +1,61 @@
+"""How executors send HTTP requests. The module imports nothing from the library and travels with the task."""
+
+import string
+import time
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.parse import quote
+from urllib.request import Request, urlopen
+
+import pyarrow as pa
+
+# Status codes of errors that pass, so that asking again is worthwhile.
+PASSING_ERRORS = (429, 500, 502, 503, 504)
+
+_ANSWER = pa.schema(
+    {"fetched_at": pa.timestamp("us"), "status": pa.int32(), "content_length": pa.string(), "content": pa.binary()}
+)
+
+
+@dataclass(frozen=True)
+class Client:
+    """Who is asking and how patiently. ``send`` works like :func:`urllib.request.urlopen`."""
+
+    user_agent: str
+    retries: int = 3
+    backoff_seconds: float = 2
+    timeout_seconds: float = 60
+    send: Callable = urlopen
+
+    def answer_all(self, method: str, pause: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Yield each row with the answer to its ``url``, one at a time so that only one body is in memory."""
+        for batch in batches:
+            for no, url in enumerate(batch["url"].to_pylist()):
+                time.sleep(pause)
+                values = datetime.now(UTC).replace(tzinfo=None), *self._ask_patiently(method, url)
+                answer = [pa.array([value], field.type) for value, field in zip(values, _ANSWER)]
+                yield pa.record_batch(batch.slice(no, 1).columns + answer, names=batch.schema.names + _ANSWER.names)
+
+    def _ask_patiently(self, method: str, url: str) -> tuple[int | None, str | None, bytes | None]:
+        """Ask again after no answer or a passing error, waiting twice as long each time."""
+        for wait in [0, *(self.backoff_seconds * 2**no for no in range(self.retries))]:
+            time.sleep(wait)
+            status, length, content = self._ask(method, url)
+            if status is not None and status not in PASSING_ERRORS:
+                break
+        return status, length, content
+
+    def _ask(self, method: str, url: str) -> tuple[int | None, str | None, bytes | None]:
+        # Sizes are compared with those of landed files, so the server must not compress.
+        headers = {"User-Agent": self.user_agent, "Accept-Encoding": "identity"}
+        try:
+            request = Request(quote(url, safe=string.punctuation), headers=headers, method=method)
+            with self.send(request, timeout=self.timeout_seconds) as answer:
+                return answer.status, answer.headers.get("Content-Length"), answer.read()
+        except HTTPError as refusal:
+            return refusal.code, None, None
+        except (OSError, HTTPException, ValueError):
+            return None, None, None
