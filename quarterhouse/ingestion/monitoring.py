@@ -1,9 +1,10 @@
 """Checks on the request logs: bad downloads, targets that keep failing, retries and pacing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.http import answered, declared_size, is_garbled_length
+from quarterhouse.functions.periods import seconds_between
 from quarterhouse.functions.text import byte_size
 from quarterhouse.ingestion.changes import RESPONSE_ORDER
 from quarterhouse.operators.columns import tagged_union
