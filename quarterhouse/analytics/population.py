@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterhouse.layers import gold
+from quarterhouse.operators.as_of import as_of_join
 
 MILLION = 1_000_000
 
@@ -48,22 +49,13 @@ def national_by_year(population: DataFrame, document: str) -> DataFrame:
 
 
 def with_last_known_population(values: DataFrame, national: DataFrame) -> DataFrame:
-    """Set each value against the count of the latest year that is not after its own.
-
-    The counts of one document make one short array, so this as-of lookup needs neither join nor shuffle.
-    """
-    newest_first = national.agg(F.sort_array(F.collect_list(F.struct("year", "population")), asc=False)).scalar()
-    known = F.get(F.filter("counts", lambda count: count.year <= F.col("year")), 0)
+    """Set each value against the count of the latest year that is not after its own."""
     population = F.col("known.population")
-    return (
-        values.withColumn("counts", newest_first)
-        .withColumn("known", known)
-        .select(
-            "series_id",
-            "year",
-            "value",
-            F.col("known.year").alias("population_year"),
-            population,
-            F.when(population > 0, F.col("value") / (population / MILLION)).alias("value_per_million"),
-        )
+    return as_of_join(values, national, "year", "known").select(
+        "series_id",
+        "year",
+        "value",
+        F.col("known.year").alias("population_year"),
+        population,
+        F.when(population > 0, F.col("value") / (population / MILLION)).alias("value_per_million"),
     )

@@ -3,7 +3,8 @@ SELECT
     q.series_id,
     count(h.value) AS pair_count,
     CASE
-        WHEN pair_count >= 8 AND count(DISTINCT h.value) > 1 AND count(DISTINCT q.value) FILTER (h.value IS NOT NULL) > 1
+        WHEN pair_count >= 8 AND count(DISTINCT h.value) > 1
+            AND count(DISTINCT q.value) FILTER (h.value IS NOT NULL) > 1
         THEN corr(q.value, h.value)
     END AS correlation
 FROM current_quarters AS q

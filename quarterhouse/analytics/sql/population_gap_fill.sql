@@ -16,6 +16,7 @@ completed AS (
     UNION ALL
     SELECT nation_id, year + step, population + slope * step, true FROM gaps
 )
-SELECT c.nation_id, c.year::INTEGER AS year, c.population, c.filled, 100 * (c.population / p.population - 1) AS growth_pct
+SELECT
+    c.nation_id, c.year::INTEGER AS year, c.population, c.filled, 100 * (c.population / p.population - 1) AS growth_pct
 FROM completed AS c
 LEFT JOIN completed AS p ON p.nation_id = c.nation_id AND p.year = c.year - 1

@@ -17,6 +17,7 @@ SELECT
     series_id,
     final_id,
     hops,
-    CASE WHEN hops IS NULL THEN 'LOOP' WHEN hops = 0 THEN 'CURRENT' WHEN dangling THEN 'UNKNOWN' ELSE 'REPLACED' END AS outcome
+    CASE WHEN hops IS NULL THEN 'LOOP' WHEN hops = 0 THEN 'CURRENT' WHEN dangling THEN 'UNKNOWN' ELSE 'REPLACED' END
+        AS outcome
 FROM series_entries
 LEFT JOIN ends USING (series_id)

@@ -10,6 +10,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 from quarterhouse.session import create_session
+from quarterhouse.sinks.warehouse import Warehouse
 
 Job = Callable[..., DataFrame]
 
@@ -63,6 +64,11 @@ def _run(options: argparse.Namespace) -> None:
         result.show(options.show, truncate=False)
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    for folder in Warehouse(create_session(dict(options.conf))).superseded_folders():
+        print(folder)
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -88,4 +94,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="a new folder that takes the whole result as Parquet")
     run.add_argument("--show", type=int, default=20, help="how many rows to print when there is no --output")
     run.set_defaults(command=_run)
+
+    superseded = commands.add_parser("superseded", help="name the folders of table contents that have been replaced")
+    superseded.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **repeatable)
+    superseded.set_defaults(command=_superseded)
     return parser

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterhouse.layers import silver
-from quarterhouse.sinks.storage import without_wildcards
+from quarterhouse.sinks.storage import Folder, without_wildcards
 
 
 class ObservationsByYear:
@@ -27,6 +27,10 @@ class ObservationsByYear:
         writer = rows.hint("rebalance", "year").write.partitionBy("year")
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.location)
 
+    def is_empty(self) -> bool:
+        """Whether no year has been stored yet."""
+        return not Folder(self.spark, self.location).subfolders("year=*")
+
     def read(self) -> DataFrame:
         """The stored rows."""
         return self.spark.read.schema(self.SCHEMA).parquet(without_wildcards(self.location))

@@ -37,8 +37,8 @@ def next_batches(rows: DataFrame, labels_taken: Iterable[str], first_cut: dateti
     """
     cuts = sorted(datetime.strptime(label, _LABEL) for label in labels_taken) or [first_cut]
     spans = [(cuts[-2] if len(cuts) > 1 else None, cuts[-1])]
-    (newest,) = rows.agg(F.max("landed_at")).first()
-    if newest is not None and newest >= cuts[-1]:
+    (newest,) = landed_between(rows, cuts[-1], None).agg(F.max("landed_at")).first()
+    if newest is not None:
         spans.append((cuts[-1], newest + timedelta(microseconds=1)))
     return [Batch(landed_between(rows, since, until), until.strftime(_LABEL)) for since, until in spans]
 

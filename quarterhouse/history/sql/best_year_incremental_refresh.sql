@@ -21,7 +21,11 @@ SELECT
     earlier.old_total,
     year,
     total_value,
-    CASE WHEN old_year IS NULL THEN 'NEW' WHEN old_year <> year THEN 'MOVED' WHEN touched THEN 'TOUCHED' ELSE 'UNTOUCHED' END
-        AS change
+    CASE
+        WHEN old_year IS NULL THEN 'NEW'
+        WHEN old_year <> year THEN 'MOVED'
+        WHEN touched THEN 'TOUCHED'
+        ELSE 'UNTOUCHED'
+    END AS change
 FROM (SELECT DISTINCT ON (series_id) * FROM totals ORDER BY round(total_value, 6) DESC, year)
 LEFT JOIN earlier USING (series_id)

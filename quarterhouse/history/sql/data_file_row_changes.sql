@@ -11,7 +11,8 @@ SELECT
     series_id,
     year,
     period,
-    CASE WHEN landed.value IS NULL THEN 'INSERTED' WHEN offered.value IS NULL THEN 'DELETED' ELSE 'UPDATED' END AS change,
+    CASE WHEN landed.value IS NULL THEN 'INSERTED' WHEN offered.value IS NULL THEN 'DELETED' ELSE 'UPDATED' END
+        AS change,
     landed.value AS old_value,
     offered.value AS new_value
 FROM (FROM last_lines WHERE edition = 'landed') AS landed

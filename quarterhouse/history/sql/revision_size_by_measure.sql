@@ -1,6 +1,9 @@
 -- uses: quarterly_observations, series_entries
 WITH quarters AS (
-    SELECT series_id, year, last(value ORDER BY released_at, line_id) - first(value ORDER BY released_at, line_id) AS revision
+    SELECT
+        series_id,
+        year,
+        last(value ORDER BY released_at, line_id) - first(value ORDER BY released_at, line_id) AS revision
     FROM quarterly_observations
     WHERE isfinite(value)
     GROUP BY series_id, year, period

@@ -9,7 +9,7 @@ from quarterhouse.sinks.warehouse import TableSpec, Warehouse
 from quarterhouse.sources.inputs import read_table, read_tables
 from quarterhouse.sources.landing import DIRECTORY, POPULATION
 
-FAILURE_ALERTS = TableSpec("audit_failure_alerts", "Targets that failed three or more times in a row, one row per streak.")
+FAILURE_ALERTS = TableSpec("audit_failure_alerts", "One row per streak of three or more failures of a target.")
 
 
 def ingestion_run(spark: SparkSession, data_dir: str) -> DataFrame:

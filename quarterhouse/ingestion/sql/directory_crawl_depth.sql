@@ -14,5 +14,7 @@ walks (url, depth) AS (
     SELECT target, depth + 1 FROM walks JOIN links ON source = url WHERE depth < (SELECT count(*) FROM visited)
 ),
 depths AS (SELECT url, min(depth) AS depth FROM walks GROUP BY ALL),
-parents AS (SELECT target AS url, depth + 1 AS depth, min(source) AS parent FROM depths JOIN links ON source = url GROUP BY ALL)
+parents AS (
+    SELECT target AS url, depth + 1 AS depth, min(source) AS parent FROM depths JOIN links ON source = url GROUP BY ALL
+)
 SELECT url, depth, parent AS reached_from FROM visited LEFT JOIN depths USING (url) LEFT JOIN parents USING (url, depth)

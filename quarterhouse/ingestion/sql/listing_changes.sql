@@ -1,6 +1,8 @@
 -- uses: usable_listings, listed_files
 WITH visits AS (
-    SELECT listing_id, folder, fetched_at, lag(listing_id) OVER (PARTITION BY folder ORDER BY fetched_at, listing_id) AS earlier
+    SELECT
+        listing_id, folder, fetched_at,
+        lag(listing_id) OVER (PARTITION BY folder ORDER BY fetched_at, listing_id) AS earlier
     FROM usable_listings
     QUALIFY earlier IS NOT NULL
 ),

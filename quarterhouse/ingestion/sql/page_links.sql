@@ -10,6 +10,7 @@ WITH anchors AS (
 )
 SELECT
     *,
-    replace(trim(regexp_extract(anchor, '(?i)\shref\s*=\s*("[^"]*"|''[^'']*''|[^\s>]*)', 1), '"'''), '&amp;', '&') AS href,
+    replace(trim(regexp_extract(anchor, '(?i)\shref\s*=\s*("[^"]*"|''[^'']*''|[^\s>]*)', 1), '"'''), '&amp;', '&')
+        AS href,
     regexp_replace(anchor, '<[^>]*>', '', 'g') AS link_text
 FROM anchors

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from quarterhouse.sources.landing import DIRECTORY, POPULATION, LandingArea
 log = logging.getLogger(__name__)
 
 FAILURES = TableSpec("audit_ingestion_failures", "Every listing, file and response that a sync failed on, and why.")
+COUNTS = TableSpec("audit_ingestion_counts", "How many items each sync skipped, downloaded and failed on.")
 
 
 @dataclass(frozen=True)
@@ -77,9 +79,11 @@ def sync_from_logs(spark: SparkSession, data_dir: str, *sources: str, guarded: b
 
 
 def run_together(spark: SparkSession, syncs: Mapping[str, Callable[[], SyncResult]]) -> dict[str, SyncResult]:
-    """Run the syncs of several sources side by side and append their failures to the audit table."""
-    results = side_by_side(spark, syncs)
-    Warehouse(spark).append_run(FAILURES, union_all(result.failures for result in results.values()))
+    """Run the syncs of several sources side by side and append their counts and failures to the audit tables."""
+    warehouse, results = Warehouse(spark), side_by_side(spark, syncs)
+    failures = union_all(result.failures for result in results.values())
+    audits = {COUNTS: status_counts(*results.values()), FAILURES: failures}
+    side_by_side(spark, {spec: partial(warehouse.append_run, spec, rows) for spec, rows in audits.items()})
     return results
 
 

@@ -39,8 +39,9 @@ def clusters(series_shapes: DataFrame, count: int, seed: int = 0) -> DataFrame:
     series_shapes = checkpointed(series_shapes).withColumn("features", array_to_vector(F.col("shape")))
     if series_shapes.isEmpty():
         return series_shapes.select("series_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
-    k_means = KMeans(predictionCol="cluster", k=count, seed=seed, maxIter=_MOST_ITERATIONS, tol=_SETTLED_DISTANCE)
-    members = k_means.fit(series_shapes).transform(series_shapes)
+    # Spark's other solver fails when it finds fewer distinct shapes than clusters.
+    k_means = KMeans(k=count, seed=seed, maxIter=_MOST_ITERATIONS, tol=_SETTLED_DISTANCE, solver="row")
+    members = k_means.setPredictionCol("cluster").fit(series_shapes).transform(series_shapes)
     means = members.select("cluster", F.posexplode("shape")).groupBy("cluster", "pos").agg(F.avg("col").alias("mean"))
     centre = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"]
     centres = means.groupBy("cluster").agg(centre.alias("centre"))

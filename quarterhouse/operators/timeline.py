@@ -11,10 +11,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quarterhouse.operators.skew import hot_key_filter
+from quarterhouse.operators.skew import broadcast_if_small, hot_key_filter
 from quarterhouse.session import checkpointed
 
-_SLICE = "_slice"
+_SLICE, _TASK = "_slice", "_task"
 
 
 @dataclass(frozen=True)
@@ -71,14 +71,18 @@ class Timeline:
         Rows that tie in ``order`` must be copies of each other. Copies cannot be cut apart; a caller to
         whom they make no difference says so with ``ignore_copies``, and those of hot keys are merged.
         """
-        whole = rows.withColumn(_SLICE, F.lit(None).cast("int"))
+        whole = rows.withColumns({_SLICE: F.lit(None).cast("int"), _TASK: F.lit(0)})
         hot = hot_key_filter(rows, keys)
         if hot is None:
             return cls(whole, keys, order, has_hot_keys=False)
-        hot_rows = rows.where(hot).distinct() if ignore_copies else rows.where(hot)
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hot_rows = whole.where(hot).distinct() if ignore_copies else whole.where(hot)
         # Range bounds come from a sample, so the slices are stored to be the same for every reader.
-        slices = checkpointed(hot_rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-        return cls(whole.where(~hot).unionByName(slices), keys, order, has_hot_keys=True)
+        ranges = hot_rows.repartitionByRange(tasks, *keys, *order)
+        sliced = whole.where(~hot).unionByName(checkpointed(ranges.withColumn(_SLICE, F.spark_partition_id())))
+        # Hashing would bring several slices together again. Each task gets one, and its share of the other keys.
+        placed = sliced.withColumn(_TASK, F.coalesce(_SLICE, F.pmod(F.hash(*keys), tasks)))
+        return cls(placed.repartitionById(tasks, _TASK), keys, order, has_hot_keys=True)
 
     def before(self, **folds: Fold) -> "Timeline":
         """Add a column per fold, over the rows of the same key that come earlier."""
@@ -94,25 +98,28 @@ class Timeline:
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(_SLICE, _TASK)
 
     def _scan(self, folds: dict[str, Fold], direction: Callable, final: Callable, step: Callable) -> "Timeline":
         def inside_slice(fold: Fold) -> Column:
+            same_slice = [*self.keys, _SLICE, _TASK]
             if fold.next_door:
-                return step(fold.value).over(Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order))
-            return fold.aggregate(fold.value).over(_passed([*self.keys, _SLICE], map(direction, self.order)))
+                return step(fold.value).over(Window.partitionBy(*same_slice).orderBy(*self.order))
+            return fold.aggregate(fold.value).over(_passed(same_slice, map(direction, self.order)))
 
         rows = self.sliced.withColumns({name: inside_slice(fold) for name, fold in folds.items()})
         if self.has_hot_keys:
-            # Slices are consecutive ranges: there are no more of them than partitions plus hot keys.
-            rows = rows.join(F.broadcast(self._carried(folds, direction, final)), [*self.keys, _SLICE], "left")
+            rows = rows.join(broadcast_if_small(self._carried(folds, direction, final)), [*self.keys, _SLICE], "left")
         else:
             rows = rows.withColumns({_carry(name): F.lit(None) for name in folds})
         combined = {name: fold.combine(F.col(name), F.col(_carry(name))) for name, fold in folds.items()}
         return replace(self, sliced=rows.withColumns(combined).drop(*map(_carry, folds)))
 
     def _carried(self, folds: dict[str, Fold], direction: Callable, final: Callable) -> DataFrame:
-        """One row per slice of a hot key, with each fold's result over the slices passed before it."""
+        """One row per slice of a hot key, with each fold's result over the slices passed before it.
+
+        A key has at most one slice per task, so the window across its slices is short.
+        """
 
         def summary(fold: Fold) -> Column:
             if fold.positional:

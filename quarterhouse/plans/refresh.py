@@ -98,16 +98,18 @@ class Refresh:
         for layer in self.layers:
             planned = layer(attempt.tables)
             wanted = [spec for spec in planned if stop_after is None or spec in stop_after]
-            builds = {spec: partial(self._complete, attempt, spec, planned[spec]) for spec in wanted}
+            inputs_built_by = max(attempt.built_by.values(), default=1)
+            builds = {spec: partial(self._complete, attempt, spec, planned[spec], inputs_built_by) for spec in wanted}
             side_by_side(self.warehouse.spark, builds)
             if len(wanted) < len(planned):
                 return STOPPED
         return COMPLETED
 
-    def _complete(self, attempt: Attempt, spec: TableSpec, rows: DataFrame) -> None:
+    def _complete(self, attempt: Attempt, spec: TableSpec, rows: DataFrame, inputs_built_by: int) -> None:
+        """Keep the table if this refresh has stored it and has not rebuilt any of its inputs since; else build it."""
         stored = self.warehouse.last_write(spec) if attempt.number > 1 else None
         refresh_id, _, number = stored.label.partition(".") if stored else ("", "", "")
-        if refresh_id == attempt.refresh_id:
+        if refresh_id == attempt.refresh_id and int(number) >= inputs_built_by:
             attempt.tables[spec], attempt.built_by[spec] = self.warehouse.attach(spec, stored), int(number)
         else:
             label = f"{attempt.refresh_id}.{attempt.number}"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterhouse.functions.paths import kind_of
 from quarterhouse.functions.text import storable_name, unquoted
+from quarterhouse.operators.skew import fits_broadcast
 from quarterhouse.sources.flat_files import KINDS, FlatFiles, comparable_names, field_count, raw_names
 
 ACCEPTED, QUARANTINED = "ACCEPTED", "QUARANTINED"
@@ -117,5 +118,6 @@ def _with_versions(files: DataFrame, expected: DataFrame) -> DataFrame:
     per_kind = versions.groupBy("file_kind").agg(
         F.collect_list(F.struct("schema_version", "names", "required")).alias("versions")
     )
-    # At most four rows, written by hand; they do not grow with the data.
-    return files.withColumn("file_kind", kind_of("file_path")).join(F.broadcast(per_kind), "file_kind", "left")
+    # The versions are no larger than the expected columns, which are quicker to measure.
+    per_kind = F.broadcast(per_kind) if fits_broadcast(expected) else per_kind
+    return files.withColumn("file_kind", kind_of("file_path")).join(per_kind, "file_kind", "left")

@@ -21,7 +21,7 @@ def with_verdicts(responses: DataFrame) -> DataFrame:
     record_count, bad_records = F.col("record_count"), F.col("bad_records")
     verdict = (
         F.when(~is_answer, "NO_ANSWER")
-        .when(F.col("document").isNull(), "NOT_JSON")
+        .when(~F.col("is_document"), "NOT_JSON")
         .when(record_count.isNull(), "NO_DATA")
         .when(record_count == 0, "EMPTY")
         .when(bad_records > 0, "BAD_RECORDS")
@@ -29,7 +29,7 @@ def with_verdicts(responses: DataFrame) -> DataFrame:
     )
     return (
         documents.with_document(responses)
-        .withColumn("data", F.when(is_answer, documents.data_array()))
+        .withColumn("data", F.when(is_answer, F.col("data")))
         .withColumn("record_count", F.array_size("data").cast("bigint"))
         .withColumn("bad_records", record_count - F.array_size(F.filter("data", _is_good_record)))
         .select(*responses.columns, verdict.alias("verdict"), record_count, bad_records)
@@ -85,10 +85,10 @@ def _page_spans(population_documents: DataFrame) -> DataFrame:
     """Each document's ``start``, ``end`` and declared ``total``; all null unless it is a usable page."""
 
     def position(name: str) -> Column:
-        return json_integer(F.try_variant_get("document", f"$.page.{name}", "variant")).alias(name)
+        return json_integer(F.try_variant_get("page", f"$.{name}", "variant")).alias(name)
 
-    pages = documents.with_document(population_documents).select(
-        "file_path", position("offset"), position("total"), F.array_size(documents.data_array("variant")).alias("size")
+    pages = documents.with_document(population_documents, "variant").select(
+        "file_path", position("offset"), position("total"), F.array_size("data").alias("size")
     )
     offset, total, size = F.col("offset"), F.col("total"), F.col("size")
     usable = offset.between(0, _LARGEST_POSITION) & total.between(0, _LARGEST_POSITION) & size.isNotNull()

@@ -15,4 +15,5 @@ SELECT
         WHERE e.file_kind = h.file_kind AND required AND NOT list_contains(h.names, lower(column_name))
     ) AS missing_required
 FROM landed_headers AS h
-LEFT JOIN (SELECT file_kind, names, max(schema_version) AS matched_version FROM versions GROUP BY ALL) USING (file_kind, names)
+LEFT JOIN (SELECT file_kind, names, max(schema_version) AS matched_version FROM versions GROUP BY ALL)
+    USING (file_kind, names)

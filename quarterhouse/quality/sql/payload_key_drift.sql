@@ -1,7 +1,9 @@
 -- uses: json_records, newest_expected_columns
 WITH objects AS (SELECT * FROM json_records WHERE response_id IS NOT NULL AND json_type(record) = 'OBJECT'),
 found AS (SELECT fetched_at, unnest(list_distinct(json_keys(record))) AS key_name FROM objects),
-wanted AS (SELECT DISTINCT column_name AS key_name, true AS expected FROM newest_expected_columns WHERE file_kind = 'json')
+wanted AS (
+    SELECT DISTINCT column_name AS key_name, true AS expected FROM newest_expected_columns WHERE file_kind = 'json'
+)
 SELECT
     key_name,
     count(fetched_at) AS records_with,

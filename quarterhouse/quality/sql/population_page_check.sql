@@ -2,8 +2,10 @@
 WITH pages_read AS (
     SELECT
         regexp_replace(file_path, '/?[^/]*$', '') AS folder,
-        if(json_type(document, '$.page.offset') LIKE '%INT', TRY_CAST(document ->> '$.page.offset' AS INTEGER), NULL) AS start,
-        if(json_type(document, '$.page.total') LIKE '%INT', TRY_CAST(document ->> '$.page.total' AS INTEGER), NULL) AS total,
+        if(json_type(document, '$.page.offset') LIKE '%INT', TRY_CAST(document ->> '$.page.offset' AS INTEGER), NULL)
+            AS start,
+        if(json_type(document, '$.page.total') LIKE '%INT', TRY_CAST(document ->> '$.page.total' AS INTEGER), NULL)
+            AS total,
         len(data) AS size,
         start >= 0 AND total >= 0 AND size >= 0 AS usable
     FROM json_bodies

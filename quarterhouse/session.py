@@ -17,6 +17,9 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Padded text compresses well and is costly to clean, so a small Parquet file is still worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python line behind every column expression costs further calls into the JVM for each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,15 +35,12 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="quarterhouse-")
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not configured and context.master.partition("[")[0] != "local":
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="quarterhouse-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ def stored_name(segment: str) -> str:
 
 def write_files(root_uri: str, overwrite: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write rows of ``file_path`` and ``content``; yield the path and the error of each that fails."""
-    file_system, root = FileSystem.from_uri(root_uri)
+    # Hadoop and Arrow have different names for the same object store.
+    file_system, root = FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", root_uri))
     for batch in batches:
         for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
             try:

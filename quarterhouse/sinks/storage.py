@@ -1,6 +1,7 @@
 """Folder look-ups through the file systems that the session is configured for."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -36,7 +37,13 @@ class Folder:
         """The total size of the files below the folder."""
         return self._file_system.getContentSummary(self._folder).getLength()
 
+    def subfolders(self, pattern: str = "*") -> list[str]:
+        """The names of the direct subfolders that match a pattern; none if the folder is absent."""
+        return [found.getPath().getName() for found in self._matches(pattern) if found.isDirectory()]
+
     def subfolders_with(self, file_name: str) -> list[str]:
         """The names of the direct subfolders that hold a file of this name."""
-        pattern = self._hadoop_path(f"{without_wildcards(self.path)}/*/{file_name}")
-        return [found.getPath().getParent().getName() for found in self._file_system.globStatus(pattern) or []]
+        return [found.getPath().getParent().getName() for found in self._matches(f"*/{file_name}")]
+
+    def _matches(self, pattern: str) -> Iterable:
+        return self._file_system.globStatus(self._hadoop_path(f"{without_wildcards(self.path)}/{pattern}")) or []

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from quarterhouse.config import Settings
 from quarterhouse.functions.text import quoted
 from quarterhouse.session import checkpointed, side_by_side
-from quarterhouse.sinks.storage import without_wildcards
+from quarterhouse.sinks.storage import Folder, without_wildcards
 from quarterhouse.sinks.tables import Table, Write, finished_writes, superseded
 
 _CATALOG_LOCK = threading.Lock()
@@ -37,6 +37,7 @@ class Warehouse:
         settings = Settings(spark)
         schema = schema or settings.schema
         self.spark = spark
+        self.run_id = uuid.uuid4().hex
         self.namespace = f"{quoted(settings.catalog)}.{quoted(schema)}"
         self.location = f"{root or settings.warehouse_root}/{schema}"
         with _CATALOG_LOCK:
@@ -46,6 +47,10 @@ class Warehouse:
         """The files behind a published table."""
         return Table(self.spark, f"{self.location}/{spec.name}", schema)
 
+    def read(self, spec: TableSpec) -> DataFrame:
+        """A published table as the catalog's users see it."""
+        return self.spark.read.table(self._full_name(spec))
+
     def replace(self, spec: TableSpec, rows: DataFrame, label: str = "") -> DataFrame:
         """Make these rows the table's contents and return them as stored."""
         table = self.table(spec, rows.schema)
@@ -58,8 +63,8 @@ class Warehouse:
         return side_by_side(self.spark, {spec: partial(self.replace, spec, rows) for spec, rows in tables.items()})
 
     def append_run(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Add one run's rows to a log table under a new ``run_id`` and ``recorded_at``, and return them."""
-        stamped = rows.withColumns({"run_id": F.lit(uuid.uuid4().hex), "recorded_at": F.current_timestamp()})
+        """Add rows to a log table, stamped with this run's ``run_id`` and ``recorded_at``, and return them."""
+        stamped = rows.withColumns({"run_id": F.lit(self.run_id), "recorded_at": F.current_timestamp()})
         table = self.table(spec, stamped.schema)
         write = table.append(stamped)
         self._register(spec, table.location, stamped.schema, recursiveFileLookup="true")
@@ -79,9 +84,10 @@ class Warehouse:
         """The newest finished write of a table, if it has one."""
         return max(finished_writes(self.spark, f"{self.location}/{spec.name}"), default=None)
 
-    def superseded_folders(self, spec: TableSpec) -> list[str]:
-        """The folders of a table's earlier contents. The library never deletes them; a retention policy may."""
-        return [write.path for write in superseded(finished_writes(self.spark, f"{self.location}/{spec.name}"))]
+    def superseded_folders(self) -> list[str]:
+        """The folders of all tables' earlier contents. The library never deletes them; a retention policy may."""
+        locations = [f"{self.location}/{name}" for name in sorted(Folder(self.spark, self.location).subfolders())]
+        return [write.path for location in locations for write in superseded(finished_writes(self.spark, location))]
 
     def attach(self, spec: TableSpec, write: Write) -> DataFrame:
         """Publish contents that are already stored, for instance by a session that has ended."""
@@ -89,9 +95,12 @@ class Warehouse:
         self._register(spec, write.path, rows.schema)
         return rows
 
+    def _full_name(self, spec: TableSpec) -> str:
+        return f"{self.namespace}.{quoted(spec.name)}"
+
     def _register(self, spec: TableSpec, path: str, schema: StructType, **options: str) -> None:
         """Point the catalog entry at a path. Unless its columns or comment change, readers never find it absent."""
-        name, catalog = f"{self.namespace}.{quoted(spec.name)}", self.spark.catalog
+        name, catalog = self._full_name(spec), self.spark.catalog
         with _CATALOG_LOCK:
             if catalog.tableExists(name):
                 entry = catalog.getTable(name)

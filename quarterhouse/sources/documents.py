@@ -1,4 +1,4 @@
-"""Population documents: JSON objects with a ``data`` array of records.
+"""Population documents: JSON objects with a ``page`` object and a ``data`` array of records.
 
 Documents are parsed into variants, which keep each value's JSON type. One odd field therefore never
 spoils its record, nor one odd record its document, as it would under a fixed or inferred schema.
@@ -7,33 +7,58 @@ spoils its record, nor one odd record its document, as it would under a fixed or
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterhouse.config import Settings
+
 # The keys of a population record.
 RECORD_TYPE = "struct<`Nation ID`: variant, Nation: variant, Year: variant, Population: variant>"
 
+_BY_RECORD = "array<struct<page: variant, data: array<variant>, hash: variant>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
-def with_document(rows: DataFrame) -> DataFrame:
-    """Add ``document``: the parsed ``body`` if it is exactly one JSON object, otherwise null.
+def with_document(rows: DataFrame, element_type: str = RECORD_TYPE) -> DataFrame:
+    """Add ``is_document``, whether ``body`` is exactly one JSON object, and that object's ``page`` and ``data``.
 
+    ``data`` is null unless it is an array, and its elements are null unless they have the shape asked for.
     Switches the session to keeping the last value of a key that an object repeats. Spark would otherwise
     refuse the whole document, and has no per-call option for it.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value and ignores what follows. So the body goes into an array in
-    # front of its own hash, which comes out as the second element only if nothing follows.
-    body, end_mark = F.col("body"), F.xxhash64("body")
-    framed = F.concat(F.lit("["), body, F.lit(","), end_mark.cast("string"), F.lit("]"))
-    parsed = F.when(body.rlike(r"\A\s*+\{"), F.try_parse_json(framed))
-    is_whole = F.try_variant_get("framed", "$[1]", "bigint") == end_mark
-    document = F.when(is_whole, F.try_variant_get("framed", "$[0]", "variant"))
-    return rows.withColumn("framed", parsed).withColumn("document", document).drop("framed")
+    # A variant has a greatest size, so a large document becomes one variant per record, which is slower.
+    is_large = F.octet_length("body") > Settings(rows.sparkSession).whole_document_bytes
+    parsed = rows.withColumns(
+        {
+            "whole": F.when(~is_large, F.try_parse_json(_framed_body())),
+            "by_record": F.when(is_large, F.from_json(_framed_body(), _BY_RECORD, _STRICT_JSON)),
+        }
+    )
 
+    def part(position: int, key: str, data_type: str) -> Column:
+        of_large = F.get("by_record", position)[key].try_cast(data_type)
+        return F.coalesce(F.try_variant_get("whole", f"$[{position}].{key}", data_type), of_large)
 
-def data_array(element_type: str = RECORD_TYPE) -> Column:
-    """The ``data`` array of ``document``; null if there is none. Elements of another shape are null."""
-    return F.try_variant_get("document", "$.data", f"array<{element_type}>")
+    is_document = part(1, "hash", "bigint").eqNullSafe(F.xxhash64("body"))
+    return parsed.select(
+        *rows.columns,
+        is_document.alias("is_document"),
+        F.when(is_document, part(0, "page", "variant")).alias("page"),
+        F.when(is_document, part(0, "data", f"array<{element_type}>")).alias("data"),
+    )
 
 
 def records(rows: DataFrame, element_type: str = RECORD_TYPE) -> DataFrame:
     """One row per element of each ``body``'s data array: the other columns, ``record_no`` and ``record``."""
     others = [name for name in rows.columns if name != "body"]
-    return with_document(rows).select(*others, F.posexplode(data_array(element_type)).alias("record_no", "record"))
+    # Before a plain explode, Spark would test for empty arrays by parsing every body again.
+    elements = F.posexplode_outer("data").alias("record_no", "record")
+    return with_document(rows, element_type).select(*others, elements).where(F.col("record_no").isNotNull())
+
+
+def _framed_body() -> Column:
+    """A JSON array of the body and an object with its ``hash``; null unless the body starts like an object.
+
+    Spark's parsers stop after the first value and ignore what follows. In this array, the hash comes second
+    only if nothing follows.
+    """
+    body, digest = F.col("body"), F.xxhash64("body").cast("string")
+    return F.when(body.rlike(r"\A\s*+\{"), F.concat(F.lit("["), body, F.lit(',{"hash":'), digest, F.lit("}]")))

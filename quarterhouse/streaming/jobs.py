@@ -5,7 +5,6 @@ have been added to its input tables since. Without it, every call starts from no
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarterhouse.config import Settings
 from quarterhouse.layers import silver
@@ -18,14 +17,11 @@ from quarterhouse.streaming import observations, requests
 def stream_bronze_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load data files into bronze as they land, each exactly once, remembering them across restarts.
 
-    The snapshot's files land in two waves, and the stream ends and starts again between them.
+    The watched folder is the landing area, which first gets any data files of the snapshot that it lacks.
     """
-    settings = Settings(spark)
-    area = LandingArea.of_source(spark, DIRECTORY, settings.landing_root)
-    folder = settings.state_folder("stream_bronze_file_load")
-    files, in_first_wave = read_table(spark, data_dir, "landed_files").where(is_of_kind(DATA)), F.hash("file_path") < 0
-    requests.load_data_files(area.restore(files.where(in_first_wave)), folder)
-    return requests.load_data_files(area.restore(files.where(~in_first_wave)), folder)
+    settings, snapshot = Settings(spark), read_table(spark, data_dir, "landed_files").where(is_of_kind(DATA))
+    area = LandingArea.of_source(spark, DIRECTORY, settings.landing_root).restore(snapshot)
+    return requests.load_data_files(area, settings.state_folder("stream_bronze_file_load"))
 
 
 def stream_silver_split(spark: SparkSession, data_dir: str) -> DataFrame:

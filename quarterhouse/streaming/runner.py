@@ -1,5 +1,6 @@
 """Running a stream until it has caught up."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stream copies the session's settings as it starts, so only one may be starting at a time.
+_START_LOCK = threading.Lock()
 
 
 def catch_up(
@@ -25,9 +28,9 @@ def catch_up(
     mode, an aggregation passes on only the groups that a batch has changed.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
-    writer = writer.foreachBatch(lambda rows, number: sink(rows, f"batch_{number}")).trigger(availableNow=True)
-    with overridden(stream.sparkSession, _STATE_ON_DISK):
-        query = writer.start()
+    with _START_LOCK, overridden(stream.sparkSession, _STATE_ON_DISK):
+        writer = writer.foreachBatch(lambda rows, number: sink(rows, f"batch_{number}"))
+        query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

@@ -6,5 +6,8 @@ SELECT
     count(*) FILTER (NOT passed) AS failed_rows,
     failed_rows / row_count AS failure_rate,
     failed_rows * 50 > row_count AS alert
-FROM (SELECT passed, (released_at::DATE - unnest([0, 1, 2, 3, 4, 5, 6]))::TIMESTAMP AS window_start FROM typed_observations)
+FROM (
+    SELECT passed, (released_at::DATE - unnest([0, 1, 2, 3, 4, 5, 6]))::TIMESTAMP AS window_start
+    FROM typed_observations
+)
 GROUP BY window_start

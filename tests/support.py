@@ -1,14 +1,43 @@
-"""Comparing results and running the SQL definitions."""
+"""Configuring sessions, running the SQL definitions and comparing results."""
 
 import math
 import os
+from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 
 from quarterhouse import definitions
+from quarterhouse.config import PREFIX
+
+# Limits so low that a few rows take the ways meant for hot keys, large lookups and large files.
+AS_IF_HUGE = {"hotKeyRows": 2, "broadcastBytes": 0, "wholeFileBytes": 60, "wholeDocumentBytes": 10}
+
+
+def configure(spark: SparkSession, **settings: object) -> SparkSession:
+    """Change settings of the library in a session."""
+    for name, value in settings.items():
+        spark.conf.set(PREFIX + name, str(value))
+    return spark
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of a few rows. Passing them through Arrow spares every later job its Python workers."""
+    names = [column.split()[0] for column in schema.split(", ")]
+    return spark.createDataFrame(pa.table([*zip(*rows)] or [[]] * len(names), names=names), schema)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
 def supplied(scale: str) -> str:
@@ -16,20 +45,30 @@ def supplied(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def defined_rows(name: str, data_dir: str) -> pa.Table:
-    """What the SQL definition of this name gives in DuckDB."""
+def query_rows(statement: str, data_dir: str) -> pa.Table:
+    """What a statement gives in DuckDB, with the tables of a folder as views."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
-        return pa.table(connection.sql(definitions.statement(name)))
+        return pa.table(connection.sql(statement))
+
+
+def defined_rows(name: str, data_dir: str) -> pa.Table:
+    """What the SQL definition of this name gives in DuckDB."""
+    return query_rows(definitions.statement(name), data_dir)
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or these columns of them, as tuples in ascending order with nulls first."""
     table = _as_table(result)
     table = table.select(columns) if columns else table
-    return sorted(zip(*[column.to_pylist() for column in table.columns]), key=lambda row: [*map(_rank, row)])
+    return in_order(zip(*[column.to_pylist() for column in table.columns]))
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Sort tuples the way :func:`rows_of` does."""
+    return sorted(rows, key=lambda row: [*map(_rank, row)])
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -38,8 +77,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     found_types, wanted_types = ([(field.name, str(field.type)) for field in t.schema] for t in (actual, expected))
     assert found_types == wanted_types, f"{found_types} instead of {wanted_types}"
     floats_last = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual[name].type))
-    for found, wanted in zip(rows_of(actual, *floats_last), rows_of(expected, *floats_last)):
-        assert all(map(_agree, found, wanted)), f"{floats_last}: {found} instead of {wanted}"
+    order, common = [(name, "ascending") for name in floats_last], min(actual.num_rows, expected.num_rows)
+    found, wanted = (table.sort_by(order).slice(0, common) for table in (actual, expected))
+    for no in np.flatnonzero(~np.all([*map(_agree, found.columns, wanted.columns)], axis=0)):
+        raise AssertionError(f"{found.slice(no, 1).to_pylist()} instead of {wanted.slice(no, 1).to_pylist()}")
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
 
 
@@ -53,7 +94,9 @@ def _rank(value: object) -> tuple:
     return (2,) if isinstance(value, float) and math.isnan(value) else (1, value)
 
 
-def _agree(found: object, wanted: object) -> bool:
-    if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-12, abs_tol=1e-6) or (math.isnan(found) and math.isnan(wanted))
-    return found == wanted
+def _agree(found: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_floating(found.type):
+        same_values = np.isclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-12, atol=1e-6, equal_nan=True)
+    else:
+        same_values = pc.equal(found, wanted).fill_null(True).to_numpy()
+    return same_values & pc.equal(found.is_null(), wanted.is_null()).to_numpy()

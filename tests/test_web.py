@@ -1,0 +1,69 @@
+"""Syncing straight from a publisher, played by a function instead of a server."""
+
+from io import BytesIO
+from pathlib import Path
+from urllib.error import HTTPError, URLError
+
+from quarterhouse.ingestion import live, sync
+from quarterhouse.sources.web import fetch
+from quarterhouse.sources.web_tasks import Client
+from tests.inputs import NATIONAL, SITE, page_of
+from tests.support import configure, frame, rows_of
+
+ADDRESSES = "source string, target string, url string"
+
+
+def client_of(site: dict[str, list], log: Path) -> Client:
+    """A client whose requests for a path get that path's answers in turn, and then the last one again.
+
+    An answer is a body, an error status, or None for no answer. Paths with ``no-probe`` refuse size probes.
+    """
+
+    def send(request, timeout):
+        line = f"{request.method} {request.selector}"
+        with log.open("a") as lines:
+            lines.write(f"{line}\n")
+        answers = [405] if line.startswith("HEAD") and "no-probe" in line else site.get(request.selector, [404])
+        answer = answers[: log.read_text().splitlines().count(line)][-1]
+        if not isinstance(answer, bytes):
+            raise HTTPError(request.full_url, answer, "", {}, None) if answer else URLError("no answer")
+        response = BytesIO(answer if request.method == "GET" else b"")
+        response.status, response.headers = 200, {"Content-Length": str(len(answer))}
+        return response
+
+    return Client("test", backoff_seconds=0, send=send)
+
+
+def test_only_passing_errors_are_retried(spark, tmp_path):
+    configure(spark, requestPauseSeconds=0)
+    site = {"/busy": [429, None, 503, b"at last"], "/down": [500], "/gone": [404, b"never asked"], "/mute": [None]}
+    targets = frame(spark, "url string", [(SITE + path,) for path in site] + [("no address",)])
+    answers = fetch(targets, "GET", client_of(site, tmp_path / "log"))
+    assert [row[1:] for row in rows_of(answers, "url", "status", "content")] == [
+        (200, "at last"),
+        (500, None),
+        (404, None),
+        (None, None),
+        (None, None),
+    ]
+    assert [(tmp_path / "log").read_text().count(path) for path in site] == [4, 4, 1, 4]
+
+
+def test_a_second_sync_downloads_only_what_has_changed(spark, tmp_path):
+    configure(spark, requestPauseSeconds=0)
+    files = {"same": b"\xff\x00 not text", "grows": b"1", "no-probe": b"22"}
+    site = {f"/pr/{name}": [content] for name, content in files.items()}
+    site |= {"/pr/": [page_of(*files, "dead").encode()], "/api": [b"{}"]}
+    sources = [("directory", "pr", "/pr/"), ("directory", "down", "/down/"), ("population", NATIONAL, "/api")]
+    addresses = frame(spark, ADDRESSES, [(source, target, SITE + path) for source, target, path in sources])
+
+    def counts(log: str) -> dict[str, int]:
+        results = live.sync_from_web(addresses, client_of(site, tmp_path / log))
+        return dict(rows_of(sync.status_counts(*results.values())))
+
+    assert counts("first") == {"DOWNLOADED": 4, "FAILED": 1, "SKIPPED": 0}
+    site["/pr/grows"] = [b"123"]
+    assert counts("second") == {"DOWNLOADED": 1, "FAILED": 1, "SKIPPED": 3}
+    assert "GET /pr/same" not in (tmp_path / "second").read_text()
+    landed = {file.name: file.read_bytes() for file in (tmp_path / "landing/directory/pr").iterdir()}
+    assert landed == files | {"grows": b"123"}
