@@ -53,14 +53,13 @@ def best_year_incremental_refresh(spark: SparkSession, data_dir: str, cut: int =
     """Bring the stored best years up to date with what has landed since, and show which series changed.
 
     An empty store first takes the rows landed before the year ``cut``; they make the state to compare with.
+    A run that finds nothing new changes nothing and reports the last update again.
     """
     raw = read_table(spark, data_dir, "raw_observations")
     store = BestYears(spark, Settings(spark).state_folder("best_year_incremental_refresh"))
-    states = []
     for batch in next_batches(raw, store.totals.labels(), _new_year(cut)):
         store.add(silver.observations(batch.rows), batch.label)
-        states.append(store.read())
-    return revisions.best_year_changes(states[0], states[-1])
+    return revisions.best_year_changes(store.read_previous(), store.read())
 
 
 def best_year_vintages(
@@ -83,10 +82,14 @@ def data_file_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def year_backfill(
     spark: SparkSession, data_dir: str, years: Sequence[int] = (2021, 2022), cut: int = 2024
 ) -> DataFrame:
-    """Store what landed before ``cut`` by year, reload these ``years`` in full, and report on every year."""
+    """Reload these ``years`` of the silver table that is stored by year, and report on every year.
+
+    An empty table first takes the rows landed before the year ``cut``.
+    """
     raw = read_table(spark, data_dir, "raw_observations")
     table = ObservationsByYear(spark, Settings(spark).state_folder("year_backfill"))
-    table.load(landed_between(raw, None, _new_year(cut)))
+    if table.is_empty():
+        table.load(landed_between(raw, None, _new_year(cut)))
     table.load(raw, years)
     return table.summary().withColumn("reloaded", F.col("year").isin(*years))
 

@@ -65,6 +65,11 @@ class BestYears:
         """One row per series that has a value, with the ``batch`` that last touched it."""
         return self.best.read().where(F.col("value_count") > 0)
 
+    def read_previous(self) -> DataFrame:
+        """What :meth:`read` gave before the last batch was added; if there was only one batch, after it."""
+        batches = [write for write in self.best.writes() if write.label]
+        return self.best.read(as_of=min(batches[-2:])).where(F.col("value_count") > 0)
+
     def _rank_anew(self, changed: Write) -> Write:
         years = self.totals.read(matching=self.totals.rows_of(changed).select("series_id"))
         order = [(F.col("value_count") > 0).desc(), *gold.highest_total_first()]

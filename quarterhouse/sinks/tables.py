@@ -48,18 +48,18 @@ class Table:
         """All finished writes, oldest first."""
         return finished_writes(self.spark, self.location)
 
-    def live_writes(self) -> list[Write]:
-        """The writes that make up the table now: the last full one and the parts after it."""
-        writes = self.writes()
+    def live_writes(self, as_of: Write | None = None) -> list[Write]:
+        """The writes that make up the table now, or right after a write: the last full one and the later parts."""
+        writes = [write for write in self.writes() if as_of is None or write <= as_of]
         return writes[len(superseded(writes)) :]
 
     def labels(self) -> set[str]:
         """The labels of all finished writes."""
         return {write.label for write in self.writes() if write.label}
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, as_of: Write | None = None) -> DataFrame:
         """The table's rows, or those that agree with a row of ``matching`` in all of its columns."""
-        writes = self.live_writes()
+        writes = self.live_writes(as_of)
         rows = self.rows_of(*writes)
         return _restricted(rows, matching) if writes and matching is not None else rows
 
@@ -104,14 +104,14 @@ class KeyedTable(Table):
         super().__init__(spark, location, schema)
         self.key = list(key)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, as_of: Write | None = None) -> DataFrame:
         """The current row of every key, or of the keys that agree with a row of ``matching``.
 
         ``matching`` has some or all of the key columns.
         """
-        writes = self.live_writes()
+        writes = self.live_writes(as_of)
         if len(writes) <= 1:
-            return super().read(matching)
+            return super().read(matching, as_of)
         numbered = StructType([*self.schema, StructField(_WRITE_NO, LongType())])
         if matching is not None:
             return self._newest(_restricted(self._scan(writes, numbered), matching))
