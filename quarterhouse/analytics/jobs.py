@@ -11,7 +11,7 @@ from quarterhouse.config import Settings
 from quarterhouse.layers import current, silver
 from quarterhouse.session import checkpointed
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
-from quarterhouse.sources.inputs import read_table, read_tables
+from quarterhouse.sources.inputs import read_for_parsing, read_table, read_tables
 
 # Codes of the series metadata: the unit of an index level, and a series without seasonal adjustment.
 INDEX_LEVEL = "3"
@@ -112,7 +112,7 @@ def correlation_with_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _population(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.population_of_documents(read_table(spark, data_dir, "population_documents"))
+    return silver.population_of_documents(read_for_parsing(spark, data_dir, "population_documents"))
 
 
 def _first_quarters_and_national_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -112,3 +112,8 @@ class Settings:
     def batch_bytes(self) -> int:
         """The amount of input that a stream takes per micro-batch."""
         return int(self._get("batchBytes", 256 * 1024 * MEBIBYTE))
+
+    @property
+    def stream_interval(self) -> str:
+        """How often a stream looks for new input, such as ``1 minute``. If empty, it catches up once and ends."""
+        return self._get("streamInterval")

@@ -34,7 +34,7 @@ _RENUMBERED = {number: html.unescape(f"&#{number};") for number in range(0x80, 0
 def links(page: Column | str) -> Column:
     """The anchors of a page in their order, each with its ``href``, empty if it has none, and its ``text``.
 
-    The text is what the anchor shows, nested elements included. Entities are left to :func:`decode_entities`.
+    The text is what the anchor shows, nested elements included. Entities are left to :func:`decoded`.
     """
 
     def link(anchor: Column) -> Column:
@@ -44,6 +44,11 @@ def links(page: Column | str) -> Column:
     return F.transform(F.array_remove(F.regexp_extract_all(page, F.lit(_NEXT_ANCHOR), 1), ""), link)
 
 
+def decoded(link: Column) -> Column:
+    """One of the :func:`links` with the entities of its ``href`` and its ``text`` replaced."""
+    return F.struct(decode_entities(link.href).alias("href"), decode_entities(link.text).alias("text"))
+
+
 def decode_entities(text: Column) -> Column:
     """Replace named and numbered entities by their characters, as HTML does in an attribute value."""
     decoded = F.array_join(F.transform(F.split(text, "(?=&)"), _decode_leading_entity), "")

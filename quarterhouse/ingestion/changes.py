@@ -3,7 +3,9 @@
 Bodies are reduced to sizes and hashes before any shuffle.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.http import PROBE_REFUSED, answered, declared_size, is_garbled_length, is_success
@@ -17,6 +19,9 @@ SKIPPED, DOWNLOADED, FAILED = "SKIPPED", "DOWNLOADED", "FAILED"
 STATUSES = (SKIPPED, DOWNLOADED, FAILED)
 RESPONSE_ORDER = ("fetched_at", "response_id")
 
+# A way to decide on the listed files, given the listings, the file responses and the manifest of landed files.
+FileRule = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+
 
 def manifest(files: DataFrame, content: str = "content") -> DataFrame:
     """The name, time, byte size and MD5 of each file."""
@@ -55,21 +60,16 @@ def decide_by_size(listings: DataFrame, responses: DataFrame, landed: DataFrame)
 
     ``landed`` is the :func:`manifest` of the files that are there already.
     """
-    wanted = listed_paths(newest_listings(listings)).select("file_path", "listing_id")
-    last_attempts = latest(offers(responses), ["listing_id", "file_path"], ["response_id"])
-    sizes = landed.select("file_path", F.col("size_bytes").alias("landed_size"))
-    unchanged = F.col("declared") == F.col("landed_size")
-    status = F.when(unchanged, SKIPPED).when(F.col("size_bytes").isNotNull(), DOWNLOADED).otherwise(FAILED)
-    reason = F.coalesce(F.when(F.col("response_id").isNull(), "no response"), "probe_fault", F.lit("download failed"))
-    return (
-        wanted.join(last_attempts, ["listing_id", "file_path"], "left")
-        .join(sizes, "file_path", "left")
-        .select("file_path", "listing_id", *RESPONSE_ORDER, status.alias("status"), reason.alias("reason"))
-        .withColumn("reason", F.when(F.col("status") == FAILED, F.col("reason")))
-    )
+    return _decide_on_listed(listings, responses, landed, unchanged=F.col("declared") == F.col("landed_size"))
+
 
+def decide_by_content(listings: DataFrame, responses: DataFrame, landed: DataFrame) -> DataFrame:
+    """Like :func:`decide_by_size`, but only a file with the same hash is skipped. Size probes play no part."""
+    unprobed = responses.withColumns({"head_status": F.lit(200), "content_length": F.lit(None).cast("string")})
+    return _decide_on_listed(listings, unprobed, landed, unchanged=F.col("md5") == F.col("landed_md5"))
 
-def decide_by_hash(responses: DataFrame, landed: DataFrame) -> DataFrame:
+
+def decide_on_answers(responses: DataFrame, landed: DataFrame) -> DataFrame:
     """A status for each population response, and the hash of what is stored after it.
 
     Skipped or downloaded, a good answer leaves its own body stored. So each response only needs the hash
@@ -144,3 +144,17 @@ def compare_size_and_hash(responses: DataFrame, landed: DataFrame) -> DataFrame:
         by_hash.alias("by_hash"),
         finding.otherwise("NEEDLESS_DOWNLOAD").alias("finding"),
     )
+
+
+def _decide_on_listed(listings: DataFrame, responses: DataFrame, landed: DataFrame, unchanged: Column) -> DataFrame:
+    wanted = listed_paths(newest_listings(listings)).select("file_path", "listing_id")
+    last_attempts = latest(offers(responses), ["listing_id", "file_path"], ["response_id"])
+    stored = landed.select("file_path", F.col("size_bytes").alias("landed_size"), F.col("md5").alias("landed_md5"))
+    status = F.when(unchanged, SKIPPED).when(F.col("size_bytes").isNotNull(), DOWNLOADED).otherwise(FAILED)
+    reason = F.coalesce(F.when(F.col("response_id").isNull(), "no response"), "probe_fault", F.lit("download failed"))
+    return (
+        wanted.join(last_attempts, ["listing_id", "file_path"], "left")
+        .join(stored, "file_path", "left")
+        .select("file_path", "listing_id", *RESPONSE_ORDER, status.alias("status"), reason.alias("reason"))
+        .withColumn("reason", F.when(F.col("status") == FAILED, F.col("reason")))
+    )

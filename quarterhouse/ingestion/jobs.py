@@ -6,7 +6,7 @@ from quarterhouse.config import Settings
 from quarterhouse.ingestion import changes, listings, monitoring, sync
 from quarterhouse.operators.columns import tagged_union
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
-from quarterhouse.sources.inputs import read_table, read_tables
+from quarterhouse.sources.inputs import read_for_parsing, read_table, read_tables
 from quarterhouse.sources.landing import DIRECTORY, POPULATION
 
 FAILURE_ALERTS = TableSpec("audit_failure_alerts", "One row per streak of three or more failures of a target.")
@@ -22,14 +22,17 @@ def ingestion_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def directory_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download the files of each folder's newest listing that are missing or have changed in size."""
-    items = sync.sync_from_logs(spark, data_dir, DIRECTORY)[DIRECTORY].items
-    return items.select("file_path", "listing_id", "status")
+    return _directory_statuses(spark, data_dir, changes.decide_by_size)
 
 
 def guarded_directory_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the directories, but never let an error page, an empty body or a cut transfer replace a file."""
-    items = sync.sync_from_logs(spark, data_dir, DIRECTORY, guarded=True)[DIRECTORY].items
-    return items.select("file_path", "listing_id", "status")
+    return _directory_statuses(spark, data_dir, monitoring.guarded(changes.decide_by_size))
+
+
+def directory_sync_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync the directories by comparing content hashes, so that edits which keep a file's size arrive too."""
+    return _directory_statuses(spark, data_dir, changes.decide_by_content)
 
 
 def population_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,17 +49,18 @@ def landing_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sorted, distinct file names on every directory page, without its navigation links."""
-    return listings.file_names(read_table(spark, data_dir, "listing_pages"))
+    return listings.file_names(read_for_parsing(spark, data_dir, "listing_pages"))
 
 
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the files that appeared or vanished between visits. A failed visit removes nothing."""
-    return listings.changes_between_visits(read_table(spark, data_dir, "listing_pages"))
+    return listings.changes_between_visits(read_for_parsing(spark, data_dir, "listing_pages"))
 
 
 def stale_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find landed files that the publisher no longer lists, since a sync never removes any."""
-    return listings.unlisted_files(*read_tables(spark, data_dir, "landed_files", "listing_pages"))
+    landed, pages = read_table(spark, data_dir, "landed_files"), read_for_parsing(spark, data_dir, "listing_pages")
+    return listings.unlisted_files(landed, pages)
 
 
 def directory_crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +102,8 @@ def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the file requests of each visit kept the agreed pause, since hasty clients get blocked."""
     return monitoring.pacing(read_table(spark, data_dir, "file_responses"), Settings(spark).request_pause_seconds)
+
+
+def _directory_statuses(spark: SparkSession, data_dir: str, rule: changes.FileRule) -> DataFrame:
+    items = sync.sync_from_logs(spark, data_dir, DIRECTORY, rule=rule)[DIRECTORY].items
+    return items.select("file_path", "listing_id", "status")

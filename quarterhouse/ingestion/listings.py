@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.http import answered
-from quarterhouse.functions.markup import decode_entities, links
+from quarterhouse.functions.markup import decode_entities, decoded, links
 from quarterhouse.functions.paths import folder_of, last_segment, sibling_url, site_of
 from quarterhouse.functions.text import byte_size
 from quarterhouse.operators.graphs import breadth_first
@@ -27,9 +27,14 @@ def is_usable() -> Column:
 
 def listed_names() -> Column:
     """The distinct file names that the page in ``html`` links to, in code-point order."""
-    downwards = F.filter(links("html"), lambda link: ~decode_entities(link.text).contains(PARENT_LINK_TEXT))
-    hrefs = F.filter(F.transform(downwards.href, decode_entities), lambda href: ~href.startswith("?"))
-    return F.sort_array(F.array_except(F.transform(hrefs, last_segment), F.lit(["", *NAVIGATION_NAMES])))
+
+    def may_name_a_file(link: Column) -> Column:
+        return ~(link.href.startswith("?") | link.text.contains(PARENT_LINK_TEXT))
+
+    # Decoding is costly, and most entities stand in links that are plainly navigation without it.
+    candidates = F.transform(F.filter(links("html"), may_name_a_file), decoded)
+    names = F.transform(F.filter(candidates, may_name_a_file).href, last_segment)
+    return F.sort_array(F.array_except(names, F.lit(["", *NAVIGATION_NAMES])))
 
 
 def file_names(listings: DataFrame) -> DataFrame:

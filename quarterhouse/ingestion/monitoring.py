@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quarterhouse.functions.http import answered, declared_size, is_garbled_length
 from quarterhouse.functions.periods import seconds_between
 from quarterhouse.functions.text import byte_size
-from quarterhouse.ingestion.changes import RESPONSE_ORDER
+from quarterhouse.ingestion.changes import RESPONSE_ORDER, FileRule
 from quarterhouse.operators.columns import tagged_union
 from quarterhouse.operators.timeline import Timeline, nearest, neighbour
 from quarterhouse.sources.web_tasks import PASSING_ERRORS
@@ -21,9 +21,13 @@ def download_verdicts(responses: DataFrame) -> DataFrame:
     return responses.select("response_id", "file_path", size, _verdict().alias("verdict"))
 
 
-def without_unfit_bodies(responses: DataFrame) -> DataFrame:
-    """The responses with null for every body that is not fit to replace a landed file."""
-    return responses.withColumn("body", F.when(_verdict() == _FIT, F.col("body")))
+def guarded(rule: FileRule) -> FileRule:
+    """The same rule, except that a body which is not fit to replace a landed file counts as a failed download."""
+
+    def decide(listings: DataFrame, responses: DataFrame, landed: DataFrame) -> DataFrame:
+        return rule(listings, responses.withColumn("body", F.when(_verdict() == _FIT, F.col("body"))), landed)
+
+    return decide
 
 
 def attempts(listings: DataFrame, file_responses: DataFrame, population_responses: DataFrame) -> DataFrame:

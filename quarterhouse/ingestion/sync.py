@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarterhouse.config import Settings
-from quarterhouse.ingestion import changes, listings, monitoring
-from quarterhouse.ingestion.changes import DOWNLOADED, FAILED, RESPONSE_ORDER, STATUSES
+from quarterhouse.ingestion import changes, listings
+from quarterhouse.ingestion.changes import DOWNLOADED, FAILED, RESPONSE_ORDER, STATUSES, FileRule, decide_by_size
 from quarterhouse.operators.columns import union_all
 from quarterhouse.operators.ranking import latest
 from quarterhouse.operators.skew import broadcast_if_small
@@ -38,10 +38,11 @@ class SyncResult:
     """One row per failure, with ``item_kind``, ``target``, ``request_id`` and ``reason``."""
 
 
-def sync_directories(pages: DataFrame, responses: DataFrame, landed: DataFrame, area: LandingArea) -> SyncResult:
-    """Download the listed files that the ``landed`` manifest lacks or holds at another size."""
-    decisions = changes.decide_by_size(pages, responses, landed)
-    items, files = _carry_out(decisions, responses, landed, area)
+def sync_directories(
+    pages: DataFrame, responses: DataFrame, landed: DataFrame, area: LandingArea, rule: FileRule = decide_by_size
+) -> SyncResult:
+    """Download the listed files that the ``landed`` manifest lacks, or that have changed by the ``rule``."""
+    items, files = _carry_out(rule(pages, responses, landed), responses, landed, area)
     failed_listings = listings.newest_listings(pages.withColumn("usable", listings.is_usable())).where("not usable")
     failures = _failure_rows("file", items.where(F.col("status") == FAILED), "file_path", "response_id").union(
         _failure_rows("listing", failed_listings.withColumn("reason", F.lit("request failed")), "folder", "listing_id")
@@ -51,23 +52,24 @@ def sync_directories(pages: DataFrame, responses: DataFrame, landed: DataFrame,
 
 def sync_population(responses: DataFrame, landed: DataFrame, area: LandingArea) -> SyncResult:
     """Land the answers whose content differs from the document stored at that moment."""
-    items, files = _carry_out(changes.decide_by_hash(responses, landed), responses, landed, area)
+    items, files = _carry_out(changes.decide_on_answers(responses, landed), responses, landed, area)
     failures = _failure_rows("population", items.where(F.col("status") == FAILED), "file_path", "response_id")
     return SyncResult(area, items, files, failures)
 
 
-def sync_from_logs(spark: SparkSession, data_dir: str, *sources: str, guarded: bool = False) -> dict[str, SyncResult]:
+def sync_from_logs(
+    spark: SparkSession, data_dir: str, *sources: str, rule: FileRule = decide_by_size
+) -> dict[str, SyncResult]:
     """Sync these sources into the configured landing root, from the snapshots and logs in a data folder.
 
-    A ``guarded`` sync counts an error page, an empty body or a cut transfer as a failed download.
+    Decisions go by the snapshots, so a run that is repeated after a stop ends with the same files.
     """
     root = Settings(spark).landing_root
 
     def directories() -> SyncResult:
         pages, responses, snapshot = read_tables(spark, data_dir, "listing_pages", "file_responses", "landed_files")
         area = LandingArea.of_source(spark, DIRECTORY, root).restore(snapshot)
-        responses = monitoring.without_unfit_bodies(responses) if guarded else responses
-        return sync_directories(pages, responses, changes.manifest(snapshot), area)
+        return sync_directories(pages, responses, changes.manifest(snapshot), area, rule)
 
     def population() -> SyncResult:
         responses, snapshot = read_tables(spark, data_dir, "population_responses", "population_documents")

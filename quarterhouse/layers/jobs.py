@@ -10,7 +10,7 @@ from quarterhouse.layers import bronze, gold, gold_statements, silver, tables
 from quarterhouse.operators.columns import tagged_union
 from quarterhouse.sinks.warehouse import Warehouse
 from quarterhouse.sources.flat_files import DATA, MEASURE, SECTOR, SERIES, FlatFiles, is_of_kind
-from quarterhouse.sources.inputs import read_table
+from quarterhouse.sources.inputs import read_for_parsing, read_table
 from quarterhouse.sources.landing import DIRECTORY, POPULATION, LandingArea
 
 
@@ -125,7 +125,7 @@ def _observations(spark: SparkSession, data_dir: str, series_id: str | None = No
 
 
 def _population(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.population_of_documents(read_table(spark, data_dir, "population_documents"))
+    return silver.population_of_documents(read_for_parsing(spark, data_dir, "population_documents"))
 
 
 def _lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,4 +1,4 @@
-"""Joining each row to the last reference row that is not after it."""
+"""Joining each row to the last lookup row that is not after it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,15 +8,15 @@ from quarterhouse.operators.timeline import Timeline, nearest
 from quarterhouse.session import checkpointed
 
 
-def as_of_join(rows: DataFrame, reference: DataFrame, on: str, name: str, inline_rows: int = 64) -> DataFrame:
-    """Add the struct ``name``: the ``reference`` row with the greatest ``on`` up to the row's own, or null.
+def as_of_join(rows: DataFrame, lookup: DataFrame, on: str, name: str, inline_rows: int = 64) -> DataFrame:
+    """Add the struct ``name``: the ``lookup`` row with the greatest ``on`` up to the row's own, or null.
 
-    The reference holds numbers or texts and is unique in ``on``, which is never null. If it has at most
+    The lookup holds numbers or texts and is unique in ``on``, which is never null. If it has at most
     ``inline_rows`` rows, it becomes one CASE expression and needs no join. A longer one is matched with the
     distinct values of ``on`` only, so a value that most rows share costs no more than any other.
     """
-    matched = reference.select(on, F.struct(*reference.columns).alias(name))
-    newest = reference.orderBy(F.desc(on)).take(inline_rows + 1)
+    matched = lookup.select(on, F.struct(*lookup.columns).alias(name))
+    newest = lookup.orderBy(F.desc(on)).take(inline_rows + 1)
     if len(newest) > inline_rows:
         return _join_in_order(rows, matched, on, name)
     choice = F.when(F.lit(False), None)

@@ -110,7 +110,7 @@ def _search_by_level(links: DataFrame) -> DataFrame:
     found = [level]
     while not level.isEmpty():
         depth += 1
-        arrivals = links.join(level.select(F.col("node").alias("source")), "source", "left_semi")
+        arrivals = lookup_join(links, level.select(F.col("node").alias("source")), ["source"], "left_semi")
         level = checkpointed(level_of(arrivals, depth).join(union_all(found), "node", "left_anti"))
         found.append(level)
         if len(found) == _LEVELS_PER_MERGE:

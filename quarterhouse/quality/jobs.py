@@ -9,21 +9,23 @@ from quarterhouse.config import Settings
 from quarterhouse.layers import bronze, current, silver, tables
 from quarterhouse.operators.columns import tagged_union, union_all
 from quarterhouse.plans import from_raw_tables
-from quarterhouse.quality import audits, file_schemas, gold_checks, payloads, profiles, rules
+from quarterhouse.quality import audits, file_schemas, gold_checks, payloads, profiles, repairs, rules
 from quarterhouse.session import checkpointed
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
 from quarterhouse.sources.flat_files import FlatFiles
-from quarterhouse.sources.inputs import read_table, read_tables
+from quarterhouse.sources.inputs import read_for_parsing, read_table, read_tables
 
 log = logging.getLogger(__name__)
 
 QUARANTINED_OBSERVATIONS = TableSpec("quarantine_observations", "Raw observations that break hard rules, and which.")
+QUARANTINED_RECORDS = TableSpec("quarantine_population", "Population records that break hard rules, and which.")
 QUARANTINED_LINES = TableSpec("quarantine_lines", "Lines of landed files that are not as wide as their header.")
 QUARANTINED_FILES = TableSpec("quarantine_files", "Landed files whose header matches no known schema version.")
 QUARANTINED_ANSWERS = TableSpec("quarantine_population_answers", "Population answers that are not as promised.")
 ACCEPTED_ANSWERS = TableSpec("accepted_population_answers", "Population answers that may go on to bronze.")
 EXTRA_COLUMNS = TableSpec("bronze_extra_columns", "Fields of landed files under columns that no schema expects.")
 FLAGGED_OBSERVATIONS = TableSpec("silver_observation_flags", "Clean observations with a flag per soft rule.")
+REPAIRED_OBSERVATIONS = TableSpec("silver_observation_repairs", "Quarantined observations that could be mended.")
 RULE_METRICS = TableSpec("audit_rule_metrics", "The failure rate of every hard rule, for every run.")
 DELIVERIES = TableSpec("audit_deliveries", "Volume, delay and failure rate of each delivered file.")
 SERIES_SKETCHES = TableSpec("audit_series_sketches", "Row count and mergeable sketch of series ids per month.")
@@ -37,6 +39,23 @@ def observation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark).replace_all(split)[QUARANTINED_OBSERVATIONS]
 
 
+def observation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back the quarantined observations whose year or value has only one possible reading.
+
+    The mended rows are published with their raw texts for review; silver itself stays as it is.
+    """
+    mended = repairs.mended_observations(read_table(spark, data_dir, "raw_observations"))
+    return Warehouse(spark).replace(REPAIRED_OBSERVATIONS, mended)
+
+
+def population_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the population records that silver drops, each with its place in its document and the reasons."""
+    place = "file_path", "record_no"
+    records = bronze.population_rows(read_for_parsing(spark, data_dir, "population_documents"), place)
+    failing = rules.quarantined(records, silver.population_rules())
+    return Warehouse(spark).replace(QUARANTINED_RECORDS, failing.select(*place, *bronze.POPULATION_COLUMNS, "reasons"))
+
+
 def soft_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep doubtful observations but flag them, and log how many each soft rule flags."""
     flagged = rules.flag_doubtful(*read_tables(spark, data_dir, "raw_observations", "raw_series"))
@@ -106,7 +125,7 @@ def bronze_schema_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_contract_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on the population answers that are as the API promises, quarantine the rest, and list all."""
-    judged = checkpointed(payloads.with_verdicts(read_table(spark, data_dir, "population_responses")))
+    judged = checkpointed(payloads.with_verdicts(read_for_parsing(spark, data_dir, "population_responses")))
     is_ok = F.col("verdict") == payloads.OK
     split = {ACCEPTED_ANSWERS: judged.where(is_ok), QUARANTINED_ANSWERS: judged.where(~is_ok)}
     stored = union_all(Warehouse(spark).replace_all(split).values())
@@ -115,18 +134,19 @@ def payload_contract_validation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the record keys that the population source has added or stopped sending."""
-    return payloads.key_drift(*read_tables(spark, data_dir, "population_responses", "expected_columns"))
+    responses = read_for_parsing(spark, data_dir, "population_responses")
+    return payloads.key_drift(responses, read_table(spark, data_dir, "expected_columns"))
 
 
 def population_page_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the landed pages of each paginated answer cover all the records that it declares."""
-    return payloads.page_coverage(read_table(spark, data_dir, "population_documents"))
+    return payloads.page_coverage(read_for_parsing(spark, data_dir, "population_documents"))
 
 
 def key_uniqueness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count repeated keys in each silver table, since they inflate totals and multiply rows in gold."""
     observations, series, sectors, measures = _silver_series_tables(spark, data_dir)
-    population = silver.population_of_documents(read_table(spark, data_dir, "population_documents"))
+    population = silver.population_of_documents(read_for_parsing(spark, data_dir, "population_documents"))
     return tagged_union(
         "dataset",
         observations=audits.key_repeats(observations, current.OBSERVATION_KEY, ["value"]),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterhouse.config import Settings
+from quarterhouse.sinks.storage import Folder
 
 # The tables whose columns the loader fixes. The series metadata and the lookups are not among them:
 # they have whatever columns the publisher sent.
@@ -25,6 +26,7 @@ SCHEMAS = {
         "response_id bigint, file_path string, fetched_at timestamp_ntz, http_status int, body string"
     ),
 }
+_STORED_BYTES_WORTH_A_TASK = 200_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,6 +40,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of whole pages, files or documents whose texts are all going to be parsed.
+
+    Such texts compress so well that Spark would give seconds of parsing to a single task. A table too small
+    to occupy all cores is therefore dealt out by its id, the first column. A larger one is not shuffled.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= cores:
+        return rows
+    tasks = min(cores, Folder(spark, f"{data_dir}/{name}.parquet").size_bytes() // _STORED_BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks, rows.columns[0]) if tasks > 2 else rows
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream of the files that are added to it, however old they are."""
     return (

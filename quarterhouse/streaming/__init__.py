@@ -1,6 +1,7 @@
 """Streams that keep stored tables current.
 
-Each stream takes what has arrived since its checkpoint and then ends. None sets a watermark, because
-deliveries land months late and no row may be dropped. Every sink gives the same table when a micro-batch
-is delivered again, so batch cuts, arrival order and restarts do not change any result.
+Each stream takes what has arrived since its checkpoint and then ends, unless it is configured to keep
+running. None sets a watermark, because deliveries land months late and no row may be dropped. Every sink
+gives the same table when a micro-batch is delivered again, so batch cuts, arrival order and restarts do not
+change any result.
 """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarterhouse.functions.periods import month_label, month_of
 from quarterhouse.history.stores import BestYears
 from quarterhouse.layers import current, silver
+from quarterhouse.operators.ranking import latest
 from quarterhouse.operators.skew import lookup_join
 from quarterhouse.quality.rules import broken_rules, with_failure_rate
 from quarterhouse.session import checkpointed, side_by_side
@@ -53,15 +54,15 @@ def without_replays(raw: DataFrame, folder: str) -> DataFrame:
     """Append each ``line_id`` once, however long after its first arrival a copy comes.
 
     The stored table is the memory, so no state grows beside it. Only its ids within the batch's range are
-    read, and copies inside a batch are merged before the shuffle.
+    read, and copies inside a batch are dropped before the shuffle.
     """
     lines = Table(raw.sparkSession, f"{folder}/unique_lines", raw.schema)
 
     def store(rows: DataFrame, batch: str) -> None:
-        new = rows.dropDuplicates(["line_id"])
+        new, ids = latest(rows, ["line_id"], ["landed_at"]), rows.select("line_id")
         if lines.writes():
-            in_range = F.col("line_id").between(*rows.agg(F.min("line_id"), F.max("line_id")).first())
-            new = new.join(lines.read().where(in_range), "line_id", "left_anti")
+            in_range = F.col("line_id").between(*ids.agg(F.min("line_id"), F.max("line_id")).first())
+            new = new.join(lines.read(matching=ids).where(in_range), "line_id", "left_anti")
         lines.append(new, batch)
 
     catch_up(raw, folder, store)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from quarterhouse.config import Settings
 from quarterhouse.session import overridden
 
 # Without watermarks the state grows with the keys, so it is kept on disk and checkpointed by its changes.
@@ -25,12 +26,15 @@ def catch_up(
     """Pass every new micro-batch and its label to ``sink``, keeping the checkpoint under ``folder``.
 
     After a stop, the unfinished batch comes again with the same rows and the same label. In update
-    mode, an aggregation passes on only the groups that a batch has changed.
+    mode, an aggregation passes on only the groups that a batch has changed. With a stream interval in
+    the settings, the call returns only when the query is stopped.
     """
+    interval = Settings(stream.sparkSession).stream_interval
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
     with _START_LOCK, overridden(stream.sparkSession, _STATE_ON_DISK):
         writer = writer.foreachBatch(lambda rows, number: sink(rows, f"batch_{number}"))
-        query = writer.trigger(availableNow=True).start()
+        query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

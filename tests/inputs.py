@@ -46,10 +46,11 @@ class InputFolder:
         number = next(self._additions)
         for name, rows in tables.items():
             schema = pa.schema((column, _TYPES[kind]) for column, kind in map(str.split, _COLUMNS[name].split(", ")))
-            file = Path(self.path, f"{name}.parquet", f"part-{number}.parquet")
-            file.parent.mkdir(parents=True, exist_ok=True)
-            pq.write_table(pa.Table.from_pylist(rows, schema), file)
-            os.utime(file, (10**9 + number, 10**9 + number))
+            draft = Path(self.path, f"{name}.parquet", "_draft")
+            draft.parent.mkdir(parents=True, exist_ok=True)
+            pq.write_table(pa.Table.from_pylist(rows, schema), draft)
+            os.utime(draft, (10**9 + number, 10**9 + number))
+            draft.rename(draft.with_name(f"part-{number}.parquet"))
         return self.path
 
 

@@ -151,12 +151,9 @@ FRAGMENTS = (
 
 
 def test_links_agree_with_an_html_parser(evaluate):
-    def decoded(link):
-        return F.struct(markup.decode_entities(link.href), markup.decode_entities(link.text))
-
     chance = random.Random(1)
     pages = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(12))) for _ in range(300)]
-    found = evaluate(lambda page: F.transform(markup.links(page), decoded), pages)
+    found = evaluate(lambda page: F.transform(markup.links(page), markup.decoded), pages)
     assert found == {page: AnchorCollector(page).links for page in pages}
 
 

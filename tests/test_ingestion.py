@@ -130,3 +130,9 @@ def test_an_alert_is_recorded_once_and_updated_when_its_target_recovers(spark, i
     later_visits = [listing(3, "pr", "", when=3, status=404), listing(4, "pr", "", when=4)]
     jobs.ingestion_failure_alerts(spark, inputs.add(listing_pages=later_visits))
     assert rows_of(Warehouse(spark).read(jobs.FAILURE_ALERTS)) == [("listing", 0, "pr", at(0), at(3), 4, at(4))]
+
+
+def test_a_sync_by_content_brings_the_edit_that_kept_its_size(spark, logs, tmp_path):
+    statuses = dict(rows_of(jobs.directory_sync_by_content(spark, logs), "file_path", "status"))
+    assert (statuses["pr/same"], statuses["pr/edited"]) == ("SKIPPED", "DOWNLOADED")
+    assert (tmp_path / "landing/directory/pr/edited").read_text() == "odd"

@@ -48,7 +48,7 @@ def test_download_decisions_shuffle_no_file_contents(spark, odd_dir):
         spark, odd_dir, "listing_pages", "file_responses", "landed_files", "population_responses"
     )
     landed = changes.manifest(files)
-    for decisions in (changes.decide_by_size(pages, responses, landed), changes.decide_by_hash(answers, landed)):
+    for decisions in (changes.decide_by_size(pages, responses, landed), changes.decide_on_answers(answers, landed)):
         assert shuffled_columns(plan_of(decisions)).isdisjoint({"body", "content"})
 
 

@@ -29,6 +29,14 @@ def test_every_observation_ends_in_silver_or_in_quarantine(spark, odd_dir):
     assert all(stored)
 
 
+def test_only_texts_with_one_reading_are_repaired(spark, inputs):
+    clear = [("2O15", "1"), ("2015", " 1,204.5"), ("2015", "\N{MINUS SIGN}2.5(r)"), ("2015", "\xa03")]
+    unclear = [("FY15", "1"), ("2015", "1,204"), ("2015", "12,04.5"), ("2015", "(r)"), ("2015", "-")]
+    rows = [observation("A", year, "Q01", value) for year, value in [*clear, *unclear, ("2015", "9")]]
+    mended = jobs.observation_repairs(spark, inputs.add(raw_observations=rows))
+    assert rows_of(mended, "year", "value") == [(2015, -2.5), (2015, 1.0), (2015, 3.0), (2015, 1204.5)]
+
+
 def test_soft_rules_log_how_many_rows_they_flag(spark, inputs, caplog):
     folder = inputs.add(raw_observations=[observation("A", 2022, "Q01", 1), observation("A", 1899, "Q05", 1)])
     with caplog.at_level(logging.INFO, "quarterhouse"):

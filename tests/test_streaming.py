@@ -1,6 +1,8 @@
 """Streams give the same tables however their input is cut and ordered, and wherever they are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -54,3 +56,19 @@ def test_revisions_unseat_a_best_year_and_late_releases_do_not(spark, inputs):
     inputs.add(raw_observations=[full_year(name, 2000, value, released="2022-01-01")[0] for name, value in revisions])
     inputs.add(raw_observations=full_year("A", 2000, [9], released="2021-06-01", landed="2025-01-01"))
     assert rows_of(jobs.stream_best_year(spark, inputs.path)) == [("A", 2001, 4.0, 1)]
+
+
+def test_with_an_interval_a_stream_keeps_taking_input_until_it_is_stopped(spark, inputs):
+    configure(spark, streamInterval="100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_replay_removal, spark, inputs.path)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            for rows in [full_year("A", 2000, [1, 2])] * 2:
+                inputs.add(raw_observations=rows)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result(), "value") == [("1",), ("2",)]
