@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from quarterhouse.functions.numbers import is_finite
 from quarterhouse.functions.periods import QUARTERS, year_start
-from quarterhouse.layers import current, gold
+from quarterhouse.layers import current, gold, silver
 from quarterhouse.layers.current import OBSERVATION_KEY, RELEASE_ORDER
+from quarterhouse.operators.timeline import Timeline
 from quarterhouse.operators.versions import versions
 
 
 def value_versions(raw: DataFrame) -> DataFrame:
     """One row per span during which an observation had one published value."""
-    history = versions(current.releases(raw).drop("footnote_codes"), OBSERVATION_KEY, RELEASE_ORDER, ["value"])
-    return history.select(*OBSERVATION_KEY, "version_no", "value", "valid_from", "valid_to", "is_current")
+    releases = current.releases(raw).drop("footnote_codes")
+    return versions(Timeline.of(releases, OBSERVATION_KEY, RELEASE_ORDER, silver.typed(raw)), ["value"])
 
 
 def first_and_last_values(raw: DataFrame) -> DataFrame:

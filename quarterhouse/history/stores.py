@@ -7,6 +7,7 @@ from quarterhouse.functions.periods import is_quarter
 from quarterhouse.layers import current, gold, silver
 from quarterhouse.layers.current import OBSERVATION_KEY, RELEASE_ORDER
 from quarterhouse.operators.ranking import first_per_group, latest
+from quarterhouse.operators.timeline import Timeline
 from quarterhouse.operators.versions import versions
 from quarterhouse.sinks.tables import KeyedTable, Table, Write
 
@@ -103,8 +104,8 @@ class SeriesHistory:
     def merge(self, raw_series: DataFrame, load: str) -> None:
         """Close the versions that a load supersedes and add those that it opens."""
         touched = self.entries.rows_of(self.entries.append(silver.series(raw_series), load)).select("series_id")
-        history = versions(self.entries.read(touched), ["series_id"], ["landed_at", "entry_id"], self.CODES)
-        self.table.upsert(history.select(*self.table.schema.names).subtract(self.table.read(touched)), load)
+        entries = Timeline.of(self.entries.read(touched), ["series_id"], ["landed_at", "entry_id"])
+        self.table.upsert(versions(entries, self.CODES).subtract(self.table.read(touched)), load)
 
     def read(self) -> DataFrame:
         """One row per series and version."""

@@ -80,7 +80,7 @@ def decide_on_answers(responses: DataFrame, landed: DataFrame) -> DataFrame:
         "file_path", *RESPONSE_ORDER, F.when(answered("http_status", "body"), F.md5("body")).alias("md5")
     )
     events = answers.unionByName(landed.select("file_path", "md5"), allowMissingColumns=True)
-    replayed = Timeline.of(events, ["file_path"], RESPONSE_ORDER).before(stored_before=nearest(md5)).rows()
+    replayed = Timeline.of(events, ["file_path"], RESPONSE_ORDER).scan(stored_before=nearest(md5)).rows()
     return replayed.where(F.col("response_id").isNotNull()).select(
         "response_id",
         "file_path",
@@ -107,9 +107,9 @@ def replay_size_rule(events: DataFrame) -> DataFrame:
     flipped = F.col("flips").bitwiseAND(1) == 1
     replayed = (
         Timeline.of(events, ["file_path"], RESPONSE_ORDER)
-        .before(previous=nearest(F.when(downloadable, F.struct("declared", "size_bytes"))))
-        .before(flips=tally(downloadable & after_download & ~after_skip))
-        .before(settled=nearest(F.when(downloadable & (after_skip == after_download), after_skip != flipped)))
+        .scan(previous=nearest(F.when(downloadable, F.struct("declared", "size_bytes"))))
+        .scan(flips=tally(downloadable & after_download & ~after_skip))
+        .scan(settled=nearest(F.when(downloadable & (after_skip == after_download), after_skip != flipped)))
         .rows()
     )
     skipped = F.when(F.col("settled") != flipped, after_skip).otherwise(after_download)

@@ -60,7 +60,7 @@ def newest_listings(listings: DataFrame) -> DataFrame:
 def changes_between_visits(listings: DataFrame) -> DataFrame:
     """The names that each usable listing adds to or removes from its folder's previous usable one."""
     visits = listings.where(is_usable()).select("folder", *VISIT_ORDER, listed_names().alias("names"))
-    pairs = Timeline.of(visits, ["folder"], VISIT_ORDER).before(earlier=neighbour(F.col("names"))).rows()
+    pairs = Timeline.of(visits, ["folder"], VISIT_ORDER).scan(earlier=neighbour(F.col("names"))).rows()
     changes = F.create_map(
         F.lit("ADDED"), F.array_except("names", "earlier"), F.lit("REMOVED"), F.array_except("earlier", "names")
     )

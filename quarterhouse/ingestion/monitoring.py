@@ -49,7 +49,7 @@ def failure_runs(all_attempts: DataFrame, at_least: int = 3) -> DataFrame:
     """One row per unbroken run of failed :func:`attempts` on a target. A run is known by the success after it."""
     attempt, succeeded = F.struct("fetched_at", "id"), F.col("succeeded")
     timeline = Timeline.of(all_attempts, ["source", "target"], ["fetched_at", "id"])
-    failures = timeline.after(recovery=nearest(F.when(succeeded, attempt))).rows().where(~succeeded)
+    failures = timeline.scan(recovery=nearest(F.when(succeeded, attempt)).ahead()).rows().where(~succeeded)
     runs = failures.groupBy("source", "target", "recovery").agg(
         F.min(attempt).alias("first"), F.max("fetched_at").alias("ended_at"), F.count("*").alias("failures")
     )
@@ -86,7 +86,7 @@ def retry_outcomes(responses: DataFrame) -> DataFrame:
 def pacing(responses: DataFrame, pause_seconds: float) -> DataFrame:
     """Per visit, how closely its file requests followed each other, and how many came before the pause was over."""
     requests, asked_at = responses.select("listing_id", *RESPONSE_ORDER), F.col("fetched_at")
-    in_order = Timeline.of(requests, ["listing_id"], RESPONSE_ORDER).before(previous_at=neighbour(asked_at)).rows()
+    in_order = Timeline.of(requests, ["listing_id"], RESPONSE_ORDER).scan(previous_at=neighbour(asked_at)).rows()
     visits = in_order.withColumn("gap", seconds_between(F.col("previous_at"), asked_at)).groupBy("listing_id")
     return visits.agg(
         F.count("*").alias("requests"),

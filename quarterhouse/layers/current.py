@@ -1,7 +1,7 @@
 """The current view of silver: the latest release of every observation and the latest entry of every series.
 
-However often a series is restated, it has at most four current quarters a year. Everything that groups
-or sorts by series starts from here, so the calendar bounds each group.
+However often a series is restated, it has at most four current quarters a year. Everything that groups,
+sorts or joins by series starts from here, so the calendar bounds each group.
 """
 
 from collections.abc import Callable, Collection, Mapping
@@ -13,7 +13,6 @@ from quarterhouse.functions.numbers import finite_or_null
 from quarterhouse.functions.periods import FIRST_QUARTER, QUARTER_COLUMNS, QUARTERS
 from quarterhouse.layers import silver
 from quarterhouse.operators.ranking import latest
-from quarterhouse.operators.skew import lookup_join
 
 OBSERVATION_KEY = ("series_id", "year", "period")
 RELEASE_ORDER = ("released_at", "line_id")
@@ -78,11 +77,10 @@ def entries(raw_series: DataFrame, *columns: str) -> DataFrame:
 
 
 def with_codes(rows: DataFrame, raw_series: DataFrame, *codes: str) -> DataFrame:
-    """Add these codes from each row's series entry. Rows whose series lacks any of them are left out."""
-    return lookup_join(rows, entries(raw_series, *codes).dropna(), ["series_id"], "inner")
+    """Add these codes from the series' entries to yearly or quarterly rows; series that lack one are left out."""
+    return rows.join(entries(raw_series, *codes).dropna(), "series_id")
 
 
 def of_series_with(rows: DataFrame, raw_series: DataFrame, column: str, code: str) -> DataFrame:
-    """The rows of those series whose entry has this code in this column."""
-    chosen = entries(raw_series, column).where(F.col(column) == code).select("series_id")
-    return lookup_join(rows, chosen, ["series_id"], "left_semi")
+    """The yearly or quarterly rows of those series whose entry has this code in this column."""
+    return rows.join(entries(raw_series, column).where(F.col(column) == code), "series_id", "left_semi")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarterhouse.functions.numbers import at_six_decimals
 from quarterhouse.functions.periods import FIRST_QUARTER, is_quarter
 from quarterhouse.operators.ranking import first_per_group
-from quarterhouse.operators.skew import lookup_join
+from quarterhouse.operators.skew import fan_out_join, lookup_join
 
 # The first and the last year of the population statistics.
 STATISTICS_YEARS = (2013, 2018)
@@ -55,17 +55,19 @@ def labelled_best_years(
 ) -> DataFrame:
     """Each series' best year with its labels. Ids and codes only mean something within their ``scope``.
 
-    No join is hinted: Spark broadcasts a lookup whose files are small, and otherwise splits the
+    The lookups are not hinted: Spark broadcasts them if their files are small, and otherwise splits the
     partitions of popular codes adaptively.
     """
-    labels = series.select(*scope, "series_id", "sector_code", "measure_code")
-    for lookup, code, label, name in (
-        (measures, "measure_code", "measure_text", "measure"),
-        (sectors, "sector_code", "sector_name", "industry"),
-    ):
-        labels = labels.join(lookup.select(*scope, code, F.col(label).alias(name)), [*scope, code], "left").drop(code)
     best = best_years(yearly_totals(observations, scope), scope)
-    return best.join(labels.withColumn("series_title", series_title()), [*scope, "series_id"], "left")
+    codes = series.select(*scope, "series_id", "sector_code", "measure_code", F.lit(True).alias("listed"))
+    measures = measures.select(*scope, "measure_code", F.col("measure_text").alias("measure"))
+    sectors = sectors.select(*scope, "sector_code", F.col("sector_name").alias("industry"))
+    return (
+        fan_out_join(best, codes, [*scope, "series_id"])
+        .join(measures, [*scope, "measure_code"], "left")
+        .join(sectors, [*scope, "sector_code"], "left")
+        .select(*best.columns, "measure", "industry", F.when(F.col("listed"), series_title()).alias("series_title"))
+    )
 
 
 def national_counts(population: DataFrame, document: str) -> DataFrame:

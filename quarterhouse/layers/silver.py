@@ -48,7 +48,12 @@ def passes(rules: Rules) -> Column:
 
 def observations(rows: DataFrame, *keep: str) -> DataFrame:
     """Clean observations, followed by the further columns to ``keep``."""
-    return rows.where(passes(observation_rules())).select(
+    return typed(rows.where(passes(observation_rules())), *keep)
+
+
+def typed(rows: DataFrame, *keep: str) -> DataFrame:
+    """Observations trimmed and typed, but not checked against any rule."""
+    return rows.select(
         F.trim("series_id").alias("series_id"),
         F.col("year").try_cast("int"),
         F.trim("period").alias("period"),

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from quarterhouse.history.revisions import first_and_last_values
 from quarterhouse.layers import current
-from quarterhouse.operators.skew import lookup_join
 from quarterhouse.session import checkpointed
 
 SERIES_FEATURES = ("measure_code", "duration_code", "seasonal")
@@ -27,7 +26,7 @@ def risks(raw: DataFrame, raw_series: DataFrame, training_years: tuple[int, int]
     """Learn from the quarters of the training years, and give every later quarter its ``risk``."""
     first_year, last_year = training_years
     quarters = first_and_last_values(raw).where(F.col("year") >= first_year)
-    quarters = lookup_join(quarters, current.entries(raw_series, *SERIES_FEATURES), ["series_id"])
+    quarters = quarters.join(current.entries(raw_series, *SERIES_FEATURES), "series_id", "left")
     quarters = checkpointed(
         quarters.fillna("", list(FEATURES)).withColumn("revised", F.col("first_value") != F.col("last_value"))
     )

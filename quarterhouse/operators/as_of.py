@@ -27,6 +27,6 @@ def as_of_join(rows: DataFrame, lookup: DataFrame, on: str, name: str, inline_ro
 
 def _join_in_order(rows: DataFrame, matched: DataFrame, on: str, name: str) -> DataFrame:
     points = checkpointed(rows.select(on).distinct().join(matched, on, "full").withColumn("axis", F.lit(0)))
-    filled = Timeline.of(points, ["axis"], [on]).before(earlier=nearest(F.col(name))).rows()
+    filled = Timeline.of(points, ["axis"], [on]).scan(earlier=nearest(F.col(name))).rows()
     last_known = filled.select(on, F.coalesce(name, "earlier").alias(name))
     return lookup_join(rows, last_known, [on]).select(*rows.columns, name)

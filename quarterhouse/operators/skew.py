@@ -8,6 +8,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from quarterhouse.config import Settings
 from quarterhouse.functions.text import named
+from quarterhouse.session import checkpointed
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 # A key outside the largest thousand holds at most a thousandth of the rows and needs no special care.
@@ -60,6 +61,21 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return ordinary.unionByName(facts.where(hot).join(broadcast_if_small(lookup.where(hot)), on, how))
 
 
+def fan_out_join(rows: DataFrame, details: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left-join rows to their details, where it is the details whose keys may be skewed.
+
+    Adaptive execution never splits the right side of a left join. So the details of hot keys stay where they
+    are, and their few rows are sent to them.
+    """
+    on = list(on)
+    hot = hot_key_filter(details, on)
+    if hot is None:
+        return rows.join(details, on, "left")
+    rows, many = checkpointed(rows), details.where(hot)
+    others = rows.join(broadcast_if_small(many.select(*on).distinct()), on, "left_anti")
+    return others.join(details.where(~hot), on, "left").unionByName(broadcast_if_small(rows.where(hot)).join(many, on))
+
+
 def _field_bytes(field: StructField) -> Column:
     value = named(field.name)
     if not isinstance(field.dataType, AtomicType):

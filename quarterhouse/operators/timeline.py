@@ -2,28 +2,27 @@
 
 A plain window sorts all rows of a key in one task. A timeline cuts each hot key into consecutive
 slices, runs the window inside every slice, and hands each slice one row that sums up the slices before
-it. Without hot keys it is exactly a plain window.
+it. All other keys get exactly a plain window.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterhouse.operators.skew import broadcast_if_small, hot_key_filter
 from quarterhouse.session import checkpointed
 
-_SLICE, _TASK = "_slice", "_task"
+_SLICE, _BEYOND = "_slice", "_beyond"
 
 
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate of ``value`` that can be put together from consecutive slices.
+    """An aggregate of ``value`` over the earlier rows of a key, which can be put together from slices.
 
-    ``aggregate`` runs over an ordered frame. ``combine`` takes the result inside a slice and the result
-    of the slices passed before it. A ``positional`` fold depends on which row comes last, and one that is
-    ``next_door`` on that row alone.
+    ``combine`` takes the result inside a row's own slice and the result of the slices beyond it. A
+    ``positional`` fold depends on which row is closest, and one that is ``next_door`` on that row alone.
     """
 
     value: Column
@@ -31,6 +30,26 @@ class Fold:
     combine: Callable[[Column, Column], Column]
     positional: bool = False
     next_door: bool = False
+    looks_ahead: bool = False
+
+    def ahead(self) -> "Fold":
+        """The same fold over the later rows."""
+        return replace(self, looks_ahead=True)
+
+    def over(self, group: Sequence[str], order: Sequence[str]) -> Column:
+        """The fold as a window function inside a group."""
+        window = Window.partitionBy(*group)
+        if self.next_door:
+            return F.lag(self.value, -1 if self.looks_ahead else 1).over(window.orderBy(*order))
+        in_passing = window.orderBy(*map(F.desc if self.looks_ahead else F.asc, order))
+        return self.aggregate(self.value).over(in_passing.rowsBetween(Window.unboundedPreceding, -1))
+
+    def summary(self, order: Sequence[str]) -> Column:
+        """The aggregate that stands for a whole slice."""
+        if not self.positional:
+            return self.aggregate(self.value)
+        closest = F.min_by if self.looks_ahead else F.max_by
+        return closest(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
 
 
 def nearest(value: Column) -> Fold:
@@ -55,87 +74,55 @@ def tally(condition: Column) -> Fold:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in order within their keys. Build one with :meth:`of`."""
+    """Rows in order within their keys: the ``ordinary`` ones, and those of hot keys ``sliced``, if there are any."""
 
-    sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    has_hot_keys: bool
+    ordinary: DataFrame
+    sliced: DataFrame | None = None
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], ignore_copies: bool = False
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], rough_keys: DataFrame | None = None
     ) -> "Timeline":
-        """Order the rows of each key, nulls first. Keys must not be null.
+        """Order the rows of each key, nulls first. Keys must not be null, and only copies may tie in ``order``.
 
-        Rows that tie in ``order`` must be copies of each other. Copies cannot be cut apart; a caller to
-        whom they make no difference says so with ``ignore_copies``, and those of hot keys are merged.
+        If the rows are costly to compute, hot keys can be estimated from ``rough_keys`` that are not.
         """
-        whole = rows.withColumns({_SLICE: F.lit(None).cast("int"), _TASK: F.lit(0)})
-        hot = hot_key_filter(rows, keys)
+        hot = hot_key_filter(rows if rough_keys is None else rough_keys, keys)
         if hot is None:
-            return cls(whole, keys, order, has_hot_keys=False)
+            return cls(keys, order, rows)
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hot_rows = whole.where(hot).distinct() if ignore_copies else whole.where(hot)
-        # Range bounds come from a sample, so the slices are stored to be the same for every reader.
-        ranges = hot_rows.repartitionByRange(tasks, *keys, *order)
-        sliced = whole.where(~hot).unionByName(checkpointed(ranges.withColumn(_SLICE, F.spark_partition_id())))
-        # Hashing would bring several slices together again. Each task gets one, and its share of the other keys.
-        placed = sliced.withColumn(_TASK, F.coalesce(_SLICE, F.pmod(F.hash(*keys), tasks)))
-        return cls(placed.repartitionById(tasks, _TASK), keys, order, has_hot_keys=True)
-
-    def before(self, **folds: Fold) -> "Timeline":
-        """Add a column per fold, over the rows of the same key that come earlier."""
-        return self._scan(folds, F.asc, F.max_by, F.lag)
-
-    def after(self, **folds: Fold) -> "Timeline":
-        """Add a column per fold, over the rows of the same key that come later."""
-        return self._scan(folds, F.desc, F.min_by, F.lead)
+        # The partition that a row comes from breaks ties, so that even a mass of copies is cut apart.
+        ranges = rows.where(hot).withColumn(_SLICE, F.spark_partition_id())
+        ranges = ranges.repartitionByRange(tasks, *keys, *order, _SLICE).withColumn(_SLICE, F.spark_partition_id())
+        # Range bounds come from a sample, so the slices are stored to be the same for every reader. They go to
+        # their tasks by number, because hashing would bring several of them together again.
+        return cls(keys, order, rows.where(~hot), checkpointed(ranges).repartitionById(tasks, _SLICE))
+
+    def scan(self, **folds: Fold) -> "Timeline":
+        """Add a column per fold. A fold that needs the column of another belongs in a later scan."""
+        plain = {name: fold.combine(fold.over(self.keys, self.order), F.lit(None)) for name, fold in folds.items()}
+        sliced = None if self.sliced is None else self._scan_slices(folds)
+        return replace(self, ordinary=self.ordinary.withColumns(plain), sliced=sliced)
 
     def where(self, condition: Column) -> "Timeline":
         """Keep the rows that meet a condition."""
-        return replace(self, sliced=self.sliced.where(condition))
+        sliced = None if self.sliced is None else self.sliced.where(condition)
+        return replace(self, ordinary=self.ordinary.where(condition), sliced=sliced)
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop(_SLICE, _TASK)
-
-    def _scan(self, folds: dict[str, Fold], direction: Callable, final: Callable, step: Callable) -> "Timeline":
-        def inside_slice(fold: Fold) -> Column:
-            same_slice = [*self.keys, _SLICE, _TASK]
-            if fold.next_door:
-                return step(fold.value).over(Window.partitionBy(*same_slice).orderBy(*self.order))
-            return fold.aggregate(fold.value).over(_passed(same_slice, map(direction, self.order)))
-
-        rows = self.sliced.withColumns({name: inside_slice(fold) for name, fold in folds.items()})
-        if self.has_hot_keys:
-            rows = rows.join(broadcast_if_small(self._carried(folds, direction, final)), [*self.keys, _SLICE], "left")
-        else:
-            rows = rows.withColumns({_carry(name): F.lit(None) for name in folds})
-        combined = {name: fold.combine(F.col(name), F.col(_carry(name))) for name, fold in folds.items()}
-        return replace(self, sliced=rows.withColumns(combined).drop(*map(_carry, folds)))
-
-    def _carried(self, folds: dict[str, Fold], direction: Callable, final: Callable) -> DataFrame:
-        """One row per slice of a hot key, with each fold's result over the slices passed before it.
-
-        A key has at most one slice per task, so the window across its slices is short.
-        """
-
-        def summary(fold: Fold) -> Column:
-            if fold.positional:
-                return final(fold.value, F.when(fold.value.isNotNull(), F.struct(*self.order)))
-            return fold.aggregate(fold.value)
-
-        slices = self.sliced.where(F.col(_SLICE).isNotNull()).groupBy(*self.keys, _SLICE)
-        summaries = slices.agg(*[summary(fold).alias(name) for name, fold in folds.items()])
-        across = _passed(self.keys, [direction(_SLICE)])
-        carried = [fold.aggregate(F.col(name)).over(across).alias(_carry(name)) for name, fold in folds.items()]
-        return checkpointed(summaries.select(*self.keys, _SLICE, *carried))
-
-
-def _passed(keys: Sequence[str], order: Iterable[Column]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _carry(name: str) -> str:
-    return f"_carried_{name}"
+        return self.ordinary if self.sliced is None else self.ordinary.unionByName(self.sliced.drop(_SLICE))
+
+    def _scan_slices(self, folds: Mapping[str, Fold]) -> DataFrame:
+        one_slice = [*self.keys, _SLICE]
+        summaries = self.sliced.groupBy(*one_slice).agg(
+            *[fold.summary(self.order).alias(name) for name, fold in folds.items()]
+        )
+        # A key has at most one slice per task, so this window is short.
+        across = {name: replace(fold, value=F.col(name)).over(self.keys, [_SLICE]) for name, fold in folds.items()}
+        beyond = checkpointed(summaries.withColumns(across).select(*one_slice, F.struct(*folds).alias(_BEYOND)))
+        inside = self.sliced.withColumns({name: fold.over(one_slice, self.order) for name, fold in folds.items()})
+        combined = {name: fold.combine(F.col(name), F.col(_BEYOND)[name]) for name, fold in folds.items()}
+        return inside.join(broadcast_if_small(beyond), one_slice, "left").withColumns(combined).drop(_BEYOND)

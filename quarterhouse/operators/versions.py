@@ -8,23 +8,22 @@ from pyspark.sql import functions as F
 from quarterhouse.operators.timeline import Timeline, neighbour, tally
 
 
-def versions(rows: DataFrame, keys: Sequence[str], order: Sequence[str], tracked: Sequence[str]) -> DataFrame:
-    """Keep the rows that open a version: a key's first row and each whose ``tracked`` columns change.
+def versions(log: Timeline, tracked: Sequence[str]) -> DataFrame:
+    """One row per version of a key. Its first row opens one, and so does each whose ``tracked`` columns change.
 
-    Adds ``version_no``, ``valid_from``, ``valid_to`` and ``is_current``. The first ``order`` column is the
-    time at which a row takes effect. Null equals null and NaN equals NaN.
+    Returns the key, ``version_no``, the tracked columns, ``valid_from``, ``valid_to`` and ``is_current``. The
+    log's first order column is the time at which a row takes effect. Null equals null and NaN equals NaN.
     """
-    state, since = F.struct(*tracked), F.col(order[0])
+    state, since = F.struct(*tracked), F.col(log.order[0])
     openings = (
-        Timeline.of(rows, keys, order, ignore_copies=True)
-        .before(previous=neighbour(state))
+        log.scan(previous=neighbour(state))
         .where(~state.eqNullSafe(F.col("previous")))
-        .before(earlier_versions=tally(F.lit(True)))
-        .after(valid_to=neighbour(since))
+        .scan(earlier_versions=tally(F.lit(True)), valid_to=neighbour(since).ahead())
     )
     return openings.rows().select(
-        *rows.columns,
+        *log.keys,
         (F.col("earlier_versions") + 1).cast("int").alias("version_no"),
+        *tracked,
         since.alias("valid_from"),
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),

@@ -64,14 +64,10 @@ def page_coverage(population_documents: DataFrame) -> DataFrame:
     """
     pages = checkpointed(_page_spans(population_documents))
     start, end, total = F.col("start"), F.col("end"), F.col("total")
-    ordered = (
-        Timeline.of(pages, ["folder"], ["start", "file_path"])
-        .before(reached=highest(end), total_before=highest(total))
-        .after(total_after=highest(total))
-        .rows()
-    )
+    by_offset = Timeline.of(pages, ["folder"], ["start", "file_path"])
+    ordered = by_offset.scan(reached=highest(end), total_before=highest(total), total_after=highest(total).ahead())
     added = F.least(end, F.greatest("total_before", total, "total_after")) - F.greatest(start, "reached")
-    folders = ordered.groupBy("folder").agg(
+    folders = ordered.rows().groupBy("folder").agg(
         F.count("*").alias("documents"),
         F.count(start).alias("usable_pages"),
         F.max(total).alias("declared_total"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quarterhouse.functions.numbers import is_double, is_finite, is_int
 from quarterhouse.functions.periods import is_quarter, month_label, month_of
 from quarterhouse.layers import bronze, current
+from quarterhouse.operators.skew import lookup_join
 
 # 2**14 registers: a standard error of 0.8 percent in at most 16 KiB.
 _SKETCH_PRECISION = 14
@@ -67,8 +68,9 @@ def value_quantiles(observations: DataFrame, raw_series: DataFrame) -> DataFrame
     """Estimated quantiles of the finite quarterly values per measure and unit, from mergeable summaries."""
     values = observations.where(is_quarter() & is_finite("value")).select("series_id", "value")
     quantiles = F.percentile_approx("value", [percent / 100 for percent in _PERCENTS], _QUANTILE_ACCURACY)
+    codes = current.entries(raw_series, "measure_code", "duration_code").dropna()
     return (
-        current.with_codes(values, raw_series, "measure_code", "duration_code")
+        lookup_join(values, codes, ["series_id"], "inner")
         .groupBy("measure_code", "duration_code")
         .agg(
             F.count("*").alias("value_count"),

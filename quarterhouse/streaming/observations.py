@@ -120,7 +120,7 @@ def sector_activity(raw: DataFrame, raw_series: DataFrame, sectors: DataFrame, f
         return counts.groupBy(*group).agg(F.sum("row_count").alias("row_count"), F.sum("late_rows").alias("late_rows"))
 
     def store(rows: DataFrame, batch: str) -> None:
-        labelled = lookup_join(summed(rows, "series_id", "month"), industries, ["series_id"])
+        labelled = summed(rows, "series_id", "month").join(industries, "series_id", "left")
         counts = summed(labelled.fillna(UNKNOWN_INDUSTRY, ["industry"]), "month", "industry")
         counts = counts.withColumn("released_month", month_label("month")).drop("month")
         table.merge(counts, lambda new, old: summed(new.unionByName(old), *key), batch)

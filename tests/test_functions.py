@@ -1,4 +1,4 @@
-"""Column expressions on single values."""
+"""Column expressions on single values. The odd texts and broken pages are made up for the tests."""
 
 import html
 import math
