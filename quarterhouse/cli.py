@@ -49,15 +49,17 @@ def _list(_: argparse.Namespace) -> None:
 def _describe(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
     print(inspect.getdoc(job))
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        print(f"  --param {parameter.name}={json.dumps(parameter.default, separators=(',', ':'))}")
+    for name, default in _defaults(job).items():
+        print(f"  --param {name}={json.dumps(default, separators=(',', ':'))}")
 
 
 def _run(options: argparse.Namespace) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("quarterhouse").setLevel(logging.INFO)
-    parameters = {name: json.loads(value) for name, value in options.param}
-    result = all_jobs()[options.job](create_session(dict(options.conf)), options.data_dir, **parameters)
+    job, parameters = all_jobs()[options.job], {name: _json_or_text(value) for name, value in options.param}
+    if unknown := parameters.keys() - _defaults(job).keys():
+        raise SystemExit(f"{options.job} has no parameter {', '.join(sorted(unknown))}.")
+    result = job(create_session(dict(options.conf)), options.data_dir, **parameters)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -69,6 +71,18 @@ def _superseded(options: argparse.Namespace) -> None:
         print(folder)
 
 
+def _defaults(job: Job) -> dict[str, object]:
+    """The parameters that follow a job's session and data folder."""
+    return {name: parameter.default for name, parameter in list(inspect.signature(job).parameters.items())[2:]}
+
+
+def _json_or_text(value: str) -> object:
+    try:
+        return json.loads(value)
+    except json.JSONDecodeError:
+        return value
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -90,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="the folder of the input tables")
     repeatable = {"action": "append", "default": [], "type": _assignment}
     run.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **repeatable)
-    run.add_argument("--param", metavar="NAME=JSON", help="a parameter of the job", **repeatable)
+    run.add_argument("--param", metavar="NAME=VALUE", help="a parameter of the job, as JSON or text", **repeatable)
     run.add_argument("--output", help="a new folder that takes the whole result as Parquet")
     run.add_argument("--show", type=int, default=20, help="how many rows to print when there is no --output")
     run.set_defaults(command=_run)

@@ -100,8 +100,8 @@ class Settings:
 
     @property
     def whole_file_bytes(self) -> int:
-        """The size above which a landed flat file is read in blocks by several tasks."""
-        return int(self._get("wholeFileBytes", 64 * MEBIBYTE))
+        """The size above which a landed flat file is read by several tasks, in pieces of this size."""
+        return max(1, int(self._get("wholeFileBytes", 8 * MEBIBYTE)))
 
     @property
     def whole_document_bytes(self) -> int:

@@ -12,20 +12,25 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# One piece of markup. A quoted attribute value may hold '>', and whatever is left open runs to the page's end.
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _REST_OF_TAG = rf"(?:[^>=]++|=\s*+{_VALUE})*+(?:>|\z)"
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))"
 _SCRIPT, _STYLE = (rf"{tag}(?=[\s/>]).*?(?:</{tag}(?=[\s/>])[^>]*+>|\z)" for tag in ("script", "style"))
 _MARKUP = rf"<(?>{_COMMENT}|{_SCRIPT}|{_STYLE}|/?[a-z]{_REST_OF_TAG})"
+
+# Everything up to the next anchor, and in group 1 that anchor with its content.
 _BEFORE_ANCHOR = rf"(?:[^<]++|(?!<a[\s/>])(?:{_MARKUP}|<))*+"
 _ANCHOR_CONTENT = rf"(?:[^<]++|(?!</?a[\s/>])(?:{_MARKUP}|<))*+"
 _NEXT_ANCHOR = rf"(?is){_BEFORE_ANCHOR}(<a{_REST_OF_TAG}{_ANCHOR_CONTENT})?"
 
+# In group 1, the value of an anchor's first href without its quotes.
 _OTHER_ATTRIBUTE = rf"(?!href[\s/>=])[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
 _INSIDE_VALUE = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
 _HREF = rf"(?is)\A<a(?:[\s/]++|{_OTHER_ATTRIBUTE})*+href\s*+=\s*+{_INSIDE_VALUE}"
-_ENTITY = r"\A&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z][A-Za-z0-9]*+(?:;|(?!=)))"
 
+# An entity at the start of a text. A name followed by '=' is a query parameter instead.
+_ENTITY = r"\A&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z][A-Za-z0-9]*+(?:;|(?!=)))"
 _NAMED_ENTITIES = json.dumps(html.entities.html5)
 # HTML reads the numbers of the C1 control characters as Windows-1252.
 _RENUMBERED = {number: html.unescape(f"&#{number};") for number in range(0x80, 0xA0)}

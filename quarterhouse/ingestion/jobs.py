@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterhouse.config import Settings
 from quarterhouse.ingestion import changes, listings, monitoring, sync
 from quarterhouse.operators.columns import tagged_union
+from quarterhouse.sinks.alerts import raise_alerts
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
 from quarterhouse.sources.inputs import read_for_parsing, read_table, read_tables
 from quarterhouse.sources.landing import DIRECTORY, POPULATION
@@ -87,11 +88,14 @@ def file_response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingestion_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on each listing, file or population document that failed three or more times in a row.
 
-    An alert is recorded once; when its run grows or recovers, its row in the audit table is updated.
+    An alert is recorded once; when its run grows or recovers, its row in the audit table is updated. Those
+    that have not recovered are logged.
     """
     logs = read_tables(spark, data_dir, "listing_pages", "file_responses", "population_responses")
-    alerts = monitoring.failure_runs(monitoring.attempts(*logs))
-    return Warehouse(spark).merge(FAILURE_ALERTS, alerts, ["source", "first_id"])
+    runs = monitoring.failure_runs(monitoring.attempts(*logs))
+    stored = Warehouse(spark).merge(FAILURE_ALERTS, runs, ["source", "first_id"])
+    raise_alerts(stored.where("recovered_at IS NULL"), FAILURE_ALERTS.name)
+    return stored
 
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

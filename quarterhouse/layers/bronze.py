@@ -8,7 +8,7 @@ from quarterhouse.layers import tables
 from quarterhouse.operators.columns import computed_once
 from quarterhouse.sinks.warehouse import TableSpec
 from quarterhouse.sources import documents
-from quarterhouse.sources.flat_files import DATA, MEASURE, SECTOR, SERIES, FlatFiles, is_of_kind
+from quarterhouse.sources.flat_files import DATA, MEASURE, SECTOR, SERIES, FlatFiles
 
 # The columns of the publisher's data files and series files.
 DATA_COLUMNS = ("series_id", "year", "period", "value", "footnote_codes")
@@ -32,17 +32,17 @@ POPULATION_COLUMNS = ("Nation_ID", "Nation", "Year", "Population")
 
 def data_rows(files: FlatFiles, *keep: str) -> DataFrame:
     """The lines of the data files, with columns found by each file's own header."""
-    return files.where(is_of_kind(DATA)).records_by_name(DATA_COLUMNS).select("file_path", *keep, *DATA_COLUMNS)
+    return files.of_kind(DATA).records_by_name(DATA_COLUMNS).select("file_path", *keep, *DATA_COLUMNS)
 
 
 def series_rows(files: FlatFiles) -> DataFrame:
     """The lines of the series files, with columns found by each file's own header."""
-    return files.where(is_of_kind(SERIES)).records_by_name(SERIES_COLUMNS).select("file_path", *SERIES_COLUMNS)
+    return files.of_kind(SERIES).records_by_name(SERIES_COLUMNS).select("file_path", *SERIES_COLUMNS)
 
 
 def lookup_rows(files: FlatFiles, kind: str) -> DataFrame:
     """Code and label of the sector or measure files, by position, since label columns have no common name."""
-    return files.where(is_of_kind(kind)).records_by_position(["code", "label"]).select("file_path", "code", "label")
+    return files.of_kind(kind).records_by_position(["code", "label"]).select("file_path", "code", "label")
 
 
 def flat_file_tables(files: FlatFiles) -> dict[TableSpec, DataFrame]:

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterhouse.functions.paths import kind_of
 from quarterhouse.functions.text import storable_name, unquoted
 from quarterhouse.operators.skew import fits_broadcast
 from quarterhouse.sources.flat_files import KINDS, FlatFiles, comparable_names, field_count, raw_names
@@ -41,7 +40,7 @@ def header_names(files: FlatFiles) -> DataFrame:
 
 def ragged_lines(files: FlatFiles) -> DataFrame:
     """The lines with fewer or more fields than their header."""
-    lines = files.per_file(lambda rows: rows.withColumn("expected_fields", field_count("header"))).lines()
+    lines = files.with_columns(expected_fields=field_count("header")).lines()
     expected, found = F.col("expected_fields"), field_count("line")
     return lines.where(found != expected).select(
         "file_path",
@@ -55,7 +54,7 @@ def ragged_lines(files: FlatFiles) -> DataFrame:
 
 def header_drift(files: FlatFiles, expected: DataFrame) -> DataFrame:
     """Per kind and column name, how many files have and lack it, against the newest schema version."""
-    headers = files.headers().withColumn("file_kind", kind_of("file_path"))
+    headers = files.headers()
     names = headers.select("file_kind", F.explode(F.array_distinct(comparable_names())).alias("column_name"))
     found = names.groupBy("file_kind", "column_name").agg(F.count("*").alias("files_with"))
     wanted = current_columns(expected).where(F.col("file_kind").isin(*KINDS))
@@ -73,22 +72,18 @@ def header_drift(files: FlatFiles, expected: DataFrame) -> DataFrame:
 
 
 def gate(files: FlatFiles, expected: DataFrame) -> FlatFiles:
-    """Give each file its ``file_kind``, ``matched_version``, ``verdict`` and ``missing_required``."""
+    """Give each file its ``matched_version``, ``verdict`` and ``missing_required``."""
     names, matched = F.col("names"), F.col("matched_version")
     matches = F.filter("versions", lambda version: version.names == names)
     missing = F.array_sort(F.array_except(F.array_max("versions").required, names))
-
-    def judged(rows: DataFrame) -> DataFrame:
-        return (
-            _with_versions(rows, expected)
-            .withColumn("names", comparable_names())
-            .withColumn("matched_version", F.array_max(matches.schema_version))
-            .withColumn("verdict", F.when(matched.isNull(), QUARANTINED).otherwise(ACCEPTED))
-            .withColumn("missing_required", F.concat_ws(",", missing))
-            .drop("names", "versions")
-        )
-
-    return files.per_file(judged)
+    return FlatFiles(
+        _with_versions(files.pieces, expected)
+        .withColumn("names", comparable_names())
+        .withColumn("matched_version", F.array_max(matches.schema_version))
+        .withColumn("verdict", F.when(matched.isNull(), QUARANTINED).otherwise(ACCEPTED))
+        .withColumn("missing_required", F.concat_ws(",", missing))
+        .drop("names", "versions")
+    )
 
 
 def extra_fields(files: FlatFiles, expected: DataFrame) -> DataFrame:
@@ -98,7 +93,7 @@ def extra_fields(files: FlatFiles, expected: DataFrame) -> DataFrame:
         raw_names(), lambda name, no: F.struct((no + 1).alias("column_no"), storable_name(name).alias("column_name"))
     )
     extras = F.filter(columns, lambda column: ~F.array_contains(known, F.lower(column.column_name)))
-    widened = files.per_file(lambda rows: _with_versions(rows, expected).withColumn("extras", extras))
+    widened = FlatFiles(_with_versions(files.pieces, expected)).with_columns(extras=extras)
     lines = widened.where(F.array_size("extras") > 0).lines().withColumn("fields", F.split("line", "\t"))
     return (
         lines.select("file_path", "line_no", "fields", F.inline("extras"))
@@ -109,7 +104,7 @@ def extra_fields(files: FlatFiles, expected: DataFrame) -> DataFrame:
 
 
 def _with_versions(files: DataFrame, expected: DataFrame) -> DataFrame:
-    """Add ``file_kind`` and that kind's ``versions``: number, names in order and required names."""
+    """Add the ``versions`` of each file's kind: number, names in order and required names."""
     column = F.struct("column_no", F.lower("column_name").alias("column_name"))
     versions = expected.where(F.col("file_kind").isin(*KINDS)).groupBy("file_kind", "schema_version").agg(
         F.array_sort(F.collect_set(column)).column_name.alias("names"),
@@ -120,4 +115,4 @@ def _with_versions(files: DataFrame, expected: DataFrame) -> DataFrame:
     )
     # The versions are no larger than the expected columns, which are quicker to measure.
     per_kind = F.broadcast(per_kind) if fits_broadcast(expected) else per_kind
-    return files.withColumn("file_kind", kind_of("file_path")).join(per_kind, "file_kind", "left")
+    return files.join(per_kind, "file_kind", "left")

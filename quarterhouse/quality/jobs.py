@@ -11,6 +11,7 @@ from quarterhouse.operators.columns import tagged_union, union_all
 from quarterhouse.plans import from_raw_tables
 from quarterhouse.quality import audits, file_schemas, gold_checks, payloads, profiles, repairs, rules
 from quarterhouse.session import checkpointed
+from quarterhouse.sinks.alerts import raise_alerts
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
 from quarterhouse.sources.flat_files import FlatFiles
 from quarterhouse.sources.inputs import read_for_parsing, read_table, read_tables
@@ -76,13 +77,17 @@ def hard_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         series=rules.rule_metrics(series, silver.series_rules()),
         population=rules.rule_metrics(bronze.population_rows(documents), silver.population_rules()),
     )
-    return Warehouse(spark).append_run(RULE_METRICS, metrics)
+    stored = Warehouse(spark).append_run(RULE_METRICS, metrics)
+    raise_alerts(stored.where("alert"), RULE_METRICS.name)
+    return stored
 
 
 def delivery_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record one audit row per delivered file, with an alert if over 5 percent of its rows fail."""
     deliveries = rules.delivery_metrics(read_table(spark, data_dir, "raw_observations"))
-    return Warehouse(spark).merge(DELIVERIES, deliveries, ["delivery_id"])
+    stored = Warehouse(spark).merge(DELIVERIES, deliveries, ["delivery_id"])
+    raise_alerts(stored.where("alert"), DELIVERIES.name)
+    return stored
 
 
 def header_name_sanitizing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +120,7 @@ def bronze_schema_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark)
     files = file_schemas.gate(_flat_files(spark, data_dir), read_table(spark, data_dir, "expected_columns"))
     is_accepted = F.col("verdict") == file_schemas.ACCEPTED
-    refused = files.where(~is_accepted).whole.select("file_path", "file_kind", "missing_required", "content")
+    refused = files.where(~is_accepted).pieces.select("file_path", "file_kind", "missing_required", "content")
     refused = warehouse.replace(QUARANTINED_FILES, refused)
     if Settings(spark).strict_schema_gate and (count := refused.count()):
         raise file_schemas.UnknownSchemaError(f"{count} files match no known schema; see {QUARANTINED_FILES.name}.")

@@ -1 +1 @@
-"""Where results go: Parquet tables, their catalog entries and the files of the landing area."""
+"""Where results go: Parquet tables, their catalog entries and alerts."""

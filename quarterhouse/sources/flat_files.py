@@ -5,24 +5,22 @@ split with column expressions. Lines end with LF, CRLF or CR. Those of nothing b
 skipped, and the first one left is the header. Fields lose enclosing double quotes and keep their padding.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.paths import kind_of
-from quarterhouse.functions.text import empty_as_null, storable_name, unquoted
+from quarterhouse.functions.text import empty_as_null, lines_of, storable_name, unquoted
 from quarterhouse.operators.columns import computed_once
-from quarterhouse.operators.skew import broadcast_if_small
-from quarterhouse.session import checkpointed
 
 # The kinds of flat file, by the text after the last dot of the path.
 DATA, SERIES, SECTOR, MEASURE = "AllData", "series", "sector", "measure"
 KINDS = (DATA, SERIES, SECTOR, MEASURE)
 
 _FIRST_FILLED_LINE = r"\A(?:[ \t]*+[\r\n])*+([ \t]*+[^\r\n]++)"
-_BLOCK = ["uri", "block"]
+_OF_A_PIECE = ("start", "skipped_lines", "content")
 
 
 def is_of_kind(*kinds: str) -> Column:
@@ -45,91 +43,62 @@ def field_count(line: str) -> Column:
     return F.array_size(F.split(line, "\t"))
 
 
+def in_one_piece(files: DataFrame) -> DataFrame:
+    """Mark whole files as their own first and only piece."""
+    return files.withColumns({"start": F.lit(0), "skipped_lines": F.lit(0)})
+
+
 @dataclass(frozen=True)
 class FlatFiles:
     """A set of flat files. Whatever depends on a header is worked out per file, not per line.
 
-    ``whole`` has a row per small file. Large files have a row per block in ``blocks`` and a row per line
-    in ``block_lines``. Both ``whole`` and ``blocks`` carry ``file_path`` and ``header``.
+    ``pieces`` has a row per small file and several per large one. The ``content`` of a piece begins like its
+    file, up to the end of the ``header``, and goes on at the byte ``start`` after ``skipped_lines`` lines.
     """
 
-    whole: DataFrame
-    blocks: DataFrame | None = None
-    block_lines: DataFrame | None = None
+    pieces: DataFrame
 
     @classmethod
     def of(cls, files: DataFrame) -> "FlatFiles":
         """The flat files among rows of ``file_path`` and ``content``. Further columns pass on to the lines."""
-        header = empty_as_null(F.regexp_extract("content", _FIRST_FILLED_LINE, 1))
-        return cls(files.where(is_of_kind(*KINDS)).withColumn("header", header))
-
-    def with_blocks(self, lines: DataFrame, add_file_path: Callable[[DataFrame], DataFrame]) -> "FlatFiles":
-        """Add files that were read in blocks, given as ``uri``, ``block``, ``position`` and ``line``.
-
-        Positions are consecutive within a block, so the line counts of earlier blocks turn them into line
-        numbers. They depend on how Spark cut the files, which is why the lines are stored first.
-        """
-        lines = checkpointed(lines)
-        position = F.col("position")
-        blocks = lines.groupBy(*_BLOCK).agg(
-            F.count("*").alias("line_count"),
-            F.min(position).alias("first"),
-            F.min(F.when(_is_filled("line"), position)).alias("first_filled"),
-        )
-        in_file = Window.partitionBy("uri")
-        lines_before = F.sum("line_count").over(in_file.orderBy("block")) - F.col("line_count")
-        header_block = F.min(F.when(F.col("first_filled").isNotNull(), F.col("block"))).over(in_file)
-        blocks = checkpointed(
-            blocks.select(
-                *_BLOCK,
-                (lines_before - F.col("first") + 1).alias("shift"),
-                F.when(F.col("block") == header_block, F.col("first_filled")).alias("header_position"),
-            )
-        )
-        header_places = blocks.select(*_BLOCK, F.col("header_position").alias("position")).dropna()
-        headers = lines.join(broadcast_if_small(header_places), header_places.columns)
-        blocks = blocks.join(headers.select("uri", F.col("line").alias("header")), "uri", "left")
-        return replace(self, blocks=checkpointed(add_file_path(blocks)), block_lines=lines)
+        return cls.of_pieces(in_one_piece(files).withColumn("file_kind", kind_of("file_path"))).of_kind(*KINDS)
 
-    def per_file(self, transform: Callable[[DataFrame], DataFrame]) -> "FlatFiles":
-        """Filter the files or add columns to them, by ``file_path`` and ``header``."""
-        blocks = None if self.blocks is None else transform(self.blocks)
-        return replace(self, whole=transform(self.whole), blocks=blocks)
+    @classmethod
+    def of_pieces(cls, pieces: DataFrame) -> "FlatFiles":
+        """The files in rows of ``file_path``, ``file_kind``, ``start``, ``skipped_lines`` and ``content``."""
+        return cls(pieces.withColumn("header", empty_as_null(F.regexp_extract("content", _FIRST_FILLED_LINE, 1))))
+
+    def of_kind(self, *kinds: str) -> "FlatFiles":
+        """The files of these kinds."""
+        return self.where(F.col("file_kind").isin(*kinds))
 
     def where(self, condition: Column) -> "FlatFiles":
         """The files that meet a condition."""
-        return self.per_file(lambda files: files.where(condition))
+        return FlatFiles(self.pieces.where(condition))
+
+    def with_columns(self, **columns: Column) -> "FlatFiles":
+        """Add columns that hold for a whole file."""
+        return FlatFiles(self.pieces.withColumns(columns))
 
     def headers(self) -> DataFrame:
         """One row per file; ``header`` is null if it has none."""
-        headers = self.whole.drop("content")
-        if self.blocks is None:
-            return headers
-        return headers.unionByName(self.blocks.where(F.col("block") == 0).select(*headers.columns))
+        return self.pieces.where(F.col("start") == 0).drop(*_OF_A_PIECE)
 
     def lines(self) -> DataFrame:
         """One row per filled ``line`` after a header. ``line_no`` counts all lines of the file from 1."""
-        carried = self.whole.drop("content").columns
-        lines = (
-            self.whole.select(*carried, F.split("content", r"\r\n?|\n").alias("lines"))
-            .withColumn("header_no", F.array_position("lines", F.col("header")))
-            .select(*carried, "header_no", F.posexplode_outer("lines").alias("position", "line"))
-            .withColumn("line_no", F.col("position") + 1)
-            .where(~F.col("line_no").eqNullSafe(F.col("header_no")))
-            .select(*carried, "line_no", "line")
+        place = F.col("position") + 1
+        line_no = (place + F.col("skipped_lines")).cast("int").alias("line_no")
+        return (
+            self.pieces.withColumn("lines", lines_of(F.col("content")))
+            .withColumn("header_place", F.array_position("lines", F.col("header")))
+            .select("*", F.posexplode_outer("lines").alias("position", "line"))
+            .where(~place.eqNullSafe(F.col("header_place")) & F.col("line").rlike(r"[^ \t]"))
+            .select(*self.pieces.drop(*_OF_A_PIECE).columns, line_no, "line")
         )
-        if self.blocks is not None:
-            block_lines = (
-                self.block_lines.join(broadcast_if_small(self.blocks), _BLOCK)
-                .where(~F.col("position").eqNullSafe(F.col("header_position")))
-                .withColumn("line_no", (F.col("position") + F.col("shift")).cast("int"))
-            )
-            lines = lines.unionByName(block_lines.select(*lines.columns))
-        return lines.where(_is_filled("line"))
 
     def records_by_name(self, names: Sequence[str]) -> DataFrame:
         """The lines with a column per name, taken from under the first header field of that name."""
-        files = self.per_file(lambda files: files.withColumn("header_names", comparable_names()))
+        files = self.with_columns(header_names=comparable_names())
         return files._records({name: F.array_position("header_names", name.lower()) - 1 for name in names})
 
     def records_by_position(self, names: Sequence[str]) -> DataFrame:
@@ -138,12 +107,7 @@ class FlatFiles:
 
     def _records(self, positions: Mapping[str, Column]) -> DataFrame:
         """Pick fields by per-file positions from 0. Fields that are absent or empty are null."""
-        layout = F.array(*positions.values()).cast("array<int>")
-        lines = self.per_file(lambda files: files.withColumn("layout", layout)).lines()
+        lines = self.with_columns(layout=F.array(*positions.values()).cast("array<int>")).lines()
         fields = {name: unquoted(F.get("fields", F.col("layout")[no])) for no, name in enumerate(positions)}
         records = computed_once(lines.withColumn("fields", F.split("line", "\t")), **fields)
         return records.withColumns({name: empty_as_null(F.col(name)) for name in fields})
-
-
-def _is_filled(line: str) -> Column:
-    return F.col(line).rlike(r"[^ \t]")

@@ -1,26 +1,37 @@
 """The landing area: downloaded files, kept byte for byte under their own paths."""
 
 import math
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 from functools import partial
+from typing import NamedTuple
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarterhouse.config import MEBIBYTE, Settings
+from quarterhouse.functions.paths import kind_of
+from quarterhouse.operators.columns import tagged_union
 from quarterhouse.session import checkpointed_with_count, overridden
-from quarterhouse.sinks import file_tasks
 from quarterhouse.sinks.storage import Folder, without_wildcards
-from quarterhouse.sources.flat_files import FlatFiles, is_of_kind
+from quarterhouse.sources import landing_tasks
+from quarterhouse.sources.flat_files import FlatFiles, in_one_piece, is_of_kind
 from quarterhouse.sources.inputs import file_stream_options
 
-cloudpickle.register_pickle_by_value(file_tasks)
+cloudpickle.register_pickle_by_value(landing_tasks)
 
 DIRECTORY, POPULATION = "directory", "population"
 
 _BYTES_PER_TASK = 128 * MEBIBYTE
 _FILES_PER_TASK = 2000
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+class _Load(NamedTuple):
+    tasks: int
+    has_large_files: bool
 
 
 class LandingArea:
@@ -28,6 +39,7 @@ class LandingArea:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
+        self._piece_bytes = Settings(spark).whole_file_bytes
         self._root = Folder(spark, root)
         self._root.create()
 
@@ -45,59 +57,50 @@ class LandingArea:
         A file that cannot be written stops no other. Returns the ``file_path`` and the ``error`` of such
         files, or None if there are none.
         """
-        return self._write(self._spread(files.select("file_path", "content"), "file_path"), overwrite=True)
+        return self._write(self._spread(files.select("file_path", "content")), overwrite=True)
 
     def restore(self, snapshot: DataFrame, content: str = "content") -> "LandingArea":
         """Write the files of a snapshot table that the area lacks. Files already there stay as they are."""
         files = snapshot.select("file_path", F.col(content).alias("content"))
         # A table that keeps all cores busy by itself is written straight from its scan.
         if files.rdd.getNumPartitions() < self._cores:
-            files = self._spread(files, "file_path")
+            files = self._spread(files)
         if (unwritten := self._write(files, overwrite=False)) is not None:
             raise OSError("Could not restore {file_path}: {error}".format(**unwritten.first().asDict()))
         return self
 
     def manifest(self) -> DataFrame:
         """The ``size_bytes`` and ``md5`` of every file that is not empty. Only asking for hashes reads contents."""
-        files = self._with_file_path(self._listed("binaryFile"), F.col("path"))
-        return files.select("file_path", F.col("length").alias("size_bytes"), F.md5("content").alias("md5"))
+        return self._listed().select("file_path", F.col("length").alias("size_bytes"), F.md5("content").alias("md5"))
 
     def documents(self) -> DataFrame:
         """Every file that is not empty, as ``file_path`` and ``body``."""
-        files = self._with_file_path(self._listed("binaryFile"), F.col("path"))
-        tasks, _ = self._measure(files)
-        return files.select("file_path", _content_as_text().alias("body")).coalesce(tasks)
-
-    def flat_files(self, *kinds: str) -> FlatFiles:
-        """The tab-separated files of these kinds: small ones whole, large ones in blocks that many tasks read."""
-        limit = Settings(self.spark).whole_file_bytes
-        files = self._with_file_path(self._listed("binaryFile", *kinds), F.col("path"))
-        tasks, largest = self._measure(files)
-        small = files.where(F.col("length") <= limit).select("file_path", _content_as_text())
-        opened = FlatFiles.of(small.coalesce(tasks))
-        if largest > limit:
-            opened = self._with_blocks(opened, self._listed("text", *kinds).where(F.col("_metadata.file_size") > limit))
-        return opened.where(is_of_kind(*kinds))
+        files = self._listed()
+        return files.select("file_path", _content_as_text().alias("body")).coalesce(self._measure(files).tasks)
+
+    def flat_files(self, *kinds: str, numbered: bool = False) -> FlatFiles:
+        """The tab-separated files of these kinds: small ones whole, large ones in pieces that many tasks read.
+
+        Lines of large files have a ``line_no`` only if they are ``numbered``, which takes one more pass.
+        """
+        files = self._listed(*kinds)
+        load = self._measure(files)
+        # Each kind is a scan of its own, and Spark applies a condition on the file name before it opens a file.
+        by_kind = {kind: files.where(F.col("_metadata.file_name").contains(kind) & is_of_kind(kind)) for kind in kinds}
+        pieces = {kind: self._pieces(of_kind, load, numbered) for kind, of_kind in by_kind.items()}
+        return FlatFiles.of_pieces(tagged_union("file_kind", **pieces))
 
     def arrivals(self, *kinds: str) -> DataFrame:
         """A stream with one row for each file of these kinds. Pass its batches to :meth:`arrived_files`."""
-        reader = self.spark.readStream.format("binaryFile").options(**file_stream_options(self.spark), **_below(kinds))
-        reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
-        files = self._with_file_path(reader.load(without_wildcards(self._root.path)), F.col("path"))
-        files, is_small = files.where(is_of_kind(*kinds)), F.col("length") <= Settings(self.spark).whole_file_bytes
-        small, large = files.where(is_small), files.where(~is_small).drop("content")
-        return small.unionByName(large, allowMissingColumns=True).select("path", "file_path", "length", "content")
+        reader = self.spark.readStream.options(**file_stream_options(self.spark), **_below(kinds))
+        files = self._with_paths(reader.load(without_wildcards(self._root.path), "binaryFile", _FILE_SCHEMA))
+        files, is_small = files.where(is_of_kind(*kinds)), F.col("length") <= self._piece_bytes
+        return files.where(is_small).unionByName(files.where(~is_small).drop("content"), allowMissingColumns=True)
 
     def arrived_files(self, arrivals: DataFrame) -> FlatFiles:
-        """Open one micro-batch of :meth:`arrivals`."""
-        tasks, largest = self._measure(arrivals)
-        is_small = F.col("content").isNotNull()
-        opened = FlatFiles.of(arrivals.where(is_small).select("file_path", _content_as_text()).coalesce(tasks))
-        if largest <= Settings(self.spark).whole_file_bytes:
-            return opened
-        # A batch has a limited size and these files are large, so there are few of them.
-        paths = [without_wildcards(row.path) for row in arrivals.where(~is_small).select("path").collect()]
-        return self._with_blocks(opened, self.spark.read.text(paths))
+        """Open one micro-batch of :meth:`arrivals`, with all lines numbered."""
+        pieces = self._pieces(arrivals, self._measure(arrivals), numbered=True)
+        return FlatFiles.of_pieces(pieces.withColumn("file_kind", kind_of("file_path")))
 
     def listing_per_core(self) -> AbstractContextManager:
         """A block in which Spark lists folders with a task per core instead of a task per folder."""
@@ -107,40 +110,53 @@ class LandingArea:
     def _cores(self) -> int:
         return self.spark.sparkContext.defaultParallelism
 
-    def _spread(self, files: DataFrame, path: str) -> DataFrame:
+    def _spread(self, files: DataFrame) -> DataFrame:
         """Use all cores however few the bytes, because every file means a wait on storage."""
-        return files.repartition(self._cores, path)
+        return files.repartition(self._cores, "file_path")
 
     def _write(self, files: DataFrame, overwrite: bool) -> DataFrame | None:
-        write = partial(file_tasks.write_files, self._root.uri, overwrite)
+        write = partial(landing_tasks.write_files, self._root.uri, overwrite)
         errors, count = checkpointed_with_count(files.mapInArrow(write, "file_path string, error string"), F.lit(True))
         return errors if count else None
 
-    def _listed(self, source_format: str, *kinds: str) -> DataFrame:
+    def _listed(self, *kinds: str) -> DataFrame:
         with self.listing_per_core():
-            return self.spark.read.load(without_wildcards(self._root.path), source_format, **_below(kinds))
+            files = self.spark.read.load(without_wildcards(self._root.path), "binaryFile", **_below(kinds))
+        return self._with_paths(files)
 
-    def _measure(self, files: DataFrame) -> tuple[int, int]:
-        """How many tasks should read these files, and the size of the largest.
+    def _with_paths(self, files: DataFrame) -> DataFrame:
+        """Add each file's ``stored_path`` under the root, and the ``file_path`` that it stands for."""
+        stored_path = F.substr("path", F.lit(len(self._root.path) + 2))
+        return files.withColumns({"stored_path": stored_path, "file_path": _unescaped(stored_path)})
 
-        Spark would start a task, and write an output file, for every 32 files however small.
-        """
+    def _measure(self, files: DataFrame) -> _Load:
+        """Size up the work, since Spark would start a task, and write a file, for every few files however small."""
         sizes = [F.zeroifnull(F.sum("length")), F.zeroifnull(F.max("length"))]
         count, total, largest = files.select("length").coalesce(self._cores).agg(F.count("*"), *sizes).first()
-        return max(self._cores, math.ceil(count / _FILES_PER_TASK + total / _BYTES_PER_TASK)), largest
-
-    def _with_blocks(self, opened: FlatFiles, text: DataFrame) -> FlatFiles:
-        lines = text.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
+        tasks = max(self._cores, math.ceil(count / _FILES_PER_TASK + total / _BYTES_PER_TASK))
+        return _Load(tasks, has_large_files=largest > self._piece_bytes)
+
+    def _pieces(self, files: DataFrame, load: _Load, numbered: bool) -> DataFrame:
+        is_small = F.col("length") <= self._piece_bytes
+        small = in_one_piece(files.where(is_small).select("file_path", _content_as_text()).coalesce(load.tasks))
+        if not load.has_large_files:
+            return small
+        start = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(self._piece_bytes))).alias("start")
+        pieces = (
+            files.where(~is_small)
+            .select("file_path", "stored_path", start, F.lit(None).cast("int").alias("skipped_lines"))
+            .withColumn("stop", F.col("start") + self._piece_bytes)
         )
-        path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-        return opened.with_blocks(lines, lambda blocks: self._with_file_path(blocks, path))
+        if numbered:
+            counted = self._in_tasks(landing_tasks.count_lines, pieces.repartition(load.tasks), "line_count bigint")
+            so_far = F.sum("line_count").over(Window.partitionBy("stored_path").orderBy("start"))
+            pieces = counted.withColumn("skipped_lines", so_far - F.col("line_count"))
+        large = self._in_tasks(landing_tasks.read_pieces, pieces.repartition(load.tasks), "content binary")
+        return small.unionByName(large.withColumn("content", _content_as_text()).select(*small.columns))
 
-    def _with_file_path(self, files: DataFrame, path: Column) -> DataFrame:
-        return files.withColumn("file_path", _unescaped(F.substr(path, F.lit(len(self._root.path) + 2))))
+    def _in_tasks(self, add_column: Callable, rows: DataFrame, column: str) -> DataFrame:
+        schema = StructType([*rows.schema, *StructType.fromDDL(column)])
+        return rows.mapInArrow(partial(add_column, self._root.uri), schema)
 
 
 def _below(kinds: tuple[str, ...]) -> dict[str, str]:
@@ -153,6 +169,6 @@ def _content_as_text() -> Column:
 
 
 def _unescaped(stored_path: Column) -> Column:
-    """Undo :func:`file_tasks.stored_name` for all segments of a path."""
+    """Undo :func:`landing_tasks.stored_name` for all segments of a path."""
     encoded = F.url_encode(F.regexp_replace(stored_path, r"~(?=/|\z)", ""))
     return F.url_decode(F.regexp_replace(encoded, "%7E([0-7][0-9A-F])", "%$1"))

@@ -12,6 +12,7 @@ from quarterhouse.operators.ranking import latest
 from quarterhouse.operators.skew import lookup_join
 from quarterhouse.quality.rules import broken_rules, with_failure_rate
 from quarterhouse.session import checkpointed, side_by_side
+from quarterhouse.sinks.alerts import raise_alerts
 from quarterhouse.sinks.tables import KeyedTable, Table
 from quarterhouse.streaming.runner import catch_up
 
@@ -100,7 +101,12 @@ def failure_windows(raw: DataFrame, folder: str, days: int = 7, alert_percent: f
         return with_failure_rate(sums, "failed_rows", "row_count", alert_percent)
 
     audit = Table(raw.sparkSession, f"{folder}/audit_failure_windows", windows(daily).schema)
-    catch_up(daily, folder, lambda counts, batch: audit.replace(windows(counts), batch), output_mode="complete")
+
+    def store(counts: DataFrame, batch: str) -> None:
+        stored = audit.rows_of(audit.replace(windows(counts), batch))
+        raise_alerts(stored.where("alert"), audit.location)
+
+    catch_up(daily, folder, store, output_mode="complete")
     return audit.read()
 
 

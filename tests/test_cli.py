@@ -54,6 +54,8 @@ def test_replaced_contents_are_named_for_retention(command, inputs, tmp_path):
     assert re.fullmatch(rf"{tmp_path}/tables/\w+/silver_series/00000001-.*", folder)
 
 
-def test_an_unknown_job_is_refused(command):
+def test_unknown_jobs_and_parameters_are_refused(command):
     with pytest.raises(SystemExit):
         command("run", "no_such_job", "anywhere")
+    with pytest.raises(SystemExit, match="no parameter base"):
+        command("run", "index_rebase", "anywhere", "--param", "base=first")

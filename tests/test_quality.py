@@ -44,11 +44,12 @@ def test_soft_rules_log_how_many_rows_they_flag(spark, inputs, caplog):
     assert {"Soft rule odd_year flagged 2 rows", "Soft rule odd_period flagged 0 rows"} <= set(caplog.messages)
 
 
-def test_a_delivery_is_audited_once_and_alerts_only_above_five_percent(spark, inputs):
+def test_a_delivery_is_audited_once_and_alerts_only_above_five_percent(spark, inputs, caplog):
     for delivery, good_rows in ((1, 19), (2, 18)):
         rows = [observation("A", 2020, "Q01", value, delivery_id=delivery) for value in ["-"] + [1] * good_rows]
         jobs.delivery_audit_log(spark, inputs.add(raw_observations=rows))
     assert rows_of(Warehouse(spark).read(jobs.DELIVERIES), "delivery_id", "alert") == [(1, False), (2, True)]
+    assert caplog.messages == ["Alerts in audit_deliveries: 1"]
 
 
 def test_replayed_lines_are_counted_for_any_ids(spark, inputs):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarterhouse.layers import bronze
 from quarterhouse.sources import as_published
-from quarterhouse.sources.flat_files import DATA, FlatFiles
+from quarterhouse.sources.flat_files import DATA, KINDS, FlatFiles
 from quarterhouse.sources.landing import LandingArea
 from tests.inputs import DATA_HEADER, document, record
 from tests.support import configure, frame, in_order, rows_of
@@ -31,21 +31,40 @@ def parsed_by_hand(path: str, content: str) -> list[tuple]:
     return [(path, no, *[fields.get(name) or None for name in bronze.DATA_COLUMNS]) for no, fields in records]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**6, 1500, 0])
-def test_flat_files_read_the_same_whole_and_in_blocks(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 1500, 101, 1])
+def test_flat_files_read_the_same_whole_and_in_pieces(spark, tmp_path, whole_file_bytes):
     configure(spark, wholeFileBytes=whole_file_bytes)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "101")
     chance = random.Random(8)
     files = {f"f+{no} é/%41.AllData": random_flat_file(chance) for no in range(4)}
     area = LandingArea(spark, f"{tmp_path}/land ing[1]").restore(frame(spark, FILES, files.items()))
     expected = in_order(row for file in files.items() for row in parsed_by_hand(*file))
-    assert rows_of(bronze.data_rows(area.flat_files(DATA), "line_no")) == expected
+    assert rows_of(bronze.data_rows(area.flat_files(DATA, numbered=True), "line_no")) == expected
+    assert rows_of(bronze.data_rows(area.flat_files(*KINDS))) == in_order((path, *rest) for path, _, *rest in expected)
+    assert rows_of(area.flat_files(*KINDS).headers(), "file_path") == list(zip(files))
+
+
+def test_lines_longer_than_a_piece_stay_whole(spark, tmp_path):
+    configure(spark, wholeFileBytes=2**16)
+    values = ["x" * length for length in (2**17 - 7, 5, 2**16 - 3, 300_000)]
+    files = [("long.AllData", "\r\n".join(["value", *values])), ("blank.AllData", " \n" * 70_000)]
+    area = LandingArea(spark, str(tmp_path)).restore(frame(spark, FILES, files))
+    rows = bronze.data_rows(area.flat_files(DATA, numbered=True), "line_no")
+    assert rows_of(rows, "line_no", "value") == list(enumerate(values, 2))
+
+
+def test_only_files_of_the_wanted_kind_are_opened(spark, tmp_path):
+    configure(spark, wholeFileBytes=10)
+    files = [("small.series", "a\n1"), ("large.series", "a\n1" * 9), ("kept.AllData", "value\n1")]
+    opened = LandingArea(spark, str(tmp_path)).restore(frame(spark, FILES, files)).flat_files(*KINDS)
+    for name, _ in files[:2]:
+        (tmp_path / name).unlink()
+    assert rows_of(bronze.data_rows(opened), "value") == [("1",)]
 
 
 def test_empty_and_header_only_files_have_no_lines(spark):
     files = FlatFiles.of(frame(spark, FILES, [("a.AllData", ""), ("b.AllData", " \n"), ("c.AllData", DATA_HEADER)]))
     assert files.lines().isEmpty()
-    assert rows_of(files.headers()) == [("a.AllData", None), ("b.AllData", None), ("c.AllData", DATA_HEADER)]
+    assert rows_of(files.headers(), "header") == [(None,), (None,), (DATA_HEADER,)]
 
 
 def test_any_path_lands_inside_the_area_and_reads_back(spark, tmp_path):
