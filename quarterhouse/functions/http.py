@@ -23,6 +23,11 @@ def answered(status: str, content: str) -> Column:
     return is_success(F.col(status)) & F.col(content).isNotNull()
 
 
+def is_html_page(body: Column) -> Column:
+    """Whether a body is a web page, as servers send in place of a file when something is wrong."""
+    return body.rlike(r"(?i)\A\s*+<(?:!doctype html|html)")
+
+
 def is_garbled_length(content_length: Column) -> Column:
     """Whether a length was declared but is no integer. Never null."""
     return content_length.isNotNull() & ~content_length.rlike(SPACED_INTEGER)

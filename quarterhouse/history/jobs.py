@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterhouse.config import Settings
-from quarterhouse.history import file_changes, revisions
+from quarterhouse.history import file_changes, population, revisions
 from quarterhouse.history.backfill import ObservationsByYear
 from quarterhouse.history.batches import landed_between, next_batches
 from quarterhouse.history.stores import BestYears, CurrentObservations, SeriesHistory
 from quarterhouse.layers import silver
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
-from quarterhouse.sources.inputs import read_table, read_tables
+from quarterhouse.sources.inputs import read_for_parsing, read_table, read_tables
 
 REVISION_HISTORY = TableSpec("silver_observation_history", "Every version of each observation and when it held.")
+POPULATION_HISTORY = TableSpec("silver_population_history", "Every version of each population count and when it held.")
 
 
 def observation_upsert(spark: SparkSession, data_dir: str, cuts: Sequence[int] = (2023, 2024)) -> DataFrame:
@@ -74,6 +75,23 @@ def revision_size_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.sizes_by_measure(*read_tables(spark, data_dir, "raw_observations", "raw_series"))
 
 
+def outdated_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the deliveries that came so late that loading them in order of arrival would undo newer releases."""
+    return revisions.outdated_on_arrival(read_table(spark, data_dir, "raw_observations"))
+
+
+def population_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every count that the population source has given for a nation's year, with the span in which it held."""
+    history = population.count_versions(read_for_parsing(spark, data_dir, "population_responses"))
+    return Warehouse(spark).replace(POPULATION_HISTORY, history)
+
+
+def population_download_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the population downloads that change records from those that change only the layout or lose them all."""
+    inputs = (read_for_parsing(spark, data_dir, name) for name in ("population_responses", "population_documents"))
+    return population.download_effects(*inputs)
+
+
 def data_file_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which observations the newest copy of each data file inserts, updates or deletes."""
     return file_changes.row_changes(*read_tables(spark, data_dir, "landed_files", "file_responses"))

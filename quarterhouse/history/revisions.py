@@ -9,9 +9,11 @@ from quarterhouse.functions.numbers import is_finite
 from quarterhouse.functions.periods import QUARTERS, year_start
 from quarterhouse.layers import current, gold, silver
 from quarterhouse.layers.current import OBSERVATION_KEY, RELEASE_ORDER
-from quarterhouse.operators.timeline import Timeline
+from quarterhouse.operators.timeline import Timeline, highest
 from quarterhouse.operators.versions import versions
 
+_ARRIVAL_ORDER = ("landed_at", "line_id")
+
 
 def value_versions(raw: DataFrame) -> DataFrame:
     """One row per span during which an observation had one published value."""
@@ -19,6 +21,15 @@ def value_versions(raw: DataFrame) -> DataFrame:
     return versions(Timeline.of(releases, OBSERVATION_KEY, RELEASE_ORDER, silver.typed(raw)), ["value"])
 
 
+def outdated_on_arrival(raw: DataFrame) -> DataFrame:
+    """The deliveries with rows that landed after a newer release of the same observation, and how many."""
+    releases, released_at = current.releases(raw, "landed_at", "delivery_id"), F.col("released_at")
+    arrivals = Timeline.of(releases.drop("value", "footnote_codes"), OBSERVATION_KEY, _ARRIVAL_ORDER, silver.typed(raw))
+    deliveries = arrivals.scan(newest=highest(released_at)).rows().groupBy("delivery_id")
+    outdated_rows = F.count_if(released_at < F.col("newest")).alias("outdated_rows")
+    return deliveries.agg(F.count("*").alias("clean_rows"), outdated_rows).where(F.col("outdated_rows") > 0)
+
+
 def first_and_last_values(raw: DataFrame) -> DataFrame:
     """Per quarter, ``first_value`` with its ``footnote_codes`` and ``last_value``, among finite releases."""
     first = F.min(F.struct(*RELEASE_ORDER, "value", "footnote_codes"))

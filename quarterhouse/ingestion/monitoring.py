@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterhouse.functions.http import answered, declared_size, is_garbled_length
+from quarterhouse.functions.http import answered, declared_size, is_garbled_length, is_html_page
 from quarterhouse.functions.periods import seconds_between
 from quarterhouse.functions.text import byte_size
 from quarterhouse.ingestion.changes import RESPONSE_ORDER, FileRule
@@ -12,7 +12,6 @@ from quarterhouse.operators.timeline import Timeline, nearest, neighbour
 from quarterhouse.sources.web_tasks import PASSING_ERRORS
 
 _FIT = "OK"
-_HTML_START = r"(?i)\A\s*+<(?:!doctype html|html)"
 
 
 def download_verdicts(responses: DataFrame) -> DataFrame:
@@ -99,7 +98,7 @@ def _verdict() -> Column:
     size, length = byte_size("body"), F.col("content_length")
     return (
         F.when(~answered("get_status", "body"), "NO_ANSWER")
-        .when(F.col("body").rlike(_HTML_START), "HTML_PAGE")
+        .when(is_html_page(F.col("body")), "HTML_PAGE")
         .when(size == 0, "EMPTY")
         .when(is_garbled_length(length), "BAD_LENGTH")
         .when(declared_size(length) != size, "LENGTH_MISMATCH")

@@ -58,13 +58,13 @@ def sync_population(responses: DataFrame, landed: DataFrame, area: LandingArea)
 
 
 def sync_from_logs(
-    spark: SparkSession, data_dir: str, *sources: str, rule: FileRule = decide_by_size
+    spark: SparkSession, data_dir: str, *sources: str, rule: FileRule = decide_by_size, root: str | None = None
 ) -> dict[str, SyncResult]:
-    """Sync these sources into the configured landing root, from the snapshots and logs in a data folder.
+    """Sync these sources into the given or the configured landing root, from the snapshots and logs in a data folder.
 
     Decisions go by the snapshots, so a run that is repeated after a stop ends with the same files.
     """
-    root = Settings(spark).landing_root
+    root = root or Settings(spark).landing_root
 
     def directories() -> SyncResult:
         pages, responses, snapshot = read_tables(spark, data_dir, "listing_pages", "file_responses", "landed_files")

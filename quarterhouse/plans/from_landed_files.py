@@ -5,6 +5,8 @@ Every folder is a publication of its own: its series ids and codes mean nothing
 
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from quarterhouse.config import Settings
 from quarterhouse.functions.paths import folder_of
 from quarterhouse.layers import bronze, gold, silver, tables
@@ -24,6 +26,7 @@ SILVER_SECTORS = _by_folder(tables.SILVER_SECTORS)
 SILVER_MEASURES = _by_folder(tables.SILVER_MEASURES)
 GOLD_BEST_YEAR = _by_folder(tables.GOLD_BEST_YEAR)
 GOLD_TARGET_Q1 = _by_folder(tables.GOLD_TARGET_Q1)
+_SCOPE = ("folder",)
 
 
 def refresh_of(warehouse: Warehouse, directories: LandingArea, population: LandingArea) -> Refresh:
@@ -32,31 +35,40 @@ def refresh_of(warehouse: Warehouse, directories: LandingArea, population: Landi
     return Refresh(warehouse, str(directories), layers)
 
 
-def _bronze(directories: LandingArea, population: LandingArea, _: Tables) -> Tables:
-    flat_file_tables = bronze.flat_file_tables(directories.flat_files(*KINDS))
-    return {**flat_file_tables, tables.BRONZE_POPULATION: bronze.population_rows(population.documents())}
-
-
-def _silver(stored: Tables) -> Tables:
+def cleaned_by_folder(bronze_tables: Tables) -> Tables:
+    """The silver tables of the four kinds of flat file, each row with its ``folder``."""
     cleaners = {
         SILVER_OBSERVATIONS: (silver.observations, tables.BRONZE_DATA_FILES),
         SILVER_SERIES: (silver.series, tables.BRONZE_SERIES_FILES),
         SILVER_SECTORS: (silver.sectors, tables.BRONZE_SECTOR_FILES),
         SILVER_MEASURES: (silver.measures, tables.BRONZE_MEASURE_FILES),
     }
-    by_folder = {
-        spec: clean(stored[source].withColumn("folder", folder_of("file_path")).drop("file_path"), "folder")
+    return {
+        spec: clean(bronze_tables[source].withColumn("folder", folder_of("file_path")).drop("file_path"), "folder")
         for spec, (clean, source) in cleaners.items()
     }
-    return {**by_folder, tables.SILVER_POPULATION: silver.population(stored[tables.BRONZE_POPULATION])}
+
+
+def best_years_by_folder(silver_tables: Tables) -> DataFrame:
+    """Each series' best year, labelled from the files of its own folder."""
+    inputs = (SILVER_OBSERVATIONS, SILVER_SERIES, SILVER_SECTORS, SILVER_MEASURES)
+    return gold.labelled_best_years(*[silver_tables[spec] for spec in inputs], _SCOPE)
+
+
+def _bronze(directories: LandingArea, population: LandingArea, _: Tables) -> Tables:
+    flat_file_tables = bronze.flat_file_tables(directories.flat_files(*KINDS))
+    return {**flat_file_tables, tables.BRONZE_POPULATION: bronze.population_rows(population.documents())}
+
+
+def _silver(stored: Tables) -> Tables:
+    return {**cleaned_by_folder(stored), tables.SILVER_POPULATION: silver.population(stored[tables.BRONZE_POPULATION])}
 
 
 def _gold(settings: Settings, stored: Tables) -> Tables:
     observations, population = stored[SILVER_OBSERVATIONS], stored[tables.SILVER_POPULATION]
-    labels = stored[SILVER_SERIES], stored[SILVER_SECTORS], stored[SILVER_MEASURES]
-    national, scope = gold.national_counts(population, settings.national_document), ["folder"]
+    national = gold.national_counts(population, settings.national_document)
     return {
         tables.GOLD_POPULATION_STATS: gold.population_stats(population),
-        GOLD_BEST_YEAR: gold.labelled_best_years(observations, *labels, scope),
-        GOLD_TARGET_Q1: gold.first_quarters_with_population(observations, national, settings.headline_series, scope),
+        GOLD_BEST_YEAR: best_years_by_folder(stored),
+        GOLD_TARGET_Q1: gold.first_quarters_with_population(observations, national, settings.headline_series, _SCOPE),
     }

@@ -6,9 +6,11 @@ from quarterhouse.config import Settings
 from quarterhouse.ingestion import live, sync
 from quarterhouse.layers import tables
 from quarterhouse.plans import from_landed_files, from_one_publication, from_raw_tables
+from quarterhouse.plans.from_changed_folders import FolderBestYears
 from quarterhouse.sinks.warehouse import Warehouse
 from quarterhouse.sources.as_published import read_tab_separated
-from quarterhouse.sources.landing import DIRECTORY, POPULATION
+from quarterhouse.sources.inputs import read_table
+from quarterhouse.sources.landing import DIRECTORY, POPULATION, LandingArea
 from quarterhouse.sources.web_tasks import Client
 
 DRILL_STOPS_AFTER = (
@@ -30,6 +32,22 @@ def sync_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refresh_after(spark, sync.sync_from_logs(spark, data_dir, DIRECTORY, POPULATION))
 
 
+def sync_and_refresh_changed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync the directories, then rebuild the best years of only those folders whose files have changed.
+
+    Returns the rows of ``sync_and_refresh``, and whether each was ``rebuilt``. An empty store is first built
+    from the files as they stand before the sync, so that the flag shows what the sync has touched.
+    """
+    settings = Settings(spark)
+    area = LandingArea.of_source(spark, DIRECTORY, settings.landing_root)
+    store = FolderBestYears(area, settings.state_folder("sync_and_refresh_changed"))
+    if store.is_empty():
+        area.restore(read_table(spark, data_dir, "landed_files"))
+        store.update()
+    sync.sync_from_logs(spark, data_dir, DIRECTORY, root=settings.landing_root)
+    return store.update()
+
+
 def fetch_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``sync_and_refresh``, but ask the publishers themselves instead of replaying logged answers.
 

@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterhouse.functions.http import is_html_page
+from quarterhouse.functions.paths import folder_of
 from quarterhouse.functions.text import storable_name, unquoted
 from quarterhouse.operators.skew import fits_broadcast
 from quarterhouse.sources.flat_files import KINDS, FlatFiles, comparable_names, field_count, raw_names
 
 ACCEPTED, QUARANTINED = "ACCEPTED", "QUARANTINED"
 
+_TWO_FILLED_LINES = r"\A[ \t\r\n]*+[^\r\n]++[ \t\r\n]++(?!\z)"
+
 
 class UnknownSchemaError(ValueError):
     """A landed file's header matches no known schema version, and the gate is strict."""
@@ -52,6 +56,22 @@ def ragged_lines(files: FlatFiles) -> DataFrame:
     )
 
 
+def lacking_kinds(files: FlatFiles) -> DataFrame:
+    """Each folder and kind without a file that has rows, and the ``finding`` for its best file of that kind."""
+    content = F.col("content")
+    faults = {
+        "EMPTY": F.col("header").isNull(),
+        "ERROR_PAGE": is_html_page(content),
+        "HEADER_ONLY": ~content.rlike(_TWO_FILLED_LINES),
+    }
+    # The later its first fault comes in this list, the better a file is.
+    merit = F.array_position(F.array(*faults.values(), F.lit(True)), True).cast("int")
+    best = [F.zeroifnull(F.max(F.when(F.col("file_kind") == kind, merit))).alias(kind) for kind in KINDS]
+    folders = files.pieces.groupBy(folder_of("file_path").alias("folder")).agg(*best)
+    finding = F.get(F.lit(["ABSENT", *faults]), "merit").alias("finding")
+    return folders.unpivot("folder", list(KINDS), "file_kind", "merit").select("folder", "file_kind", finding).dropna()
+
+
 def header_drift(files: FlatFiles, expected: DataFrame) -> DataFrame:
     """Per kind and column name, how many files have and lack it, against the newest schema version."""
     headers = files.headers()

@@ -100,6 +100,11 @@ def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark).replace(QUARANTINED_LINES, file_schemas.ragged_lines(_flat_files(spark, data_dir)))
 
 
+def incomplete_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the folders whose data, series, sector or measure file is absent, empty or a saved error page."""
+    return file_schemas.lacking_kinds(_flat_files(spark, data_dir))
+
+
 def file_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the columns that landed files lack or add against the current expected schema."""
     return file_schemas.header_drift(_flat_files(spark, data_dir), read_table(spark, data_dir, "expected_columns"))

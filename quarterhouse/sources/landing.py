@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterhouse.config import MEBIBYTE, Settings
-from quarterhouse.functions.paths import kind_of
+from quarterhouse.functions.paths import folder_of, kind_of
 from quarterhouse.operators.columns import tagged_union
-from quarterhouse.session import checkpointed_with_count, overridden
+from quarterhouse.operators.skew import lookup_join
+from quarterhouse.session import checkpointed, checkpointed_with_count, overridden
 from quarterhouse.sinks.storage import Folder, without_wildcards
 from quarterhouse.sources import landing_tasks
 from quarterhouse.sources.flat_files import FlatFiles, in_one_piece, is_of_kind
@@ -90,6 +91,19 @@ class LandingArea:
         pieces = {kind: self._pieces(of_kind, load, numbered) for kind, of_kind in by_kind.items()}
         return FlatFiles.of_pieces(tagged_union("file_kind", **pieces))
 
+    def flat_files_in(self, folders: DataFrame, *kinds: str) -> FlatFiles:
+        """Like :meth:`flat_files`, but no file is opened unless it lies directly in one of these ``folder`` values."""
+        files = self._listed(*kinds).select("file_path", "stored_path", "length", _folder()).coalesce(self._cores)
+        files = checkpointed(lookup_join(files, folders, ["folder"], "left_semi"))
+        tasks = self._measure(files).tasks
+        pieces = {kind: self._read_in_tasks(files.where(is_of_kind(kind)), tasks, numbered=False) for kind in kinds}
+        return FlatFiles.of_pieces(tagged_union("file_kind", **pieces))
+
+    def folder_fingerprints(self, *kinds: str) -> DataFrame:
+        """Per ``folder``, a ``fingerprint`` of the names, sizes and write times of its files of these kinds."""
+        folders = self._listed(*kinds).where(is_of_kind(*kinds)).coalesce(self._cores).groupBy(_folder())
+        return folders.agg(F.bit_xor(F.xxhash64("file_path", "length", "modificationTime")).alias("fingerprint"))
+
     def arrivals(self, *kinds: str) -> DataFrame:
         """A stream with one row for each file of these kinds. Pass its batches to :meth:`arrived_files`."""
         reader = self.spark.readStream.options(**file_stream_options(self.spark), **_below(kinds))
@@ -141,20 +155,20 @@ class LandingArea:
         small = in_one_piece(files.where(is_small).select("file_path", _content_as_text()).coalesce(load.tasks))
         if not load.has_large_files:
             return small
+        return small.unionByName(self._read_in_tasks(files.where(~is_small), load.tasks, numbered))
+
+    def _read_in_tasks(self, files: DataFrame, tasks: int, numbered: bool) -> DataFrame:
         start = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(self._piece_bytes))).alias("start")
-        pieces = (
-            files.where(~is_small)
-            .select("file_path", "stored_path", start, F.lit(None).cast("int").alias("skipped_lines"))
-            .withColumn("stop", F.col("start") + self._piece_bytes)
-        )
+        pieces = files.select("file_path", "stored_path", start, F.lit(None).cast("int").alias("skipped_lines"))
+        pieces = pieces.withColumn("stop", F.col("start") + self._piece_bytes)
         if numbered:
-            counted = self._in_tasks(landing_tasks.count_lines, pieces.repartition(load.tasks), "line_count bigint")
+            counted = self._extended(landing_tasks.count_lines, pieces.repartition(tasks), "line_count bigint")
             so_far = F.sum("line_count").over(Window.partitionBy("stored_path").orderBy("start"))
             pieces = counted.withColumn("skipped_lines", so_far - F.col("line_count"))
-        large = self._in_tasks(landing_tasks.read_pieces, pieces.repartition(load.tasks), "content binary")
-        return small.unionByName(large.withColumn("content", _content_as_text()).select(*small.columns))
+        read = self._extended(landing_tasks.read_pieces, pieces.repartition(tasks), "content binary")
+        return read.select("file_path", "start", "skipped_lines", _content_as_text())
 
-    def _in_tasks(self, add_column: Callable, rows: DataFrame, column: str) -> DataFrame:
+    def _extended(self, add_column: Callable, rows: DataFrame, column: str) -> DataFrame:
         schema = StructType([*rows.schema, *StructType.fromDDL(column)])
         return rows.mapInArrow(partial(add_column, self._root.uri), schema)
 
@@ -164,6 +178,10 @@ def _below(kinds: tuple[str, ...]) -> dict[str, str]:
     return {"recursiveFileLookup": "true", "pathGlobFilter": f"*{{{','.join(kinds)}}}*"}
 
 
+def _folder() -> Column:
+    return folder_of("file_path").alias("folder")
+
+
 def _content_as_text() -> Column:
     return F.col("content").cast("string")
 

@@ -1,12 +1,17 @@
 """Whole refreshes: what they publish, and how they fail and resume."""
 
+import os
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from quarterhouse.layers import tables
 from quarterhouse.plans import from_landed_files, jobs
+from quarterhouse.plans.from_changed_folders import FolderBestYears
 from quarterhouse.plans.refresh import Refresh, RefreshError
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
+from quarterhouse.sources.landing import LandingArea
 from tests import worked_example
 from tests.inputs import DATA_HEADER, NATIONAL, answer, landed, listing, offer, page_of
 from tests.support import rows_of
@@ -58,6 +63,25 @@ def test_a_refresh_after_a_sync_sees_the_downloads_and_the_files_that_failed_to_
     assert_gold_of_the_example(Warehouse(spark), from_landed_files.GOLD_BEST_YEAR, from_landed_files.GOLD_TARGET_Q1)
 
 
+def test_only_folders_with_changed_files_are_read_again(spark, tmp_path):
+    def publish(folder: str, year: int) -> Path:
+        file = tmp_path / "area" / folder / "x.AllData"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(f"{DATA_HEADER}\nA\t{year}\tQ01\t1")
+        return file
+
+    files = {folder: publish(folder, 2000) for folder in ("edited", "quiet", "removed")}
+    store = FolderBestYears(LandingArea(spark, f"{tmp_path}/area"), f"{tmp_path}/store")
+    assert store.update().count() == 3
+
+    # An edit that shows in neither size nor time would only be seen if the file were opened.
+    before = files["quiet"].stat()
+    os.utime(publish("quiet", 1999), ns=(before.st_atime_ns, before.st_mtime_ns))
+    publish("edited", 2001)
+    files["removed"].unlink()
+    assert rows_of(store.update(), "folder", "year", "rebuilt") == [("edited", 2001, True), ("quiet", 2000, False)]
+
+
 def small_refresh(spark, rows: int, broken: bool = False, source: str = "numbers") -> Refresh:
     """Three tables of so many rows. If ``broken``, the last row of the third cannot be computed."""
     last = F.when(F.lit(broken) & (F.col("id") == rows - 1), F.raise_error("lost")).otherwise(F.col("id"))
