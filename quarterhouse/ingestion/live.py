@@ -36,7 +36,9 @@ def _fetch_directories(addresses: DataFrame, area: LandingArea, client: Client)
     pages = fetch(addresses, "GET", client).withColumnsRenamed(
         {"target": "folder", "request_id": "listing_id", "status": "http_status", "content": "html"}
     )
-    listed, landed = listings.listed_paths(pages).select("listing_id", "file_path", "url"), area.manifest()
+    listed = listings.listed_paths(pages).select("listing_id", "file_path", "url")
+    # The sizes are stored before downloads change them. Hashes are left out, since they mean reading every file.
+    landed = checkpointed(area.manifest().withColumn("md5", F.lit(None).cast("string")))
     probes = fetch(listed, "HEAD", client).withColumnsRenamed({"request_id": "response_id", "status": "head_status"})
     probes = checkpointed(probes.drop("content").join(landed.select("file_path", "size_bytes"), "file_path", "left"))
 
@@ -44,13 +46,15 @@ def _fetch_directories(addresses: DataFrame, area: LandingArea, client: Client)
     unchanged = (declared_size(F.col("content_length")) == F.col("size_bytes")).eqNullSafe(True)
     needed = refused | (is_success(F.col("head_status")) & ~unchanged)
     wanted = probes.where(needed).withColumnRenamed("content_length", "probed_length").drop("fetched_at")
+    # Where the probe was refused, the download itself is the first to learn that the size is unchanged.
+    wanted = wanted.withColumn("known_size", F.when(refused, F.col("size_bytes")))
     downloads = (
-        fetch(wanted, "GET", client)
+        fetch(wanted, "GET", client, area.download_handler())
         .withColumnsRenamed({"status": "get_status", "content": "body"})
         .withColumn("content_length", F.when(refused, F.col("content_length")).otherwise(F.col("probed_length")))
     )
     responses = downloads.unionByName(probes.where(~needed), allowMissingColumns=True)
-    return sync.sync_directories(pages, responses, landed, area)
+    return sync.account_for_downloads(pages, responses, landed, area)
 
 
 def _fetch_population(addresses: DataFrame, area: LandingArea, client: Client) -> sync.SyncResult:

@@ -1,7 +1,7 @@
 -- The status of each file in its folder's newest listing, with the body that was offered.
--- uses: listed_files, judged_responses
+-- uses: listed_files, checked_responses
 WITH newest AS (SELECT DISTINCT ON (folder) listing_id FROM listing_pages ORDER BY fetched_at DESC, listing_id DESC),
-last_attempts AS (SELECT DISTINCT ON (listing_id, file_path) * FROM judged_responses ORDER BY response_id DESC)
+last_attempts AS (SELECT DISTINCT ON (listing_id, file_path) * FROM checked_responses ORDER BY response_id DESC)
 SELECT
     file_path,
     listing_id,

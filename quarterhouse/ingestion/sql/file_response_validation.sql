@@ -1,4 +1,4 @@
--- uses: judged_responses
+-- uses: checked_responses
 SELECT
     response_id,
     file_path,
@@ -11,4 +11,4 @@ SELECT
         WHEN declared <> body_bytes THEN 'LENGTH_MISMATCH'
         ELSE 'OK'
     END AS verdict
-FROM judged_responses
+FROM checked_responses

@@ -1,3 +1,3 @@
 -- The newest response with a body for each path.
--- uses: judged_responses
-SELECT DISTINCT ON (file_path) * FROM judged_responses WHERE answered ORDER BY fetched_at DESC, response_id DESC
+-- uses: checked_responses
+SELECT DISTINCT ON (file_path) * FROM checked_responses WHERE answered ORDER BY fetched_at DESC, response_id DESC

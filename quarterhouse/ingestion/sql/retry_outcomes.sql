@@ -1,4 +1,4 @@
--- uses: judged_responses
+-- uses: checked_responses
 WITH requests AS (
     SELECT
         first(
@@ -6,7 +6,7 @@ WITH requests AS (
         ) AS first_status,
         last(answered ORDER BY response_id) AS arrived,
         count(*) AS attempts
-    FROM judged_responses
+    FROM checked_responses
     GROUP BY listing_id, file_path
 )
 SELECT

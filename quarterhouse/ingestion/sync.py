@@ -43,11 +43,15 @@ def sync_directories(
 ) -> SyncResult:
     """Download the listed files that the ``landed`` manifest lacks, or that have changed by the ``rule``."""
     items, files = _carry_out(rule(pages, responses, landed), responses, landed, area)
-    failed_listings = listings.newest_listings(pages.withColumn("usable", listings.is_usable())).where("not usable")
-    failures = _failure_rows("file", items.where(F.col("status") == FAILED), "file_path", "response_id").union(
-        _failure_rows("listing", failed_listings.withColumn("reason", F.lit("request failed")), "folder", "listing_id")
-    )
-    return SyncResult(area, items, files, failures)
+    return SyncResult(area, items, files, _directory_failures(pages, items))
+
+
+def account_for_downloads(pages: DataFrame, responses: DataFrame, landed: DataFrame, area: LandingArea) -> SyncResult:
+    """Like :func:`sync_directories`, for responses that have already written their bodies into the area."""
+    items = _stored_and_logged(decide_by_size(pages, responses, landed), area)
+    present, downloaded = area.manifest(), items.where(F.col("status") == DOWNLOADED)
+    files = _merged_manifest(*[present.join(paths, "file_path", "left_semi") for paths in (landed, downloaded)])
+    return SyncResult(area, items, files, _directory_failures(pages, items))
 
 
 def sync_population(responses: DataFrame, landed: DataFrame, area: LandingArea) -> SyncResult:
@@ -99,14 +103,12 @@ def _carry_out(
     decisions: DataFrame, responses: DataFrame, landed: DataFrame, area: LandingArea
 ) -> tuple[DataFrame, DataFrame]:
     """Write each path's last download over the landed files; return the items and the files afterwards."""
-    counts = Observation()
-    items = checkpointed(decisions.observe(counts, *_counts_by_status()))
+    items = _stored_and_logged(decisions, area)
     chosen = latest(items.where(F.col("status") == DOWNLOADED), ["file_path"], RESPONSE_ORDER).select("response_id")
     downloads = responses.join(broadcast_if_small(chosen), "response_id", "left_semi").select(
         "file_path", F.col("fetched_at").alias("modified_at"), F.col("body").alias("content")
     )
     unwritten = area.store(downloads)
-    log.info("Synced %s: %s", area, counts.get)
     if unwritten is not None:
         log.warning("%d of these downloads could not be written and count as failed", unwritten.count())
         error = F.when(F.col("status") == DOWNLOADED, F.col("error"))
@@ -116,6 +118,13 @@ def _carry_out(
     return items, _merged_manifest(landed, changes.manifest(downloads))
 
 
+def _stored_and_logged(decisions: DataFrame, area: LandingArea) -> DataFrame:
+    counts = Observation()
+    items = checkpointed(decisions.observe(counts, *_counts_by_status()))
+    log.info("Sync of %s: %s", area, counts.get)
+    return items
+
+
 def _merged_manifest(landed: DataFrame, downloaded: DataFrame) -> DataFrame:
     def described(manifest: DataFrame, name: str) -> DataFrame:
         return manifest.select("file_path", F.struct("size_bytes", "md5").alias(name))
@@ -125,6 +134,13 @@ def _merged_manifest(landed: DataFrame, downloaded: DataFrame) -> DataFrame:
     return both.withColumn("final", F.coalesce("new", "old")).select("file_path", action.alias("action"), "final.*")
 
 
+def _directory_failures(pages: DataFrame, items: DataFrame) -> DataFrame:
+    failed_listings = listings.newest_listings(pages.withColumn("usable", listings.is_usable())).where("not usable")
+    return _failure_rows("file", items.where(F.col("status") == FAILED), "file_path", "response_id").union(
+        _failure_rows("listing", failed_listings.withColumn("reason", F.lit("request failed")), "folder", "listing_id")
+    )
+
+
 def _failure_rows(kind: str, failed: DataFrame, target: str, request_id: str) -> DataFrame:
     return failed.select(F.lit(kind), target, request_id, "reason").toDF("item_kind", "target", "request_id", "reason")
 

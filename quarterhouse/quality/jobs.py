@@ -135,9 +135,9 @@ def bronze_schema_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_contract_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on the population answers that are as the API promises, quarantine the rest, and list all."""
-    judged = checkpointed(payloads.with_verdicts(read_for_parsing(spark, data_dir, "population_responses")))
+    checked = checkpointed(payloads.with_verdicts(read_for_parsing(spark, data_dir, "population_responses")))
     is_ok = F.col("verdict") == payloads.OK
-    split = {ACCEPTED_ANSWERS: judged.where(is_ok), QUARANTINED_ANSWERS: judged.where(~is_ok)}
+    split = {ACCEPTED_ANSWERS: checked.where(is_ok), QUARANTINED_ANSWERS: checked.where(~is_ok)}
     stored = union_all(Warehouse(spark).replace_all(split).values())
     return stored.select("response_id", "file_path", "verdict", "record_count", "bad_records")
 

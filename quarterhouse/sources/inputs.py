@@ -43,11 +43,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of whole pages, files or documents whose texts are all going to be parsed.
 
-    Such texts compress so well that Spark would give seconds of parsing to a single task. A table too small
-    to occupy all cores is therefore dealt out by its id, the first column. A larger one is not shuffled.
+    Such texts compress so well that Spark would give seconds of parsing to a single task. A small table is
+    therefore dealt out by its id, the first column. One with more splits than there are cores is not shuffled.
     """
     rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= cores:
+    if rows.rdd.getNumPartitions() > cores:
         return rows
     tasks = min(cores, Folder(spark, f"{data_dir}/{name}.parquet").size_bytes() // _STORED_BYTES_WORTH_A_TASK)
     return rows.repartition(tasks, rows.columns[0]) if tasks > 2 else rows

@@ -11,13 +11,14 @@ from quarterhouse.config import Settings
 from quarterhouse.functions.paths import site_of
 from quarterhouse.session import checkpointed
 from quarterhouse.sources import web_tasks
+from quarterhouse.sources.web_tasks import BodyHandler, Client, whole_body
 
 cloudpickle.register_pickle_by_value(web_tasks)
 
 _ANSWER = "fetched_at timestamp_ntz, status int, content_length string, content binary"
 
 
-def fetch(targets: DataFrame, method: str, client: web_tasks.Client) -> DataFrame:
+def fetch(targets: DataFrame, method: str, client: Client, handle: BodyHandler = whole_body) -> DataFrame:
     """Ask for each row's ``url``; add ``request_id``, ``fetched_at``, ``status``, ``content_length`` and ``content``.
 
     A failed request leaves nulls and stops no other. Each site is asked through a fixed number of connections
@@ -26,7 +27,7 @@ def fetch(targets: DataFrame, method: str, client: web_tasks.Client) -> DataFram
     spark = targets.sparkSession
     connections = Settings(spark).connections_per_site
     connection = F.pmod(F.xxhash64("url"), connections)
-    ask = partial(client.answer_all, method, Settings(spark).request_pause_seconds * connections)
+    ask = partial(client.answer_all, method, Settings(spark).request_pause_seconds * connections, handle)
     queues = targets.repartition(spark.sparkContext.defaultParallelism, site_of("url"), connection)
     answers = queues.mapInArrow(ask, StructType([*targets.schema, *StructType.fromDDL(_ANSWER)]))
     as_text = F.col("content").cast("string")

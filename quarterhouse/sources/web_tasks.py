@@ -5,7 +5,8 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from http.client import HTTPException
+from http.client import HTTPException, HTTPResponse
+from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import Request, urlopen
@@ -15,11 +16,26 @@ import pyarrow as pa
 # Status codes of errors that pass, so that asking again is worthwhile.
 PASSING_ERRORS = (429, 500, 502, 503, 504)
 
+# Given a row and its open answer, deals with the body and returns what to keep as the row's content.
+BodyHandler = Callable[[dict, HTTPResponse], bytes]
+
 _ANSWER = pa.schema(
     {"fetched_at": pa.timestamp("us"), "status": pa.int32(), "content_length": pa.string(), "content": pa.binary()}
 )
 
 
+class _Outcome(NamedTuple):
+    status: int | None = None
+    content_length: str | None = None
+    content: bytes | None = None
+    retry_after_seconds: int = 0
+
+
+def whole_body(_: dict, answer: HTTPResponse) -> bytes:
+    """Keep the body itself."""
+    return answer.read()
+
+
 @dataclass(frozen=True)
 class Client:
     """Who is asking and how patiently. ``send`` works like :func:`urllib.request.urlopen`."""
@@ -30,32 +46,36 @@ class Client:
     timeout_seconds: float = 60
     send: Callable = urlopen
 
-    def answer_all(self, method: str, pause: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Yield each row with the answer to its ``url``, one at a time so that only one body is in memory."""
+    def answer_all(
+        self, method: str, pause: float, handle: BodyHandler, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Yield each row with the answer to its ``url``, one at a time so that at most one body is in memory."""
         for batch in batches:
-            for no, url in enumerate(batch["url"].to_pylist()):
+            for no, row in enumerate(batch.to_pylist()):
                 time.sleep(pause)
-                values = datetime.now(UTC).replace(tzinfo=None), *self._ask_patiently(method, url)
-                answer = [pa.array([value], field.type) for value, field in zip(values, _ANSWER)]
-                yield pa.record_batch(batch.slice(no, 1).columns + answer, names=batch.schema.names + _ANSWER.names)
-
-    def _ask_patiently(self, method: str, url: str) -> tuple[int | None, str | None, bytes | None]:
-        """Ask again after no answer or a passing error, waiting twice as long each time."""
-        for wait in [0, *(self.backoff_seconds * 2**no for no in range(self.retries))]:
-            time.sleep(wait)
-            status, length, content = self._ask(method, url)
-            if status is not None and status not in PASSING_ERRORS:
+                fetched_at, outcome = datetime.now(UTC).replace(tzinfo=None), self._ask_patiently(method, row, handle)
+                answer = pa.RecordBatch.from_pylist([{"fetched_at": fetched_at, **outcome._asdict()}], _ANSWER)
+                yield pa.record_batch(batch.slice(no, 1).columns + answer.columns, batch.schema.names + _ANSWER.names)
+
+    def _ask_patiently(self, method: str, row: dict, handle: BodyHandler) -> _Outcome:
+        """Ask again after no answer or a passing error, waiting twice as long each time or as the server asks."""
+        outcome = self._ask(method, row, handle)
+        for no in range(self.retries):
+            if outcome.status not in (None, *PASSING_ERRORS):
                 break
-        return status, length, content
+            time.sleep(max(self.backoff_seconds * 2**no, min(outcome.retry_after_seconds, self.timeout_seconds)))
+            outcome = self._ask(method, row, handle)
+        return outcome
 
-    def _ask(self, method: str, url: str) -> tuple[int | None, str | None, bytes | None]:
+    def _ask(self, method: str, row: dict, handle: BodyHandler) -> _Outcome:
         # Sizes are compared with those of landed files, so the server must not compress.
         headers = {"User-Agent": self.user_agent, "Accept-Encoding": "identity"}
         try:
-            request = Request(quote(url, safe=string.punctuation), headers=headers, method=method)
+            request = Request(quote(row["url"], safe=string.punctuation), headers=headers, method=method)
             with self.send(request, timeout=self.timeout_seconds) as answer:
-                return answer.status, answer.headers.get("Content-Length"), answer.read()
+                return _Outcome(answer.status, answer.headers.get("Content-Length"), handle(row, answer))
         except HTTPError as refusal:
-            return refusal.code, None, None
+            seconds = refusal.headers.get("Retry-After", "")
+            return _Outcome(refusal.code, retry_after_seconds=int(seconds) if seconds.isdecimal() else 0)
         except (OSError, HTTPException, ValueError):
-            return None, None, None
+            return _Outcome()

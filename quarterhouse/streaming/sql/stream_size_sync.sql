@@ -1,6 +1,6 @@
--- uses: judged_responses
+-- uses: checked_responses
 WITH RECURSIVE numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY fetched_at, response_id) AS turn FROM judged_responses
+    SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY fetched_at, response_id) AS turn FROM checked_responses
 ),
 states (file_path, turn, status, content) AS (
     SELECT DISTINCT file_path, 0::BIGINT, '', content FROM file_responses LEFT JOIN landed_files USING (file_path)

@@ -1,4 +1,4 @@
-"""The models are judged on rows that they did not learn from, and must not peek at those rows."""
+"""The models are scored on rows that they did not learn from, and must not peek at those rows."""
 
 import numpy as np
 import pandas as pd

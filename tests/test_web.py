@@ -2,11 +2,17 @@
 
 from io import BytesIO
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.error import HTTPError, URLError
 
+import pyarrow as pa
+
 from quarterhouse.ingestion import live, sync
+from quarterhouse.plans import jobs
+from quarterhouse.sources import web_tasks
 from quarterhouse.sources.web import fetch
 from quarterhouse.sources.web_tasks import Client
+from tests import worked_example
 from tests.inputs import NATIONAL, SITE, page_of
 from tests.support import configure, frame, rows_of
 
@@ -16,7 +22,8 @@ ADDRESSES = "source string, target string, url string"
 def client_of(site: dict[str, list], log: Path) -> Client:
     """A client whose requests for a path get that path's answers in turn, and then the last one again.
 
-    An answer is a body, an error status, or None for no answer. Paths with ``no-probe`` refuse size probes.
+    An answer is a body, an error status, or None for no answer. Paths with ``no-probe`` refuse size probes,
+    and those with ``cut`` declare more bytes than they send.
     """
 
     def send(request, timeout):
@@ -28,7 +35,7 @@ def client_of(site: dict[str, list], log: Path) -> Client:
         if not isinstance(answer, bytes):
             raise HTTPError(request.full_url, answer, "", {}, None) if answer else URLError("no answer")
         response = BytesIO(answer if request.method == "GET" else b"")
-        response.status, response.headers = 200, {"Content-Length": str(len(answer))}
+        response.status, response.headers = 200, {"Content-Length": str(len(answer) + ("cut" in line))}
         return response
 
     return Client("test", backoff_seconds=0, send=send)
@@ -67,3 +74,37 @@ def test_a_second_sync_downloads_only_what_has_changed(spark, tmp_path):
     assert "GET /pr/same" not in (tmp_path / "second").read_text()
     landed = {file.name: file.read_bytes() for file in (tmp_path / "landing/directory/pr").iterdir()}
     assert landed == files | {"grows": b"123"}
+
+
+def test_a_long_download_lands_whole_and_a_cut_one_keeps_the_old_file(spark, tmp_path):
+    configure(spark, requestPauseSeconds=0)
+    folder, long = tmp_path / "landing/directory/pr", bytes(range(256)) * 40_000
+    folder.mkdir(parents=True)
+    (folder / "cut").write_bytes(b"old")
+    site = {"/pr/": [page_of("long", "cut").encode()], "/pr/long": [long], "/pr/cut": [b"the start of a new"]}
+    addresses = frame(spark, ADDRESSES, [("directory", "pr", f"{SITE}/pr/")])
+    result = live.sync_from_web(addresses, client_of(site, tmp_path / "log"))["directory"]
+    assert rows_of(result.items, "file_path", "status") == [("pr/cut", "FAILED"), ("pr/long", "DOWNLOADED")]
+    assert rows_of(result.files, "action", "size_bytes") == [("ADDED", len(long)), ("KEPT", 3)]
+    assert {file.name: file.read_bytes() for file in folder.iterdir()} == {"long": long, "cut": b"old"}
+
+
+def test_waits_double_unless_the_server_asks_for_longer(monkeypatch):
+    asked_for, waits = iter(["", "30", "soon", ""]), []
+
+    def send(request, timeout):
+        raise HTTPError(request.full_url, 429, "", {"Retry-After": next(asked_for)}, None)
+
+    monkeypatch.setattr(web_tasks, "time", SimpleNamespace(sleep=waits.append))
+    list(Client("test", send=send).answer_all("GET", 0.5, web_tasks.whole_body, [pa.record_batch({"url": [SITE]})]))
+    assert waits == [0.5, 2, 30, 8]
+
+
+def test_fetching_a_publication_gives_its_gold(spark, tmp_path, monkeypatch):
+    configure(spark, requestPauseSeconds=0)
+    site = {f"/{path}": [content.encode()] for path, content in worked_example.files().items()}
+    site["/pr/"] = [page_of(*[path for path in site if path.startswith("/pr/")]).encode()]
+    lines = ["source\ttarget\turl", f"directory\tpr\t{SITE}/pr/", f"population\t{NATIONAL}\t{SITE}/{NATIONAL}"]
+    (tmp_path / "addresses.tsv").write_text("\n".join(lines))
+    monkeypatch.setattr(jobs, "Client", lambda _: client_of(site, tmp_path / "log"))
+    assert rows_of(jobs.fetch_and_refresh(spark, str(tmp_path)).drop("folder")) == worked_example.BEST_YEARS
