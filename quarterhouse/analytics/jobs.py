@@ -21,90 +21,143 @@ SERIES_LABELS = TableSpec("gold_series_labels", "Exactly one row per series, wit
 
 
 def series_label_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish exactly one readable title per series, safe to join without multiplying rows."""
+    """Publish exactly one readable title per series, safe to join without multiplying rows.
+
+    A series takes the codes of its latest entry. A code with several labels takes the least, and the series is
+    marked ``ambiguous``.
+    """
     series, sectors, measures = read_tables(spark, data_dir, "raw_series", "raw_sectors", "raw_measures")
     rows = dimensions.labels(series, silver.sectors(sectors), silver.measures(measures))
     return Warehouse(spark).replace(SERIES_LABELS, rows)
 
 
 def series_successor_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map each discontinued series to the one that finally replaces it, and expose loops and dead ends."""
+    """Map each discontinued series to the one that finally replaces it, and expose loops and dead ends.
+
+    The ``outcome`` is CURRENT without a successor, REPLACED if the chain ends at a known series, UNKNOWN if it ends
+    at an id without metadata, and LOOP if it never ends.
+    """
     return dimensions.final_successors(read_table(spark, data_dir, "raw_series"))
 
 
 def yearly_totals_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the yearly totals behind the best-year table, with each quarter in a column of its own."""
+    """Show the yearly totals behind the best-year table, with each quarter in a column of its own.
+
+    As in gold, repeats and revisions all count, and ``row_count`` shows how many rows a total is made of.
+    """
     return totals.by_quarter(silver.observations(read_table(spark, data_dir, "raw_observations")))
 
 
 def top_complete_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each series' three best complete years on current values, undistorted by revisions."""
+    """Rank each series' three best complete years on current values, undistorted by revisions.
+
+    Only years with all four quarters compete, and the earlier year wins a tie.
+    """
     return totals.top_years(current.complete_years(read_table(spark, data_dir, "raw_observations")))
 
 
 def top_series_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the five series with the highest totals in each sector and year, among those of one unit."""
+    """List the five series with the highest totals in each sector and year, among those of one unit.
+
+    Totals are over current values of complete years, and the lesser id wins a tie.
+    """
     raw, series = read_tables(spark, data_dir, "raw_observations", "raw_series")
     return totals.top_series(current.complete_years(raw), series)
 
 
 def sector_measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise current values by sector, by measure, by both and overall, for each unit and year."""
+    """Summarise current values by sector, by measure, by both and overall, for each unit and year.
+
+    ``grain`` says which of the four a row is, and a code that it does not group by reads ALL.
+    """
     raw, series = read_tables(spark, data_dir, "raw_observations", "raw_series")
     return totals.sector_and_measure_summary(current.years(raw), series)
 
 
 def sector_tree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll current values up the sector hierarchy, so that each sector covers all sectors below it."""
+    """Roll current values up the sector hierarchy, so that each sector covers all sectors below it.
+
+    There is a row per sector, unit and year. A series counts once in each sector above it, also where the hierarchy
+    has loops or several ways up.
+    """
     raw, series, sectors = read_tables(spark, data_dir, "raw_observations", "raw_series", "raw_sectors")
     return totals.rolled_up_sectors(current.years(raw), series, sectors)
 
 
 def quarterly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every current value its change on the quarter, its change on the year and a moving average."""
+    """Give every current value its change on the quarter, its change on the year and a moving average.
+
+    The average covers the last four quarters. A figure is null if any quarter that it needs is missing.
+    """
     return quarterly.growth(current.years(read_table(spark, data_dir, "raw_observations")))
 
 
 def index_rebase(spark: SparkSession, data_dir: str, base_year: int = 2017) -> DataFrame:
-    """Put all index series on a common base year of 100, so that their levels can be compared."""
+    """Put all index series on a common base year of 100, so that their levels can be compared.
+
+    The base is the mean of that year's four current values. A series that lacks one of them, or whose base is not
+    clearly positive, keeps its rows with null in ``rebased``.
+    """
     raw, series = read_tables(spark, data_dir, "raw_observations", "raw_series")
     indexes = current.of_series_with(current.years(raw), series, "duration_code", INDEX_LEVEL)
     return quarterly.rebased(indexes, base_year)
 
 
 def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate and remove the quarterly pattern of the series that the publisher leaves unadjusted."""
+    """Estimate and remove the quarterly pattern of the series that the publisher leaves unadjusted.
+
+    Each current value gets a centred ``trend``, the ``seasonal_part`` of its quarter and the ``adjusted`` rest.
+    """
     raw, series = read_tables(spark, data_dir, "raw_observations", "raw_series")
     return quarterly.seasonally_adjusted(current.of_series_with(current.years(raw), series, "seasonal", UNADJUSTED))
 
 
 def population_stats_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mean and the standard deviation of population from 2013 to 2018 for every nation."""
+    """Give the mean and the standard deviation of population from 2013 to 2018 for every nation.
+
+    A nation without records in those years is listed with a count of 0.
+    """
     return population.stats_by_nation(_population(spark, data_dir))
 
 
 def population_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete each nation's yearly population across gaps of up to three years and derive its growth."""
+    """Complete each nation's yearly population across gaps of up to three years and derive its growth.
+
+    A year that is recorded twice takes its greater count. Years that are ``filled`` lie on a straight line.
+    """
     return population.with_gaps_filled(_population(spark, data_dir))
 
 
 def all_series_q1_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set every series' current first quarters against the last known national population."""
+    """Set every series' current first quarters against the last known national population.
+
+    ``population_year`` is the latest year with a count that is not after the value's own.
+    """
     return population.with_last_known_population(*_first_quarters_and_national_counts(spark, data_dir))
 
 
 def series_population_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each series' current first quarters against the national population of the same years."""
+    """Fit each series' current first quarters against the national population of the same years.
+
+    Population is in millions. A series needs five years that have a count, not all the same.
+    """
     return fits.against_population(*_first_quarters_and_national_counts(spark, data_dir))
 
 
 def series_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a linear trend to every series: its yearly drift and how much of its movement that explains."""
+    """Fit a linear trend to every series: its yearly drift and how much of its movement that explains.
+
+    A series needs eight current values. ``level_2017`` is where its line stands in the first quarter of 2017.
+    """
     return fits.trends(current.per_quarter(current.years(read_table(spark, data_dir, "raw_observations"))))
 
 
 def correlation_with_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how closely every other series moves with the headline series."""
+    """Measure how closely every other series moves with the headline series.
+
+    Current values of the same quarters are paired. The correlation is null with fewer than eight pairs, or if
+    either side is constant.
+    """
     raw, headline = read_table(spark, data_dir, "raw_observations"), Settings(spark).headline_series
     target = checkpointed(current.years(silver.lines_of_series(raw, headline)))
     others = current.years(raw.where(F.trim("series_id") != headline))

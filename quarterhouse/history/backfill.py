@@ -20,9 +20,9 @@ class ObservationsByYear:
 
     def load(self, raw: DataFrame, years: Sequence[int] | None = None) -> None:
         """Replace each year that occurs in the clean rows, or only these years. All others stay untouched."""
-        rows = silver.observations(raw, "landed_at")
         if years is not None:
-            rows = rows.where(F.col("year").isin(*years))
+            raw = raw.where(F.col("year").try_cast("int").isin(*years))
+        rows = silver.observations(raw, "landed_at")
         # Rebalancing gives a small year one file and splits a large year over many tasks.
         writer = rows.hint("rebalance", "year").write.partitionBy("year")
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.location)

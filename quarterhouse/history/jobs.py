@@ -33,7 +33,11 @@ def observation_upsert(spark: SparkSession, data_dir: str, cuts: Sequence[int] =
 
 
 def observation_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every version of each observation with the span during which it was the published value."""
+    """Keep every version of each observation with the span during which it was the published value.
+
+    Releases are ordered by when they were published, not by when they landed. Restating a value opens no version,
+    but returning to an older one does.
+    """
     history = revisions.value_versions(read_table(spark, data_dir, "raw_observations"))
     return Warehouse(spark).replace(REVISION_HISTORY, history)
 
@@ -66,17 +70,26 @@ def best_year_incremental_refresh(spark: SparkSession, data_dir: str, cut: int =
 def best_year_vintages(
     spark: SparkSession, data_dir: str, vintages: Sequence[int] = (2022, 2023, 2024, 2025)
 ) -> DataFrame:
-    """Reproduce each series' best year as it was known at the start of each year, without hindsight."""
+    """Reproduce each series' best year as it was known at the start of each year, without hindsight.
+
+    A vintage sees the latest release of each quarter among the rows that had landed by then.
+    """
     return revisions.best_years_as_known(read_table(spark, data_dir, "raw_observations"), vintages)
 
 
 def revision_size_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often and how far first estimates are revised, per measure and year."""
+    """Measure how often and how far first estimates are revised, per measure and year.
+
+    A revision is a quarter's last value minus its first. Means and the maximum cover revised quarters only.
+    """
     return revisions.sizes_by_measure(*read_tables(spark, data_dir, "raw_observations", "raw_series"))
 
 
 def outdated_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the deliveries that came so late that loading them in order of arrival would undo newer releases."""
+    """Find the deliveries that came so late that loading them in order of arrival would undo newer releases.
+
+    ``outdated_rows`` counts the clean rows for which a newer release had already landed.
+    """
     return revisions.outdated_on_arrival(read_table(spark, data_dir, "raw_observations"))
 
 
@@ -87,13 +100,19 @@ def population_revision_history(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def population_download_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell the population downloads that change records from those that change only the layout or lose them all."""
+    """Tell the population downloads that change records from those that change only the layout or lose them all.
+
+    There is a row per answer that replaces a document, and its ``effect`` is CHANGED, NONE or ALL_LOST.
+    """
     inputs = (read_for_parsing(spark, data_dir, name) for name in ("population_responses", "population_documents"))
     return population.download_effects(*inputs)
 
 
 def data_file_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which observations the newest copy of each data file inserts, updates or deletes."""
+    """Show which observations the newest copy of each data file inserts, updates or deletes.
+
+    Publishers replace files whole. Comparing cleaned values hides changes of padding, footnotes and column order.
+    """
     return file_changes.row_changes(*read_tables(spark, data_dir, "landed_files", "file_responses"))
 
 

@@ -72,7 +72,7 @@ class BestYears:
         return self.best.read(as_of=min(batches[-2:])).where(F.col("value_count") > 0)
 
     def _rank_anew(self, changed: Write) -> Write:
-        years = self.totals.read(matching=self.totals.rows_of(changed).select("series_id"))
+        years = self.totals.touched_by(changed, "series_id")
         order = [(F.col("value_count") > 0).desc(), *gold.highest_total_first()]
         best = first_per_group(years, ["series_id"], order).withColumn("batch", F.lit(changed.label))
         return self.best.upsert(best, changed.label)
@@ -103,9 +103,10 @@ class SeriesHistory:
 
     def merge(self, raw_series: DataFrame, load: str) -> None:
         """Close the versions that a load supersedes and add those that it opens."""
-        touched = self.entries.rows_of(self.entries.append(silver.series(raw_series), load)).select("series_id")
-        entries = Timeline.of(self.entries.read(touched), ["series_id"], ["landed_at", "entry_id"])
-        self.table.upsert(versions(entries, self.CODES).subtract(self.table.read(touched)), load)
+        loaded = self.entries.append(silver.series(raw_series), load)
+        entries = Timeline.of(self.entries.touched_by(loaded, "series_id"), ["series_id"], ["landed_at", "entry_id"])
+        stored = self.table.read(matching=self.entries.rows_of(loaded).select("series_id").distinct())
+        self.table.upsert(versions(entries, self.CODES).subtract(stored), load)
 
     def read(self) -> DataFrame:
         """One row per series and version."""

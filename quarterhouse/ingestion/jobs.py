@@ -22,50 +22,80 @@ def ingestion_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def directory_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Download the files of each folder's newest listing that are missing or have changed in size."""
+    """Download the files of each folder's newest listing that are missing or have changed in size.
+
+    Each listed file ends as SKIPPED, DOWNLOADED or FAILED. Asking for a size is far cheaper than a download, at the
+    price that an edit which keeps the size goes unnoticed. A file of unknown size is always downloaded.
+    """
     return _directory_statuses(spark, data_dir, changes.decide_by_size)
 
 
 def guarded_directory_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync the directories, but never let an error page, an empty body or a cut transfer replace a file."""
+    """Sync the directories, but never let an error page, an empty body or a cut transfer replace a file.
+
+    Such a download counts as FAILED, so the next refresh still finds the last good copy.
+    """
     return _directory_statuses(spark, data_dir, monitoring.guarded(changes.decide_by_size))
 
 
 def directory_sync_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync the directories by comparing content hashes, so that edits which keep a file's size arrive too."""
+    """Sync the directories by comparing content hashes, so that edits which keep a file's size arrive too.
+
+    Every file has to be transferred for this, but only those that differ are written.
+    """
     return _directory_statuses(spark, data_dir, changes.decide_by_content)
 
 
 def population_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land each population answer only when its bytes differ from the stored document."""
+    """Land each population answer only when its bytes differ from the stored document.
+
+    The answers for a path are taken in the order fetched. Each gets a status and the ``stored_md5`` of the document
+    that is in place after it.
+    """
     items = sync.sync_from_logs(spark, data_dir, POPULATION)[POPULATION].items
     return items.select("response_id", "file_path", "status", "stored_md5")
 
 
 def landing_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync both sources and list each file of the landing area as added, replaced or kept."""
+    """Sync both sources and list each file of the landing area as added, replaced or kept.
+
+    Only downloaded files are written and none is ever removed. Size and hash describe a file as it is afterwards.
+    """
     results = sync.sync_from_logs(spark, data_dir, DIRECTORY, POPULATION)
     return tagged_union("source", **{source: result.files for source, result in results.items()})
 
 
 def listing_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sorted, distinct file names on every directory page, without its navigation links."""
+    """List the sorted, distinct file names on every directory page, without its navigation links.
+
+    ``name_no`` is a name's rank on its page and ``file_url`` its address. Failed visits give no rows.
+    """
     return listings.file_names(read_for_parsing(spark, data_dir, "listing_pages"))
 
 
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the files that appeared or vanished between visits. A failed visit removes nothing."""
+    """Report the files that appeared or vanished between visits. A failed visit removes nothing.
+
+    A row belongs to the later of two successive good visits of a folder, and its ``change`` is ADDED or REMOVED.
+    """
     return listings.changes_between_visits(read_for_parsing(spark, data_dir, "listing_pages"))
 
 
 def stale_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find landed files that the publisher no longer lists, since a sync never removes any."""
+    """Find landed files that the publisher no longer lists, since a sync never removes any.
+
+    Such files go on feeding bronze. ``last_listed_at`` is the last visit that named the file, if any did.
+    """
     landed, pages = read_table(spark, data_dir, "landed_files"), read_for_parsing(spark, data_dir, "listing_pages")
     return listings.unlisted_files(landed, pages)
 
 
 def directory_crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which logged directories a crawl from the site's root would reach, and in how many links."""
+    """Find which logged directories a crawl from the site's root would reach, and in how many links.
+
+    ``depth`` is null for a directory that no crawl would find. ``reached_from`` is the page before it on a shortest
+    way.
+    """
     return listings.crawl_depths(read_table(spark, data_dir, "listing_pages"))
 
 
@@ -76,12 +106,20 @@ def landed_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def size_versus_hash_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the edits that the size rule misses and the downloads that a content hash would spare."""
+    """Find the edits that the size rule misses and the downloads that a content hash would spare.
+
+    Both rules are applied to the newest good answer for each path. The ``finding`` is MISSED_CHANGE,
+    NEEDLESS_DOWNLOAD or AGREE.
+    """
     return changes.compare_size_and_hash(*read_tables(spark, data_dir, "file_responses", "landed_files"))
 
 
 def file_response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch error pages, empty files and cut transfers among the downloads."""
+    """Catch error pages, empty files and cut transfers among the downloads.
+
+    Servers send all three with status 200. Every response gets the first ``verdict`` that fits: NO_ANSWER,
+    HTML_PAGE, EMPTY, BAD_LENGTH, LENGTH_MISMATCH or OK.
+    """
     return monitoring.download_verdicts(read_table(spark, data_dir, "file_responses"))
 
 

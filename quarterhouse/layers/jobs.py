@@ -15,7 +15,10 @@ from quarterhouse.sources.landing import DIRECTORY, POPULATION, LandingArea
 
 
 def bronze_data_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed data files into bronze as text, whatever the padding and order of their headers."""
+    """Load the landed data files into bronze as text, whatever the padding and order of their headers.
+
+    Every filled line after a header becomes a row with its ``file_path``. A column that a file lacks is null.
+    """
     files = _landed_flat_files(spark, data_dir, DATA)
     return Warehouse(spark).replace(tables.BRONZE_DATA_FILES, bronze.data_rows(files))
 
@@ -27,7 +30,11 @@ def bronze_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed sector and measure files into a bronze table each, by column position."""
+    """Load the landed sector and measure files into a bronze table each, by column position.
+
+    Publications do not agree on a name for the label column, but all put the code first and the label second.
+    Returns both tables, told apart by ``lookup_kind``.
+    """
     files = _landed_flat_files(spark, data_dir, SECTOR, MEASURE)
     specs = {SECTOR: tables.BRONZE_SECTOR_FILES, MEASURE: tables.BRONZE_MEASURE_FILES}
     stored = Warehouse(spark).replace_all({spec: bronze.lookup_rows(files, kind) for kind, spec in specs.items()})
@@ -36,7 +43,10 @@ def bronze_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the data array of every landed population document into bronze."""
+    """Flatten the data array of every landed population document into bronze.
+
+    A document that is no valid JSON gives no rows, and a field of the wrong type gives a null.
+    """
     area = LandingArea.of_source(spark, POPULATION)
     area.restore(read_table(spark, data_dir, "population_documents"), "body")
     stored = Warehouse(spark).replace(tables.BRONZE_POPULATION, bronze.population_rows(area.documents()))
@@ -44,7 +54,10 @@ def bronze_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trim and type the observations, dropping those without an id or a readable year and value."""
+    """Trim and type the observations, dropping those without an id or a readable year and value.
+
+    Only spaces are trimmed. Repeats, revisions, blank ids, null periods, NaN and infinities all stay.
+    """
     return Warehouse(spark).replace(tables.SILVER_OBSERVATIONS, _observations(spark, data_dir))
 
 
@@ -58,24 +71,36 @@ def silver_observations_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trim every text column of the series metadata and drop the rows without an id."""
+    """Trim every text column of the series metadata and drop the rows without an id.
+
+    Nothing is cast, so codes keep their leading zeros. A series that is listed again keeps all its rows.
+    """
     return Warehouse(spark).replace(tables.SILVER_SERIES, silver.series(read_table(spark, data_dir, "raw_series")))
 
 
 def silver_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the sector and measure lookups to trimmed pairs of code and label."""
+    """Reduce the sector and measure lookups to trimmed pairs of code and label.
+
+    No row is dropped or merged. Returns both tables, told apart by ``lookup_kind``.
+    """
     lookups = dict(zip((tables.SILVER_SECTORS, tables.SILVER_MEASURES), _lookups(spark, data_dir)))
     sectors, measures = (rows.toDF("code", "label") for rows in Warehouse(spark).replace_all(lookups).values())
     return tagged_union("lookup_kind", sector=sectors, measure=measures)
 
 
 def silver_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trim and type the population records, dropping those without a year or a count."""
+    """Trim and type the population records, dropping those without a year or a count.
+
+    Numbers lose their fractions, and integers are also accepted in quotes.
+    """
     return Warehouse(spark).replace(tables.SILVER_POPULATION, _population(spark, data_dir))
 
 
 def gold_population_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mean and the standard deviation of population over the years 2013 to 2018."""
+    """Give the mean and the standard deviation of population over the years 2013 to 2018.
+
+    The result is one row over the records of all documents and nations. The deviation is that of a sample.
+    """
     return Warehouse(spark).replace(tables.GOLD_POPULATION_STATS, gold.population_stats(_population(spark, data_dir)))
 
 
@@ -86,7 +111,11 @@ def gold_population_stats_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_best_year_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each series' year with the highest total of quarterly values and label it for readers."""
+    """Find each series' year with the highest total of quarterly values and label it for readers.
+
+    All rows of the four quarters count, repeats and revisions too, and the earliest year wins a tie. A series gets
+    a row for each of its metadata rows and labels, or one without labels if it has no metadata.
+    """
     rows = gold.labelled_best_years(*_best_year_inputs(spark, data_dir))
     return Warehouse(spark).replace(tables.GOLD_BEST_YEAR, rows)
 
@@ -98,7 +127,10 @@ def gold_best_year_per_series_sql(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def gold_target_q1_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the headline series' first-quarter values beside that year's national population."""
+    """List the headline series' first-quarter values beside that year's national population.
+
+    A year without a count keeps its rows with a null, and a year with two counts has them twice.
+    """
     headline, document = Settings(spark).headline_series, Settings(spark).national_document
     counts = gold.national_counts(_population(spark, data_dir), document)
     rows = gold.first_quarters_with_population(_observations(spark, data_dir, headline), counts, headline)

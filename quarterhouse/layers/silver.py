@@ -68,6 +68,11 @@ def lines_of_series(rows: DataFrame, series_id: str) -> DataFrame:
     return rows.where(F.col("series_id").contains(series_id) & (F.trim("series_id") == series_id))
 
 
+def lines_since(rows: DataFrame, first_year: int) -> DataFrame:
+    """The raw rows of this year and later ones, to spare the others their cleaning."""
+    return rows.where(F.col("year").try_cast("int") >= first_year)
+
+
 def strict_observations(rows: DataFrame, *keep: str) -> DataFrame:
     """Clean observations with all white space stripped, blanks read as null and only finite values kept."""
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterhouse.layers import current
+from quarterhouse.layers import current, silver
 from quarterhouse.models import forecast, revision_risk, shapes
 from quarterhouse.sources.inputs import read_table, read_tables
 
@@ -19,13 +19,20 @@ def quarterly_forecast(spark: SparkSession, data_dir: str, year: int = 2025, bac
 def series_shape_clusters(
     spark: SparkSession, data_dir: str, years: tuple[int, int] = (2020, 2024), clusters: int = 6
 ) -> DataFrame:
-    """Group the series whose recent quarterly paths have the same shape, whatever their level and unit."""
-    complete_years = current.complete_years(read_table(spark, data_dir, "raw_observations"))
-    return shapes.clusters(shapes.shapes(complete_years, *years), clusters)
+    """Group the series whose recent quarterly paths have the same shape, whatever their level and unit.
+
+    Only series that have every quarter of the ``years`` and are not constant take part. ``distance`` says how far a
+    series is from the mean shape of its cluster.
+    """
+    recent = silver.lines_since(read_table(spark, data_dir, "raw_observations"), years[0])
+    return shapes.clusters(shapes.shapes(current.complete_years(recent), *years), clusters)
 
 
 def revision_risk_model(
     spark: SparkSession, data_dir: str, training_years: tuple[int, int] = (2021, 2022)
 ) -> DataFrame:
-    """Learn from past revisions how likely each later quarterly value is to be revised."""
+    """Learn from past revisions how likely each later quarterly value is to be revised.
+
+    ``risk`` uses only what was known when the quarter first appeared; ``revised`` is what has happened since.
+    """
     return revision_risk.risks(*read_tables(spark, data_dir, "raw_observations", "raw_series"), training_years)

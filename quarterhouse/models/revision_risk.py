@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterhouse.history.revisions import first_and_last_values
-from quarterhouse.layers import current
+from quarterhouse.layers import current, silver
 from quarterhouse.session import checkpointed
 
 SERIES_FEATURES = ("measure_code", "duration_code", "seasonal")
@@ -25,7 +25,7 @@ _PENALTY = 0.01
 def risks(raw: DataFrame, raw_series: DataFrame, training_years: tuple[int, int]) -> DataFrame:
     """Learn from the quarters of the training years, and give every later quarter its ``risk``."""
     first_year, last_year = training_years
-    quarters = first_and_last_values(raw).where(F.col("year") >= first_year)
+    quarters = first_and_last_values(silver.lines_since(raw, first_year))
     quarters = quarters.join(current.entries(raw_series, *SERIES_FEATURES), "series_id", "left")
     quarters = checkpointed(
         quarters.fillna("", list(FEATURES)).withColumn("revised", F.col("first_value") != F.col("last_value"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterhouse.functions.paths import folder_of
 from quarterhouse.layers import bronze
 from quarterhouse.operators.skew import lookup_join
 from quarterhouse.plans import from_landed_files
@@ -34,10 +35,13 @@ class FolderBestYears:
 
         The fingerprints are taken first and stored last, so a stop can only cause a folder to be built again.
         """
-        present = checkpointed(self.area.folder_fingerprints(*KINDS))
+        files = self.area.inventory(*KINDS).withColumn("folder", folder_of("file_path"))
+        fingerprint = F.bit_xor(F.xxhash64("file_path", "length", "modificationTime"))
+        present = files.groupBy("folder").agg(fingerprint.alias("fingerprint"))
         compared = present.join(self.fingerprints.read().toDF("folder", "stored"), "folder", "full")
         changed = checkpointed(compared.where(~F.col("fingerprint").eqNullSafe(F.col("stored"))).select("folder"))
-        cleaned = from_landed_files.cleaned_by_folder(bronze.flat_file_tables(self.area.flat_files_in(changed, *KINDS)))
+        opened = self.area.chosen_files(checkpointed(lookup_join(files, changed, ["folder"], "left_semi")), *KINDS)
+        cleaned = from_landed_files.cleaned_by_folder(bronze.flat_file_tables(opened))
         rebuilt = from_landed_files.best_years_by_folder(cleaned).withColumn("rebuilt", F.lit(True))
         kept = lookup_join(self.best_years.read(), changed, ["folder"], "left_anti").withColumn("rebuilt", F.lit(False))
         self.best_years.replace(rebuilt.unionByName(kept))

@@ -33,7 +33,10 @@ SERIES_SKETCHES = TableSpec("audit_series_sketches", "Row count and mergeable sk
 
 
 def observation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send each observation to silver or, with its reasons, to quarantine, and return the quarantine."""
+    """Send each observation to silver or, with its reasons, to quarantine, and return the quarantine.
+
+    Quarantined rows keep their raw texts, and ``reasons`` names every hard rule that they break.
+    """
     raw = read_table(spark, data_dir, "raw_observations")
     failing = rules.quarantined(raw.select("line_id", "delivery_id", *bronze.DATA_COLUMNS), silver.observation_rules())
     split = {tables.SILVER_OBSERVATIONS: silver.observations(raw), QUARANTINED_OBSERVATIONS: failing}
@@ -58,7 +61,11 @@ def population_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def soft_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep doubtful observations but flag them, and log how many each soft rule flags."""
+    """Keep doubtful observations but flag them, and log how many each soft rule flags.
+
+    The flags mark a blank id, a period that is neither a quarter nor the annual average, a year before 1900 or
+    after the release, a value that is not finite, and a series without metadata.
+    """
     flagged = rules.flag_doubtful(*read_tables(spark, data_dir, "raw_observations", "raw_series"))
     counts = Observation()
     counted = flagged.observe(counts, *[F.count_if(rule).alias(rule) for rule in rules.SOFT_RULES])
@@ -69,7 +76,10 @@ def soft_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hard_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each hard rule's failure rate, alert above 1 percent, and add the run to the audit table."""
+    """Measure each hard rule's failure rate, alert above 1 percent, and add the run to the audit table.
+
+    There is a row per dataset and rule. An input row counts under every rule that it breaks.
+    """
     raw, series, documents = read_tables(spark, data_dir, "raw_observations", "raw_series", "population_documents")
     metrics = tagged_union(
         "dataset",
@@ -83,7 +93,11 @@ def hard_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record one audit row per delivered file, with an alert if over 5 percent of its rows fail."""
+    """Record one audit row per delivered file, with an alert if over 5 percent of its rows fail.
+
+    The row also tells how long the file took from release to landing, and how many of its lines a restarted loader
+    sent again. A rerun updates a delivery's row instead of adding another.
+    """
     deliveries = rules.delivery_metrics(read_table(spark, data_dir, "raw_observations"))
     stored = Warehouse(spark).merge(DELIVERIES, deliveries, ["delivery_id"])
     raise_alerts(stored.where("alert"), DELIVERIES.name)
@@ -91,27 +105,43 @@ def delivery_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_name_sanitizing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the storable name of every header field of the landed files, and which of them collide."""
+    """Show the storable name of every header field of the landed files, and which of them collide.
+
+    Of two colliding names, bronze would load only the first.
+    """
     return file_schemas.header_names(_flat_files(spark, data_dir))
 
 
 def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the lines that a lenient read would silently pad with nulls or cut short."""
+    """Quarantine the lines that a lenient read would silently pad with nulls or cut short.
+
+    A line is SHORT or LONG if it has fewer or more fields than its header. ``line_no`` finds it in an editor.
+    """
     return Warehouse(spark).replace(QUARANTINED_LINES, file_schemas.ragged_lines(_flat_files(spark, data_dir)))
 
 
 def incomplete_publications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the folders whose data, series, sector or measure file is absent, empty or a saved error page."""
+    """Find the folders whose data, series, sector or measure file is absent, empty or a saved error page.
+
+    These explain most gold rows without labels. A file with nothing but a header is reported too.
+    """
     return file_schemas.lacking_kinds(_flat_files(spark, data_dir))
 
 
 def file_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the columns that landed files lack or add against the current expected schema."""
+    """Report the columns that landed files lack or add against the current expected schema.
+
+    There is a row per kind of file and column name, with the number of files that have and lack it. Order, case and
+    padding of the names do not matter.
+    """
     return file_schemas.header_drift(_flat_files(spark, data_dir), read_table(spark, data_dir, "expected_columns"))
 
 
 def bronze_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the values of unexpected columns in a side table, so that bronze loses nothing."""
+    """Keep the values of unexpected columns in a side table, so that bronze loses nothing.
+
+    A column is unexpected if no schema version knows it. Each of its filled fields becomes a row.
+    """
     extras = file_schemas.extra_fields(_flat_files(spark, data_dir), read_table(spark, data_dir, "expected_columns"))
     return Warehouse(spark).replace(EXTRA_COLUMNS, extras)
 
@@ -134,7 +164,11 @@ def bronze_schema_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_contract_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass on the population answers that are as the API promises, quarantine the rest, and list all."""
+    """Pass on the population answers that are as the API promises, quarantine the rest, and list all.
+
+    The ``verdict`` is NO_ANSWER, NOT_JSON, NO_DATA, EMPTY, BAD_RECORDS or OK. A good record has its nation's id and
+    name as strings, and its year and count as whole numbers that are not negative.
+    """
     checked = checkpointed(payloads.with_verdicts(read_for_parsing(spark, data_dir, "population_responses")))
     is_ok = F.col("verdict") == payloads.OK
     split = {ACCEPTED_ANSWERS: checked.where(is_ok), QUARANTINED_ANSWERS: checked.where(~is_ok)}
@@ -143,18 +177,28 @@ def payload_contract_validation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the record keys that the population source has added or stopped sending."""
+    """Report the record keys that the population source has added or stopped sending.
+
+    There is a row per key, with the number of records that have and lack it and the time it was first seen.
+    """
     responses = read_for_parsing(spark, data_dir, "population_responses")
     return payloads.key_drift(responses, read_table(spark, data_dir, "expected_columns"))
 
 
 def population_page_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the landed pages of each paginated answer cover all the records that it declares."""
+    """Check that the landed pages of each paginated answer cover all the records that it declares.
+
+    The documents of one folder are the pages of one answer. A record that is on two pages is received twice but
+    covered once.
+    """
     return payloads.page_coverage(read_for_parsing(spark, data_dir, "population_documents"))
 
 
 def key_uniqueness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count repeated keys in each silver table, since they inflate totals and multiply rows in gold."""
+    """Count repeated keys in each silver table, since they inflate totals and multiply rows in gold.
+
+    There is a row per table. A key is conflicting if its rows also disagree in their content.
+    """
     observations, series, sectors, measures = _silver_series_tables(spark, data_dir)
     population = silver.population_of_documents(read_for_parsing(spark, data_dir, "population_documents"))
     return tagged_union(
@@ -168,28 +212,47 @@ def key_uniqueness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids and codes that find no partner and so leave gold rows without labels."""
+    """List the ids and codes that find no partner and so leave gold rows without labels.
+
+    The ``finding`` is UNKNOWN_SERIES for observations without metadata, UNUSED_SERIES for the reverse, and
+    UNKNOWN_SECTOR or UNKNOWN_MEASURE for a code that its lookup lacks.
+    """
     return audits.orphans(*_silver_series_tables(spark, data_dir))
 
 
 def series_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the years that each series declares with the years that were delivered."""
+    """Compare the years that each series declares with the years that were delivered.
+
+    The ``status`` is NO_DATA, UNDECLARED if the span is unreadable, OUTSIDE if a year lies beyond it, INCOMPLETE if
+    one of its years is missing, or COMPLETE.
+    """
     raw, series = read_tables(spark, data_dir, "raw_observations", "raw_series")
     return audits.coverage(silver.observations(raw), series)
 
 
 def annual_average_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each published annual average against the mean of its four quarters."""
+    """Check each published annual average against the mean of its four quarters.
+
+    On current values, a year is a MATCH if the two are within 0.05, a MISMATCH if not, and INCOMPLETE without all
+    four quarters.
+    """
     return audits.annual_averages(read_table(spark, data_dir, "raw_observations"))
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs of missing quarters inside each series, which make yearly totals too small."""
+    """Find the runs of missing quarters inside each series, which make yearly totals too small.
+
+    A row names the present quarters on both sides of a gap and counts those between them.
+    """
     return audits.gaps(silver.observations(read_table(spark, data_dir, "raw_observations")))
 
 
 def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag values far from their series' usual level, such as unit slips that would win the best year."""
+    """Flag values far from their series' usual level, such as unit slips that would win the best year.
+
+    The ``score`` is the distance from the series' median in scaled median deviations, which the outliers themselves
+    cannot distort. It must exceed 3.5, in a series of at least twelve current values.
+    """
     return audits.outliers(current.years(read_table(spark, data_dir, "raw_observations")))
 
 
@@ -211,23 +274,36 @@ def gold_form_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the raw text columns by landing month, to notice changes in nulls, padding and width."""
+    """Profile the raw text columns by landing month, to notice changes in nulls, padding and width.
+
+    There is a row per month and column, and all counts are exact.
+    """
     return profiles.column_profile(read_table(spark, data_dir, "raw_observations"))
 
 
 def frequent_bad_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the raw texts that most often make a year or a value unreadable."""
+    """Find the raw texts that most often make a year or a value unreadable.
+
+    A text is reported if it makes up at least 2 percent of its column's unreadable rows. Such texts are candidates
+    for new cleaning rules.
+    """
     return profiles.common_bad_texts(read_table(spark, data_dir, "raw_observations"))
 
 
 def approx_series_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of the series delivered each month, and estimate months, years and all from those."""
+    """Store a sketch of the series delivered each month, and estimate months, years and all from those.
+
+    A ``span`` reads 2021-03, 2021 or all. Row counts are exact, and series counts are off by about 1 percent.
+    """
     sketches = profiles.monthly_series_sketches(read_table(spark, data_dir, "raw_observations"))
     return profiles.series_counts(Warehouse(spark).replace(SERIES_SKETCHES, sketches))
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the usual range of values for each measure and unit."""
+    """Estimate the usual range of values for each measure and unit.
+
+    The 1st, 25th, 50th, 75th and 99th percentile of all finite quarterly values are a basis for plausibility rules.
+    """
     raw, series = read_tables(spark, data_dir, "raw_observations", "raw_series")
     return profiles.value_quantiles(silver.observations(raw), series)
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from quarterhouse.functions.text import named
 from quarterhouse.operators.ranking import latest
 from quarterhouse.operators.skew import lookup_join
 from quarterhouse.session import checkpointed
@@ -42,7 +41,7 @@ class Table:
     def __init__(self, spark: SparkSession, location: str, schema: StructType | str):
         self.spark = spark
         self.location = location
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
 
     def writes(self) -> list[Write]:
         """All finished writes, oldest first."""
@@ -58,11 +57,16 @@ class Table:
         return {write.label for write in self.writes() if write.label}
 
     def read(self, matching: DataFrame | None = None, as_of: Write | None = None) -> DataFrame:
-        """The table's rows, or those that agree with a row of ``matching`` in all of its columns."""
+        """The table's rows, or those that agree with one of the distinct rows ``matching`` in all its columns."""
         writes = self.live_writes(as_of)
         rows = self.rows_of(*writes)
         return _restricted(rows, matching) if writes and matching is not None else rows
 
+    def touched_by(self, write: Write, *columns: str) -> DataFrame:
+        """The table's rows that agree in these columns with any row of a write."""
+        is_everything = self.writes() == [write]
+        return self.read(None if is_everything else self.rows_of(write).select(*columns).distinct())
+
     def rows_of(self, *writes: Write) -> DataFrame:
         """The rows that these writes stored."""
         return self._scan(writes, self.schema)
@@ -80,7 +84,7 @@ class Table:
         return self.spark.read.schema(schema).parquet(*[without_wildcards(write.path) for write in writes])
 
     def _stored_form(self, rows: DataFrame, number: int) -> DataFrame:
-        return rows.select(*[named(field.name).cast(field.dataType) for field in self.schema])
+        return rows.to(self.schema)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> Write:
         if not re.fullmatch(_LABEL, label):
@@ -155,4 +159,4 @@ def superseded(writes: Sequence[Write]) -> Sequence[Write]:
 
 
 def _restricted(rows: DataFrame, matching: DataFrame) -> DataFrame:
-    return lookup_join(rows, matching.distinct(), matching.columns, "left_semi").select(*rows.columns)
+    return lookup_join(rows, matching, matching.columns, "left_semi").select(*rows.columns)

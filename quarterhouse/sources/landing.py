@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterhouse.config import MEBIBYTE, Settings
-from quarterhouse.functions.paths import folder_of, kind_of
+from quarterhouse.functions.paths import kind_of
 from quarterhouse.operators.columns import tagged_union
-from quarterhouse.operators.skew import lookup_join
 from quarterhouse.session import checkpointed, checkpointed_with_count, overridden
 from quarterhouse.sinks.storage import Folder, without_wildcards
 from quarterhouse.sources import landing_tasks
@@ -96,18 +95,15 @@ class LandingArea:
         pieces = {kind: self._pieces(of_kind, load, numbered) for kind, of_kind in by_kind.items()}
         return FlatFiles.of_pieces(tagged_union("file_kind", **pieces))
 
-    def flat_files_in(self, folders: DataFrame, *kinds: str) -> FlatFiles:
-        """Like :meth:`flat_files`, but no file is opened unless it lies directly in one of these ``folder`` values."""
-        files = self._listed(*kinds).select("file_path", "stored_path", "length", _folder()).coalesce(self._cores)
-        files = checkpointed(lookup_join(files, folders, ["folder"], "left_semi"))
-        tasks = self._measure(files).tasks
-        pieces = {kind: self._read_in_tasks(files.where(is_of_kind(kind)), tasks, numbered=False) for kind in kinds}
-        return FlatFiles.of_pieces(tagged_union("file_kind", **pieces))
+    def inventory(self, *kinds: str) -> DataFrame:
+        """The ``file_path``, ``length`` and ``modificationTime`` that the files of these kinds have at this moment."""
+        return checkpointed(self._listed(*kinds).where(is_of_kind(*kinds)).drop("content").coalesce(self._cores))
 
-    def folder_fingerprints(self, *kinds: str) -> DataFrame:
-        """Per ``folder``, a ``fingerprint`` of the names, sizes and write times of its files of these kinds."""
-        folders = self._listed(*kinds).where(is_of_kind(*kinds)).coalesce(self._cores).groupBy(_folder())
-        return folders.agg(F.bit_xor(F.xxhash64("file_path", "length", "modificationTime")).alias("fingerprint"))
+    def chosen_files(self, inventory: DataFrame, *kinds: str) -> FlatFiles:
+        """Open some rows of the :meth:`inventory`, and no other files."""
+        tasks = self._measure(inventory).tasks
+        pieces = {kind: self._read_in_tasks(inventory.where(is_of_kind(kind)), tasks, numbered=False) for kind in kinds}
+        return FlatFiles.of_pieces(tagged_union("file_kind", **pieces))
 
     def arrivals(self, *kinds: str) -> DataFrame:
         """A stream with one row for each file of these kinds. Pass its batches to :meth:`arrived_files`."""
@@ -163,6 +159,7 @@ class LandingArea:
         return small.unionByName(self._read_in_tasks(files.where(~is_small), load.tasks, numbered))
 
     def _read_in_tasks(self, files: DataFrame, tasks: int, numbered: bool) -> DataFrame:
+        """Deal byte ranges of the files out to tasks. Numbering adds up the line counts of the ranges first."""
         start = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(self._piece_bytes))).alias("start")
         pieces = files.select("file_path", "stored_path", start, F.lit(None).cast("int").alias("skipped_lines"))
         pieces = pieces.withColumn("stop", F.col("start") + self._piece_bytes)
@@ -183,10 +180,6 @@ def _below(kinds: tuple[str, ...]) -> dict[str, str]:
     return {"recursiveFileLookup": "true", "pathGlobFilter": f"*{{{','.join(kinds)}}}*"}
 
 
-def _folder() -> Column:
-    return folder_of("file_path").alias("folder")
-
-
 def _content_as_text() -> Column:
     return F.col("content").cast("string")
 

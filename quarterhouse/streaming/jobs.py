@@ -25,50 +25,77 @@ def stream_bronze_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silver_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send each arriving observation to silver or to quarantine, and count both by month and outcome."""
+    """Send each arriving observation to silver or to quarantine, and count both by month and outcome.
+
+    The ``outcome`` is kept, or the first hard rule that a row breaks.
+    """
     raw, folder = _stream_and_folder(spark, data_dir, "raw_observations", "stream_silver_split")
     return observations.outcomes_by_month(*observations.split_by_hard_rules(raw, folder))
 
 
 def stream_replay_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the lines that a restarted loader sends again, keeping the publisher's own restatements."""
+    """Remove the lines that a restarted loader sends again, keeping the publisher's own restatements.
+
+    A copy has the ``line_id`` of its original, whereas a restatement has one of its own. No row is changed.
+    """
     raw, folder = _stream_and_folder(spark, data_dir, "raw_observations", "stream_replay_removal")
     return observations.without_replays(raw, folder)
 
 
 def stream_best_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each series' best year current as new quarters and revisions arrive."""
+    """Keep each series' best year current as new quarters and revisions arrive.
+
+    Unlike the batch gold table, this counts only the latest release of each quarter, so a revision can unseat the
+    leading year.
+    """
     raw, folder = _stream_and_folder(spark, data_dir, "raw_observations", "stream_best_year")
     return observations.best_years(raw, folder)
 
 
 def stream_rule_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the hard-rule failure rate over sliding seven-day windows and alert above 2 percent."""
+    """Watch the hard-rule failure rate over sliding seven-day windows and alert above 2 percent.
+
+    A window starts at every midnight, and rows belong to it by their time of release.
+    """
     raw, folder = _stream_and_folder(spark, data_dir, "raw_observations", "stream_rule_failure_windows")
     return observations.failure_windows(raw, folder)
 
 
 def stream_sector_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label arriving observations with their sector and count each month's released and late rows."""
+    """Label arriving observations with their sector and count each month's released and late rows.
+
+    A row is late if it landed more than 24 hours after its release. Rows without a sector label count under
+    (unknown).
+    """
     raw, folder = _stream_and_folder(spark, data_dir, "raw_observations", "stream_sector_activity")
     series, sectors = read_tables(spark, data_dir, "raw_series", "raw_sectors")
     return observations.sector_activity(raw, series, silver.sectors(sectors), folder)
 
 
 def stream_size_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow every file through successive visits with the size rule, remembering its landed size."""
+    """Follow every file through successive visits with the size rule, remembering its landed size.
+
+    There is a row per path, with how often it was skipped, downloaded and failed, and the size and hash of the file
+    that is in place at the end.
+    """
     responses, folder = _stream_and_folder(spark, data_dir, "file_responses", "stream_size_sync")
     return requests.size_sync(responses, read_table(spark, data_dir, "landed_files"), folder)
 
 
 def stream_listing_response_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each directory visit with the answers of the next ten minutes, to expose stalled syncs."""
+    """Match each directory visit with the answers of the next ten minutes, to expose stalled syncs.
+
+    There is a row per visit, also if nothing followed it. ``throttled_count`` counts the answers with status 429.
+    """
     listings, folder = _stream_and_folder(spark, data_dir, "listing_pages", "stream_listing_response_match")
     return requests.listing_matches(listings, stream_table(spark, data_dir, "file_responses"), folder)
 
 
 def stream_population_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge arriving pages of population answers into one current count per nation and year."""
+    """Merge arriving pages of population answers into one current count per nation and year.
+
+    The newest answer that holds a nation's year wins. Failed answers and missing records never remove a count.
+    """
     responses, folder = _stream_and_folder(spark, data_dir, "population_responses", "stream_population_upsert")
     return requests.current_population(responses, folder)
 

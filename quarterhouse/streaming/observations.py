@@ -60,8 +60,9 @@ def without_replays(raw: DataFrame, folder: str) -> DataFrame:
     lines = Table(raw.sparkSession, f"{folder}/unique_lines", raw.schema)
 
     def store(rows: DataFrame, batch: str) -> None:
-        new, ids = latest(rows, ["line_id"], ["landed_at"]), rows.select("line_id")
+        new = latest(rows, ["line_id"], ["landed_at"])
         if lines.writes():
+            ids = checkpointed(rows.select("line_id").distinct())
             in_range = F.col("line_id").between(*ids.agg(F.min("line_id"), F.max("line_id")).first())
             new = new.join(lines.read(matching=ids).where(in_range), "line_id", "left_anti")
         lines.append(new, batch)

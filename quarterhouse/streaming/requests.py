@@ -95,7 +95,7 @@ def _recompute_touched(
     """
 
     def store(rows: DataFrame, batch: str) -> None:
-        touched = events.rows_of(events.append(rows, batch)).select(*results.key)
-        results.upsert(summarise(events.read(matching=touched)), batch)
+        touched = events.touched_by(events.append(rows, batch), *results.key)
+        results.upsert(summarise(touched), batch)
 
     return store
