@@ -1,11 +1,13 @@
 """Cutting a growing table into batches by time of arrival, so that a store takes every row exactly once.
 
 A batch's label records the instant before which its rows landed. The labels that a store has written are
-therefore all that the next run needs to know where to go on.
+therefore all that the next run needs to know where to go on, as long as the loader never adds a row that
+landed before those already taken.
 """
 
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -30,17 +32,17 @@ def landed_between(rows: DataFrame, since: datetime | None, until: datetime | No
     return rows
 
 
-def next_batches(rows: DataFrame, labels_taken: Iterable[str], first_cut: datetime) -> list[Batch]:
+def next_batches(rows: DataFrame, labels_taken: Iterable[str], *first_cuts: datetime) -> list[Batch]:
     """The last batch that a store began, in case it was stopped in it, and then the rows landed since, if any.
 
-    For an empty store, the first batch holds the rows that landed before ``first_cut``.
+    Those rows are cut at each of the ``first_cuts`` that the store has not passed yet.
     """
-    cuts = sorted(datetime.strptime(label, _LABEL) for label in labels_taken) or [first_cut]
-    spans = [(cuts[-2] if len(cuts) > 1 else None, cuts[-1])]
+    cuts = [None, *sorted(datetime.strptime(label, _LABEL) for label in labels_taken)][-2:]
+    cuts += [cut for cut in sorted(first_cuts) if cuts[-1] is None or cut > cuts[-1]]
     (newest,) = landed_between(rows, cuts[-1], None).agg(F.max("landed_at")).first()
     if newest is not None:
-        spans.append((cuts[-1], newest + timedelta(microseconds=1)))
-    return [Batch(landed_between(rows, since, until), until.strftime(_LABEL)) for since, until in spans]
+        cuts.append(newest + timedelta(microseconds=1))
+    return [Batch(landed_between(rows, since, until), until.strftime(_LABEL)) for since, until in pairwise(cuts)]
 
 
 def _instant(instant: datetime) -> Column:

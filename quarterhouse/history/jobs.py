@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +22,14 @@ POPULATION_HISTORY = TableSpec("silver_population_history", "Every version of ea
 def observation_upsert(spark: SparkSession, data_dir: str, cuts: Sequence[int] = (2023, 2024)) -> DataFrame:
     """Merge the deliveries into a table of current observations, so that revisions replace older values.
 
-    The deliveries are merged in batches, cut where each of the years in ``cuts`` begins.
+    Deliveries that the table has not taken yet are merged in batches, cut where each of the years in ``cuts``
+    begins. An older release that lands late never overwrites a newer one.
     """
     raw = read_table(spark, data_dir, "raw_observations")
-    table = CurrentObservations(spark, Settings(spark).state_folder("observation_upsert"))
-    for since, until in pairwise([None, *map(_new_year, cuts), None]):
-        table.merge(landed_between(raw, since, until))
-    return table.read()
+    store = CurrentObservations(spark, Settings(spark).state_folder("observation_upsert"))
+    for batch in next_batches(raw, store.table.labels(), *map(_new_year, cuts)):
+        store.merge(batch.rows, batch.label)
+    return store.read()
 
 
 def observation_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,9 +23,9 @@ class CurrentObservations:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(spark, f"{folder}/current_observations", self.SCHEMA, OBSERVATION_KEY)
 
-    def merge(self, raw: DataFrame) -> None:
+    def merge(self, raw: DataFrame, batch: str = "") -> None:
         """Insert the new observations of a raw batch and update those that it supersedes."""
-        self.table.merge(latest(current.releases(raw), OBSERVATION_KEY, RELEASE_ORDER), self._superseding)
+        self.table.merge(latest(current.releases(raw), OBSERVATION_KEY, RELEASE_ORDER), self._superseding, batch)
 
     def read(self) -> DataFrame:
         """One row per series, year and period."""

@@ -3,6 +3,8 @@
 Each takes a session and the folder of the input tables, and replaces its table in the configured schema.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterhouse.config import Settings
@@ -132,7 +134,7 @@ def gold_target_q1_population(spark: SparkSession, data_dir: str) -> DataFrame:
     A year without a count keeps its rows with a null, and a year with two counts has them twice.
     """
     headline, document = Settings(spark).headline_series, Settings(spark).national_document
-    counts = gold.national_counts(_population(spark, data_dir), document)
+    counts = gold.national_counts(_population(spark, data_dir, read_table), document)
     rows = gold.first_quarters_with_population(_observations(spark, data_dir, headline), counts, headline)
     return Warehouse(spark).replace(tables.GOLD_TARGET_Q1, rows)
 
@@ -140,7 +142,7 @@ def gold_target_q1_population(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_target_q1_population_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the headline series' first quarters with national population with SQL."""
     headline, document = Settings(spark).headline_series, Settings(spark).national_document
-    inputs = _observations(spark, data_dir, headline), _population(spark, data_dir)
+    inputs = _observations(spark, data_dir, headline), _population(spark, data_dir, read_table)
     rows = gold_statements.first_quarters_with_population(*inputs, headline, document)
     return Warehouse(spark).replace(tables.GOLD_TARGET_Q1_SQL, rows)
 
@@ -156,8 +158,8 @@ def _observations(spark: SparkSession, data_dir: str, series_id: str | None = No
     return silver.observations(raw if series_id is None else silver.lines_of_series(raw, series_id))
 
 
-def _population(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.population_of_documents(read_for_parsing(spark, data_dir, "population_documents"))
+def _population(spark: SparkSession, data_dir: str, read: Callable[..., DataFrame] = read_for_parsing) -> DataFrame:
+    return silver.population_of_documents(read(spark, data_dir, "population_documents"))
 
 
 def _lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

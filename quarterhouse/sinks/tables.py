@@ -132,7 +132,7 @@ class KeyedTable(Table):
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str = "") -> Write:
         """Upsert what ``combine`` makes of these rows and the stored rows of the same keys, if there are any."""
-        if self.writes():
+        if self.writes() and label not in self.labels():
             rows = checkpointed(rows)
             rows = combine(rows, self.read(matching=rows.select(*self.key)))
         return self.upsert(rows, label)

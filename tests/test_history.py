@@ -22,6 +22,15 @@ def test_observations_may_be_merged_in_any_order_and_twice(spark, odd_dir, tmp_p
     assert table.table.rows_of(table.table.writes()[2]).isEmpty()
 
 
+def test_a_later_upsert_merges_only_what_has_landed_since(spark, inputs, tmp_path):
+    jobs.observation_upsert(spark, inputs.add(raw_observations=full_year("A", 2000, [1, 1], released="2024-05-01")))
+    late = full_year("A", 2000, [2], released="2024-04-01", landed="2024-06-01")
+    inputs.add(raw_observations=late + full_year("A", 2000, [None, 3], released="2024-06-01"))
+    for _ in range(2):
+        assert rows_of(jobs.observation_upsert(spark, inputs.path), "period", "value") == [("Q01", 1.0), ("Q02", 3.0)]
+    assert len(CurrentObservations(spark, f"{tmp_path}/state/observation_upsert").table.writes()) == 4
+
+
 def test_series_entries_may_be_loaded_in_any_order(spark, odd_dir, tmp_path):
     entries, history = read_table(spark, odd_dir, "raw_series"), SeriesHistory(spark, str(tmp_path))
     for load in random.Random(11).sample(range(3), 3) + [0]:
