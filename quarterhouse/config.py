@@ -101,7 +101,7 @@ class Settings:
     @property
     def whole_file_bytes(self) -> int:
         """The size above which a landed flat file is read by several tasks, in pieces of this size."""
-        return max(1, int(self._get("wholeFileBytes", 8 * MEBIBYTE)))
+        return max(1, int(self._get("wholeFileBytes", 4 * MEBIBYTE)))
 
     @property
     def whole_document_bytes(self) -> int:

@@ -21,7 +21,7 @@ def row_changes(landed: DataFrame, responses: DataFrame) -> DataFrame:
     pairs = latest(offered, ["file_path"], RESPONSE_ORDER).join(landed.where(is_of_kind(DATA)), "file_path", "left")
     differing = pairs.where(~F.col("body").eqNullSafe(F.col("content"))).select("file_path", "content", "body")
     copies = differing.toDF("file_path", "old", "new").unpivot("file_path", ["old", "new"], "side", "content")
-    lines = bronze.data_rows(FlatFiles.of(copies), "side", "line_no")
+    lines = bronze.data_rows(FlatFiles.of(copies).spread(), "side", "line_no")
     rows = silver.observations(lines, "file_path", "side", "line_no").where(F.col("period").isNotNull())
     old, new = (F.max_by("value", F.when(F.col("side") == side, F.col("line_no"))) for side in ("old", "new"))
     change = F.when(old.isNull(), "INSERTED").when(new.isNull(), "DELETED").when(old != new, "UPDATED")

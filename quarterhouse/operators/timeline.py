@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterhouse.operators.skew import broadcast_if_small, hot_key_filter
-from quarterhouse.session import checkpointed
+from quarterhouse.session import checkpointed, shuffle_tasks
 
 _SLICE, _BEYOND = "_slice", "_beyond"
 
@@ -92,7 +92,7 @@ class Timeline:
         hot = hot_key_filter(rows if rough_keys is None else rough_keys, keys)
         if hot is None:
             return cls(keys, order, rows)
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(rows.sparkSession)
         # The partition that a row comes from breaks ties, so that even a mass of copies is cut apart.
         ranges = rows.where(hot).withColumn(_SLICE, F.spark_partition_id())
         ranges = ranges.repartitionByRange(tasks, *keys, *order, _SLICE).withColumn(_SLICE, F.spark_partition_id())

@@ -114,7 +114,7 @@ def extra_fields(files: FlatFiles, expected: DataFrame) -> DataFrame:
     )
     extras = F.filter(columns, lambda column: ~F.array_contains(known, F.lower(column.column_name)))
     widened = FlatFiles(_with_versions(files.pieces, expected)).with_columns(extras=extras)
-    lines = widened.where(F.array_size("extras") > 0).lines().withColumn("fields", F.split("line", "\t"))
+    lines = widened.where(F.array_size("extras") > 0).spread().lines().withColumn("fields", F.split("line", "\t"))
     return (
         lines.select("file_path", "line_no", "fields", F.inline("extras"))
         .withColumn("field_value", unquoted(F.try_element_at("fields", "column_no")))

@@ -13,7 +13,7 @@ from quarterhouse.quality import audits, file_schemas, gold_checks, payloads, pr
 from quarterhouse.session import checkpointed
 from quarterhouse.sinks.alerts import raise_alerts
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
-from quarterhouse.sources.flat_files import FlatFiles
+from quarterhouse.sources.flat_files import DATA, FlatFiles
 from quarterhouse.sources.inputs import read_for_parsing, read_table, read_tables
 
 log = logging.getLogger(__name__)
@@ -155,12 +155,16 @@ def bronze_schema_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark)
     files = file_schemas.gate(_flat_files(spark, data_dir), read_table(spark, data_dir, "expected_columns"))
     is_accepted = F.col("verdict") == file_schemas.ACCEPTED
-    refused = files.where(~is_accepted).pieces.select("file_path", "file_kind", "missing_required", "content")
+    # Accepted data files are nearly all of the bytes. The rest is set aside once, for the five results that use it.
+    is_bulk = is_accepted & (F.col("file_kind") == DATA)
+    rest = FlatFiles(checkpointed(files.pieces.withColumn("content", F.when(~is_bulk, F.col("content")))))
+    refused = rest.where(~is_accepted).pieces.select("file_path", "file_kind", "missing_required", "content")
     refused = warehouse.replace(QUARANTINED_FILES, refused)
     if Settings(spark).strict_schema_gate and (count := refused.count()):
         raise file_schemas.UnknownSchemaError(f"{count} files match no known schema; see {QUARANTINED_FILES.name}.")
-    warehouse.replace_all(bronze.flat_file_tables(files.where(is_accepted)))
-    return files.headers().select("file_path", "file_kind", "matched_version", "verdict", "missing_required")
+    data = bronze.data_rows(files.where(is_bulk))
+    warehouse.replace_all({**bronze.flat_file_tables(rest.where(is_accepted)), tables.BRONZE_DATA_FILES: data})
+    return rest.headers().select("file_path", "file_kind", "matched_version", "verdict", "missing_required")
 
 
 def payload_contract_validation(spark: SparkSession, data_dir: str) -> DataFrame:

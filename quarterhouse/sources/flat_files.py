@@ -11,16 +11,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterhouse.config import Settings
 from quarterhouse.functions.paths import kind_of
 from quarterhouse.functions.text import empty_as_null, lines_of, storable_name, unquoted
 from quarterhouse.operators.columns import computed_once
+from quarterhouse.session import shuffle_tasks
 
 # The kinds of flat file, by the text after the last dot of the path.
 DATA, SERIES, SECTOR, MEASURE = "AllData", "series", "sector", "measure"
 KINDS = (DATA, SERIES, SECTOR, MEASURE)
 
 _FIRST_FILLED_LINE = r"\A(?:[ \t]*+[\r\n])*+([ \t]*+[^\r\n]++)"
-_OF_A_PIECE = ("start", "skipped_lines", "content")
+_USUAL_LINE_BYTES = 64
 
 
 def is_of_kind(*kinds: str) -> Column:
@@ -53,7 +55,8 @@ class FlatFiles:
     """A set of flat files. Whatever depends on a header is worked out per file, not per line.
 
     ``pieces`` has a row per small file and several per large one. The ``content`` of a piece begins like its
-    file, up to the end of the ``header``, and goes on at the byte ``start`` after ``skipped_lines`` lines.
+    file, up to the end of the ``header``, and goes on after ``skipped_lines`` lines. Its ``start`` orders it
+    among the file's pieces and is 0 for the first.
     """
 
     pieces: DataFrame
@@ -80,20 +83,41 @@ class FlatFiles:
         """Add columns that hold for a whole file."""
         return FlatFiles(self.pieces.withColumns(columns))
 
+    def spread(self) -> "FlatFiles":
+        """Cut the large ones among whole files into pieces, and deal all pieces out to the tasks.
+
+        This shuffles the contents, so it suits the files that are left after a filter.
+        """
+        spark, lines, header_place = self.pieces.sparkSession, F.col("lines"), F.col("header_place")
+        piece_bytes = Settings(spark).whole_file_bytes
+        is_large, piece_lines = F.octet_length("content") > piece_bytes, piece_bytes // _USUAL_LINE_BYTES + 1
+
+        def piece(skipped: Column) -> Column:
+            own = F.slice(lines, header_place + skipped + 1, piece_lines)
+            return F.array_join(F.concat(F.slice(lines, 1, header_place), own), "\n")
+
+        cut = F.transform(F.sequence(F.lit(0), F.array_size(lines) - 1, F.lit(piece_lines)), piece)
+        contents = F.when(is_large, cut).otherwise(F.array("content"))
+        pieces = (
+            self._with_lines(F.when(is_large, F.col("content")))
+            .select(*self._file_columns(), F.posexplode(contents).alias("start", "content"))
+            .withColumn("skipped_lines", F.col("start") * piece_lines)
+        )
+        return FlatFiles(pieces.repartition(shuffle_tasks(spark), "file_path", "start"))
+
     def headers(self) -> DataFrame:
         """One row per file; ``header`` is null if it has none."""
-        return self.pieces.where(F.col("start") == 0).drop(*_OF_A_PIECE)
+        return self.pieces.where(F.col("start") == 0).select(*self._file_columns())
 
     def lines(self) -> DataFrame:
         """One row per filled ``line`` after a header. ``line_no`` counts all lines of the file from 1."""
         place = F.col("position") + 1
         line_no = (place + F.col("skipped_lines")).cast("int").alias("line_no")
         return (
-            self.pieces.withColumn("lines", lines_of(F.col("content")))
-            .withColumn("header_place", F.array_position("lines", F.col("header")))
+            self._with_lines(F.col("content"))
             .select("*", F.posexplode_outer("lines").alias("position", "line"))
             .where(~place.eqNullSafe(F.col("header_place")) & F.col("line").rlike(r"[^ \t]"))
-            .select(*self.pieces.drop(*_OF_A_PIECE).columns, line_no, "line")
+            .select(*self._file_columns(), line_no, "line")
         )
 
     def records_by_name(self, names: Sequence[str]) -> DataFrame:
@@ -105,6 +129,14 @@ class FlatFiles:
         """The lines with their leading fields under these names, as far as the header is wide."""
         return self._records({name: F.when(field_count("header") > no, no) for no, name in enumerate(names)})
 
+    def _file_columns(self) -> list[str]:
+        return self.pieces.drop("start", "skipped_lines", "content").columns
+
+    def _with_lines(self, content: Column) -> DataFrame:
+        """The pieces with the ``lines`` of this content, and the ``header_place`` among them, counted from 1."""
+        split = self.pieces.withColumn("lines", lines_of(content))
+        return split.withColumn("header_place", F.array_position("lines", F.col("header")).cast("int"))
+
     def _records(self, positions: Mapping[str, Column]) -> DataFrame:
         """Pick fields by per-file positions from 0. Fields that are absent or empty are null."""
         lines = self.with_columns(layout=F.array(*positions.values()).cast("array<int>")).lines()

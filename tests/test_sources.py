@@ -39,6 +39,7 @@ def test_flat_files_read_the_same_whole_and_in_pieces(spark, tmp_path, whole_fil
     area = LandingArea(spark, f"{tmp_path}/land ing[1]").restore(frame(spark, FILES, files.items()))
     expected = in_order(row for file in files.items() for row in parsed_by_hand(*file))
     assert rows_of(bronze.data_rows(area.flat_files(DATA, numbered=True), "line_no")) == expected
+    assert rows_of(bronze.data_rows(FlatFiles.of(frame(spark, FILES, files.items())).spread(), "line_no")) == expected
     assert rows_of(bronze.data_rows(area.flat_files(*KINDS))) == in_order((path, *rest) for path, _, *rest in expected)
     assert rows_of(area.flat_files(*KINDS).headers(), "file_path") == list(zip(files))
 
