@@ -73,21 +73,11 @@ class Settings:
         """Whether a file with an unknown header ends the bronze load with an error."""
         return self._get("strictSchemaGate", "false").lower() == "true"
 
-    @property
-    def user_agent(self) -> str:
-        """How requests introduce themselves. Publishers often refuse those that name no contact."""
-        return self._get("userAgent", "quarterhouse")
-
     @property
     def request_pause_seconds(self) -> float:
         """The time that one site is given, on average, between two requests."""
         return float(self._get("requestPauseSeconds", 0.5))
 
-    @property
-    def connections_per_site(self) -> int:
-        """The number of requests that may be under way to one site at the same time."""
-        return int(self._get("connectionsPerSite", 4))
-
     @property
     def broadcast_bytes(self) -> int:
         """The largest measured size at which a lookup is broadcast."""

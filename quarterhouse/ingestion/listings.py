@@ -46,10 +46,9 @@ def file_names(listings: DataFrame) -> DataFrame:
 
 
 def listed_paths(listings: DataFrame) -> DataFrame:
-    """One row per usable listing and name, with the file's ``url`` and the ``file_path`` at which it would land."""
-    names = listings.where(is_usable()).select("folder", "url", *VISIT_ORDER, F.explode(listed_names()).alias("name"))
-    file_path = F.concat_ws("/", "folder", "name").alias("file_path")
-    return names.select(file_path, sibling_url("url", "name").alias("url"), *VISIT_ORDER)
+    """One row per usable listing and name, with the ``file_path`` at which the file would land."""
+    names = listings.where(is_usable()).select("folder", *VISIT_ORDER, F.explode(listed_names()).alias("name"))
+    return names.select(F.concat_ws("/", "folder", "name").alias("file_path"), *VISIT_ORDER)
 
 
 def newest_listings(listings: DataFrame) -> DataFrame:

@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterhouse.functions.http import answered, declared_size, is_garbled_length, is_html_page
+from quarterhouse.functions.http import PASSING_ERRORS, answered, declared_size, is_garbled_length, is_html_page
 from quarterhouse.functions.periods import seconds_between
 from quarterhouse.functions.text import byte_size
 from quarterhouse.ingestion.changes import RESPONSE_ORDER, FileRule
 from quarterhouse.operators.columns import tagged_union
 from quarterhouse.operators.timeline import Timeline, nearest, neighbour
-from quarterhouse.sources.web_tasks import PASSING_ERRORS
 
 _FIT = "OK"
 

@@ -46,14 +46,6 @@ def sync_directories(
     return SyncResult(area, items, files, _directory_failures(pages, items))
 
 
-def account_for_downloads(pages: DataFrame, responses: DataFrame, landed: DataFrame, area: LandingArea) -> SyncResult:
-    """Like :func:`sync_directories`, for responses that have already written their bodies into the area."""
-    items = _stored_and_logged(decide_by_size(pages, responses, landed), area)
-    present, downloaded = area.manifest(), items.where(F.col("status") == DOWNLOADED)
-    files = _merged_manifest(*[present.join(paths, "file_path", "left_semi") for paths in (landed, downloaded)])
-    return SyncResult(area, items, files, _directory_failures(pages, items))
-
-
 def sync_population(responses: DataFrame, landed: DataFrame, area: LandingArea) -> SyncResult:
     """Land the answers whose content differs from the document stored at that moment."""
     items, files = _carry_out(changes.decide_on_answers(responses, landed), responses, landed, area)

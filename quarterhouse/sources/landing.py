@@ -19,7 +19,6 @@ from quarterhouse.sinks.storage import Folder, without_wildcards
 from quarterhouse.sources import landing_tasks
 from quarterhouse.sources.flat_files import FlatFiles, in_one_piece, is_of_kind
 from quarterhouse.sources.inputs import file_stream_options
-from quarterhouse.sources.web_tasks import BodyHandler
 
 cloudpickle.register_pickle_by_value(landing_tasks)
 
@@ -60,10 +59,6 @@ class LandingArea:
         """
         return self._write(self._spread(files.select("file_path", "content")), overwrite=True)
 
-    def download_handler(self) -> BodyHandler:
-        """Lets a request stream its body into the area, so that a file of any size never becomes a row."""
-        return partial(landing_tasks.write_download, self._root.uri)
-
     def restore(self, snapshot: DataFrame, content: str = "content") -> "LandingArea":
         """Write the files of a snapshot table that the area lacks. Files already there stay as they are."""
         files = snapshot.select("file_path", F.col(content).alias("content"))

@@ -8,7 +8,6 @@ with the task.
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from http.client import HTTPResponse
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
@@ -22,7 +21,6 @@ _UNSAFE = re.compile(r"\A[._]|\.(?=_COPYING_\Z)|[~:/\\\x00-\x1f\x7f]")
 _FILLED = re.compile(rb"[^ \t\r\n]")
 _LINE_END = re.compile(rb"\n|\r(?=[^\n])")
 _SEARCH_BYTES = 2**16
-_DOWNLOAD_BYTES = 2**22
 
 
 def stored_name(segment: str) -> str:
@@ -43,27 +41,6 @@ def write_files(root_uri: str, overwrite: bool, batches: Iterator[pa.RecordBatch
                 yield pa.record_batch({"file_path": [file_path], "error": [str(error)]})
 
 
-def write_download(root_uri: str, row: dict, answer: HTTPResponse) -> bytes:
-    """Stream an answer's body to the row's ``file_path``, unless it declares the row's ``known_size``.
-
-    A body that ends before its declared size raises an error and replaces nothing. Returns no content.
-    """
-    declared = int(answer.headers.get("Content-Length", -1))
-
-    def chunks() -> Iterator[bytes]:
-        received = 0
-        while chunk := answer.read(_DOWNLOAD_BYTES):
-            received += len(chunk)
-            yield chunk
-        if received < declared:
-            raise OSError(f"The transfer ended after {received} of {declared} bytes.")
-
-    if declared != row["known_size"]:
-        file_system, root = _open_root(root_uri)
-        _write_whole(file_system, _place(file_system, root, row["file_path"]), chunks())
-    return b""
-
-
 def read_pieces(root_uri: str, pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add ``content`` to rows of ``stored_path``, ``start`` and ``stop``: the file's header and the piece's lines."""
     for piece, head, lines in _cut(root_uri, pieces):
