@@ -11,6 +11,7 @@ from quarterhouse.operators.graphs import breadth_first
 from quarterhouse.operators.ranking import latest
 from quarterhouse.operators.skew import lookup_join
 from quarterhouse.operators.timeline import Timeline, neighbour
+from quarterhouse.session import checkpointed
 
 # The names and the link text by which a directory page points upwards instead of at a file.
 NAVIGATION_NAMES = ("pub", "time.series", "pr")
@@ -85,15 +86,16 @@ def unlisted_files(landed: DataFrame, listings: DataFrame) -> DataFrame:
 
 def crawl_depths(listings: DataFrame) -> DataFrame:
     """How many links each logged page is from its site's root, and which page leads to it."""
-    visits, site = listings.where(is_usable()), site_of("url").alias("site")
+    visits = listings.where(is_usable())
     hrefs = F.array_distinct(F.transform(links("html").href, decode_entities))
     folder_hrefs = F.filter(hrefs, lambda href: href.startswith("/") & href.endswith("/"))
     followed = (
         latest(visits, ["url"], VISIT_ORDER)
-        .select(site, F.col("url").alias("source"), F.explode(folder_hrefs).alias("href"))
-        .select("site", "source", F.concat("site", "href").alias("target"))
+        .select(F.col("url").alias("source"), F.explode(folder_hrefs).alias("href"))
+        .select("source", F.concat(site_of("source"), "href").alias("target"))
     )
-    urls = visits.select("url").distinct()
-    roots = urls.where(F.col("url").endswith(SITE_ROOT)).select(site, F.col("url").alias("target"))
-    reached = breadth_first(followed.unionByName(roots, allowMissingColumns=True), "site")
-    return urls.join(reached.toDF("url", "depth", "reached_from"), "url", "left")
+    pages = checkpointed(visits.select(F.col("url").alias("target")).distinct())
+    between_pages = lookup_join(followed, pages, ["target"], "left_semi")
+    roots = pages.where(F.col("target").endswith(SITE_ROOT))
+    reached = breadth_first(between_pages.unionByName(roots, allowMissingColumns=True))
+    return pages.toDF("url").join(reached.toDF("url", "depth", "reached_from"), "url", "left")

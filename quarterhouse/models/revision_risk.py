@@ -1,11 +1,13 @@
 """The probability that a first estimate will be revised, from a logistic regression.
 
 All features are categories known when a quarter is first published. The model is therefore fitted on their
-distinct combinations, weighted by count, instead of the quarters themselves.
+distinct combinations, weighted by count, instead of the quarters themselves. Every category is hashed to a weight,
+however many there are; one that training never met leaves the risk as it is.
 """
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,6 @@ SERIES_FEATURES = ("measure_code", "duration_code", "seasonal")
 FEATURES = ("footnote_codes", "period", *SERIES_FEATURES)
 UNINFORMED_RISK = 0.5
 
-# Only the commonest categories get a weight of their own. Rarer and unseen ones leave the risk as it is.
-_WEIGHTED_CATEGORIES = 256
 _PENALTY = 0.01
 
 
@@ -35,16 +35,9 @@ def risks(raw: DataFrame, raw_series: DataFrame, training_years: tuple[int, int]
 
 
 def _scored(quarters: DataFrame, training: DataFrame) -> DataFrame:
-    own_categories = [F.concat(F.lit(f"{name}="), name) for name in FEATURES]
-    label = F.col("revised").cast("double").alias("label")
-    cells = checkpointed(training.groupBy(F.array(*own_categories).alias("categories"), label).count())
-    common = cells.select(F.explode("categories").alias("category")).groupBy("category").count()
-    known = [row.category for row in common.orderBy(F.desc("count"), "category").take(_WEIGHTED_CATEGORIES)]
-    if not known:
+    cells = checkpointed(training.groupBy(*FEATURES, F.col("revised").cast("double").alias("label")).count())
+    if cells.isEmpty():
         return quarters.withColumn("risk", F.lit(UNINFORMED_RISK))
-    one_hot = F.transform(F.lit(known), lambda category: F.array_contains("categories", category).cast("double"))
-    regression = LogisticRegression(weightCol="count", regParam=_PENALTY, tol=1e-4)
-    model = regression.fit(cells.withColumn("features", array_to_vector(one_hot)))
-    weights = F.map_from_arrays(F.lit(known), F.lit(model.coefficients.toArray().tolist()))
-    log_odds = model.intercept + sum(F.zeroifnull(F.try_element_at(weights, category)) for category in own_categories)
-    return quarters.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
+    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features")
+    model = LogisticRegression(weightCol="count", regParam=_PENALTY, tol=1e-4).fit(hasher.transform(cells))
+    return model.transform(hasher.transform(quarters)).withColumn("risk", vector_to_array(F.col("probability"))[1])

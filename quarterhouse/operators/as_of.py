@@ -8,25 +8,14 @@ from quarterhouse.operators.timeline import Timeline, nearest
 from quarterhouse.session import checkpointed
 
 
-def as_of_join(rows: DataFrame, lookup: DataFrame, on: str, name: str, inline_rows: int = 64) -> DataFrame:
+def as_of_join(rows: DataFrame, lookup: DataFrame, on: str, name: str) -> DataFrame:
     """Add the struct ``name``: the ``lookup`` row with the greatest ``on`` up to the row's own, or null.
 
-    The lookup holds numbers or texts and is unique in ``on``, which is never null. If it has at most
-    ``inline_rows`` rows, it becomes one CASE expression and needs no join. A longer one is matched with the
-    distinct values of ``on`` only, so a value that most rows share costs no more than any other.
+    The lookup is unique in ``on``, which is never null. It is matched with the distinct values of ``on`` only, so a
+    value that most rows share costs no more than any other.
     """
     matched = lookup.select(on, F.struct(*lookup.columns).alias(name))
-    newest = lookup.orderBy(F.desc(on)).take(inline_rows + 1)
-    if len(newest) > inline_rows:
-        return _join_in_order(rows, matched, on, name)
-    choice = F.when(F.lit(False), None)
-    for candidate in newest:
-        choice = choice.when(F.col(on) >= candidate[on], F.struct(*map(F.lit, candidate)))
-    return rows.withColumn(name, choice.cast(matched.schema[name].dataType))
-
-
-def _join_in_order(rows: DataFrame, matched: DataFrame, on: str, name: str) -> DataFrame:
     points = checkpointed(rows.select(on).distinct().join(matched, on, "full").withColumn("axis", F.lit(0)))
     filled = Timeline.of(points, ["axis"], [on]).scan(earlier=nearest(F.col(name))).rows()
-    last_known = filled.select(on, F.coalesce(name, "earlier").alias(name))
+    last_known = checkpointed(filled.select(on, F.coalesce(name, "earlier").alias(name)))
     return lookup_join(rows, last_known, [on]).select(*rows.columns, name)

@@ -4,13 +4,9 @@ Links are rows of ``source`` and ``target``. Each pass is checkpointed to shared
 short and lets the job outlive its executors.
 """
 
-from collections import defaultdict
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterhouse.config import Settings
 from quarterhouse.operators.columns import union_all
 from quarterhouse.operators.skew import lookup_join
 from quarterhouse.session import checkpointed, checkpointed_with_count
@@ -68,51 +64,29 @@ def chain_ends(links: DataFrame) -> DataFrame:
     return chains.withColumns({name: F.when(~is_open, F.col(name)) for name in ("end", "hops")})
 
 
-def breadth_first(links: DataFrame, component: str) -> DataFrame:
+def breadth_first(links: DataFrame) -> DataFrame:
     """The fewest links from any root to each reachable node, as ``node``, ``depth`` and ``parent``.
 
-    Nodes are strings. A link with a null ``source`` makes its target a root, and no path leaves its
-    ``component``. The parent is the least node one level nearer. Components are counted first: each one
-    of few links is searched by a single task, and the large ones level by level across the cluster.
+    A link with a null ``source`` makes its target a root. The parent is the least node one level nearer. All roots
+    advance together, one level per pass. Every few levels the links into the nodes found so far are dropped, so
+    later passes read fewer links and need to remember only the latest levels.
     """
-    links = checkpointed(links.select(component, "source", "target"))
-    limit = Settings(links.sparkSession).hot_key_rows
-    large = checkpointed(links.groupBy(component).count().where(F.col("count") > limit).select(component))
-    if large.isEmpty():
-        return _search_in_tasks(links, component)
-    in_tasks = _search_in_tasks(lookup_join(links, large, [component], "left_anti"), component)
-    return in_tasks.unionByName(_search_by_level(lookup_join(links, large, [component], "left_semi")))
-
-
-def _search_in_tasks(links: DataFrame, component: str) -> DataFrame:
-    def search(group: pd.DataFrame) -> pd.DataFrame:
-        targets = defaultdict(list)
-        for source, target in zip(group["source"], group["target"]):
-            targets[source].append(target)
-        found = {root: (root, 0, None) for root in group["target"][group["source"].isna()]}
-        level = sorted(found)
-        while level:
-            reached = {target: source for source in reversed(level) for target in targets[source]}
-            level = sorted(node for node in reached if node not in found)
-            found.update({node: (node, found[reached[node]][1] + 1, reached[node]) for node in level})
-        return pd.DataFrame(list(found.values()), columns=["node", "depth", "parent"])
-
-    return links.groupBy(component).applyInPandas(search, "node string, depth int, parent string")
-
-
-def _search_by_level(links: DataFrame) -> DataFrame:
+
     def level_of(arrivals: DataFrame, depth: int) -> DataFrame:
         nodes = arrivals.groupBy(F.col("target").alias("node"))
         return nodes.agg(F.lit(depth).alias("depth"), F.min("source").alias("parent"))
 
-    depth = 0
-    level = checkpointed(level_of(links.where(F.col("source").isNull()), depth))
-    found = [level]
-    while not level.isEmpty():
+    links, depth = checkpointed(links.select("source", "target")), 0
+    frontier, size = checkpointed_with_count(level_of(links.where(F.col("source").isNull()), depth), F.lit(True))
+    settled, recent = [], [frontier]
+    while size:
         depth += 1
-        arrivals = lookup_join(links, level.select(F.col("node").alias("source")), ["source"], "left_semi")
-        level = checkpointed(level_of(arrivals, depth).join(union_all(found), "node", "left_anti"))
-        found.append(level)
-        if len(found) == _LEVELS_PER_MERGE:
-            found = [checkpointed(union_all(found).hint("rebalance"))]
-    return union_all(found)
+        arrivals = lookup_join(links, frontier.select(F.col("node").alias("source")), ["source"], "left_semi")
+        unvisited = level_of(arrivals, depth).join(union_all(recent), "node", "left_anti")
+        frontier, size = checkpointed_with_count(unvisited, F.lit(True))
+        if len(recent) == _LEVELS_PER_MERGE:
+            settled.append(checkpointed(union_all(recent).hint("rebalance")))
+            visited = settled[-1].select(F.col("node").alias("target"))
+            links, recent = checkpointed(lookup_join(links, visited, ["target"], "left_anti")), []
+        recent.append(frontier)
+    return union_all([*settled, *recent])
