@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarterhouse.analytics import dimensions, fits, population, quarterly, totals
 from quarterhouse.config import Settings
 from quarterhouse.layers import current, silver
-from quarterhouse.session import checkpointed
+from quarterhouse.session import checkpointed, parses_documents
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
 from quarterhouse.sources.inputs import read_for_parsing, read_table, read_tables
 
@@ -112,6 +112,7 @@ def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarterly.seasonally_adjusted(current.of_series_with(current.years(raw), series, "seasonal", UNADJUSTED))
 
 
+@parses_documents
 def population_stats_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean and the standard deviation of population from 2013 to 2018 for every nation.
 
@@ -120,6 +121,7 @@ def population_stats_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
     return population.stats_by_nation(_population(spark, data_dir))
 
 
+@parses_documents
 def population_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete each nation's yearly population across gaps of up to three years and derive its growth.
 
@@ -128,6 +130,7 @@ def population_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return population.with_gaps_filled(_population(spark, data_dir))
 
 
+@parses_documents
 def all_series_q1_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set every series' current first quarters against the last known national population.
 
@@ -136,6 +139,7 @@ def all_series_q1_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return population.with_last_known_population(*_first_quarters_and_national_counts(spark, data_dir))
 
 
+@parses_documents
 def series_population_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each series' current first quarters against the national population of the same years.
 

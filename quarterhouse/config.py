@@ -93,11 +93,6 @@ class Settings:
         """The size above which a landed flat file is read by several tasks, in pieces of this size."""
         return max(1, int(self._get("wholeFileBytes", 4 * MEBIBYTE)))
 
-    @property
-    def whole_document_bytes(self) -> int:
-        """The size above which a JSON document is parsed record by record instead of into one value."""
-        return int(self._get("wholeDocumentBytes", 4 * MEBIBYTE))
-
     @property
     def batch_bytes(self) -> int:
         """The amount of input that a stream takes per micro-batch."""

@@ -12,6 +12,7 @@ from quarterhouse.history.backfill import ObservationsByYear
 from quarterhouse.history.batches import landed_between, next_batches
 from quarterhouse.history.stores import BestYears, CurrentObservations, SeriesHistory
 from quarterhouse.layers import silver
+from quarterhouse.session import parses_documents
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
 from quarterhouse.sources.inputs import read_for_parsing, read_table, read_tables
 
@@ -93,12 +94,14 @@ def outdated_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.outdated_on_arrival(read_table(spark, data_dir, "raw_observations"))
 
 
+@parses_documents
 def population_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every count that the population source has given for a nation's year, with the span in which it held."""
     history = population.count_versions(read_for_parsing(spark, data_dir, "population_responses"))
     return Warehouse(spark).replace(POPULATION_HISTORY, history)
 
 
+@parses_documents
 def population_download_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the population downloads that change records from those that change only the layout or lose them all.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterhouse.config import Settings
 from quarterhouse.layers import bronze, gold, gold_statements, silver, tables
 from quarterhouse.operators.columns import tagged_union
+from quarterhouse.session import parses_documents
 from quarterhouse.sinks.warehouse import Warehouse
 from quarterhouse.sources.flat_files import DATA, MEASURE, SECTOR, SERIES, FlatFiles, is_of_kind
 from quarterhouse.sources.inputs import read_for_parsing, read_table
@@ -44,6 +45,7 @@ def bronze_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("file_path", "lookup_kind", "code", "label")
 
 
+@parses_documents
 def bronze_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the data array of every landed population document into bronze.
 
@@ -90,6 +92,7 @@ def silver_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged_union("lookup_kind", sector=sectors, measure=measures)
 
 
+@parses_documents
 def silver_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim and type the population records, dropping those without a year or a count.
 
@@ -98,6 +101,7 @@ def silver_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark).replace(tables.SILVER_POPULATION, _population(spark, data_dir))
 
 
+@parses_documents
 def gold_population_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean and the standard deviation of population over the years 2013 to 2018.
 
@@ -106,6 +110,7 @@ def gold_population_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark).replace(tables.GOLD_POPULATION_STATS, gold.population_stats(_population(spark, data_dir)))
 
 
+@parses_documents
 def gold_population_stats_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the population statistics with SQL."""
     rows = gold_statements.population_stats(_population(spark, data_dir))
@@ -128,6 +133,7 @@ def gold_best_year_per_series_sql(spark: SparkSession, data_dir: str) -> DataFra
     return Warehouse(spark).replace(tables.GOLD_BEST_YEAR_SQL, rows)
 
 
+@parses_documents
 def gold_target_q1_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the headline series' first-quarter values beside that year's national population.
 
@@ -139,6 +145,7 @@ def gold_target_q1_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark).replace(tables.GOLD_TARGET_Q1, rows)
 
 
+@parses_documents
 def gold_target_q1_population_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the headline series' first quarters with national population with SQL."""
     headline, document = Settings(spark).headline_series, Settings(spark).national_document

@@ -7,6 +7,7 @@ from quarterhouse.ingestion import sync
 from quarterhouse.layers import tables
 from quarterhouse.plans import from_landed_files, from_one_publication, from_raw_tables
 from quarterhouse.plans.from_changed_folders import FolderBestYears
+from quarterhouse.session import parses_documents
 from quarterhouse.sinks.warehouse import Warehouse
 from quarterhouse.sources.inputs import read_table
 from quarterhouse.sources.landing import DIRECTORY, POPULATION, LandingArea
@@ -21,6 +22,7 @@ DRILL_STOPS_AFTER = (
 )
 
 
+@parses_documents
 def sync_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync both sources, then rebuild bronze, silver and gold from the landed files of every folder.
 
@@ -46,6 +48,7 @@ def sync_and_refresh_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.update()
 
 
+@parses_documents
 def full_refresh(spark: SparkSession, data_dir: str, resume: bool = False) -> DataFrame:
     """Rebuild all sixteen tables from the raw inputs and report how many rows each holds.
 
@@ -54,6 +57,7 @@ def full_refresh(spark: SparkSession, data_dir: str, resume: bool = False) -> Da
     return from_raw_tables.refresh_of(Warehouse(spark), data_dir).run(resume).report().drop("attempt")
 
 
+@parses_documents
 def publication_refresh(spark: SparkSession, data_dir: str, folder: str = "pr", resume: bool = False) -> DataFrame:
     """Rebuild the sixteen tables from the files of one publication, keeping whatever columns they have.
 
@@ -63,6 +67,7 @@ def publication_refresh(spark: SparkSession, data_dir: str, folder: str = "pr",
     return from_one_publication.refresh_of(Warehouse(spark), data_dir, folder).run(resume).report().drop("attempt")
 
 
+@parses_documents
 def refresh_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a recovery: stop a refresh inside silver, start it again, and report who built each table.
 

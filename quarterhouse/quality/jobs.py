@@ -10,7 +10,7 @@ from quarterhouse.layers import bronze, current, silver, tables
 from quarterhouse.operators.columns import tagged_union, union_all
 from quarterhouse.plans import from_raw_tables
 from quarterhouse.quality import audits, file_schemas, gold_checks, payloads, profiles, repairs, rules
-from quarterhouse.session import checkpointed
+from quarterhouse.session import checkpointed, parses_documents
 from quarterhouse.sinks.alerts import raise_alerts
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
 from quarterhouse.sources.flat_files import DATA, FlatFiles
@@ -52,6 +52,7 @@ def observation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark).replace(REPAIRED_OBSERVATIONS, mended)
 
 
+@parses_documents
 def population_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the population records that silver drops, each with its place in its document and the reasons."""
     place = "file_path", "record_no"
@@ -75,6 +76,7 @@ def soft_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+@parses_documents
 def hard_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each hard rule's failure rate, alert above 1 percent, and add the run to the audit table.
 
@@ -167,6 +169,7 @@ def bronze_schema_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return rest.headers().select("file_path", "file_kind", "matched_version", "verdict", "missing_required")
 
 
+@parses_documents
 def payload_contract_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on the population answers that are as the API promises, quarantine the rest, and list all.
 
@@ -180,6 +183,7 @@ def payload_contract_validation(spark: SparkSession, data_dir: str) -> DataFrame
     return stored.select("response_id", "file_path", "verdict", "record_count", "bad_records")
 
 
+@parses_documents
 def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the record keys that the population source has added or stopped sending.
 
@@ -189,6 +193,7 @@ def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.key_drift(responses, read_table(spark, data_dir, "expected_columns"))
 
 
+@parses_documents
 def population_page_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the landed pages of each paginated answer cover all the records that it declares.
 
@@ -198,6 +203,7 @@ def population_page_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.page_coverage(read_for_parsing(spark, data_dir, "population_documents"))
 
 
+@parses_documents
 def key_uniqueness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count repeated keys in each silver table, since they inflate totals and multiply rows in gold.
 
@@ -265,6 +271,7 @@ def best_year_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold_checks.distorted_best_years(read_table(spark, data_dir, "raw_observations"))
 
 
+@parses_documents
 def gold_form_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each gold table in its DataFrame form and its SQL form, and count where the two differ."""
     stored = from_raw_tables.refresh_of(Warehouse(spark), data_dir).run().tables

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,7 +14,11 @@ from pyspark.sql import functions as F
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
+# Without this, Spark refuses a whole JSON document in which one object repeats a key. It has no per-call option for it.
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 _DEFAULTS = {
+    _REPEATED_KEYS: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.ui.enabled": "false",
@@ -77,6 +82,23 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+def parses_documents(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a job read JSON with repeated keys in any session, and leave that session as it was.
+
+    One from :func:`create_session` needs nothing. In another, the option holds while the job runs, and the result is
+    stored before it ends.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
+        if spark.conf.get(_REPEATED_KEYS) == "true":
+            return job(spark, *arguments, **options)
+        with overridden(spark, {_REPEATED_KEYS: "true"}):
+            return checkpointed(job(spark, *arguments, **options))
+
+    return run
+
+
 def side_by_side(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Submit independent Spark actions together, so that small ones do not queue behind large ones.
 

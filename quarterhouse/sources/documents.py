@@ -1,18 +1,16 @@
 """Population documents: JSON objects with a ``page`` object and a ``data`` array of records.
 
-Documents are parsed into variants, which keep each value's JSON type. One odd field therefore never
-spoils its record, nor one odd record its document, as it would under a fixed or inferred schema.
+Each record is parsed into a variant of its own, which keeps every value's JSON type. One odd field therefore never
+spoils its record, nor one odd record its document, and a document may be larger than any one variant.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterhouse.config import Settings
-
 # The keys of a population record.
 RECORD_TYPE = "struct<`Nation ID`: variant, Nation: variant, Year: variant, Population: variant>"
 
-_BY_RECORD = "array<struct<page: variant, data: array<variant>, hash: variant>>"
+_FRAME = "array<struct<page: variant, data: array<variant>, hash: variant>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -20,22 +18,12 @@ def with_document(rows: DataFrame, element_type: str = RECORD_TYPE) -> DataFrame
     """Add ``is_document``, whether ``body`` is exactly one JSON object, and that object's ``page`` and ``data``.
 
     ``data`` is null unless it is an array, and its elements are null unless they have the shape asked for.
-    Switches the session to keeping the last value of a key that an object repeats. Spark would otherwise
-    refuse the whole document, and has no per-call option for it.
+    An object may repeat a key only in a session that allows it; see :func:`~quarterhouse.session.parses_documents`.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # A variant has a greatest size, so a large document becomes one variant per record, which is slower.
-    is_large = F.octet_length("body") > Settings(rows.sparkSession).whole_document_bytes
-    parsed = rows.withColumns(
-        {
-            "whole": F.when(~is_large, F.try_parse_json(_framed_body())),
-            "by_record": F.when(is_large, F.from_json(_framed_body(), _BY_RECORD, _STRICT_JSON)),
-        }
-    )
+    parsed = rows.withColumn("framed", F.from_json(_framed_body(), _FRAME, _STRICT_JSON))
 
     def part(position: int, key: str, data_type: str) -> Column:
-        of_large = F.get("by_record", position)[key].try_cast(data_type)
-        return F.coalesce(F.try_variant_get("whole", f"$[{position}].{key}", data_type), of_large)
+        return F.get("framed", position)[key].try_cast(data_type)
 
     is_document = part(1, "hash", "bigint").eqNullSafe(F.xxhash64("body"))
     return parsed.select(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterhouse.config import Settings
 from quarterhouse.layers import silver
+from quarterhouse.session import parses_documents
 from quarterhouse.sources.flat_files import DATA, is_of_kind
 from quarterhouse.sources.inputs import read_table, read_tables, stream_table
 from quarterhouse.sources.landing import DIRECTORY, LandingArea
@@ -91,6 +92,7 @@ def stream_listing_response_match(spark: SparkSession, data_dir: str) -> DataFra
     return requests.listing_matches(listings, stream_table(spark, data_dir, "file_responses"), folder)
 
 
+@parses_documents
 def stream_population_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge arriving pages of population answers into one current count per nation and year.
 

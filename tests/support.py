@@ -11,13 +11,14 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterhouse import definitions
 from quarterhouse.config import PREFIX
 
 # Limits so low that a few rows take the ways meant for hot keys, large lookups and large files.
-AS_IF_HUGE = {"hotKeyRows": 2, "broadcastBytes": 0, "wholeFileBytes": 60, "wholeDocumentBytes": 10}
+AS_IF_HUGE = {"hotKeyRows": 2, "broadcastBytes": 0, "wholeFileBytes": 60}
 
 
 def configure(spark: SparkSession, **settings: object) -> SparkSession:
@@ -42,6 +43,8 @@ def plan_of(rows: DataFrame) -> str:
 
 def supplied(scale: str) -> str:
     """The folder of the supplied tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -20,6 +20,7 @@ UNUSUAL_SESSION = {
     "spark.sql.ansi.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "3",
+    "spark.sql.variant.allowDuplicateKeys": "false",
 }
 
 

@@ -40,7 +40,7 @@ def test_the_headline_series_and_the_national_document_are_picked_by_the_scan(sp
 
 def test_a_document_is_parsed_once(spark, odd_dir):
     plan = plan_of(silver.population_of_documents(read_table(spark, odd_dir, "population_documents")))
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json") == 1
 
 
 def test_download_decisions_shuffle_no_file_contents(spark, odd_dir):
