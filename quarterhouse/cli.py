@@ -9,7 +9,10 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
+from quarterhouse.config import Settings
 from quarterhouse.session import create_session
+from quarterhouse.sinks.storage import Folder
+from quarterhouse.sinks.tables import superseded_folders
 from quarterhouse.sinks.warehouse import Warehouse
 
 Job = Callable[..., DataFrame]
@@ -67,7 +70,14 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _superseded(options: argparse.Namespace) -> None:
-    for folder in Warehouse(create_session(dict(options.conf))).superseded_folders():
+    spark = create_session(dict(options.conf))
+    settings, folders = Settings(spark), Warehouse(spark).superseded_folders()
+    for root in settings.lasting_roots:
+        for name in sorted(Folder(spark, root).subfolders()):
+            folders += superseded_folders(spark, f"{root}/{name}")
+    if options.runs:
+        folders += [f"{settings.runs_root}/{name}" for name in sorted(Folder(spark, settings.runs_root).subfolders())]
+    for folder in folders:
         print(folder)
 
 
@@ -111,5 +121,6 @@ def _parser() -> argparse.ArgumentParser:
 
     superseded = commands.add_parser("superseded", help="name the folders of table contents that have been replaced")
     superseded.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **repeatable)
+    superseded.add_argument("--runs", action="store_true", help="also the own folders of all runs, running ones too")
     superseded.set_defaults(command=_superseded)
     return parser

@@ -29,10 +29,20 @@ class Settings:
     def _home(self) -> str:
         return f"{shared_folder(self._spark)}/quarterhouse"
 
+    @property
+    def runs_root(self) -> str:
+        """Where every run that needs one gets a folder of its own."""
+        return f"{self._home}/runs"
+
+    @property
+    def lasting_roots(self) -> list[str]:
+        """The state root and the landing root, as far as they are set."""
+        return [root for root in (self._get("stateRoot"), self._get("landingRoot")) if root]
+
     @cached_property
     def run_folder(self) -> str:
         """A folder on shared storage that no other run uses."""
-        return f"{self._home}/runs/{uuid.uuid4().hex}"
+        return f"{self.runs_root}/{uuid.uuid4().hex}"
 
     @property
     def catalog(self) -> str:

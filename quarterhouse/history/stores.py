@@ -21,7 +21,8 @@ class CurrentObservations:
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, f"{folder}/current_observations", self.SCHEMA, OBSERVATION_KEY)
+        # A delivery holds many series but few years, so the files are sorted by year first.
+        self.table = KeyedTable(spark, f"{folder}/current_observations", self.SCHEMA, ["year", "series_id", "period"])
 
     def merge(self, raw: DataFrame, batch: str = "") -> None:
         """Insert the new observations of a raw batch and update those that it supersedes."""

@@ -3,14 +3,19 @@
 Every write goes to a new subfolder and counts from the moment Spark puts its ``_SUCCESS`` marker there.
 A write that stops halfway is never read, the table before it stays readable, and nothing is deleted.
 A write may carry a label, such as a batch number; repeating a labelled append or upsert does nothing.
+
+A table may keep each file sorted. Reading some of its keys then pushes their ranges into the scan, so that Parquet
+skips the row groups and pages that hold none of them.
 """
 
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_, or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -24,6 +29,7 @@ _LABEL = r"[\w.]*"
 _FOLDER_NAME = re.compile(rf"(\d+)-({_FULL}|{_PART})-({_LABEL})-\w+")
 _WRITE_NO = "_write_no"
 _PARTS_BEFORE_COMPACTION = 8
+_MOST_PUSHED_RANGES = 64
 
 
 class Write(NamedTuple):
@@ -38,9 +44,10 @@ class Write(NamedTuple):
 class Table:
     """A table whose rows are replaced as a whole or appended to."""
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, location: str, schema: StructType | str, sorted_by: Sequence[str] = ()):
         self.spark = spark
         self.location = location
+        self.sorted_by = list(sorted_by)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
 
     def writes(self) -> list[Write]:
@@ -60,7 +67,7 @@ class Table:
         """The table's rows, or those that agree with one of the distinct rows ``matching`` in all its columns."""
         writes = self.live_writes(as_of)
         rows = self.rows_of(*writes)
-        return _restricted(rows, matching) if writes and matching is not None else rows
+        return self._restricted(rows, matching) if writes and matching is not None else rows
 
     def touched_by(self, write: Write, *columns: str) -> DataFrame:
         """The table's rows that agree in these columns with any row of a write."""
@@ -73,12 +80,31 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str = "") -> Write:
         """Make these rows the whole table."""
-        return self._write(rows, _FULL, label)
+        return self._write(rows, _FULL, label, self.writes())
 
     def append(self, rows: DataFrame, label: str = "") -> Write:
         """Add the rows, unless a write with the same label has finished before."""
-        earlier = [write for write in self.writes() if label and write.label == label]
-        return earlier[0] if earlier else self._write(rows, _PART, label)
+        writes = self.writes()
+        earlier = [write for write in writes if label and write.label == label]
+        return earlier[0] if earlier else self._write(rows, _PART, label, writes)
+
+    def compact_if_due(self, rows: Callable[[], DataFrame] | None = None) -> None:
+        """Fold the table, or the given ``rows`` of it, into one write once its parts are half as large as the first.
+
+        The cost of rewriting thus stays proportional to the rows added.
+        """
+        writes = self.live_writes()
+        if len(writes) > _PARTS_BEFORE_COMPACTION and 2 * self._size(writes[1:]) >= self._size(writes[:1]):
+            self.replace((rows or self.read)().hint("rebalance"))
+
+    def _restricted(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        matching = checkpointed(matching)
+        if ordered := [name for name in self.sorted_by if name in matching.columns]:
+            rows = rows.where(_within_ranges(matching, ordered))
+        return lookup_join(rows, matching, matching.columns, "left_semi").select(*rows.columns)
+
+    def _size(self, writes: Sequence[Write]) -> int:
+        return sum(Folder(self.spark, write.path).size_bytes() for write in writes)
 
     def _scan(self, writes: Sequence[Write], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[without_wildcards(write.path) for write in writes])
@@ -86,12 +112,13 @@ class Table:
     def _stored_form(self, rows: DataFrame, number: int) -> DataFrame:
         return rows.to(self.schema)
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> Write:
+    def _write(self, rows: DataFrame, kind: str, label: str, earlier: Sequence[Write]) -> Write:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label may hold letters, digits, underscores and dots, not {label!r}.")
-        number = max((write.number for write in self.writes()), default=0) + 1
+        number = max((write.number for write in earlier), default=0) + 1
         path = f"{self.location}/{number:08d}-{kind}-{label}-{uuid.uuid4().hex[:12]}"
-        writer = self._stored_form(rows, number).write
+        stored = self._stored_form(rows, number)
+        writer = (stored.sortWithinPartitions(*self.sorted_by) if self.sorted_by else stored).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         return Write(number, kind, label, path)
 
@@ -99,13 +126,12 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key, where an upsert writes only the rows that it changes.
 
-    Reading takes each key from the last write that holds it. Once the upserts add up to half the size of
-    the first write, they are folded into a new full one, so the cost of rewriting stays proportional to
-    the rows changed. Keys must not be null.
+    Reading takes each key from the last write that holds it, and upserts are folded together from time to time.
+    Keys must not be null. Files are sorted by the key, so put first the column of which a batch has few values.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType | str, key: Sequence[str]):
-        super().__init__(spark, location, schema)
+        super().__init__(spark, location, schema, sorted_by=key)
         self.key = list(key)
 
     def read(self, matching: DataFrame | None = None, as_of: Write | None = None) -> DataFrame:
@@ -118,16 +144,14 @@ class KeyedTable(Table):
             return super().read(matching, as_of)
         numbered = StructType([*self.schema, StructField(_WRITE_NO, LongType())])
         if matching is not None:
-            return self._newest(_restricted(self._scan(writes, numbered), matching))
+            return self._newest(self._restricted(self._scan(writes, numbered), matching))
         upserts = self._scan(writes[1:], numbered)
         return self._newest(upserts).unionByName(self.rows_of(writes[0]).join(upserts, self.key, "left_anti"))
 
     def upsert(self, rows: DataFrame, label: str = "") -> Write:
         """Insert the rows of new keys and replace those of known ones. Keys must be unique in ``rows``."""
         write = self.append(rows, label)
-        first, *parts = self.live_writes()
-        if len(parts) >= _PARTS_BEFORE_COMPACTION and 2 * self._size(parts) >= self._size([first]):
-            self.replace(self.read().hint("rebalance"))
+        self.compact_if_due()
         return write
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str = "") -> Write:
@@ -143,9 +167,6 @@ class KeyedTable(Table):
     def _stored_form(self, rows: DataFrame, number: int) -> DataFrame:
         return super()._stored_form(rows, number).withColumn(_WRITE_NO, F.lit(number).cast("bigint"))
 
-    def _size(self, writes: Sequence[Write]) -> int:
-        return sum(Folder(self.spark, write.path).size_bytes() for write in writes)
-
 
 def finished_writes(spark: SparkSession, location: str) -> list[Write]:
     """The finished writes of the table at a location, oldest first."""
@@ -158,5 +179,21 @@ def superseded(writes: Sequence[Write]) -> Sequence[Write]:
     return writes[: max((position for position, write in enumerate(writes) if write.kind == _FULL), default=0)]
 
 
-def _restricted(rows: DataFrame, matching: DataFrame) -> DataFrame:
-    return lookup_join(rows, matching, matching.columns, "left_semi").select(*rows.columns)
+def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The folders of the earlier contents of all tables that lie directly in a folder."""
+    locations = [f"{folder}/{name}" for name in sorted(Folder(spark, folder).subfolders())]
+    return [write.path for location in locations for write in superseded(finished_writes(spark, location))]
+
+
+def _within_ranges(keys: DataFrame, columns: Sequence[str]) -> Column:
+    """A condition that all the keys meet and that Parquet can test.
+
+    If the first column has few values, each gets its own ranges of the others. A series that is restated for all
+    years then does not widen the years in which nothing else has changed.
+    """
+    extremes = F.struct(*[F.array(F.min(name), F.max(name)).alias(name) for name in columns]).alias("extremes")
+    boxes = keys.groupBy(columns[0]).agg(extremes).take(_MOST_PUSHED_RANGES + 1)
+    if len(boxes) > _MOST_PUSHED_RANGES:
+        boxes = keys.agg(extremes).collect()
+    inside = [reduce(and_, [F.col(name).between(*box.extremes[name]) for name in columns]) for box in boxes]
+    return reduce(or_, inside, F.lit(False))

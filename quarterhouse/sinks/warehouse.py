@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 from quarterhouse.config import Settings
 from quarterhouse.functions.text import quoted
 from quarterhouse.session import checkpointed, side_by_side
-from quarterhouse.sinks.storage import Folder, without_wildcards
-from quarterhouse.sinks.tables import Table, Write, finished_writes, superseded
+from quarterhouse.sinks.storage import without_wildcards
+from quarterhouse.sinks.tables import Table, Write, finished_writes, superseded_folders
 
 _CATALOG_LOCK = threading.Lock()
 
@@ -86,8 +86,7 @@ class Warehouse:
 
     def superseded_folders(self) -> list[str]:
         """The folders of all tables' earlier contents. The library never deletes them; a retention policy may."""
-        locations = [f"{self.location}/{name}" for name in sorted(Folder(self.spark, self.location).subfolders())]
-        return [write.path for location in locations for write in superseded(finished_writes(self.spark, location))]
+        return superseded_folders(self.spark, self.location)
 
     def attach(self, spec: TableSpec, write: Write) -> DataFrame:
         """Publish contents that are already stored, for instance by a session that has ended."""

@@ -38,7 +38,7 @@ def split_by_hard_rules(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFra
 
     def store(rows: DataFrame, batch: str) -> None:
         halves = {clean: kept(rows), quarantine: refused(rows)}
-        side_by_side(spark, {table: partial(table.append, half, batch) for table, half in halves.items()})
+        side_by_side(spark, {table: partial(_append, table, half, batch) for table, half in halves.items()})
 
     catch_up(raw, folder, store)
     return clean.read(), quarantine.read()
@@ -57,15 +57,13 @@ def without_replays(raw: DataFrame, folder: str) -> DataFrame:
     The stored table is the memory, so no state grows beside it. Only its ids within the batch's range are
     read, and copies inside a batch are dropped before the shuffle.
     """
-    lines = Table(raw.sparkSession, f"{folder}/unique_lines", raw.schema)
+    lines = Table(raw.sparkSession, f"{folder}/unique_lines", raw.schema, sorted_by=["line_id"])
 
     def store(rows: DataFrame, batch: str) -> None:
         new = latest(rows, ["line_id"], ["landed_at"])
         if lines.writes():
-            ids = checkpointed(rows.select("line_id").distinct())
-            in_range = F.col("line_id").between(*ids.agg(F.min("line_id"), F.max("line_id")).first())
-            new = new.join(lines.read(matching=ids).where(in_range), "line_id", "left_anti")
-        lines.append(new, batch)
+            new = new.join(lines.read(matching=rows.select("line_id").distinct()), "line_id", "left_anti")
+        _append(lines, new, batch)
 
     catch_up(raw, folder, store)
     return lines.read()
@@ -141,3 +139,8 @@ def sector_activity(raw: DataFrame, raw_series: DataFrame, sectors: DataFrame, f
     )
     catch_up(arrivals, folder, store)
     return table.read()
+
+
+def _append(table: Table, rows: DataFrame, batch: str) -> None:
+    table.append(rows, batch)
+    table.compact_if_due()

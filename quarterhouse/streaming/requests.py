@@ -1,7 +1,5 @@
 """Streams over landing files and request logs. Each keeps its tables and its checkpoint under ``folder``."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +8,17 @@ from quarterhouse.ingestion import changes
 from quarterhouse.ingestion.changes import RESPONSE_ORDER
 from quarterhouse.layers import bronze, silver
 from quarterhouse.operators.skew import lookup_join
+from quarterhouse.session import checkpointed, checkpointed_with_count
 from quarterhouse.sinks.tables import KeyedTable, Table
 from quarterhouse.sources.flat_files import DATA
 from quarterhouse.sources.landing import LandingArea
 from quarterhouse.streaming.runner import catch_up
 
+_PATH_STATE = (
+    "file_path string, skipped bigint, downloaded bigint, failed bigint, size_bytes bigint, md5 string, "
+    "newest struct<fetched_at timestamp_ntz, response_id bigint>"
+)
+
 
 def load_data_files(area: LandingArea, folder: str) -> DataFrame:
     """Append the lines of each data file that has landed since the last call to bronze, exactly once."""
@@ -23,6 +27,7 @@ def load_data_files(area: LandingArea, folder: str) -> DataFrame:
 
     def store(arrivals: DataFrame, batch: str) -> None:
         table.append(bronze.data_rows(area.arrived_files(arrivals), "line_no"), batch)
+        table.compact_if_due()
 
     with area.listing_per_core():
         catch_up(area.arrivals(DATA), folder, store)
@@ -30,19 +35,48 @@ def load_data_files(area: LandingArea, folder: str) -> DataFrame:
 
 
 def size_sync(responses: DataFrame, landed: DataFrame, folder: str) -> DataFrame:
-    """Keep, per path, what the size rule has skipped, downloaded and failed, and the file it has stored."""
+    """Keep, per path, what the size rule has skipped, downloaded and failed, and the file it has stored.
+
+    A batch goes on from each path's stored state. A late offer can change everything after it, so all offers are
+    logged too, but the log is read only for the paths that have such an offer.
+    """
     spark, offers = responses.sparkSession, changes.offers(responses).drop("listing_id", "probe_fault")
-    events = Table(spark, f"{folder}/file_offers", offers.schema)
-    stored_first = changes.manifest(landed).select("file_path", "size_bytes", "md5")
-    events.append(stored_first.withColumns({name: F.lit(None) for name in (*RESPONSE_ORDER, "declared")}), "landed")
-    schema = "file_path string, skipped bigint, downloaded bigint, failed bigint, size_bytes bigint, md5 string"
-    manifest = KeyedTable(spark, f"{folder}/manifest", schema, ["file_path"])
-    catch_up(offers, folder, _recompute_touched(events, changes.replay_size_rule, manifest))
-    return manifest.read()
+    log = Table(spark, f"{folder}/file_offers", offers.schema, sorted_by=["file_path"])
+    states = KeyedTable(spark, f"{folder}/manifest", _PATH_STATE, ["file_path"])
+    counts, moment = [status.lower() for status in changes.STATUSES], F.struct(*RESPONSE_ORDER)
+    if not states.writes():
+        unknown = dict.fromkeys([*RESPONSE_ORDER, "declared", "newest"], F.lit(None))
+        first = log.rows_of(log.append(changes.manifest(landed).withColumns(unknown), "landed"))
+        states.upsert(first.withColumns(unknown | dict.fromkeys(counts, F.lit(0))))
+
+    def store(rows: DataFrame, batch: str) -> None:
+        arrived = log.rows_of(log.append(rows, batch))
+        spans = checkpointed(arrived.groupBy("file_path").agg(F.min(moment).alias("from"), F.max(moment).alias("to")))
+        is_late = (F.col("from") < F.col("newest")).eqNullSafe(True)
+        touched = spans.join(states.read(matching=spans.select("file_path")), "file_path", "left")
+        touched, late_paths = checkpointed_with_count(touched, is_late)
+        stored_files = touched.where(~is_late).select("file_path", "size_bytes", "md5")
+        if late_paths:
+            late = touched.where(is_late).select("file_path")
+            arrived = lookup_join(arrived, late, ["file_path"], "left_anti").unionByName(log.read(matching=late))
+        replayed = changes.replay_size_rule(arrived.unionByName(stored_files, allowMissingColumns=True))
+        earlier = touched.select(
+            "file_path", F.when(~is_late, F.struct(*counts)).alias("earlier"), F.greatest("newest", "to").alias("newest")
+        )
+        totals = {name: F.col(name) + F.zeroifnull(F.col("earlier")[name]) for name in counts}
+        states.upsert(replayed.join(earlier, "file_path").withColumns(totals), batch)
+        log.compact_if_due()
+
+    catch_up(offers, folder, store)
+    return states.read().where(F.col("newest").isNotNull()).drop("newest")
 
 
 def listing_matches(listings: DataFrame, responses: DataFrame, folder: str, minutes: int = 10) -> DataFrame:
-    """Keep, per listing, the file responses that followed it within so many minutes. Either may come first."""
+    """Keep, per listing, the file responses that followed it within so many minutes. Either may come first.
+
+    The requests are logged in a table, where those of one listing can be spread over many tasks, unlike in Spark's
+    state. A batch recomputes the listings that it touches, and reads only their range of ids from that log.
+    """
     throttled = F.lit(TOO_MANY_REQUESTS).isin(F.col("head_status"), F.col("get_status"))
     responses = responses.select("listing_id", "fetched_at", "file_path", throttled.alias("throttled"))
     both = listings.select("listing_id", "fetched_at", "folder").unionByName(responses, allowMissingColumns=True)
@@ -64,9 +98,14 @@ def listing_matches(listings: DataFrame, responses: DataFrame, folder: str, minu
         "listing_id bigint, folder string, response_count bigint, file_count bigint, throttled_count bigint, "
         "last_response_at timestamp_ntz"
     )
-    requests = Table(both.sparkSession, f"{folder}/requests", both.schema)
+    requests = Table(both.sparkSession, f"{folder}/requests", both.schema, sorted_by=["listing_id"])
     matches = KeyedTable(both.sparkSession, f"{folder}/listing_matches", schema, ["listing_id"])
-    catch_up(both, folder, _recompute_touched(requests, match, matches))
+
+    def store(rows: DataFrame, batch: str) -> None:
+        matches.upsert(match(requests.touched_by(requests.append(rows, batch), "listing_id")), batch)
+        requests.compact_if_due()
+
+    catch_up(both, folder, store)
     return matches.read()
 
 
@@ -83,19 +122,3 @@ def current_population(responses: DataFrame, folder: str) -> DataFrame:
     table = KeyedTable(responses.sparkSession, f"{folder}/silver_population", newest.schema, ["nation_id", "year"])
     catch_up(newest, folder, lambda changed, _: table.upsert(changed))
     return table.read()
-
-
-def _recompute_touched(
-    events: Table, summarise: Callable[[DataFrame], DataFrame], results: KeyedTable
-) -> Callable[[DataFrame, str], None]:
-    """A sink that logs each batch and recomputes, from all their events, only the keys that it touches.
-
-    A late event can change everything after it, so the events themselves have to be remembered. In a table
-    they can be spread over many tasks; in Spark's state, all events of one key would meet in one.
-    """
-
-    def store(rows: DataFrame, batch: str) -> None:
-        touched = events.touched_by(events.append(rows, batch), *results.key)
-        results.upsert(summarise(touched), batch)
-
-    return store

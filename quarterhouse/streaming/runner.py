@@ -21,16 +21,20 @@ _START_LOCK = threading.Lock()
 
 
 def catch_up(
-    stream: DataFrame, folder: str, sink: Callable[[DataFrame, str], object], output_mode: str = "update"
+    stream: DataFrame,
+    folder: str,
+    sink: Callable[[DataFrame, str], object],
+    output_mode: str = "update",
+    once: bool = False,
 ) -> None:
     """Pass every new micro-batch and its label to ``sink``, keeping the checkpoint under ``folder``.
 
     After a stop, the unfinished batch comes again with the same rows and the same label. In update
     mode, an aggregation passes on only the groups that a batch has changed. With a stream interval in
-    the settings, the call returns only when the query is stopped.
+    the settings, and unless it is to run ``once``, the call returns only when the query is stopped.
     """
     interval = Settings(stream.sparkSession).stream_interval
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    trigger = {"processingTime": interval} if interval and not once else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
     with _START_LOCK, overridden(stream.sparkSession, _STATE_ON_DISK):
         writer = writer.foreachBatch(lambda rows, number: sink(rows, f"batch_{number}"))
