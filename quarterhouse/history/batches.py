@@ -1,26 +1,25 @@
-"""Cutting a growing table into batches by time of arrival, so that a store takes every row exactly once.
+"""Feeding a growing table to a store in spans of arrival time, so that the store takes every row exactly once.
 
-A batch's label records the instant before which its rows landed. The labels that a store has written are
-therefore all that the next run needs to know where to go on, as long as the loader never adds a row that
-landed before those already taken.
+Progress is recorded by input file, in a stream checkpoint per span. The spans are only filters: a file that is added
+later is taken whatever the times of its rows, and a file that has been taken is never opened again.
 """
 
-from collections.abc import Iterable
-from datetime import datetime, timedelta
+from collections.abc import Callable, Iterable
+from datetime import datetime
 from itertools import pairwise
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_LABEL = "before_%Y%m%dT%H%M%S.%f"
+from quarterhouse.streaming.runner import catch_up
 
+# The instant from which rows landed, and the one before which they did; None leaves that end open.
+Span = tuple[datetime | None, datetime | None]
 
-class Batch(NamedTuple):
-    """Rows that are applied together, under a label by which a store recognises a repeat."""
 
-    rows: DataFrame
-    label: str
+def spans_between(years: Iterable[int]) -> list[Span]:
+    """All time, cut where each of these years begins."""
+    return list(pairwise([None, *[datetime(year, 1, 1) for year in sorted(set(years))], None]))
 
 
 def landed_between(rows: DataFrame, since: datetime | None, until: datetime | None) -> DataFrame:
@@ -32,17 +31,18 @@ def landed_between(rows: DataFrame, since: datetime | None, until: datetime | No
     return rows
 
 
-def next_batches(rows: DataFrame, labels_taken: Iterable[str], *first_cuts: datetime) -> list[Batch]:
-    """The last batch that a store began, in case it was stopped in it, and then the rows landed since, if any.
+def take_new_rows(stream: DataFrame, span: Span, folder: str, merge: Callable[[DataFrame, str], object]) -> None:
+    """Pass the span's rows of all files that it has not taken yet to ``merge``, in labelled batches.
 
-    Those rows are cut at each of the ``first_cuts`` that the store has not passed yet.
+    After a stop, the unfinished batch comes again with the same rows and the same label.
     """
-    cuts = [None, *sorted(datetime.strptime(label, _LABEL) for label in labels_taken)][-2:]
-    cuts += [cut for cut in sorted(first_cuts) if cuts[-1] is None or cut > cuts[-1]]
-    (newest,) = landed_between(rows, cuts[-1], None).agg(F.max("landed_at")).first()
-    if newest is not None:
-        cuts.append(newest + timedelta(microseconds=1))
-    return [Batch(landed_between(rows, since, until), until.strftime(_LABEL)) for since, until in pairwise(cuts)]
+    name = "landed_" + "_to_".join("any" if end is None else f"{end:%Y%m%d}" for end in span)
+
+    def merge_unless_empty(rows: DataFrame, batch: str) -> None:
+        if not rows.isEmpty():
+            merge(rows, f"{name}.{batch}")
+
+    catch_up(landed_between(stream, *span), f"{folder}/{name}", merge_unless_empty, once=True)
 
 
 def _instant(instant: datetime) -> Column:

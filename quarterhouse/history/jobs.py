@@ -1,7 +1,6 @@
 """Jobs on revisions and stored state. Each takes a session and the folder of the input tables."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +8,12 @@ from pyspark.sql import functions as F
 from quarterhouse.config import Settings
 from quarterhouse.history import file_changes, population, revisions
 from quarterhouse.history.backfill import ObservationsByYear
-from quarterhouse.history.batches import landed_between, next_batches
+from quarterhouse.history.batches import landed_between, spans_between, take_new_rows
 from quarterhouse.history.stores import BestYears, CurrentObservations, SeriesHistory
 from quarterhouse.layers import silver
 from quarterhouse.session import parses_documents
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
-from quarterhouse.sources.inputs import read_for_parsing, read_table, read_tables
+from quarterhouse.sources.inputs import read_for_parsing, read_table, read_tables, stream_table
 
 REVISION_HISTORY = TableSpec("silver_observation_history", "Every version of each observation and when it held.")
 POPULATION_HISTORY = TableSpec("silver_population_history", "Every version of each population count and when it held.")
@@ -23,13 +22,13 @@ POPULATION_HISTORY = TableSpec("silver_population_history", "Every version of ea
 def observation_upsert(spark: SparkSession, data_dir: str, cuts: Sequence[int] = (2023, 2024)) -> DataFrame:
     """Merge the deliveries into a table of current observations, so that revisions replace older values.
 
-    Deliveries that the table has not taken yet are merged in batches, cut where each of the years in ``cuts``
+    Input files that the table has not taken yet are merged in batches, cut where each of the years in ``cuts``
     begins. An older release that lands late never overwrites a newer one.
     """
-    raw = read_table(spark, data_dir, "raw_observations")
-    store = CurrentObservations(spark, Settings(spark).state_folder("observation_upsert"))
-    for batch in next_batches(raw, store.table.labels(), *map(_new_year, cuts)):
-        store.merge(batch.rows, batch.label)
+    raw, folder = stream_table(spark, data_dir, "raw_observations"), Settings(spark).state_folder("observation_upsert")
+    store = CurrentObservations(spark, folder)
+    for span in spans_between(cuts):
+        take_new_rows(raw, span, folder, store.merge)
     return store.read()
 
 
@@ -46,26 +45,30 @@ def observation_revision_history(spark: SparkSession, data_dir: str) -> DataFram
 def series_dimension_history(spark: SparkSession, data_dir: str, cut: int = 2022) -> DataFrame:
     """Track how series are reclassified, keeping each sector and measure assignment with its time in force.
 
-    An empty history first takes the entries landed before the year ``cut``. Then all newer ones are merged in.
+    Of the input files that the history has not taken yet, the entries landed before the year ``cut`` are loaded first.
+    Each ``cut`` has a store of its own.
     """
-    raw_series = read_table(spark, data_dir, "raw_series")
-    history = SeriesHistory(spark, Settings(spark).state_folder("series_dimension_history"))
-    for batch in next_batches(raw_series, history.entries.labels(), _new_year(cut)):
-        history.merge(batch.rows, batch.label)
+    folder = Settings(spark).state_folder(f"series_dimension_history_{cut}")
+    raw_series, history = stream_table(spark, data_dir, "raw_series"), SeriesHistory(spark, folder)
+    for span in spans_between([cut]):
+        take_new_rows(raw_series, span, folder, history.merge)
     return history.read()
 
 
 def best_year_incremental_refresh(spark: SparkSession, data_dir: str, cut: int = 2024) -> DataFrame:
     """Bring the stored best years up to date with what has landed since, and show which series changed.
 
-    An empty store first takes the rows landed before the year ``cut``; they make the state to compare with.
-    A run that finds nothing new changes nothing and reports the last update again.
+    The state to compare with is that of the rows landed before the year ``cut``, and each ``cut`` has a store of its
+    own. A run reads only the input files that have been added since the last, and its result equals a full rebuild.
     """
-    raw = read_table(spark, data_dir, "raw_observations")
-    store = BestYears(spark, Settings(spark).state_folder("best_year_incremental_refresh"))
-    for batch in next_batches(raw, store.totals.labels(), _new_year(cut)):
-        store.add(silver.observations(batch.rows), batch.label)
-    return revisions.best_year_changes(store.read_previous(), store.read())
+    raw = stream_table(spark, data_dir, "raw_observations")
+    quarters = silver.observations(raw, "landed_at").drop("footnote_codes")
+    folder = Settings(spark).state_folder(f"best_year_incremental_refresh_{cut}")
+    first, final = BestYears(spark, f"{folder}_first_state"), BestYears(spark, folder)
+    before, after = spans_between([cut])
+    take_new_rows(quarters, before, folder, lambda rows, batch: final.add_totals(first.add(rows, batch), batch))
+    take_new_rows(quarters, after, folder, final.add)
+    return revisions.best_year_changes(first.read(), final.read())
 
 
 def best_year_vintages(
@@ -129,10 +132,6 @@ def year_backfill(
     raw = read_table(spark, data_dir, "raw_observations")
     table = ObservationsByYear(spark, Settings(spark).state_folder("year_backfill"))
     if table.is_empty():
-        table.load(landed_between(raw, None, _new_year(cut)))
+        table.load(landed_between(raw, *spans_between([cut])[0]))
     table.load(raw, years)
     return table.summary().withColumn("reloaded", F.col("year").isin(*years))
-
-
-def _new_year(year: int) -> datetime:
-    return datetime(year, 1, 1)

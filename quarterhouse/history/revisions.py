@@ -78,12 +78,12 @@ def best_years_as_known(raw: DataFrame, vintages: Sequence[int]) -> DataFrame:
 
 def best_year_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare two states of :class:`~quarterhouse.history.stores.BestYears`, series by series."""
-    old = before.select("series_id", "year", "total_value", "batch")
+    old = before.select("series_id", "year", "total_value", "series_values")
     change = (
         F.when(F.col("old_year").isNull(), "NEW")
         .when(F.col("old_year") != F.col("year"), "MOVED")
-        .when(F.col("old_batch") != F.col("batch"), "TOUCHED")
+        .when(F.col("old_values") != F.col("series_values"), "TOUCHED")
         .otherwise("UNTOUCHED")
     )
-    both = after.join(old.toDF("series_id", "old_year", "old_total", "old_batch"), "series_id", "left")
+    both = after.join(old.toDF("series_id", "old_year", "old_total", "old_values"), "series_id", "left")
     return both.select("series_id", "old_year", "old_total", "year", "total_value", change.alias("change"))

@@ -1,6 +1,6 @@
 """Stored tables that take their input batch by batch. Each update writes only the rows that it changes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.periods import is_quarter
@@ -50,33 +50,33 @@ class BestYears:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.totals = KeyedTable(spark, f"{folder}/yearly_totals", self.SCHEMA, ["series_id", "year"])
-        self.best = KeyedTable(spark, f"{folder}/best_years", f"{self.SCHEMA}, batch string", ["series_id"])
+        self.best = KeyedTable(spark, f"{folder}/best_years", f"{self.SCHEMA}, series_values bigint", ["series_id"])
 
-    def add(self, observations: DataFrame, batch: str) -> Write:
-        """Add clean observations to the totals. A batch of the same name is only ever added once."""
+    def add(self, observations: DataFrame, batch: str) -> DataFrame:
+        """Add clean observations to the totals, and return their own. A batch of one name is only ever added once."""
         quarters = observations.where(is_quarter())
         values = quarters.select("series_id", "year", "value", F.lit(1)).toDF(*self.totals.schema.names)
-        changed = self.totals.merge(self._summed(values), lambda new, old: self._summed(new.unionByName(old)), batch)
-        return self._rank_anew(changed)
+        totals = checkpointed(self._summed(values))
+        self.add_totals(totals, batch)
+        return totals
+
+    def add_totals(self, totals: DataFrame, batch: str) -> Write:
+        """Like :meth:`add`, for a batch that is already summed by series and year."""
+        return self._rank_anew(self.totals.merge(totals, lambda new, old: self._summed(new.unionByName(old)), batch))
 
     def set_totals(self, totals: DataFrame) -> Write:
         """Replace the totals of some years. A year with a ``value_count`` of 0 no longer competes."""
         return self._rank_anew(self.totals.upsert(totals))
 
     def read(self) -> DataFrame:
-        """One row per series that has a value, with the ``batch`` that last touched it."""
+        """One row per series that has a value, with the number of ``series_values`` in all its years."""
         return self.best.read().where(F.col("value_count") > 0)
 
-    def read_previous(self) -> DataFrame:
-        """What :meth:`read` gave before the last batch was added; if there was only one batch, after it."""
-        batches = [write for write in self.best.writes() if write.label]
-        return self.best.read(as_of=min(batches[-2:])).where(F.col("value_count") > 0)
-
     def _rank_anew(self, changed: Write) -> Write:
         years = self.totals.touched_by(changed, "series_id")
         order = [(F.col("value_count") > 0).desc(), *gold.highest_total_first()]
-        best = first_per_group(years, ["series_id"], order).withColumn("batch", F.lit(changed.label))
-        return self.best.upsert(best, changed.label)
+        counted = years.withColumn("series_values", F.sum("value_count").over(Window.partitionBy("series_id")))
+        return self.best.upsert(first_per_group(counted, ["series_id"], order), changed.label)
 
     @staticmethod
     def _summed(totals: DataFrame) -> DataFrame:

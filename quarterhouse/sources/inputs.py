@@ -56,7 +56,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream of the files that are added to it, however old they are."""
     return (
-        spark.readStream.schema(SCHEMAS[name])
+        spark.readStream.schema(SCHEMAS.get(name) or read_table(spark, data_dir, name).schema)
         .options(**file_stream_options(spark))
         # A stream's path has to be a folder or a pattern; the braces let the table be a single file too.
         .parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -10,7 +10,7 @@ from quarterhouse.history.stores import BestYears, CurrentObservations, SeriesHi
 from quarterhouse.layers import silver
 from quarterhouse.sinks.tables import KeyedTable
 from quarterhouse.sources.inputs import read_table
-from tests.inputs import full_year
+from tests.inputs import full_year, series
 from tests.support import assert_same_rows, defined_rows, rows_of
 
 
@@ -28,7 +28,27 @@ def test_a_later_upsert_merges_only_what_has_landed_since(spark, inputs, tmp_pat
     inputs.add(raw_observations=late + full_year("A", 2000, [None, 3], released="2024-06-01"))
     for _ in range(2):
         assert rows_of(jobs.observation_upsert(spark, inputs.path), "period", "value") == [("Q01", 1.0), ("Q02", 3.0)]
-    assert len(CurrentObservations(spark, f"{tmp_path}/state/observation_upsert").table.writes()) == 4
+    assert len(CurrentObservations(spark, f"{tmp_path}/state/observation_upsert").table.writes()) == 2
+
+
+@pytest.mark.parametrize("name", ["observation_upsert", "best_year_incremental_refresh", "series_dimension_history"])
+def test_rows_added_with_an_equal_or_earlier_arrival_time_are_taken_once(spark, inputs, tmp_path, name):
+    def deliver(series_id: str, year: int, landed: str) -> str:
+        rows = full_year(series_id, year, [year], landed=landed)
+        return inputs.add(raw_observations=rows, raw_series=[series(series_id, str(year), landed=landed)])
+
+    job = getattr(jobs, name)
+    job(spark, deliver("A", 2000, "2024-05-01"))
+    taken = [*Path(inputs.path).glob("raw_*/part-1.parquet")]
+    deliver("B", 2000, "2024-05-01")
+    expected = defined_rows(name, deliver("A", 2001, "2021-05-01"))
+    for file in taken:
+        file.write_text("Opening a file that has been taken would now fail.")
+    assert_same_rows(job(spark, inputs.path), expected)
+
+    stored = set(tmp_path.glob("state/**/*.parquet"))
+    assert_same_rows(job(spark, inputs.path), expected)
+    assert set(tmp_path.glob("state/**/*.parquet")) == stored
 
 
 def test_series_entries_may_be_loaded_in_any_order(spark, odd_dir, tmp_path):
@@ -43,7 +63,7 @@ def test_the_same_batch_is_added_to_the_totals_once(spark, inputs, tmp_path):
     store = BestYears(spark, f"{tmp_path}/store")
     for batch in ("first", "second", "second"):
         store.add(silver.observations(raw), batch)
-    assert rows_of(store.read()) == [("A", 2000, 6.0, 4, "second")]
+    assert rows_of(store.read()) == [("A", 2000, 6.0, 4, 4)]
 
 
 @pytest.fixture
