@@ -49,7 +49,8 @@ def series_dimension_history(spark: SparkSession, data_dir: str, cut: int = 2022
     Each ``cut`` has a store of its own.
     """
     folder = Settings(spark).state_folder(f"series_dimension_history_{cut}")
-    raw_series, history = stream_table(spark, data_dir, "raw_series"), SeriesHistory(spark, folder)
+    history = SeriesHistory(spark, folder)
+    raw_series = stream_table(spark, data_dir, "raw_series", history.ENTRIES)
     for span in spans_between([cut]):
         take_new_rows(raw_series, span, folder, history.merge)
     return history.read()

@@ -53,10 +53,10 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return rows.repartition(tasks, rows.columns[0]) if tasks > 2 else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table as a stream of the files that are added to it, however old they are."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, columns: str | None = None) -> DataFrame:
+    """Read an input table, or these typed ``columns``, as a stream of the files added to it, however old they are."""
     return (
-        spark.readStream.schema(SCHEMAS.get(name) or read_table(spark, data_dir, name).schema)
+        spark.readStream.schema(columns or SCHEMAS[name])
         .options(**file_stream_options(spark))
         # A stream's path has to be a folder or a pattern; the braces let the table be a single file too.
         .parquet(f"{data_dir}/{{{name}.parquet}}")
