@@ -59,7 +59,8 @@ def population_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync both sources and list each file of the landing area as added, replaced or kept.
 
-    Only downloaded files are written and none is ever removed. Size and hash describe a file as it is afterwards.
+    Only files whose content differs are written, and none is ever removed, so one that only an earlier run downloaded
+    is listed as kept. Size and hash come from the area's manifest.
     """
     results = sync.sync_from_logs(spark, data_dir, DIRECTORY, POPULATION)
     return tagged_union("source", **{source: result.files for source, result in results.items()})

@@ -16,7 +16,7 @@ from quarterhouse.operators.ranking import latest
 from quarterhouse.operators.skew import broadcast_if_small
 from quarterhouse.session import checkpointed, side_by_side
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
-from quarterhouse.sources.inputs import read_tables
+from quarterhouse.sources.inputs import read_table, read_tables
 from quarterhouse.sources.landing import DIRECTORY, POPULATION, LandingArea
 
 log = logging.getLogger(__name__)
@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 FAILURES = TableSpec("audit_ingestion_failures", "Every listing, file and response that a sync failed on, and why.")
 COUNTS = TableSpec("audit_ingestion_counts", "How many items each sync skipped, downloaded and failed on.")
 
+_SNAPSHOTS = {DIRECTORY: "landed_files", POPULATION: "population_documents"}
+
 
 @dataclass(frozen=True)
 class SyncResult:
@@ -32,50 +34,98 @@ class SyncResult:
     area: LandingArea
     items: DataFrame
     """One row per file or response, with its ``status`` and the ``reason`` of a failure."""
-    files: DataFrame
-    """One row per file present afterwards, with ``action``, ``size_bytes`` and ``md5``."""
+    before: DataFrame
+    """The manifest that the decisions went by."""
     failures: DataFrame
     """One row per failure, with ``item_kind``, ``target``, ``request_id`` and ``reason``."""
 
+    def files(self) -> DataFrame:
+        """One row per file in the area, with ``size_bytes``, ``md5`` and the ``action`` that this sync took on it."""
+        downloaded = self.items.where(F.col("status") == DOWNLOADED).select("file_path").distinct()
+        existed = self.before.select("file_path", F.lit("REPLACED").alias("action"))
+        actions = downloaded.join(existed, "file_path", "left").fillna("ADDED", ["action"])
+        present = self.area.manifest().join(actions, "file_path", "left").fillna("KEPT", ["action"])
+        return present.select("file_path", "action", "size_bytes", "md5")
+
 
 def sync_directories(
-    pages: DataFrame, responses: DataFrame, landed: DataFrame, area: LandingArea, rule: FileRule = decide_by_size
+    pages: DataFrame,
+    responses: DataFrame,
+    area: LandingArea,
+    snapshot: DataFrame | None = None,
+    rule: FileRule = decide_by_size,
 ) -> SyncResult:
-    """Download the listed files that the ``landed`` manifest lacks, or that have changed by the ``rule``."""
-    items, files = _carry_out(rule(pages, responses, landed), responses, landed, area)
-    return SyncResult(area, items, files, _directory_failures(pages, items))
+    """Download the listed files that are absent, or that have changed by the ``rule``.
+
+    Without a ``snapshot``, the files that really are in the area count. With one, its files count, and each of them
+    that is not downloaded is brought to its content in the snapshot.
+    """
+    if snapshot is None:
+        before = area.check(listings.listed_paths(listings.newest_listings(pages)))
+    else:
+        before = changes.manifest(snapshot)
+    items = _carry_out(rule(pages, responses, before), responses, area, snapshot)
+    return SyncResult(area, items, before, _directory_failures(pages, items))
 
 
-def sync_population(responses: DataFrame, landed: DataFrame, area: LandingArea) -> SyncResult:
-    """Land the answers whose content differs from the document stored at that moment."""
-    items, files = _carry_out(changes.decide_on_answers(responses, landed), responses, landed, area)
+def sync_population(responses: DataFrame, area: LandingArea, snapshot: DataFrame | None = None) -> SyncResult:
+    """Land the answers whose content differs from the document stored at that moment.
+
+    The ``snapshot`` has the same meaning as for :func:`sync_directories`.
+    """
+    before = area.check(responses.select("file_path").distinct()) if snapshot is None else changes.manifest(snapshot)
+    items = _carry_out(changes.decide_on_answers(responses, before), responses, area, snapshot)
     failures = _failure_rows("population", items.where(F.col("status") == FAILED), "file_path", "response_id")
-    return SyncResult(area, items, files, failures)
+    return SyncResult(area, items, before, failures)
 
 
 def sync_from_logs(
-    spark: SparkSession, data_dir: str, *sources: str, rule: FileRule = decide_by_size, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *sources: str,
+    rule: FileRule = decide_by_size,
+    answers: DataFrame | None = None,
+    root: str | None = None,
 ) -> dict[str, SyncResult]:
     """Sync these sources into the given or the configured landing root, from the snapshots and logs in a data folder.
 
-    Decisions go by the snapshots, so a run that is repeated after a stop ends with the same files.
+    Each path's content follows from those tables alone, so a run that is repeated writes nothing, and one that was
+    stopped ends with the same files. ``answers`` may stand in for the log of population responses.
     """
     root = root or Settings(spark).landing_root
 
     def directories() -> SyncResult:
-        pages, responses, snapshot = read_tables(spark, data_dir, "listing_pages", "file_responses", "landed_files")
-        area = LandingArea.of_source(spark, DIRECTORY, root).restore(snapshot)
-        return sync_directories(pages, responses, changes.manifest(snapshot), area, rule)
+        pages, responses = read_tables(spark, data_dir, "listing_pages", "file_responses")
+        area = LandingArea.of_source(spark, DIRECTORY, root)
+        return sync_directories(pages, responses, area, read_snapshot(spark, data_dir, DIRECTORY), rule)
 
     def population() -> SyncResult:
-        responses, snapshot = read_tables(spark, data_dir, "population_responses", "population_documents")
-        area = LandingArea.of_source(spark, POPULATION, root).restore(snapshot, "body")
-        return sync_population(responses, changes.manifest(snapshot, "body"), area)
+        responses = read_table(spark, data_dir, "population_responses") if answers is None else answers
+        area = LandingArea.of_source(spark, POPULATION, root)
+        return sync_population(responses, area, read_snapshot(spark, data_dir, POPULATION))
 
     syncs = {DIRECTORY: directories, POPULATION: population}
     return run_together(spark, {source: syncs[source] for source in sources})
 
 
+def sync_against_areas(
+    areas: Mapping[str, LandingArea], pages: DataFrame, file_responses: DataFrame, answers: DataFrame
+) -> dict[str, SyncResult]:
+    """Sync both sources to their newest listings and answers, judging each by what really is in its area."""
+    newest = checkpointed(latest(answers, ["file_path"], RESPONSE_ORDER).select("response_id"))
+    newest_answers = answers.join(broadcast_if_small(newest), "response_id", "left_semi")
+    syncs = {
+        DIRECTORY: partial(sync_directories, pages, file_responses, areas[DIRECTORY]),
+        POPULATION: partial(sync_population, newest_answers, areas[POPULATION]),
+    }
+    return run_together(pages.sparkSession, syncs)
+
+
+def read_snapshot(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """The files of a source as they stood before the logged syncs, each with its ``content``."""
+    return read_table(spark, data_dir, _SNAPSHOTS[source]).withColumnRenamed("body", "content")
+
+
 def run_together(spark: SparkSession, syncs: Mapping[str, Callable[[], SyncResult]]) -> dict[str, SyncResult]:
     """Run the syncs of several sources side by side and append their counts and failures to the audit tables."""
     warehouse, results = Warehouse(spark), side_by_side(spark, syncs)
@@ -91,23 +141,30 @@ def status_counts(*results: SyncResult) -> DataFrame:
     return totals.unpivot([], list(STATUSES), "status", "item_count")
 
 
-def _carry_out(
-    decisions: DataFrame, responses: DataFrame, landed: DataFrame, area: LandingArea
-) -> tuple[DataFrame, DataFrame]:
-    """Write each path's last download over the landed files; return the items and the files afterwards."""
+def _carry_out(decisions: DataFrame, responses: DataFrame, area: LandingArea, snapshot: DataFrame | None) -> DataFrame:
+    """Bring each path to its last download, or else to the snapshot, and return the items."""
     items = _stored_and_logged(decisions, area)
-    chosen = latest(items.where(F.col("status") == DOWNLOADED), ["file_path"], RESPONSE_ORDER).select("response_id")
-    downloads = responses.join(broadcast_if_small(chosen), "response_id", "left_semi").select(
-        "file_path", F.col("fetched_at").alias("modified_at"), F.col("body").alias("content")
-    )
-    unwritten = area.store(downloads)
-    if unwritten is not None:
-        log.warning("%d of these downloads could not be written and count as failed", unwritten.count())
-        error = F.when(F.col("status") == DOWNLOADED, F.col("error"))
-        outcome = {"status": F.nvl2(error, F.lit(FAILED), "status"), "reason": F.coalesce(error, "reason")}
-        items = items.join(unwritten, "file_path", "left").withColumns(outcome).select(*items.columns)
-        downloads = downloads.join(unwritten, "file_path", "left_anti")
-    return items, _merged_manifest(landed, changes.manifest(downloads))
+    chosen = latest(items.where(F.col("status") == DOWNLOADED), ["file_path"], RESPONSE_ORDER)
+    unwritten = area.store(_targets(chosen.select("file_path", "response_id"), responses, snapshot))
+    if unwritten is None:
+        return items
+    if unrestored := unwritten.where(F.col("response_id").isNull()).first():
+        raise OSError(f"Could not restore {unrestored.file_path}: {unrestored.error}")
+    log.warning("%d of these downloads could not be written and count as failed", unwritten.count())
+    error = F.when(F.col("status") == DOWNLOADED, F.col("error"))
+    outcome = {"status": F.nvl2(error, F.lit(FAILED), "status"), "reason": F.coalesce(error, "reason")}
+    return items.join(unwritten.select("file_path", "error"), "file_path", "left").withColumns(outcome).drop("error")
+
+
+def _targets(chosen: DataFrame, responses: DataFrame, snapshot: DataFrame | None) -> DataFrame:
+    """The content that each path is to have: that of its ``chosen`` response, or else that of the snapshot."""
+    bodies = responses.select("response_id", F.col("body").alias("content"))
+    if snapshot is None:
+        return bodies.join(broadcast_if_small(checkpointed(chosen)), "response_id")
+    snapshot = snapshot.select("file_path", "content", F.md5("content").alias("snapshot_md5"))
+    chosen = broadcast_if_small(checkpointed(chosen.join(snapshot.drop("content"), "file_path", "left")))
+    not_downloaded = snapshot.join(chosen, "file_path", "left_anti")
+    return bodies.join(chosen, "response_id").unionByName(not_downloaded, allowMissingColumns=True)
 
 
 def _stored_and_logged(decisions: DataFrame, area: LandingArea) -> DataFrame:
@@ -117,15 +174,6 @@ def _stored_and_logged(decisions: DataFrame, area: LandingArea) -> DataFrame:
     return items
 
 
-def _merged_manifest(landed: DataFrame, downloaded: DataFrame) -> DataFrame:
-    def described(manifest: DataFrame, name: str) -> DataFrame:
-        return manifest.select("file_path", F.struct("size_bytes", "md5").alias(name))
-
-    both = described(landed, "old").join(described(downloaded, "new"), "file_path", "full")
-    action = F.when(F.col("old").isNull(), "ADDED").when(F.col("new").isNull(), "KEPT").otherwise("REPLACED")
-    return both.withColumn("final", F.coalesce("new", "old")).select("file_path", action.alias("action"), "final.*")
-
-
 def _directory_failures(pages: DataFrame, items: DataFrame) -> DataFrame:
     failed_listings = listings.newest_listings(pages.withColumn("usable", listings.is_usable())).where("not usable")
     return _failure_rows("file", items.where(F.col("status") == FAILED), "file_path", "response_id").union(

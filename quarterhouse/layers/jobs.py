@@ -155,7 +155,7 @@ def gold_target_q1_population_sql(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _landed_flat_files(spark: SparkSession, data_dir: str, *kinds: str) -> FlatFiles:
-    """The files of these kinds under the landing root, after restoring any of the snapshot that it lacks."""
+    """The files of these kinds under the landing root, after restoring what is absent or changed in the snapshot."""
     snapshot = read_table(spark, data_dir, "landed_files").where(is_of_kind(*kinds))
     return LandingArea.of_source(spark, DIRECTORY).restore(snapshot).flat_files(*kinds)
 

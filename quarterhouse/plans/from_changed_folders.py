@@ -1,5 +1,7 @@
 """Keeping the best years of all folders current while reading only the folders whose files have changed."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,43 +9,51 @@ from quarterhouse.functions.paths import folder_of
 from quarterhouse.layers import bronze
 from quarterhouse.operators.skew import lookup_join
 from quarterhouse.plans import from_landed_files
-from quarterhouse.session import checkpointed
-from quarterhouse.sinks.tables import Table
+from quarterhouse.session import checkpointed, checkpointed_with_count
+from quarterhouse.sinks.tables import KeyedTable, Table
 from quarterhouse.sources.flat_files import KINDS
 from quarterhouse.sources.landing import LandingArea
 
 
 class FolderBestYears:
-    """Each folder's labelled best years, stored with a fingerprint of the files that they were built from."""
+    """Each folder's labelled best years, stored with a fingerprint of the contents that they were built from.
+
+    An update appends the rows of the changed folders under a new ``build``, and then points those folders at it.
+    """
 
     SCHEMA = (
         "folder string, series_id string, year int, total_value double, "
-        "measure string, industry string, series_title string, rebuilt boolean"
+        "measure string, industry string, series_title string, build string"
     )
+    BUILDS = "folder string, fingerprint bigint, build string"
 
     def __init__(self, area: LandingArea, state_folder: str):
         self.area = area
         self.best_years = Table(area.spark, f"{state_folder}/best_years", self.SCHEMA)
-        self.fingerprints = Table(area.spark, f"{state_folder}/fingerprints", "folder string, fingerprint bigint")
+        self.builds = KeyedTable(area.spark, f"{state_folder}/builds", self.BUILDS, ["folder"])
 
     def is_empty(self) -> bool:
-        """Whether no update has finished yet."""
-        return not self.fingerprints.writes()
+        """Whether no folder has been built yet."""
+        return not self.builds.writes()
 
     def update(self) -> DataFrame:
-        """Rebuild the folders in which a file was added, replaced or removed, and return all rows.
+        """Rebuild the folders in which a file was added, changed or removed; return all rows, and if they were ``rebuilt``.
 
         The fingerprints are taken first and stored last, so a stop can only cause a folder to be built again.
         """
-        files = self.area.inventory(*KINDS).withColumn("folder", folder_of("file_path"))
-        fingerprint = F.bit_xor(F.xxhash64("file_path", "length", "modificationTime"))
-        present = files.groupBy("folder").agg(fingerprint.alias("fingerprint"))
-        compared = present.join(self.fingerprints.read().toDF("folder", "stored"), "folder", "full")
-        changed = checkpointed(compared.where(~F.col("fingerprint").eqNullSafe(F.col("stored"))).select("folder"))
-        opened = self.area.chosen_files(checkpointed(lookup_join(files, changed, ["folder"], "left_semi")), *KINDS)
-        cleaned = from_landed_files.cleaned_by_folder(bronze.flat_file_tables(opened))
-        rebuilt = from_landed_files.best_years_by_folder(cleaned).withColumn("rebuilt", F.lit(True))
-        kept = lookup_join(self.best_years.read(), changed, ["folder"], "left_anti").withColumn("rebuilt", F.lit(False))
-        self.best_years.replace(rebuilt.unionByName(kept))
-        self.fingerprints.replace(present)
-        return self.best_years.read()
+        files, build = self.area.inventory(*KINDS).withColumn("folder", folder_of("file_path")), F.lit(uuid.uuid4().hex)
+        present = files.groupBy("folder").agg(F.bit_xor(F.xxhash64("file_path", "md5")).alias("fingerprint"))
+        compared = present.join(self.builds.read().withColumnRenamed("fingerprint", "stored"), "folder", "full")
+        changed = compared.where(~F.col("fingerprint").eqNullSafe(F.col("stored"))).withColumn("build", build)
+        changed, changed_folders = checkpointed_with_count(changed, F.lit(True))
+        if changed_folders:
+            chosen = checkpointed(lookup_join(files, changed.select("folder"), ["folder"], "left_semi"))
+            loaded = bronze.flat_file_tables(self.area.chosen_files(chosen, *KINDS))
+            rebuilt = from_landed_files.best_years_by_folder(from_landed_files.cleaned_by_folder(loaded))
+            self.best_years.append(rebuilt.withColumn("build", build))
+            self.builds.upsert(changed)
+            self.best_years.compact_if_due(self._current_rows)
+        return self._current_rows().withColumn("rebuilt", F.col("build") == build).drop("build")
+
+    def _current_rows(self) -> DataFrame:
+        return lookup_join(self.best_years.read(), self.builds.read(), ["folder", "build"], "left_semi")

@@ -5,8 +5,7 @@ WITH changed AS (
     FROM synced_files
     LEFT JOIN landed_files USING (file_path)
     WHERE source = 'directory'
-        AND action <> 'KEPT'
         AND regexp_matches(file_path, '\.(AllData|series|sector|measure)$')
-        AND (synced_files.content <> '' OR landed_files.content <> '')
+        AND synced_files.content <> coalesce(landed_files.content, '')
 )
 SELECT *, folder IN (SELECT folder FROM changed) AS rebuilt FROM sync_and_refresh

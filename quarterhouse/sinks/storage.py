@@ -33,6 +33,10 @@ class Folder:
         """Make the folder and its parents if they are absent."""
         self._file_system.mkdirs(self._folder)
 
+    def is_empty(self) -> bool:
+        """Whether the folder holds neither a file nor a subfolder."""
+        return not self._file_system.listStatusIterator(self._folder).hasNext()
+
     def size_bytes(self) -> int:
         """The total size of the files below the folder."""
         return self._file_system.getContentSummary(self._folder).getLength()

@@ -1,4 +1,9 @@
-"""The landing area: downloaded files, kept byte for byte under their own paths."""
+"""The landing area: downloaded files, kept byte for byte under their own paths.
+
+A manifest inside the area records the size and hash of each file and where it came from. Every decision to write goes
+by that manifest, after its entries have been checked against the storage, so equal content is never written twice and a
+file that was lost or edited is noticed.
+"""
 
 import math
 from collections.abc import Callable
@@ -13,9 +18,12 @@ from pyspark.sql.types import StructType
 
 from quarterhouse.config import MEBIBYTE, Settings
 from quarterhouse.functions.paths import kind_of
+from quarterhouse.functions.text import byte_size
 from quarterhouse.operators.columns import tagged_union
+from quarterhouse.operators.skew import broadcast_if_small
 from quarterhouse.session import checkpointed, checkpointed_with_count, overridden
 from quarterhouse.sinks.storage import Folder, without_wildcards
+from quarterhouse.sinks.tables import KeyedTable
 from quarterhouse.sources import landing_tasks
 from quarterhouse.sources.flat_files import FlatFiles, in_one_piece, is_of_kind
 from quarterhouse.sources.inputs import file_stream_options
@@ -27,6 +35,10 @@ DIRECTORY, POPULATION = "directory", "population"
 _BYTES_PER_TASK = 128 * MEBIBYTE
 _FILES_PER_TASK = 2000
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# ``response_id`` is the download that a file came from, and ``snapshot_md5`` its snapshot row as last seen.
+_ENTRY_SCHEMA = (
+    "file_path string, size_bytes bigint, md5 string, modified_ns bigint, response_id bigint, snapshot_md5 string"
+)
 
 
 class _Load(NamedTuple):
@@ -42,6 +54,7 @@ class LandingArea:
         self._piece_bytes = Settings(spark).whole_file_bytes
         self._root = Folder(spark, root)
         self._root.create()
+        self._entries = KeyedTable(spark, f"{root}/_manifest", _ENTRY_SCHEMA, ["file_path"])
 
     def __str__(self) -> str:
         return self._root.path
@@ -52,26 +65,31 @@ class LandingArea:
         return cls(spark, f"{landing_root or Settings(spark).landing_root}/{source}")
 
     def store(self, files: DataFrame) -> DataFrame | None:
-        """Write rows of ``file_path`` and ``content``, one per path, each file whole or not at all.
+        """Give each ``file_path`` its ``content``, writing only the files that differ, each whole or not at all.
 
-        A file that cannot be written stops no other. Returns the ``file_path`` and the ``error`` of such
-        files, or None if there are none.
+        The rows may also have a ``response_id`` and a ``snapshot_md5`` for the manifest. A file that cannot be written
+        stops no other. Returns such files with their ``error``, or None if there are none.
         """
-        return self._write(self._spread(files.select("file_path", "content")), overwrite=True)
+        return self._land(files, may_replace=F.lit(True))
 
     def restore(self, snapshot: DataFrame, content: str = "content") -> "LandingArea":
-        """Write the files of a snapshot table that the area lacks. Files already there stay as they are."""
-        files = snapshot.select("file_path", F.col(content).alias("content"))
-        # A table with more splits than there are cores is written straight from its scan.
-        if files.rdd.getNumPartitions() <= self._cores:
-            files = self._spread(files)
-        if (unwritten := self._write(files, overwrite=False)) is not None:
+        """Write the files of a snapshot table that the area lacks, or whose row has changed since it was last seen.
+
+        All other files stay as they are, so an unchanged snapshot never undoes a download.
+        """
+        files = snapshot.select("file_path", F.col(content).alias("content"), F.md5(content).alias("snapshot_md5"))
+        row_changed = F.col("snapshot_md5") != F.col("landed.snapshot_md5")
+        if (unwritten := self._land(files, may_replace=row_changed)) is not None:
             raise OSError("Could not restore {file_path}: {error}".format(**unwritten.first().asDict()))
         return self
 
     def manifest(self) -> DataFrame:
-        """The ``size_bytes`` and ``md5`` of every file that is not empty. Only asking for hashes reads contents."""
-        return self._listed().select("file_path", F.col("length").alias("size_bytes"), F.md5("content").alias("md5"))
+        """The ``size_bytes`` and ``md5`` of every file, as recorded when it was last written or checked."""
+        return _present(self._entries.read())
+
+    def check(self, paths: DataFrame) -> DataFrame:
+        """The manifest of those of these distinct ``file_path`` values that really are in the area now."""
+        return _present(self._checked(paths))
 
     def documents(self) -> DataFrame:
         """Every file that is not empty, as ``file_path`` and ``body``."""
@@ -91,8 +109,9 @@ class LandingArea:
         return FlatFiles.of_pieces(tagged_union("file_kind", **pieces))
 
     def inventory(self, *kinds: str) -> DataFrame:
-        """The ``file_path``, ``length`` and ``modificationTime`` that the files of these kinds have at this moment."""
-        return checkpointed(self._listed(*kinds).where(is_of_kind(*kinds)).drop("content").coalesce(self._cores))
+        """The ``file_path``, ``length`` and ``md5`` that the non-empty files of these kinds have at this moment."""
+        listed = checkpointed(self._listed(*kinds).where(is_of_kind(*kinds)).drop("content").coalesce(self._cores))
+        return listed.join(self.check(listed).drop("size_bytes"), "file_path")
 
     def chosen_files(self, inventory: DataFrame, *kinds: str) -> FlatFiles:
         """Open some rows of the :meth:`inventory`, and no other files."""
@@ -120,14 +139,47 @@ class LandingArea:
     def _cores(self) -> int:
         return self.spark.sparkContext.defaultParallelism
 
-    def _spread(self, files: DataFrame) -> DataFrame:
-        """Use all cores however few the bytes, because every file means a wait on storage."""
-        return files.repartition(self._cores, "file_path")
-
-    def _write(self, files: DataFrame, overwrite: bool) -> DataFrame | None:
-        write = partial(landing_tasks.write_files, self._root.uri, overwrite)
-        errors, count = checkpointed_with_count(files.mapInArrow(write, "file_path string, error string"), F.lit(True))
-        return errors if count else None
+    def _checked(self, paths: DataFrame) -> DataFrame:
+        """An entry for each path that agrees with the storage. Those that did not are corrected in the manifest."""
+        entries = paths.select("file_path").join(self._entries.read(), "file_path", "left")
+        entries = entries.withColumn("stale", F.lit(False)).repartition(self._cores, "file_path")
+        checked = entries.mapInArrow(partial(landing_tasks.check_files, self._root.uri), entries.schema.toNullable())
+        checked, stale = checkpointed_with_count(checked, F.col("stale"))
+        if stale:
+            self._entries.upsert(checked.where("stale"))
+        return checked.drop("stale")
+
+    def _land(self, files: DataFrame, may_replace: Column) -> DataFrame | None:
+        """Write the absent files, and the differing ones whose ``landed`` entry meets a condition."""
+        origin = [field for field in self._entries.schema[-2:] if field.name not in files.columns]
+        files = files.withColumns({"size_bytes": byte_size("content"), "md5": F.md5("content")})
+        files = files.select("*", *[F.lit(None).cast(field.dataType).alias(field.name) for field in origin])
+        if self._root.is_empty():
+            return self._write(files)
+        wanted = checkpointed(files.select("file_path", "md5", "snapshot_md5"))
+        compared = wanted.join(self._checked(wanted).select("file_path", F.struct("*").alias("landed")), "file_path")
+        is_due = F.col("landed.md5").isNull() | ((F.col("md5") != F.col("landed.md5")) & may_replace).eqNullSafe(True)
+        last_seen = F.coalesce("snapshot_md5", "landed.snapshot_md5")
+        changed = compared.where(is_due | ~last_seen.eqNullSafe(F.col("landed.snapshot_md5")))
+        changed = checkpointed(changed.select(F.col("landed").withField("snapshot_md5", last_seen), is_due))
+        due, only_noted = [changed.toDF("entry", "due").where(side).select("entry.*") for side in ("due", "not due")]
+        if not only_noted.isEmpty():
+            self._entries.upsert(only_noted)
+        if due.isEmpty():
+            return None
+        due = broadcast_if_small(due.select("file_path", "snapshot_md5"))
+        return self._write(files.drop("snapshot_md5").join(due, "file_path"))
+
+    def _write(self, files: DataFrame) -> DataFrame | None:
+        # Every file means a wait on storage, so few splits are dealt out. Many are written straight from their scan.
+        if files.rdd.getNumPartitions() <= 2 * self._cores:
+            files = files.repartition(self._cores, "file_path")
+        schema = StructType([*files.drop("content").schema, *StructType.fromDDL("modified_ns bigint, error string")])
+        written = files.mapInArrow(partial(landing_tasks.write_files, self._root.uri), schema.toNullable())
+        failed = F.col("error").isNotNull()
+        written, failures = checkpointed_with_count(written, failed)
+        self._entries.upsert(written.where(~failed))
+        return written.where(failed) if failures else None
 
     def _listed(self, *kinds: str) -> DataFrame:
         with self.listing_per_core():
@@ -175,6 +227,10 @@ def _below(kinds: tuple[str, ...]) -> dict[str, str]:
     return {"recursiveFileLookup": "true", "pathGlobFilter": f"*{{{','.join(kinds)}}}*"}
 
 
+def _present(entries: DataFrame) -> DataFrame:
+    return entries.where(F.col("md5").isNotNull()).select("file_path", "size_bytes", "md5")
+
+
 def _content_as_text() -> Column:
     return F.col("content").cast("string")
 

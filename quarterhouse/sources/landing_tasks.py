@@ -1,16 +1,18 @@
-"""How executors write the files of a landing area, and read the large ones.
+"""How executors write and check the files of a landing area, and read the large ones.
 
 Spark's writers choose their own file names, and its readers do not tell a task which header its part of a
 file has, so these steps use Arrow's file systems. The module imports nothing from the library and travels
 with the task.
 """
 
+import errno
+import hashlib
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSystem, FileType
 
 ESCAPE = "~"
 
@@ -21,6 +23,7 @@ _UNSAFE = re.compile(r"\A[._]|\.(?=_COPYING_\Z)|[~:/\\\x00-\x1f\x7f]")
 _FILLED = re.compile(rb"[^ \t\r\n]")
 _LINE_END = re.compile(rb"\n|\r(?=[^\n])")
 _SEARCH_BYTES = 2**16
+_HASHED_BYTES_AT_A_TIME = 2**22
 
 
 def stored_name(segment: str) -> str:
@@ -28,17 +31,36 @@ def stored_name(segment: str) -> str:
     return _UNSAFE.sub(lambda unsafe: f"{ESCAPE}{ord(unsafe[0]):02X}", segment) or ESCAPE
 
 
-def write_files(root_uri: str, overwrite: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write rows of ``file_path`` and ``content``; yield the path and the error of each that fails."""
+def write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each row's ``content`` to its ``file_path``, and put the file's ``modified_ns`` and any ``error`` instead."""
     file_system, root = _open_root(root_uri)
     for batch in batches:
-        for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
+        times, errors = [None] * batch.num_rows, [None] * batch.num_rows
+        for no, (file_path, content) in enumerate(zip(batch["file_path"].to_pylist(), batch["content"])):
             try:
                 target = _place(file_system, root, file_path)
-                if overwrite or not file_system.get_file_info(target).is_file:
-                    _write_whole(file_system, target, [content.as_buffer()])
+                _write_whole(file_system, target, content.as_buffer())
+                times[no] = file_system.get_file_info(target).mtime_ns
             except OSError as error:
-                yield pa.record_batch({"file_path": [file_path], "error": [str(error)]})
+                errors[no] = str(error)
+        timed = batch.drop_columns("content").append_column("modified_ns", pa.array(times, pa.int64()))
+        yield timed.append_column("error", pa.array(errors, pa.string()))
+
+
+def check_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bring ``size_bytes``, ``modified_ns`` and ``md5`` in line with the storage, and mark the rows that were ``stale``.
+
+    A file is opened only if its size or time is not the recorded one. All three become null for an absent file.
+    """
+    file_system, root = _open_root(root_uri)
+    for batch in batches:
+        entries = batch.to_pylist()
+        for entry in entries:
+            found = _find(file_system, root, entry["file_path"])
+            if (found.size, found.mtime_ns) != (entry["size_bytes"], entry["modified_ns"]):
+                md5 = _md5(file_system, found.path) if found.is_file else None
+                entry.update(size_bytes=found.size, modified_ns=found.mtime_ns, md5=md5, response_id=None, stale=True)
+        yield pa.RecordBatch.from_pylist(entries, batch.schema)
 
 
 def read_pieces(root_uri: str, pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,13 +104,33 @@ def _open_root(root_uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", root_uri))
 
 
-def _place(file_system: FileSystem, root: str, file_path: str) -> str:
-    """Make a file's folder and return its location.
+def _locations(root: str, file_path: str) -> tuple[str, str]:
+    """Where a file may lie. A server may offer 'a/b' as a file and as a folder; whichever comes second lies flat."""
+    return "/".join([root, *map(stored_name, file_path.split("/"))]), f"{root}/{stored_name(file_path)}{ESCAPE}"
 
-    A server may offer 'a/b' as a file and as a folder. Whichever comes second lies flat under the root.
-    """
-    target = "/".join([root, *map(stored_name, file_path.split("/"))])
-    flat = f"{root}/{stored_name(file_path)}{ESCAPE}"
+
+def _find(file_system: FileSystem, root: str, file_path: str) -> FileInfo:
+    for location in _locations(root, file_path):
+        try:
+            if (found := file_system.get_file_info(location)).is_file:
+                return found
+        except OSError as error:
+            if error.errno != errno.ENAMETOOLONG:
+                raise
+    return FileInfo(file_path, FileType.NotFound)
+
+
+def _md5(file_system: FileSystem, location: str) -> str:
+    digest = hashlib.md5()
+    with file_system.open_input_file(location) as file:
+        while block := file.read(_HASHED_BYTES_AT_A_TIME):
+            digest.update(block)
+    return digest.hexdigest()
+
+
+def _place(file_system: FileSystem, root: str, file_path: str) -> str:
+    """Make a file's folder and return its location."""
+    target, flat = _locations(root, file_path)
     try:
         file_system.create_dir(target.rpartition("/")[0])
     except (FileExistsError, NotADirectoryError):
@@ -96,13 +138,13 @@ def _place(file_system: FileSystem, root: str, file_path: str) -> str:
     return flat if file_system.get_file_info(target).type == FileType.Directory else target
 
 
-def _write_whole(file_system: FileSystem, target: str, chunks: Iterable[bytes | pa.Buffer]) -> None:
+def _write_whole(file_system: FileSystem, target: str, content: pa.Buffer) -> None:
     """Write under a hidden name and then rename, so that no reader ever sees part of a file."""
     draft = f"{target.rpartition('/')[0]}/.{uuid.uuid4().hex}.part"
     stream = file_system.open_output_stream(draft, compression=None)
     try:
         with stream:
-            stream.writelines(chunks)
+            stream.write(content)
         file_system.move(draft, target)
     except Exception:
         file_system.delete_file(draft)

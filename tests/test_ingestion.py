@@ -16,7 +16,8 @@ from tests.support import configure, rows_of
 
 
 def files_under(folder: Path) -> dict[str, str]:
-    return {str(file.relative_to(folder)): file.read_text() for file in folder.rglob("*") if file.is_file()}
+    files = [file for file in folder.rglob("*") if file.is_file() and "_manifest" not in file.parts]
+    return {str(file.relative_to(folder)): file.read_text() for file in files}
 
 
 @pytest.fixture
