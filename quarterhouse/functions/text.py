@@ -48,7 +48,12 @@ def unquoted(field: Column) -> Column:
 
 def storable_name(name: Column) -> Column:
     """Strip a header name and put an underscore for each character that cannot be stored."""
-    return F.translate(strip_white_space(name), UNSTORABLE_CHARACTERS, "_" * len(UNSTORABLE_CHARACTERS))
+    return with_underscores(strip_white_space(name))
+
+
+def with_underscores(name: Column) -> Column:
+    """Put an underscore for each character that cannot be stored in a column name."""
+    return F.translate(name, UNSTORABLE_CHARACTERS, "_" * len(UNSTORABLE_CHARACTERS))
 
 
 def byte_size(text: Column | str) -> Column:

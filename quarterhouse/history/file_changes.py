@@ -4,23 +4,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.http import answered
-from quarterhouse.ingestion.changes import RESPONSE_ORDER
+from quarterhouse.ingestion.changes import RESPONSE_ORDER, manifest
 from quarterhouse.layers import bronze, silver
 from quarterhouse.layers.current import OBSERVATION_KEY
+from quarterhouse.operators.columns import tagged_union
 from quarterhouse.operators.ranking import latest
+from quarterhouse.operators.skew import broadcast_if_small
+from quarterhouse.session import checkpointed
 from quarterhouse.sources.flat_files import DATA, FlatFiles, is_of_kind
 
 
 def row_changes(landed: DataFrame, responses: DataFrame) -> DataFrame:
     """The observations that the newest offered copy of each data file inserts, updates or deletes.
 
-    Copies that equal their landed file are not parsed. The lines of both sides of the others meet in one
-    aggregation, where the last line of a key counts.
+    The newest copies are chosen and compared by their hashes, so only contents that differ are fetched, and they pass
+    one shuffle. The lines of both sides then meet in one aggregation, where the last line of a key counts.
     """
-    offered = responses.where(is_of_kind(DATA) & answered("get_status", "body"))
-    pairs = latest(offered, ["file_path"], RESPONSE_ORDER).join(landed.where(is_of_kind(DATA)), "file_path", "left")
-    differing = pairs.where(~F.col("body").eqNullSafe(F.col("content"))).select("file_path", "content", "body")
-    copies = differing.toDF("file_path", "old", "new").unpivot("file_path", ["old", "new"], "side", "content")
+    landed, offered = landed.where(is_of_kind(DATA)), responses.where(is_of_kind(DATA) & answered("get_status", "body"))
+    hashed = offered.select("file_path", *RESPONSE_ORDER, F.md5("body").alias("offered_md5"))
+    pairs = latest(hashed, ["file_path"], RESPONSE_ORDER).join(manifest(landed), "file_path", "left")
+    differing = pairs.where(~F.col("offered_md5").eqNullSafe(F.col("md5"))).select("file_path", "response_id")
+    differing = broadcast_if_small(checkpointed(differing))
+    copies = tagged_union(
+        "side",
+        old=landed.join(differing, "file_path", "left_semi").select("file_path", "content"),
+        new=offered.join(differing, "response_id", "left_semi").select("file_path", F.col("body").alias("content")),
+    )
     lines = bronze.data_rows(FlatFiles.of(copies).spread(), "side", "line_no")
     rows = silver.observations(lines, "file_path", "side", "line_no").where(F.col("period").isNotNull())
     old, new = (F.max_by("value", F.when(F.col("side") == side, F.col("line_no"))) for side in ("old", "new"))

@@ -1,6 +1,6 @@
 """Bronze: landed files as rows under storable column names, with nothing cleaned and nothing merged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.json_values import number_text, truncated
@@ -61,9 +61,14 @@ def population_rows(bodies: DataFrame, keep: tuple[str, ...] = ("file_path",)) -
     ``Population_exact`` holds the count once more as a bigint, because a double blurs it beyond 2**53.
     ``keep`` may name ``record_no``, the element's position in its array.
     """
+    return population_fields(documents.records(bodies), *keep)
+
+
+def population_fields(records: DataFrame, *keep: Column | str) -> DataFrame:
+    """The columns to ``keep``, and the fields of each ``record`` that silver needs."""
     record, year, count = F.col("record"), F.col("year_text"), F.col("count_text")
     numbers = {"year_text": number_text(record["Year"]), "count_text": number_text(record["Population"])}
-    return computed_once(documents.records(bodies), **numbers).select(
+    return computed_once(records, **numbers).select(
         *keep,
         record["Nation ID"].cast("string").alias("Nation_ID"),
         record["Nation"].cast("string").alias("Nation"),

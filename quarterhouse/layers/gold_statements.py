@@ -5,8 +5,11 @@ without touching the session's views.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quarterhouse.config import Settings
 from quarterhouse.layers.gold import STATISTICS_YEARS
+from quarterhouse.operators.skew import broadcast_if_small
 
 POPULATION_STATS = """
 SELECT avg(population) AS mean_population, stddev_samp(population) AS stddev_population
@@ -25,16 +28,33 @@ winners AS (
     SELECT series_id, max_by(struct(year, total_value), struct(round(total_value, 6), -bigint(year))) AS best
     FROM totals
     GROUP BY ALL
+),
+-- The metadata rows of these series stay where they are, and their one best year is sent to them. A series beyond the
+-- largest thousand holds at most a thousandth of the rows and is joined like any other.
+crowded AS (
+    SELECT series_id FROM {silver_series} GROUP BY ALL HAVING count(*) > :hot_key_rows
+    ORDER BY count(*) DESC, series_id LIMIT 1000
+),
+described AS (
+    SELECT series_id, best, listed, sector_code, measure_code
+    FROM (SELECT /*+ BROADCAST(crowded) */ * FROM winners ANTI JOIN crowded USING (series_id))
+    LEFT JOIN (
+        SELECT /*+ BROADCAST(crowded) */ series_id, true AS listed, sector_code, measure_code
+        FROM {silver_series} ANTI JOIN crowded USING (series_id)
+    ) USING (series_id)
+    UNION ALL
+    SELECT /*+ BROADCAST(few) */ series_id, best, true, sector_code, measure_code
+    FROM (SELECT /*+ BROADCAST(crowded) */ * FROM winners SEMI JOIN crowded USING (series_id)) AS few
+    JOIN (SELECT series_id, sector_code, measure_code FROM {silver_series}) USING (series_id)
 )
 SELECT
-    winners.series_id,
+    series_id,
     best.year,
     best.total_value,
     measure_text AS measure,
     sector_name AS industry,
-    nvl2(listed.series_id, concat_ws(' - ', sector_name, measure_text), NULL) AS series_title
-FROM winners
-LEFT JOIN {silver_series} AS listed ON listed.series_id = winners.series_id
+    nvl2(listed, concat_ws(' - ', sector_name, measure_text), NULL) AS series_title
+FROM described
 LEFT JOIN {silver_sectors} USING (sector_code)
 LEFT JOIN {silver_measures} USING (measure_code)
 """
@@ -62,6 +82,7 @@ def labelled_best_years(
     """Run :data:`BEST_YEAR_PER_SERIES`."""
     return observations.sparkSession.sql(
         BEST_YEAR_PER_SERIES,
+        {"hot_key_rows": Settings(observations.sparkSession).hot_key_rows},
         silver_observations=observations,
         silver_series=series,
         silver_sectors=sectors,
@@ -72,10 +93,14 @@ def labelled_best_years(
 def first_quarters_with_population(
     observations: DataFrame, population: DataFrame, series_id: str, document: str
 ) -> DataFrame:
-    """Run :data:`FIRST_QUARTERS_WITH_POPULATION`."""
+    """Run :data:`FIRST_QUARTERS_WITH_POPULATION`.
+
+    The national records are measured and, if few, broadcast, so that the series is not shuffled on its few years.
+    """
+    national = population.where(F.col("file_path") == document).select("file_path", "year", "population")
     return observations.sparkSession.sql(
         FIRST_QUARTERS_WITH_POPULATION,
         {"series_id": series_id, "document": document},
         silver_observations=observations,
-        silver_population=population,
+        silver_population=broadcast_if_small(national),
     )

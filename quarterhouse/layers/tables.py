@@ -13,7 +13,9 @@ BRONZE_SERIES_FILES = TableSpec("bronze_series_files", "The lines of the landed
 BRONZE_SECTOR_FILES = TableSpec("bronze_sector_files", "Code and label of the landed sector files, as text.")
 BRONZE_MEASURE_FILES = TableSpec("bronze_measure_files", "Code and label of the landed measure files, as text.")
 
-SILVER_OBSERVATIONS = TableSpec("silver_observations", "Trimmed, typed observations that pass the hard rules.")
+SILVER_OBSERVATIONS = TableSpec(
+    "silver_observations", "Trimmed, typed observations that pass the hard rules.", sorted_by=("series_id",)
+)
 SILVER_SERIES = TableSpec("silver_series", "Trimmed series metadata that has an id.")
 SILVER_SECTORS = TableSpec("silver_sectors", "Trimmed sector codes and names.")
 SILVER_MEASURES = TableSpec("silver_measures", "Trimmed measure codes and texts.")

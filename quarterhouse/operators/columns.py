@@ -10,6 +10,20 @@ from pyspark.sql.types import StringType
 
 from quarterhouse.functions.text import UNSTORABLE_CHARACTERS, WHITE_SPACE, named
 
+_MOST_COLUMNS = 10_000
+
+
+def arriving_names(rows: DataFrame, names: Column) -> list[str]:
+    """The distinct, non-empty column names in the rows' arrays of ``names``, sorted.
+
+    More than a table can sensibly have raise a ``ValueError``; none is ever left out.
+    """
+    distinct = rows.select(F.explode_outer(names).alias("name")).where(F.col("name") != "").distinct()
+    found = sorted(row.name for row in distinct.take(_MOST_COLUMNS + 1))
+    if len(found) > _MOST_COLUMNS:
+        raise ValueError(f"More than {_MOST_COLUMNS} different column names arrive, such as {found[:3]}.")
+    return found
+
 
 def with_storable_names(rows: DataFrame) -> DataFrame:
     """Strip every column name and put an underscore for each character that cannot be stored.

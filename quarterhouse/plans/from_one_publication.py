@@ -2,17 +2,18 @@
 
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterhouse.config import Settings
-from quarterhouse.functions.json_values import truncated
 from quarterhouse.layers import bronze, tables
+from quarterhouse.operators.columns import arriving_names
 from quarterhouse.plans.from_raw_tables import silver_and_gold
 from quarterhouse.plans.refresh import Refresh, Tables
 from quarterhouse.sinks.storage import without_wildcards
 from quarterhouse.sinks.warehouse import Warehouse
-from quarterhouse.sources.as_published import read_json_records, read_tab_separated
+from quarterhouse.sources import documents
+from quarterhouse.sources.as_published import read_documents, read_tab_separated
 
 # How the publisher's file names go on after the name of their folder.
 FILE_ENDINGS = {
@@ -29,13 +30,18 @@ def refresh_of(warehouse: Warehouse, root: str, folder: str) -> Refresh:
     return Refresh(warehouse, f"{root}/{folder}", layers)
 
 
+def population_with_all_keys(bodies: DataFrame) -> DataFrame:
+    """The usual bronze population rows, followed by a text column for each further key that any record has."""
+    records = documents.records(bodies, documents.ANY_RECORD_TYPE)
+    usual = bronze.population_fields(records, "file_path", "record")
+    taken = {name.lower() for name in usual.drop("record").columns}
+    names = {name.lower(): name for name in arriving_names(records, documents.storable_keys())}
+    further = [documents.text_under(name).alias(name) for lowered, name in names.items() if lowered not in taken]
+    return usual.select(*usual.drop("record").columns, *further)
+
+
 def _bronze(spark: SparkSession, root: str, folder: str, _: Tables) -> Tables:
     stem, document = without_wildcards(f"{root}/{folder}/{folder}"), Settings(spark).national_document
-    records = read_json_records(spark, without_wildcards(f"{root}/{document}"), at_least=bronze.POPULATION_COLUMNS)
-    needed_by_silver = {
-        "file_path": F.lit(document),
-        "Year": F.col("Year").try_cast("double"),
-        "Population_exact": truncated(F.col("Population").cast("string")),
-    }
+    bodies = read_documents(spark, without_wildcards(f"{root}/{document}")).withColumn("file_path", F.lit(document))
     flat_file_tables = {spec: read_tab_separated(spark, stem + ending) for spec, ending in FILE_ENDINGS.items()}
-    return {**flat_file_tables, tables.BRONZE_POPULATION: records.withColumns(needed_by_silver)}
+    return {**flat_file_tables, tables.BRONZE_POPULATION: population_with_all_keys(bodies)}

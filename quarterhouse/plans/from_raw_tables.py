@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from quarterhouse.config import Settings
 from quarterhouse.layers import bronze, gold, gold_statements, silver, tables
 from quarterhouse.plans.refresh import Layer, Refresh, Tables
+from quarterhouse.session import checkpointed
 from quarterhouse.sinks.warehouse import Warehouse
 from quarterhouse.sources.inputs import read_table
 
@@ -22,6 +23,12 @@ def silver_and_gold(spark: SparkSession) -> list[Layer]:
     return [_silver, partial(_gold, Settings(spark))]
 
 
+def unpublished_gold(spark: SparkSession, data_dir: str) -> Tables:
+    """The six gold tables straight from the input tables. Only the population records are stored on the way."""
+    cleaned = _silver(_bronze(spark, data_dir, {}))
+    return _gold(Settings(spark), {**cleaned, tables.SILVER_POPULATION: checkpointed(cleaned[tables.SILVER_POPULATION])})
+
+
 def _bronze(spark: SparkSession, data_dir: str, _: Tables) -> Tables:
     read = partial(read_table, spark, data_dir)
     return {

@@ -44,7 +44,7 @@ def header_names(files: FlatFiles) -> DataFrame:
 
 def ragged_lines(files: FlatFiles) -> DataFrame:
     """The lines with fewer or more fields than their header."""
-    lines = files.with_columns(expected_fields=field_count("header")).lines()
+    lines = files.with_columns(expected_fields=field_count("header")).with_large_ones_spread().lines()
     expected, found = F.col("expected_fields"), field_count("line")
     return lines.where(found != expected).select(
         "file_path",
@@ -56,9 +56,12 @@ def ragged_lines(files: FlatFiles) -> DataFrame:
     )
 
 
-def lacking_kinds(files: FlatFiles) -> DataFrame:
-    """Each folder and kind without a file that has rows, and the ``finding`` for its best file of that kind."""
-    content = F.col("content")
+def lacking_kinds(landed: DataFrame) -> DataFrame:
+    """Each folder and kind without a file that has rows, and the ``finding`` for its best file of that kind.
+
+    A folder counts if it holds any file at all, even if none is of the four kinds.
+    """
+    files, content = FlatFiles.of_any_kind(landed), F.col("content")
     faults = {
         "EMPTY": F.col("header").isNull(),
         "ERROR_PAGE": is_html_page(content),

@@ -127,7 +127,7 @@ def incomplete_publications(spark: SparkSession, data_dir: str) -> DataFrame:
 
     These explain most gold rows without labels. A file with nothing but a header is reported too.
     """
-    return file_schemas.lacking_kinds(_flat_files(spark, data_dir))
+    return file_schemas.lacking_kinds(read_table(spark, data_dir, "landed_files"))
 
 
 def file_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,8 +164,8 @@ def bronze_schema_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     refused = warehouse.replace(QUARANTINED_FILES, refused)
     if Settings(spark).strict_schema_gate and (count := refused.count()):
         raise file_schemas.UnknownSchemaError(f"{count} files match no known schema; see {QUARANTINED_FILES.name}.")
-    data = bronze.data_rows(files.where(is_bulk))
-    warehouse.replace_all({**bronze.flat_file_tables(rest.where(is_accepted)), tables.BRONZE_DATA_FILES: data})
+    bulk, others = files.where(is_bulk).with_large_ones_spread(), rest.where(is_accepted).with_large_ones_spread()
+    warehouse.replace_all({**bronze.flat_file_tables(others), tables.BRONZE_DATA_FILES: bronze.data_rows(bulk)})
     return rest.headers().select("file_path", "file_kind", "matched_version", "verdict", "missing_required")
 
 
@@ -273,14 +273,17 @@ def best_year_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @parses_documents
 def gold_form_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each gold table in its DataFrame form and its SQL form, and count where the two differ."""
-    stored = from_raw_tables.refresh_of(Warehouse(spark), data_dir).run().tables
+    """Compute each gold table in its DataFrame form and its SQL form, and count where the two differ.
+
+    No published table is touched.
+    """
+    forms = from_raw_tables.unpublished_gold(spark, data_dir)
     twins = [
         (tables.GOLD_POPULATION_STATS, tables.GOLD_POPULATION_STATS_SQL, ("mean_population", "stddev_population")),
         (tables.GOLD_BEST_YEAR, tables.GOLD_BEST_YEAR_SQL, ("total_value",)),
         (tables.GOLD_TARGET_Q1, tables.GOLD_TARGET_Q1_SQL, ()),
     ]
-    checks = {spec.name: gold_checks.agreement(stored[spec], stored[twin], computed) for spec, twin, computed in twins}
+    checks = {spec.name: gold_checks.agreement(forms[spec], forms[twin], computed) for spec, twin, computed in twins}
     return tagged_union("table_name", **checks).toDF("table_name", "dataframe_rows", "sql_rows", "differences")
 
 

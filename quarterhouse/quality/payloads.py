@@ -38,7 +38,7 @@ def with_verdicts(responses: DataFrame) -> DataFrame:
 
 def key_drift(responses: DataFrame, expected: DataFrame) -> DataFrame:
     """Per record key, how many records have and lack it, against the newest expected schema."""
-    records = documents.records(responses.where(answered("http_status", "body")), "map<string, variant>")
+    records = documents.records(responses.where(answered("http_status", "body")), documents.ANY_RECORD_TYPE)
     # Records come in a few shapes, so they are counted by shape before the keys are spread out.
     shapes = records.where(F.col("record").isNotNull()).groupBy(F.map_keys("record").alias("keys"))
     shapes = checkpointed(shapes.agg(F.count("*").alias("records"), F.min("fetched_at").alias("first_seen_at")))

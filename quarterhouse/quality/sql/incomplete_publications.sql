@@ -14,7 +14,8 @@ WITH files AS (
         USING (file_path)
     WHERE regexp_matches(file_path, '\.(AllData|series|sector|measure)$')
 ),
-needed AS (SELECT DISTINCT folder, unnest(['AllData', 'series', 'sector', 'measure']) AS file_kind FROM files)
+folders AS (SELECT DISTINCT regexp_extract(file_path, '(?s)^(.*)/', 1) AS folder FROM landed_files),
+needed AS (SELECT folder, unnest(['AllData', 'series', 'sector', 'measure']) AS file_kind FROM folders)
 SELECT folder, file_kind, coalesce(['EMPTY', 'ERROR_PAGE', 'HEADER_ONLY'][max(state)], 'ABSENT') AS finding
 FROM needed
 LEFT JOIN files USING (folder, file_kind)

@@ -20,10 +20,11 @@ _CATALOG_LOCK = threading.Lock()
 
 
 class TableSpec(NamedTuple):
-    """The name of a published table and the comment that catalog users see."""
+    """The name of a published table, the comment that catalog users see, and the columns that order each file."""
 
     name: str
     comment: str
+    sorted_by: tuple[str, ...] = ()
 
 
 class Warehouse:
@@ -45,7 +46,7 @@ class Warehouse:
 
     def table(self, spec: TableSpec, schema: StructType | str) -> Table:
         """The files behind a published table."""
-        return Table(self.spark, f"{self.location}/{spec.name}", schema)
+        return Table(self.spark, f"{self.location}/{spec.name}", schema, spec.sorted_by)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A published table as the catalog's users see it."""

@@ -1,16 +1,11 @@
 """Reading files of one layout with all the columns that they happen to have.
 
 These readers suit a single publication whose columns are not known in advance. For many files with headers
-of their own, or for documents that may be broken, see :mod:`~quarterhouse.sources.flat_files` and
-:mod:`~quarterhouse.sources.documents`.
+of their own, see :mod:`~quarterhouse.sources.flat_files`.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quarterhouse.functions.text import named
 from quarterhouse.operators.columns import with_storable_names
 
 
@@ -22,14 +17,6 @@ def read_tab_separated(spark: SparkSession, path: str) -> DataFrame:
     return with_storable_names(spark.read.csv(path, sep="\t", header=True))
 
 
-def read_json_records(spark: SparkSession, path: str, array: str = "data", at_least: Sequence[str] = ()) -> DataFrame:
-    """One row per object in an array of each JSON file, with a column of inferred type for every key.
-
-    The columns named by ``at_least`` are null where no object has them, so files without objects give an
-    empty table instead of an error.
-    """
-    files = spark.read.json(path, multiLine=True)
-    has_objects = dict(files.dtypes).get(array, "").startswith("array<struct")
-    records = with_storable_names(files.select(F.inline(named(array)))) if has_objects else spark.range(0).select()
-    present = {name.lower() for name in records.columns}
-    return records.withColumns({name: F.lit(None).cast("string") for name in at_least if name.lower() not in present})
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Each file as one ``body``. No schema is inferred, since one odd record would then change the type of all."""
+    return spark.read.text(path, wholetext=True).toDF("body")

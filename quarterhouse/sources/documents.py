@@ -7,8 +7,12 @@ spoils its record, nor one odd record its document, and a document may be larger
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterhouse.functions.text import with_underscores
+
 # The keys of a population record.
 RECORD_TYPE = "struct<`Nation ID`: variant, Nation: variant, Year: variant, Population: variant>"
+# A record with whatever keys it has.
+ANY_RECORD_TYPE = "map<string, variant>"
 
 _FRAME = "array<struct<page: variant, data: array<variant>, hash: variant>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -42,6 +46,17 @@ def records(rows: DataFrame, element_type: str = RECORD_TYPE) -> DataFrame:
     return with_document(rows, element_type).select(*others, elements).where(F.col("record_no").isNotNull())
 
 
+def storable_keys() -> Column:
+    """The keys of a ``record`` of any keys, as column names."""
+    return F.transform(F.map_keys("record"), with_underscores)
+
+
+def text_under(name: str) -> Column:
+    """As text, the first value other than null that such a ``record`` has under this storable name, in any case."""
+    fitting = F.map_filter("record", lambda key, _: F.lower(with_underscores(key)) == F.lower(F.lit(name)))
+    return F.get(F.array_compact(F.map_values(fitting).cast("array<string>")), 0)
+
+
 def _framed_body() -> Column:
     """A JSON array of the body and an object with its ``hash``; null unless the body starts like an object.
 

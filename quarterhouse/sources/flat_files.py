@@ -64,7 +64,12 @@ class FlatFiles:
     @classmethod
     def of(cls, files: DataFrame) -> "FlatFiles":
         """The flat files among rows of ``file_path`` and ``content``. Further columns pass on to the lines."""
-        return cls.of_pieces(in_one_piece(files).withColumn("file_kind", kind_of("file_path"))).of_kind(*KINDS)
+        return cls.of_any_kind(files).of_kind(*KINDS)
+
+    @classmethod
+    def of_any_kind(cls, files: DataFrame) -> "FlatFiles":
+        """Like :meth:`of`, with the files of all other kinds too."""
+        return cls.of_pieces(in_one_piece(files).withColumn("file_kind", kind_of("file_path")))
 
     @classmethod
     def of_pieces(cls, pieces: DataFrame) -> "FlatFiles":
@@ -105,6 +110,11 @@ class FlatFiles:
         )
         return FlatFiles(pieces.repartition(shuffle_tasks(spark), "file_path", "start"))
 
+    def with_large_ones_spread(self) -> "FlatFiles":
+        """Like :meth:`spread`, but small files stay in the task that reads them. The files are scanned twice."""
+        is_large = F.octet_length("content") > Settings(self.pieces.sparkSession).whole_file_bytes
+        return FlatFiles(self.where(~is_large).pieces.unionByName(self.where(is_large).spread().pieces))
+
     def headers(self) -> DataFrame:
         """One row per file; ``header`` is null if it has none."""
         return self.pieces.where(F.col("start") == 0).select(*self._file_columns())

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterhouse.layers import bronze
+from quarterhouse.plans.from_one_publication import population_with_all_keys
 from quarterhouse.sources import as_published
 from quarterhouse.sources.flat_files import DATA, KINDS, FlatFiles
 from quarterhouse.sources.landing import LandingArea
@@ -107,14 +108,18 @@ def test_a_published_file_keeps_its_columns_as_text(spark, tmp_path):
     assert rows_of(rows) == [("A  ", " 01"), ("B", "2"), ("short", None)]
 
 
+def published_population(spark, folder, body):
+    (folder / "file").write_text(body)
+    bodies = as_published.read_documents(spark, f"{folder}/file")
+    return population_with_all_keys(bodies.withColumn("file_path", F.lit("file"))).drop("file_path", "Population_exact")
+
+
 def test_a_published_document_keeps_its_keys(spark, tmp_path):
-    (tmp_path / "file").write_text(document(record(2013, 5) | {"Slug Nation": "n"}, indent=2))
-    (row,) = as_published.read_json_records(spark, f"{tmp_path}/file").collect()
+    (row,) = published_population(spark, tmp_path, document(record(2013, 5) | {"Slug Nation": "n"}, indent=2)).collect()
     assert row.asDict() == {"Nation": "Northland", "Nation_ID": "N1", "Population": 5, "Slug_Nation": "n", "Year": 2013}
 
 
 @pytest.mark.parametrize("body", [document(), "{}", "<html>"])
 def test_a_published_document_without_records_is_an_empty_table(spark, tmp_path, body):
-    (tmp_path / "file").write_text(body)
-    rows = as_published.read_json_records(spark, f"{tmp_path}/file", at_least=["Year"])
-    assert (rows.columns, rows.count()) == (["Year"], 0)
+    rows = published_population(spark, tmp_path, body)
+    assert (tuple(rows.columns), rows.count()) == (bronze.POPULATION_COLUMNS, 0)
