@@ -1,14 +1,19 @@
 """Ingestion jobs. Each takes a session and the folder of the input tables."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterhouse.config import Settings
 from quarterhouse.ingestion import changes, listings, monitoring, sync
-from quarterhouse.operators.columns import tagged_union
+from quarterhouse.operators.columns import tagged_union, union_all
+from quarterhouse.session import side_by_side
 from quarterhouse.sinks.alerts import raise_alerts
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
 from quarterhouse.sources.inputs import read_for_parsing, read_table, read_tables
-from quarterhouse.sources.landing import DIRECTORY, POPULATION
+from quarterhouse.sources.landing import DIRECTORY, POPULATION, LandingArea
 
 FAILURE_ALERTS = TableSpec("audit_failure_alerts", "One row per streak of three or more failures of a target.")
 
@@ -21,6 +26,31 @@ def ingestion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync.status_counts(*sync.sync_from_logs(spark, data_dir, DIRECTORY, POPULATION).values())
 
 
+def repeated_ingestion(
+    spark: SparkSession, data_dir: str, runs: Sequence[str | None] = ("2025-04-15", None, None)
+) -> DataFrame:
+    """Run the ingestion several times on one landing area, judging each download by what is really landed.
+
+    A new area starts as the snapshots. Each of the ``runs`` sees the listings and answers fetched before its instant, or
+    all of them for None, and skips what earlier runs have fetched. A scheduler would set a landing root and pass a single
+    None. Each item of each run comes with its status and with the size and hash of the file in place after that run.
+    """
+    root = Settings(spark).landing_root
+
+    def restored(source: str) -> LandingArea:
+        area = LandingArea.of_source(spark, source, root)
+        return area.restore(sync.read_snapshot(spark, data_dir, source)) if area.is_new() else area
+
+    areas, reports = side_by_side(spark, {source: partial(restored, source) for source in (DIRECTORY, POPULATION)}), []
+    pages, responses, answers = read_tables(spark, data_dir, "listing_pages", "file_responses", "population_responses")
+    for run_no, instant in enumerate(runs, 1):
+        seen = F.lit(True) if instant is None else F.col("fetched_at") < F.lit(instant).cast("timestamp_ntz")
+        for source, result in sync.sync_against_areas(areas, pages.where(seen), responses, answers.where(seen)).items():
+            landed = result.items.select("file_path", "status").join(result.area.manifest(), "file_path", "left")
+            reports.append(landed.select(F.lit(run_no).alias("run_no"), F.lit(source).alias("source"), "*"))
+    return union_all(reports)
+
+
 def directory_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download the files of each folder's newest listing that are missing or have changed in size.
 
@@ -63,7 +93,7 @@ def landing_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     is listed as kept. Size and hash come from the area's manifest.
     """
     results = sync.sync_from_logs(spark, data_dir, DIRECTORY, POPULATION)
-    return tagged_union("source", **{source: result.files for source, result in results.items()})
+    return tagged_union("source", **{source: result.files() for source, result in results.items()})
 
 
 def listing_file_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,11 @@ def download_verdicts(responses: DataFrame) -> DataFrame:
     return responses.select("response_id", "file_path", size, _verdict().alias("verdict"))
 
 
+def unfit_downloads(responses: DataFrame) -> DataFrame:
+    """The responses whose body is not fit to replace a landed file, each with its ``verdict``."""
+    return responses.withColumn("verdict", _verdict()).where(F.col("verdict") != _FIT)
+
+
 def guarded(rule: FileRule) -> FileRule:
     """The same rule, except that a body which is not fit to replace a landed file counts as a failed download."""
 

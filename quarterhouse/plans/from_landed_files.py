@@ -3,8 +3,6 @@
 Every folder is a publication of its own: its series ids and codes mean nothing in another folder.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from quarterhouse.config import Settings
@@ -12,7 +10,7 @@ from quarterhouse.functions.paths import folder_of
 from quarterhouse.layers import bronze, gold, silver, tables
 from quarterhouse.plans.refresh import Refresh, Tables
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
-from quarterhouse.sources.flat_files import KINDS
+from quarterhouse.sources.flat_files import KINDS, FlatFiles
 from quarterhouse.sources.landing import LandingArea
 
 
@@ -31,8 +29,11 @@ _SCOPE = ("folder",)
 
 def refresh_of(warehouse: Warehouse, directories: LandingArea, population: LandingArea) -> Refresh:
     """The refresh of a warehouse from the landed files of both sources."""
-    layers = [partial(_bronze, directories, population), _silver, partial(_gold, Settings(warehouse.spark))]
-    return Refresh(warehouse, str(directories), layers)
+
+    def load(_: Tables) -> Tables:
+        return bronze_layer(directories.flat_files(*KINDS), population.documents())
+
+    return Refresh(warehouse, str(directories), [load, silver_layer, gold_layer])
 
 
 def cleaned_by_folder(bronze_tables: Tables) -> Tables:
@@ -55,17 +56,20 @@ def best_years_by_folder(silver_tables: Tables) -> DataFrame:
     return gold.labelled_best_years(*[silver_tables[spec] for spec in inputs], _SCOPE)
 
 
-def _bronze(directories: LandingArea, population: LandingArea, _: Tables) -> Tables:
-    flat_file_tables = bronze.flat_file_tables(directories.flat_files(*KINDS))
-    return {**flat_file_tables, tables.BRONZE_POPULATION: bronze.population_rows(population.documents())}
+def bronze_layer(files: FlatFiles, bodies: DataFrame) -> Tables:
+    """The five bronze tables of some flat files and population documents."""
+    return {**bronze.flat_file_tables(files), tables.BRONZE_POPULATION: bronze.population_rows(bodies)}
 
 
-def _silver(stored: Tables) -> Tables:
+def silver_layer(stored: Tables) -> Tables:
+    """The five silver tables."""
     return {**cleaned_by_folder(stored), tables.SILVER_POPULATION: silver.population(stored[tables.BRONZE_POPULATION])}
 
 
-def _gold(settings: Settings, stored: Tables) -> Tables:
+def gold_layer(stored: Tables) -> Tables:
+    """The three gold tables."""
     observations, population = stored[SILVER_OBSERVATIONS], stored[tables.SILVER_POPULATION]
+    settings = Settings(observations.sparkSession)
     national = gold.national_counts(population, settings.national_document)
     return {
         tables.GOLD_POPULATION_STATS: gold.population_stats(population),

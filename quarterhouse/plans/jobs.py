@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterhouse.config import Settings
 from quarterhouse.ingestion import sync
 from quarterhouse.layers import tables
-from quarterhouse.plans import from_landed_files, from_one_publication, from_raw_tables
+from quarterhouse.plans import (
+    from_checked_files,
+    from_landed_files,
+    from_one_publication,
+    from_raw_tables,
+    with_all_columns,
+)
 from quarterhouse.plans.from_changed_folders import FolderBestYears
 from quarterhouse.session import parses_documents
 from quarterhouse.sinks.warehouse import Warehouse
@@ -29,7 +35,32 @@ def sync_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     A failed download keeps the old file and stops nothing; a table that cannot be built raises an error.
     Returns each folder's labelled best years.
     """
-    return _refresh_after(spark, sync.sync_from_logs(spark, data_dir, DIRECTORY, POPULATION))
+    refresh = from_landed_files.refresh_of(Warehouse(spark), *_synced_areas(spark, data_dir))
+    return refresh.run().tables[from_landed_files.GOLD_BEST_YEAR]
+
+
+@parses_documents
+def guarded_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync and refresh with checks before bronze, so that bad downloads, answers and files never reach gold.
+
+    An error page, a cut transfer or a population answer that is not as promised replaces nothing, and a flat file that
+    lacks a required column counts as missing. All of them go to quarantine with their reasons. Values under added
+    columns are kept in a side table. Returns the rows of the three gold tables, told apart by ``gold_table``.
+    """
+    warehouse, expected = Warehouse(spark), read_table(spark, data_dir, "expected_columns")
+    areas = from_checked_files.sync_with_checks(warehouse, data_dir)
+    return from_checked_files.gold_rows(from_checked_files.refresh_of(warehouse, *areas, expected).run().tables)
+
+
+@parses_documents
+def evolving_schema_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync and refresh so that new columns and JSON keys survive in bronze and in the silver series table.
+
+    Every name in any header or record becomes a text column, in lower case. Gold is that of ``sync_and_refresh``.
+    Returns a row per stored table and column, with its numbers of rows, filled rows and distinct values.
+    """
+    refresh = with_all_columns.refresh_of(Warehouse(spark), *_synced_areas(spark, data_dir))
+    return with_all_columns.column_report(refresh.run().tables)
 
 
 def sync_and_refresh_changed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +110,5 @@ def refresh_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_raw_tables.refresh_of(warehouse, data_dir).run(resume=True).report().drop("layer")
 
 
-def _refresh_after(spark: SparkSession, synced: dict[str, sync.SyncResult]) -> DataFrame:
-    refresh = from_landed_files.refresh_of(Warehouse(spark), synced[DIRECTORY].area, synced[POPULATION].area)
-    return refresh.run().tables[from_landed_files.GOLD_BEST_YEAR]
+def _synced_areas(spark: SparkSession, data_dir: str) -> list[LandingArea]:
+    return [result.area for result in sync.sync_from_logs(spark, data_dir, DIRECTORY, POPULATION).values()]

@@ -22,9 +22,7 @@ QUARANTINED_OBSERVATIONS = TableSpec("quarantine_observations", "Raw observation
 QUARANTINED_RECORDS = TableSpec("quarantine_population", "Population records that break hard rules, and which.")
 QUARANTINED_LINES = TableSpec("quarantine_lines", "Lines of landed files that are not as wide as their header.")
 QUARANTINED_FILES = TableSpec("quarantine_files", "Landed files whose header matches no known schema version.")
-QUARANTINED_ANSWERS = TableSpec("quarantine_population_answers", "Population answers that are not as promised.")
 ACCEPTED_ANSWERS = TableSpec("accepted_population_answers", "Population answers that may go on to bronze.")
-EXTRA_COLUMNS = TableSpec("bronze_extra_columns", "Fields of landed files under columns that no schema expects.")
 FLAGGED_OBSERVATIONS = TableSpec("silver_observation_flags", "Clean observations with a flag per soft rule.")
 REPAIRED_OBSERVATIONS = TableSpec("silver_observation_repairs", "Quarantined observations that could be mended.")
 RULE_METRICS = TableSpec("audit_rule_metrics", "The failure rate of every hard rule, for every run.")
@@ -145,7 +143,7 @@ def bronze_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     A column is unexpected if no schema version knows it. Each of its filled fields becomes a row.
     """
     extras = file_schemas.extra_fields(_flat_files(spark, data_dir), read_table(spark, data_dir, "expected_columns"))
-    return Warehouse(spark).replace(EXTRA_COLUMNS, extras)
+    return Warehouse(spark).replace(file_schemas.EXTRA_COLUMNS, extras)
 
 
 def bronze_schema_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +176,7 @@ def payload_contract_validation(spark: SparkSession, data_dir: str) -> DataFrame
     """
     checked = checkpointed(payloads.with_verdicts(read_for_parsing(spark, data_dir, "population_responses")))
     is_ok = F.col("verdict") == payloads.OK
-    split = {ACCEPTED_ANSWERS: checked.where(is_ok), QUARANTINED_ANSWERS: checked.where(~is_ok)}
+    split = {ACCEPTED_ANSWERS: checked.where(is_ok), payloads.QUARANTINED_ANSWERS: checked.where(~is_ok)}
     stored = union_all(Warehouse(spark).replace_all(split).values())
     return stored.select("response_id", "file_path", "verdict", "record_count", "bad_records")
 

@@ -45,6 +45,16 @@ def field_count(line: str) -> Column:
     return F.array_size(F.split(line, "\t"))
 
 
+def position_of(name: str) -> Column:
+    """For :meth:`FlatFiles.records`: where a file's header first has this storable, lower-case name."""
+    return F.array_position("header_names", name) - 1
+
+
+def position_if_present(position: int) -> Column:
+    """For :meth:`FlatFiles.records`: this position, in the files whose header is wide enough."""
+    return F.when(field_count("header") > position, position)
+
+
 def in_one_piece(files: DataFrame) -> DataFrame:
     """Mark whole files as their own first and only piece."""
     return files.withColumns({"start": F.lit(0), "skipped_lines": F.lit(0)})
@@ -132,12 +142,19 @@ class FlatFiles:
 
     def records_by_name(self, names: Sequence[str]) -> DataFrame:
         """The lines with a column per name, taken from under the first header field of that name."""
-        files = self.with_columns(header_names=comparable_names())
-        return files._records({name: F.array_position("header_names", name.lower()) - 1 for name in names})
+        return self.records({name: position_of(name.lower()) for name in names})
 
     def records_by_position(self, names: Sequence[str]) -> DataFrame:
         """The lines with their leading fields under these names, as far as the header is wide."""
-        return self._records({name: F.when(field_count("header") > no, no) for no, name in enumerate(names)})
+        return self.records({name: position_if_present(no) for no, name in enumerate(names)})
+
+    def records(self, positions: Mapping[str, Column]) -> DataFrame:
+        """The lines with a column for each per-file position from 0. Fields that are absent or empty are null."""
+        files = self.with_columns(header_names=comparable_names())
+        lines = files.with_columns(layout=F.array(*positions.values()).cast("array<int>")).lines()
+        fields = {name: unquoted(F.get("fields", F.col("layout")[no])) for no, name in enumerate(positions)}
+        records = computed_once(lines.withColumn("fields", F.split("line", "\t")), **fields)
+        return records.withColumns({name: empty_as_null(F.col(name)) for name in fields})
 
     def _file_columns(self) -> list[str]:
         return self.pieces.drop("start", "skipped_lines", "content").columns
@@ -146,10 +163,3 @@ class FlatFiles:
         """The pieces with the ``lines`` of this content, and the ``header_place`` among them, counted from 1."""
         split = self.pieces.withColumn("lines", lines_of(content))
         return split.withColumn("header_place", F.array_position("lines", F.col("header")).cast("int"))
-
-    def _records(self, positions: Mapping[str, Column]) -> DataFrame:
-        """Pick fields by per-file positions from 0. Fields that are absent or empty are null."""
-        lines = self.with_columns(layout=F.array(*positions.values()).cast("array<int>")).lines()
-        fields = {name: unquoted(F.get("fields", F.col("layout")[no])) for no, name in enumerate(positions)}
-        records = computed_once(lines.withColumn("fields", F.split("line", "\t")), **fields)
-        return records.withColumns({name: empty_as_null(F.col(name)) for name in fields})

@@ -64,6 +64,10 @@ class LandingArea:
         """The area of a source under the landing root, which comes from the settings unless given."""
         return cls(spark, f"{landing_root or Settings(spark).landing_root}/{source}")
 
+    def is_new(self) -> bool:
+        """Whether no file has been recorded in the area yet."""
+        return not self._entries.writes()
+
     def store(self, files: DataFrame) -> DataFrame | None:
         """Give each ``file_path`` its ``content``, writing only the files that differ, each whole or not at all.
 

@@ -66,3 +66,19 @@ def test_a_changed_snapshot_reaches_all_four_bronze_jobs(spark, tmp_path):
         assert rows_of(layers.bronze_series_files(spark, folder), "base_year") == [(year,)]
         assert rows_of(layers.bronze_lookup_files(spark, folder), "code") == [(year,)]
         assert rows_of(layers.bronze_population(spark, folder), "Year") == [(float(year),)]
+
+
+def test_later_runs_skip_what_earlier_ones_fetched_but_fetch_a_lost_file_again(spark, downloaded, tmp_path):
+    def statuses(**options) -> list[tuple]:
+        return rows_of(ingestion.repeated_ingestion(spark, downloaded, **options), "file_path", "run_no", "status")
+
+    # The size of the empty notes counts as unknown, so they are fetched every time.
+    once, always = ["DOWNLOADED", "SKIPPED", "SKIPPED"], ["DOWNLOADED"] * 3
+    expected = {"pr/notes": always, DATA_FILE: once, NATIONAL: once}
+    assert statuses() == [(path, *run) for path, runs in expected.items() for run in enumerate(runs, 1)]
+
+    (tmp_path / "landing/directory" / DATA_FILE).unlink()
+    (tmp_path / "landing/population" / NATIONAL).write_text("edited by hand")
+    assert statuses(runs=[None]) == [(path, 1, "DOWNLOADED") for path in expected]
+    assert (tmp_path / "landing/directory" / DATA_FILE).read_text() == NEW
+    assert (tmp_path / "landing/population" / NATIONAL).read_text() == document()

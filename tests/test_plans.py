@@ -7,13 +7,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterhouse.layers import tables
-from quarterhouse.plans import from_landed_files, jobs
+from quarterhouse.plans import from_checked_files, from_landed_files, jobs
 from quarterhouse.plans.from_changed_folders import FolderBestYears
 from quarterhouse.plans.refresh import Refresh, RefreshError
+from quarterhouse.quality import file_schemas, payloads
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
 from quarterhouse.sources.landing import LandingArea
 from tests import worked_example
-from tests.inputs import DATA_HEADER, NATIONAL, answer, landed, listing, offer, page_of
+from tests.inputs import (
+    DATA_HEADER,
+    HEADLINE,
+    NATIONAL,
+    answer,
+    document,
+    landed,
+    listing,
+    offer,
+    page_of,
+    record,
+    schema_version,
+)
+from tests.odd_inputs import ERROR_PAGE
 from tests.support import rows_of
 
 FIRST, SECOND, THIRD = (TableSpec(name, "A table of the test.") for name in ("bronze_a", "silver_b", "silver_c"))
@@ -63,6 +77,76 @@ def test_a_refresh_after_a_sync_sees_the_downloads_and_the_files_that_failed_to_
     assert_gold_of_the_example(Warehouse(spark), from_landed_files.GOLD_BEST_YEAR, from_landed_files.GOLD_TARGET_Q1)
 
 
+def test_an_error_page_and_a_bad_payload_leave_gold_unchanged_and_a_new_column_is_kept(spark, inputs):
+    inputs.add(
+        expected_columns=schema_version("AllData", 1, "series_id!", "year!", "period!", "value!", "footnote_codes"),
+        landed_files=[
+            landed("pr/a.AllData", f"unit\tvalue\tperiod\tyear\tseries_id\nhours\t7\tQ01\t2015\t{HEADLINE}"),
+            landed("pr/b.AllData", f"series_id\tyear\tvalue\n{HEADLINE}\t2016\t99"),
+            landed("pr/c.AllData", ""),
+        ],
+        population_documents=[landed(NATIONAL, document(record(2015, 300)))],
+    )
+    columns = "gold_table", "year", "total_value", "value", "population", "mean_population"
+    gold = [
+        ("best_year", 2015, 7.0, None, None, None),
+        ("population_stats", None, None, None, None, 300.0),
+        ("target_q1", 2015, None, 7.0, 300, None),
+    ]
+    assert rows_of(jobs.guarded_refresh(spark, inputs.path), *columns) == gold
+
+    inputs.add(
+        listing_pages=[listing(1, "pr", page_of("a.AllData"))],
+        file_responses=[offer(1, "pr/a.AllData", ERROR_PAGE)],
+        population_responses=[answer(NATIONAL, document(record(2015, -1)))],
+    )
+    assert rows_of(jobs.guarded_refresh(spark, inputs.path), *columns) == gold
+    read = Warehouse(spark).read
+    assert rows_of(read(from_checked_files.REFUSED_DOWNLOADS), "file_path", "verdict") == [("pr/a.AllData", "HTML_PAGE")]
+    assert rows_of(read(payloads.QUARANTINED_ANSWERS), "file_path", "verdict") == [(NATIONAL, "BAD_RECORDS")]
+    assert rows_of(read(from_checked_files.REFUSED_FILES), "file_path", "missing_required") == [
+        ("pr/b.AllData", "period"),
+        ("pr/c.AllData", "period,series_id,value,year"),
+    ]
+    assert rows_of(read(file_schemas.EXTRA_COLUMNS)) == [("pr/a.AllData", 2, 1, "unit", "hours")]
+
+
+def test_every_arriving_column_and_key_is_stored_whatever_its_name(spark, inputs):
+    files = {
+        "pr/a.series": "Series_ID \t_source\tunit (x.y)\t\tseries_id\n A \t1\t u\t?\tB\n\t2\tu",
+        "ec/a.series": "file_path\tseries_id\tunit_(x.y)\np\tA\tu ",
+        "pr/a.sector": "header_only",
+    }
+    inputs.add(
+        landed_files=[landed(*file) for file in files.items()],
+        population_documents=[landed(NATIONAL, document({" Year": 1, "Tags": []}, {"tags": None}, "no record"))],
+    )
+    assert rows_of(jobs.evolving_schema_refresh(spark, inputs.path)) == [
+        ("bronze_population", "_year", 3, 1, None),
+        ("bronze_population", "tags", 3, 1, None),
+        ("bronze_sectors", "header_only", 0, 0, 0),
+        ("bronze_series", "_source", 3, 2, 2),
+        ("bronze_series", "file_path", 3, 1, 1),
+        ("bronze_series", "series_id", 3, 2, 2),
+        ("bronze_series", "unit__x.y_", 3, 3, 3),
+        ("silver_series", "_source", 2, 1, 1),
+        ("silver_series", "file_path", 2, 1, 1),
+        ("silver_series", "series_id", 2, 2, 1),
+        ("silver_series", "unit__x.y_", 2, 2, 1),
+    ]
+    assert rows_of(Warehouse(spark).read(tables.SILVER_SERIES), "file_path", "unit__x.y_") == [(None, "u"), ("p", "u")]
+
+
+def test_odd_records_of_a_publication_are_dropped_one_by_one(spark, tmp_path):
+    odd = ["no record", record(2015, "1.234.567"), record(2016, "7.5 million"), record("2017.0", 5)]
+    national = document(record(2013, 100), *odd, record("2014", 200.9))
+    for path, content in (worked_example.files() | {NATIONAL: national}).items():
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_text(content)
+    jobs.publication_refresh(spark, str(tmp_path))
+    assert rows_of(Warehouse(spark).read(tables.SILVER_POPULATION), "year", "population") == [(2013, 100), (2014, 200)]
+
+
 def test_only_folders_with_changed_files_are_read_again(spark, tmp_path):
     def publish(folder: str, year: int) -> Path:
         file = tmp_path / "area" / folder / "x.AllData"
