@@ -54,11 +54,9 @@ def embedding_classes(
     group = F.lit(0) if label is None else named(label)
     rows = vectors.select(named(vec_id).alias("vec_id"), group.alias("group"), named(embedding).alias("vector"))
     key = F.struct(F.xxhash64("group", "vector").alias("high"), F.xxhash64(F.lit(1), "vector", "group").alias("low"))
-    distinct = (
-        rows.where(F.col("group").isNotNull() & _has_direction(F.col("vector")))
-        .groupBy("group", "vector")
-        .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    )
+    usable = F.col("group").isNotNull() & _has_direction(F.col("vector"))
+    copies = rows.where(usable).groupBy("group", "vector")
+    distinct = copies.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     distinct = checkpointed(distinct.withColumn("node", F.monotonically_increasing_id()))
     lengths = [length for (length,) in distinct.select(F.size("vector")).distinct().collect()]
     codes = {length: ProductCode.for_recall(length, threshold, recall, codewords, seed) for length in lengths}
@@ -71,8 +69,8 @@ def embedding_classes(
         "node", "id", key.alias("key"), (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
     )
     linked = least_ids(nodes.where(F.col("n_links") > 0), verified.withColumn("neighbours", F.array("centre")))
-    component_id = F.coalesce("component_id", "vec_id")
-    return lookup_join(rows.select("vec_id", key.alias("key")), checkpointed(linked.drop("node", "id")), ["key"]).select(
+    keyed, component_id = rows.select("vec_id", F.when(usable, key).alias("key")), F.coalesce("component_id", "vec_id")
+    return lookup_join(keyed, checkpointed(linked.drop("node", "id")), ["key"]).select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
         component_id.alias("component_id"),
