@@ -29,13 +29,13 @@ _NON_LETTERS_TO_SPACES = bytes(byte if byte > 127 or chr(byte).isalpha() else or
 _SPACE = ord(" ")
 
 
-def letters_of(text: bytes) -> np.ndarray:
+def letters_of(text: bytes) -> bytes:
     """The bytes that are parsed: lower case, with one space for each run of ASCII non-letters and at both ends."""
     letters = np.frombuffer(lower_case(b" " + text + b" ").translate(_NON_LETTERS_TO_SPACES), np.uint8)
     wanted = letters != _SPACE
     wanted[1:] |= letters[:-1] != _SPACE
     wanted[0] = True
-    return letters[wanted]
+    return letters[wanted].tobytes()
 
 
 def suffix_automaton(text: bytes) -> list[dict[int, int]]:
@@ -102,9 +102,8 @@ class LanguageModel:
 
     counters: dict[str, PhraseCounter]
 
-    def phrases(self, texts: list[bytes]) -> np.ndarray:
-        """The number of phrases by text and language."""
-        letters = [letters_of(text).tobytes() for text in texts]
+    def phrases(self, letters: list[bytes]) -> np.ndarray:
+        """The number of phrases by text and language, given the :func:`letters_of` each text."""
         window_counts = np.array([-(-len(text) // WINDOW_BYTES) for text in letters])
         padded = b"".join(text.ljust(count * WINDOW_BYTES, b"\0") for text, count in zip(letters, window_counts))
         windows = np.frombuffer(padded, np.uint8).reshape(-1, WINDOW_BYTES).T.copy()
@@ -112,11 +111,16 @@ class LanguageModel:
         return np.add.reduceat(by_window, np.cumsum(window_counts) - window_counts, dtype=np.int64)
 
     def guess(self, texts: list[bytes]) -> list[tuple[str, float]]:
-        """The cheapest language of each text, and its share of the probability that the costs imply."""
+        """The cheapest language of each text, and its share of the probability that the costs imply.
+
+        Spelling the text out byte by byte competes too, so a text in a script that no language knows scores low.
+        """
         if not self.counters:
             return [(UNDETERMINED, 0.0)] * len(texts)
-        bits = self.phrases(texts) * [counter.bits_per_phrase for counter in self.counters.values()]
-        scores = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
+        letters = [*map(letters_of, texts)]
+        bits = self.phrases(letters) * [counter.bits_per_phrase for counter in self.counters.values()]
+        rivals = np.column_stack([bits, [8 * len(text) for text in letters]])
+        scores = np.exp2(-np.logaddexp2.reduce(bits.min(axis=1, keepdims=True) - rivals, axis=1))
         languages = list(self.counters)
         return [(languages[best], score) for best, score in zip(bits.argmin(axis=1), scores.tolist())]
 
