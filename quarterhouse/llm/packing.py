@@ -1,7 +1,8 @@
 """Packing pieces into training sequences by the sum-of-squares rule (Csirik and others, 2006).
 
 Open sequences are counted by the gap that they have left. Each piece goes where the sum of the squared counts becomes
-smallest, which keeps many different gaps on offer, so that most sequences end up exactly full.
+smallest, which keeps many different gaps on offer, so that most sequences end up exactly full. The rule
+opens spare sequences for pieces yet to come, so that stops once there are enough for all the tokens at hand.
 """
 
 import numpy as np
@@ -14,9 +15,16 @@ from quarterhouse.functions.text import named
 from quarterhouse.llm.frames import packed, unpacked
 from quarterhouse.session import checkpointed_with_count
 
+_LAST_RESORT = 1e18
 
-def place_by_sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bin and the offset of each length, taken in the order given. Ties go to the tightest gap, a new bin last."""
+
+def place_by_sum_of_squares(
+    lengths: np.ndarray, capacity: int, enough_bins: float = np.inf
+) -> tuple[np.ndarray, np.ndarray]:
+    """The bin and the offset of each length, taken in the order given. Ties go to the tightest gap, a new bin last.
+
+    Once ``enough_bins`` have been opened, the rule chooses among the open ones whenever one of them has room.
+    """
     open_bins = [[] for _ in range(capacity)]
     # What the sum gains when a bin leaves a gap or comes to have it. Full and unopened bins are not counted.
     on_leaving, on_reaching = np.full(capacity + 1, np.inf), np.ones(capacity + 1)
@@ -32,6 +40,7 @@ def place_by_sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndar
         gap = length + int((on_leaving[length:] + on_reaching[: capacity + 1 - length]).argmin())
         if gap == capacity:
             chosen, opened = opened, opened + 1
+            on_leaving[capacity] = _LAST_RESORT if opened >= enough_bins else 0
         else:
             chosen = open_bins[gap].pop()
             recount(gap)
@@ -56,7 +65,8 @@ def pack(pieces: DataFrame, capacity: int, *, length: str = "length", group_size
 
     def pack_group(group: pa.Table) -> pa.Table:
         group = group.sort_by([("length", "descending"), ("row_no", "ascending")])
-        bins, offsets = place_by_sum_of_squares(group["length"].to_numpy(), capacity)
+        lengths = group["length"].to_numpy()
+        bins, offsets = place_by_sum_of_squares(lengths, capacity, enough_bins=lengths.sum() / capacity)
         sequence_ids = bins * groups + group["group"].to_numpy()
         return group.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
 
