@@ -24,7 +24,7 @@ from quarterhouse.llm.hash_arrays import HashArray, ShardedHashArray
 from quarterhouse.llm.texts import chunks, lower_case, per_text, utf8
 from quarterhouse.operators.columns import union_all
 from quarterhouse.operators.skew import lookup_join
-from quarterhouse.session import checkpointed, checkpointed_with_count
+from quarterhouse.session import checkpointed, checkpointed_with_count, shuffle_tasks
 
 SYMBOLS = 255
 # What is taken off the counts 1, 2 and 3 or more where a corpus is too small to estimate it.
@@ -51,16 +51,27 @@ class KneserNeyModel:
 
     @classmethod
     def train(
-        cls, docs: DataFrame, text: Column, *, order: int = 6, copied_ngrams: int = 2**21, shard_size: int = 2**22
+        cls,
+        docs: DataFrame,
+        text: Column,
+        *,
+        order: int = 6,
+        leave_one_out: bool = False,
+        copied_ngrams: int = 2**21,
+        shard_size: int = 2**22,
     ) -> "KneserNeyModel":
-        """Count all texts; a null one is empty. ``copied_ngrams`` and ``shard_size`` bound memory and change no result."""
+        """Count all texts; a null one is empty. The last two options bound memory and change no result.
+
+        A model that is to score these very texts should ``leave_one_out``: each n-gram then costs what it would if one
+        of its occurrences had not been counted. Otherwise the model knows random noise by heart and finds it likely.
+        """
         if not 1 <= order <= 7:
             raise ValueError("The order is 1 to 7.")
         by_task = docs.select(utf8(text).alias("text")).mapInArrow(partial(_count, order), "key long, count long")
         counts = checkpointed(by_task.groupBy("key").agg(F.sum("count").alias("count")))
-        entries = checkpointed(_estimate(counts, order))
+        entries = checkpointed(_estimate(counts, order, leave_one_out).coalesce(shuffle_tasks(docs.sparkSession)))
         frequent = entries.where(F.col("occurrences") >= _least_copied_count(counts, copied_ngrams))
-        return cls(order, ShardedHashArray.of(entries, shard_size), HashArray.of(frequent.drop("occurrences").toArrow()))
+        return cls(order, ShardedHashArray.of(entries, shard_size), HashArray.of(frequent["key", "value"].toArrow()))
 
     def with_bits(self, docs: DataFrame, text: Column, *columns: Column) -> DataFrame:
         """Select ``columns`` and ``bits``, the negative binary logarithm of the whole text's probability."""
@@ -107,47 +118,60 @@ def _context(key: Column) -> Column:
     return key.bitwiseAND(-256)
 
 
-def _estimate(counts: DataFrame, order: int) -> DataFrame:
+def _estimate(counts: DataFrame, order: int, leave_one_out: bool) -> DataFrame:
     """The ``key`` and ``value`` of every n-gram and context, with the ``occurrences`` of the longest n-grams."""
-    key, length = F.col("key"), F.col("length")
-    shares = checkpointed(_discounted(_with_shorter_ngrams(counts, order), order))
-    # Each n-gram's probability is its own share, plus the spare share times the probability of its ending.
-    own, spare = F.col("own"), F.col("spare")
-    estimated = [shares.where(length == 1).withColumn("probability", own + spare / SYMBOLS)]
+    key, length, count, total = map(F.col, ("key", "length", "count", "total"))
+    ngrams, discounts_by_length = _in_context(_with_shorter_ngrams(counts, order), order)
+
+    def discount(of_count: Column) -> Column:
+        table = constant([[0.0, *taken_off] for taken_off in discounts_by_length], "array<array<double>>")
+        return table[length - 1][F.least(of_count, F.lit(3))]
+
+    spare = sum(discount(F.lit(times)) * F.col(f"seen_{times}") for times in (1, 2, 3))
+    probability = (count - discount(count) + spare * F.col("shorter.probability")) / total
+    # An n-gram that loses its only occurrence also leaves the count of its ending.
+    shorter = F.when(count == 1, F.col("shorter.left_out")).otherwise(F.col("shorter.probability"))
+    reduced = count - 1 - discount(count - 1) + (spare - discount(count) + discount(count - 1)) * shorter
+    left_out = F.when(total > 1, reduced / (total - 1)).otherwise(shorter)
+
+    def both(*probabilities: Column) -> Column:
+        return F.struct(*probabilities).cast("struct<probability double, left_out double>")
+
+    levels = [ngrams.where(length == 1).withColumn("shorter", both(*[F.lit(1 / SYMBOLS)] * 2))]
     for shorter_length in range(1, order):
-        shorter = estimated[-1].select(key.alias("ending"), F.col("probability").alias("shorter"))
-        longer = shares.where(length == shorter_length + 1).withColumn("ending", _ending(key, shorter_length))
-        estimated.append(longer.join(shorter, "ending").withColumn("probability", own + spare * F.col("shorter")))
-    ngrams = union_all(rows.select(key, "probability", "occurrences") for rows in estimated)
-    contexts = shares.where("opens_context").select(_context(key), spare, F.lit(0))
-    return ngrams.union(contexts).select(key, (-F.log2("probability")).cast("float").alias("value"), "occurrences")
+        endings = levels[-1].select(key.alias("ending"), both(probability, left_out).alias("shorter"))
+        longer = ngrams.where(length == shorter_length + 1).withColumn("ending", _ending(key, shorter_length))
+        levels.append(longer.join(endings, "ending"))
+    entries = [rows.select(key, probability, F.lit(0)) for rows in levels[:-1]]
+    entries.append(levels[-1].select(key, left_out if leave_one_out else probability, count))
+    entries.append(ngrams.where("opens_context").select(_context(key), spare / total, F.lit(0)))
+    shares = union_all(rows.toDF("key", "share", "occurrences") for rows in entries)
+    return shares.select(key, (-F.log2("share")).cast("float").alias("value"), "occurrences")
 
 
 def _with_shorter_ngrams(counts: DataFrame, order: int) -> DataFrame:
     """Rows of ``length``, ``key`` and ``count``, where a shorter n-gram counts the different symbols before it."""
-    by_length = {order: counts}
-    for length in range(order - 1, 0, -1):
-        by_length[length] = by_length[length + 1].groupBy(_ending(F.col("key"), length).alias("key")).count()
-    return union_all(rows.withColumn("length", F.lit(length)) for length, rows in by_length.items())
-
-
-def _discounted(counts: DataFrame, order: int) -> DataFrame:
-    """Each n-gram's ``own`` share of its context after discounting, and the ``spare`` share that the context has left."""
-    key, count, length = F.col("key"), F.col("count"), F.col("length")
-    how_often = [Counter() for _ in range(order)]
-    for of_length, times, ngrams in counts.where(count <= 4).groupBy(length, count.alias("times")).count().collect():
-        how_often[of_length - 1][times] = ngrams
-    discount = constant([*map(discounts, how_often)], "array<array<double>>")[length - 1][F.least(count, F.lit(3)) - 1]
-    same_context = Window.partitionBy("context")
-    total = F.sum(count).over(same_context)
-    return counts.withColumn("context", _context(key)).select(
-        key,
-        length,
-        ((count - discount) / total).alias("own"),
-        (F.sum(discount).over(same_context) / total).alias("spare"),
-        (key == F.min(key).over(same_context)).alias("opens_context"),
-        F.when(length == order, count).otherwise(0).alias("occurrences"),
-    )
+    key = F.col("key")
+    endings = [F.struct(F.lit(length), _ending(key, length), _ending(key, length + 1)) for length in range(1, order)]
+    preceded = counts.select(F.inline(F.array(*endings).cast("array<struct<length int, key long, longer long>>")))
+    shorter = preceded.groupBy("length", "key").agg(F.count_distinct("longer").alias("count"))
+    return shorter.unionByName(counts.withColumn("length", F.lit(order)))
+
+
+def _in_context(counts: DataFrame, order: int) -> tuple[DataFrame, list[list[float]]]:
+    """The n-grams, each with the ``total`` of its context and how many n-grams that has seen once, twice and more.
+
+    Also returns the discounts of each length.
+    """
+    key, count, same_context = F.col("key"), F.col("count"), Window.partitionBy("context")
+    seen = {f"seen_{times}": F.count_if(F.least(count, F.lit(3)) == times) for times in (1, 2, 3)}
+    sums = {name: value.over(same_context) for name, value in {"total": F.sum(count), **seen}.items()}
+    described = counts.withColumn("context", _context(key)).withColumns(sums)
+    stored = checkpointed(described.withColumn("opens_context", key == F.min(key).over(same_context)).drop("context"))
+    how_many = [Counter() for _ in range(order)]
+    for length, times, ngrams in stored.where(count <= 4).groupBy("length", count.alias("times")).count().collect():
+        how_many[length - 1][times] = ngrams
+    return stored, [*map(discounts, how_many)]
 
 
 def _least_copied_count(counts: DataFrame, most_ngrams: int) -> int:

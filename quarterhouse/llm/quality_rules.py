@@ -65,7 +65,7 @@ def judge_quality(
     exact to 0.01 bits, over all distinct texts that have not failed, so copies do not move them. Repeated rows stay
     repeated, other columns are ignored, and no rows give no rows.
     """
-    model = model or KneserNeyModel.train(docs, named(text))
+    model = model or KneserNeyModel.train(docs, named(text), leave_one_out=True)
     counts = per_text(_counts, f"struct<{', '.join(f'{name} long' for name in (*COUNTS, 'n_spoken'))}>", named(text))
     measured = model.with_bits(docs, named(text), *_identity(doc_id, lang, text), counts.alias("counts"))
     words, spoken = F.col("counts.n_words"), F.greatest("counts.n_spoken", F.lit(1))
