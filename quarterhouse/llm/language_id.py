@@ -148,7 +148,7 @@ def train_language_model(
     learned = chosen.groupBy("label").agg(utf8(joined)).orderBy("label").take(most_languages + 1)
     if len(learned) > most_languages:
         raise ValueError(f"The column {lang} names more than {most_languages} languages.")
-    return LanguageModel({label: PhraseCounter(letters_of(sample).tobytes()) for label, sample in learned})
+    return LanguageModel({label: PhraseCounter(letters_of(sample)) for label, sample in learned})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:

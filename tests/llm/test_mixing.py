@@ -4,7 +4,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarterhouse.llm.mixing import cyclic_weights, mix, named_weights, plan_mix, source_targets
 from tests.llm.corpus import DOCUMENTS, with_clashing_columns
