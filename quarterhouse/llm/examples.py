@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterhouse.functions.text import named
 from quarterhouse.llm.texts import utf8
-from quarterhouse.operators.skew import broadcast_if_small
+from quarterhouse.operators.skew import broadcast_if_small, lookup_join
 from quarterhouse.session import checkpointed
 
 
@@ -23,14 +23,17 @@ def sample_by_label(examples: DataFrame, most_texts: int, most_bytes: int | None
     """For each ``label``, up to ``most_texts`` distinct values of ``text`` with up to ``most_bytes`` in all.
 
     Texts are taken whole, in the order of their hashes, so the sample depends on neither ids nor partitions. Only
-    hashes and sizes are shuffled to choose them, and each task passes on no more than ``most_texts`` per label.
+    hashes and sizes are shuffled to choose them. Hashes are uniform, so a label's count tells how low the chosen ones
+    lie, and only about twice as many as wanted meet in one task to be ranked.
     """
     keyed = examples.select("label", "text", F.xxhash64("text").alias("text_hash"))
     sized = keyed.select("label", "text_hash", F.octet_length("text").alias("size")).distinct()
+    sized = checkpointed(sized if most_bytes is None else sized.where(F.col("size") <= most_bytes))
+    expected_place = (F.col("text_hash") / 2.0**64 + 0.5) * F.col("count")
+    counted = lookup_join(sized, checkpointed(sized.groupBy("label").count()), ["label"])
     in_order = Window.partitionBy("label").orderBy("text_hash")
-    if most_bytes is not None:
-        sized = sized.where(F.col("size") <= most_bytes)
-    chosen = sized.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= most_texts)
+    ranked = counted.where(expected_place <= 2 * most_texts + 100).withColumn("place", F.row_number().over(in_order))
+    chosen = ranked.where(F.col("place") <= most_texts)
     if most_bytes is not None:
         chosen = chosen.withColumn("so_far", F.sum("size").over(in_order)).where(F.col("so_far") <= most_bytes)
     keys = broadcast_if_small(checkpointed(chosen.select("label", "text_hash")))
