@@ -52,7 +52,10 @@ def _labels(links: DataFrame) -> DataFrame:
     """Every linked ``node`` with a ``label`` that it shares with exactly the nodes of its component."""
     contractions = []
     for seed in count():
-        seen = links.select("node", "neighbours").mapInArrow(partial(_contract, seed), "node long, centre long")
+        # In a fixed order, a task that has to run again merges the same links, so its stars fit those already read.
+        ordered = links.select("node", F.sort_array("neighbours").alias("neighbours"))
+        ordered = ordered.sortWithinPartitions("node", "neighbours")
+        seen = ordered.mapInArrow(partial(_contract, seed), "node long, centre long")
         centres = seen.groupBy("node").agg(F.collect_set("centre").alias("centres"))
         centres, ties = checkpointed_with_count(centres, F.size("centres") > 1)
         contractions.append(centres.select("node", F.array_min("centres").alias("label")))
