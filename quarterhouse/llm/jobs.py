@@ -1,4 +1,4 @@
-"""The corpus operators as jobs over a folder with the tables ``documents``, ``labels``, ``pages`` and ``embeddings``."""
+"""Corpus jobs. Each takes a session and a folder with ``documents``, ``labels``, ``pages`` or ``embeddings``."""
 
 from collections.abc import Sequence
 
@@ -10,13 +10,13 @@ from quarterhouse.llm.embedding_dedup import embedding_classes
 from quarterhouse.llm.frames import constant
 from quarterhouse.llm.language_id import identify_languages, train_language_model
 from quarterhouse.llm.mixing import cyclic_weights, plan_mix
-from quarterhouse.llm.packing import pack
+from quarterhouse.llm.packing import packing_plan
 from quarterhouse.llm.quality_classifier import score_quality, train_quality_model
 from quarterhouse.llm.quality_rules import COUNTS, judge_quality
 from quarterhouse.llm.sharding import KdTree, with_slots
 from quarterhouse.llm.simhash import near_duplicate_classes
 from quarterhouse.llm.texts import utf8
-from quarterhouse.llm.tokenizing import token_pieces, tokenizer_path
+from quarterhouse.llm.tokenizing import tokenizer_path
 from quarterhouse.llm.toxicity import score_toxicity, train_toxicity_model
 from quarterhouse.llm.url_filter import ALLOW, BLOCK, judge_urls
 from quarterhouse.operators.skew import broadcast_if_small
@@ -24,9 +24,7 @@ from quarterhouse.session import checkpointed
 from quarterhouse.sources.inputs import read_table
 
 SOURCE_WEIGHTS = (1, 2, 3)
-SEQUENCE_LENGTH = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
-END_OF_DOCUMENT_ID = 0
 # Host, path and verdict.
 URL_RULES = (
     ("org", "/", ALLOW),
@@ -97,8 +95,11 @@ def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[Sequence[st
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenize the documents and pack them into as few sequences of 2,048 tokens as possible."""
-    return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Tokenize the documents and pack them into as few sequences of 2,048 tokens as possible.
+
+    Only longer documents are cut. Each piece comes with its ``sequence_id``, its ``offset`` and a checksum of its ids.
+    """
+    return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,12 +127,6 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "perplexity", "min_perplexity", "max_perplexity")
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of these documents lies in the packed sequences, with a checksum in place of its ids."""
-    pieces = token_pieces(docs, tokenizer_path(TOKENIZER_FILE, tokenizer_dir), SEQUENCE_LENGTH, end_id=END_OF_DOCUMENT_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
-
-
 def _in_fold(remainder: int, of: int) -> Column:
     return F.crc32(utf8(F.col("doc_id").cast("string"))) % of == remainder
 

@@ -75,7 +75,8 @@ class KneserNeyModel:
 
     def with_bits(self, docs: DataFrame, text: Column, *columns: Column) -> DataFrame:
         """Select ``columns`` and ``bits``, the negative binary logarithm of the whole text's probability."""
-        cost = per_text(partial(_frequent_bits, self.frequent, self.order), "struct<bits double, rest array<long>>", text)
+        of_frequent = partial(_frequent_bits, self.frequent, self.order)
+        cost = per_text(of_frequent, "struct<bits double, rest array<long>>", text)
         started = docs.select(F.struct(*columns).alias("row"), cost.alias("cost"))
         started = checkpointed(started.withColumn("row_no", F.monotonically_increasing_id()))
         rest = started.select("row_no", F.explode("cost.rest").alias("key"))

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from quarterhouse.functions.text import named
 from quarterhouse.llm.frames import packed, unpacked
+from quarterhouse.llm.tokenizing import token_pieces
 from quarterhouse.session import checkpointed_with_count
 
 _LAST_RESORT = 1e18
@@ -77,6 +78,12 @@ def pack(pieces: DataFrame, capacity: int, *, length: str = "length", group_size
     return unpacked(everything, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
+def packing_plan(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+    """Where each token piece of the documents lies once packed, with a checksum in place of its ids."""
+    pieces = token_pieces(docs, tokenizer_file, capacity, end_id=end_id)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
 def sequences(placed: DataFrame) -> DataFrame:
     """Join packed token pieces into one row per ``sequence_id``, with its ``ids``, ``doc_ids`` and ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))

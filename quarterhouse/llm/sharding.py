@@ -104,10 +104,10 @@ class KdTree:
             return F.struct(first.alias("first"), leaves.alias("leaves"))
 
         def step(node: Column, _: Column) -> Column:
-            half = F.shiftright(node["leaves"], 1)
-            split = self._split_of(node["first"] + half)
+            first, leaves, half = node["first"], node["leaves"], F.shiftright(node["leaves"], 1)
+            split = self._split_of(first + half)
             goes_left = (half > 0) & (_key(point, tie, split) < split["cut"])
-            return F.when(goes_left, run(node["first"], half)).otherwise(run(node["first"] + half, node["leaves"] - half))
+            return F.when(goes_left, run(first, half)).otherwise(run(first + half, leaves - half))
 
         return F.aggregate(F.array_repeat(F.lit(0), self.depth), run(F.lit(0), F.lit(self.shards)), step)
 
@@ -117,6 +117,11 @@ class KdTree:
         return reached.where(F.col("at.leaves") > 1).select(*points.columns, node.alias("node"), "at.leaves")
 
 
+def with_slots(assigned: DataFrame, row_id: Column) -> DataFrame:
+    """Add or replace ``slot``: a gapless number from 0 within each ``shard``, in a shuffled but repeatable order."""
+    return with_running_total(assigned, "slot", F.lit(1), F.col("shard"), [F.xxhash64(row_id), row_id])
+
+
 def _coordinate(value: Column, data_type: object) -> Column:
     if not isinstance(data_type, NumericType):
         return F.xxhash64(value).cast("double")
@@ -161,8 +166,3 @@ def _weighted_cuts(keys: DataFrame, left_bytes: dict[int, int]) -> dict[int, int
             else:
                 searches[found.node] = {"low": found.low, "high": found.high, "wanted": found.wanted}
     return cuts
-
-
-def with_slots(assigned: DataFrame, row_id: Column) -> DataFrame:
-    """Add or replace ``slot``: a gapless number from 0 within each ``shard``, in a shuffled but repeatable order."""
-    return with_running_total(assigned, "slot", F.lit(1), F.col("shard"), [F.xxhash64(row_id), row_id])

@@ -107,7 +107,8 @@ def log_count_ratios(examples: DataFrame, longest_ngram: int, bucket_bits: int)
         return count * F.log(F.greatest(count, F.lit(1)) / ((toxic + clean) * expected_share))
 
     ratio = F.log((toxic / share + _PSEUDO_COUNT) / (clean / (1 - share) + _PSEUDO_COUNT))
-    return counts.withColumns({"ratio": ratio, "g_statistic": 2 * (surprise(toxic, share) + surprise(clean, 1 - share))})
+    g_statistic = 2 * (surprise(toxic, share) + surprise(clean, 1 - share))
+    return counts.withColumns({"ratio": ratio, "g_statistic": g_statistic})
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text") -> DataFrame:

@@ -17,7 +17,8 @@ CLASSIFIERS = {"quality": (train_quality_model, score_quality), "toxicity": (tra
 
 
 def example(kind: str, chance: random.Random) -> tuple[str, int]:
-    words, is_rare_kind = prose(chance, chance.randint(30, 150), chance.choice([*SYLLABLES])).split(), chance.random() < 0.2
+    words = prose(chance, chance.randint(30, 150), chance.choice([*SYLLABLES])).split()
+    is_rare_kind = chance.random() < 0.2
     if is_rare_kind and kind == "toxicity":
         for _ in range(2):
             words.insert(chance.randrange(len(words)), chance.choice(INSULTS))

@@ -21,7 +21,8 @@ def turned(chance: np.random.Generator, vectors: np.ndarray, cosine: float) -> n
 
 
 def test_list_decoding_gives_all_directions_above_the_cap_height():
-    code, vectors = ProductCode(12, 9, cap_height=0.45), unit_vectors(np.random.default_rng(1).standard_normal((50, 12)))
+    code = ProductCode(12, 9, cap_height=0.45)
+    vectors = unit_vectors(np.random.default_rng(1).standard_normal((50, 12)))
     products = vectors @ np.array([sum(parts) for parts in product(*code.parts)]).T
     rows, filters = code.decode(vectors)
     exceeded = (products >= 0.45).sum(axis=1)

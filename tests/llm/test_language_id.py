@@ -23,7 +23,9 @@ def phrases_by_hand(text: bytes, labelled: bytes) -> int:
 
 
 @settings(deadline=None)
-@given(st.text("abé ", max_size=60), st.lists(st.text("abcé Z1", max_size=40), min_size=1, max_size=3), st.integers(1, 20))
+@given(
+    st.text("abé ", max_size=60), st.lists(st.text("abcé Z1", max_size=40), min_size=1, max_size=3), st.integers(1, 20)
+)
 def test_the_automaton_counts_the_longest_matches(labelled, texts, repeats):
     texts = [language_id.letters_of(text.encode() * repeats) for text in texts]
     counted = LanguageModel({"any": PhraseCounter(labelled.encode())}).phrases(texts)[:, 0]

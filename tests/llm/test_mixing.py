@@ -38,7 +38,8 @@ def test_weights_go_round_by_code_point_with_null_last(spark):
 def test_every_source_comes_within_one_document_of_its_target_on_any_partitioning(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     chance, sources = random.Random(6), ["hot"] * 12 + ["b"] * 4 + [None] * 3 + ["rare"]
-    docs = frame(spark, DOCUMENTS, [(no, "w " * chance.randrange(60), None, chance.choice(sources)) for no in range(900)])
+    rows = [(no, "w " * chance.randrange(60), None, chance.choice(sources)) for no in range(900)]
+    docs = frame(spark, DOCUMENTS, rows)
     columns = "doc_id", "source", "size", "source_size", "target", "copies"
     plan, taken = rows_of(plan_mix(docs, cyclic_weights([1, 2, 3])), *columns), Counter()
     for _, source, size, source_size, target, copies in plan:
@@ -50,7 +51,8 @@ def test_every_source_comes_within_one_document_of_its_target_on_any_partitionin
 
 
 def test_the_mix_repeats_rows_unchanged_with_nulls_repeats_and_long_texts(spark):
-    rows = [(1, "a b", None, "up")] * 2 + [(None, None, None, "up"), (2, "w " * 100_000, None, "out"), (3, "", None, None)]
+    rows = [(1, "a b", None, "up")] * 2 + [(None, None, None, "up")]
+    rows += [(2, "w " * 100_000, None, "out"), (3, "", None, None)]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, rows))
     mixed = mix(docs, named_weights({"up": 1}))
     assert mixed.columns == docs.columns

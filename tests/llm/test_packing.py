@@ -51,7 +51,8 @@ def test_groups_are_packed_without_gaps_and_almost_without_waste(spark):
     chance = random.Random(8)
     rows = [(no, min(100, int(chance.expovariate(1 / 40)) + 1)) for no in range(2000)] + [(7, 30)] * 1000
     pieces = with_clashing_columns(frame(spark, "doc_id long, tokens long", [*rows, (None, None), (1, 0), (2, 101)]))
-    placed, fills = rows_of(pack(pieces, 100, length="tokens", group_size=800), "sequence_id", "offset", "tokens"), Counter()
+    placed = rows_of(pack(pieces, 100, length="tokens", group_size=800), "sequence_id", "offset", "tokens")
+    fills = Counter()
     assert placed[:3] == [(None, None, None), (None, None, 0), (None, None, 101)] and len(placed) == 3003
     for sequence, offset, length in placed[3:]:
         assert offset == fills[sequence]

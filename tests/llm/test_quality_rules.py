@@ -101,7 +101,8 @@ def test_each_language_has_its_own_bands_and_copies_do_not_move_them(spark):
     def noise(words: int) -> str:
         return " ".join("".join(chance.choices("bcdfghjpqvwxyz", k=7)) for _ in range(words))
 
-    good = [(prose(chance, chance.randint(15, 200)), "north") for _ in range(120)] + [(noise(80), None) for _ in range(9)]
+    good = [(prose(chance, chance.randint(15, 200)), "north") for _ in range(120)]
+    good += [(noise(80), None) for _ in range(9)]
     filler = " ".join(str(number) for number in range(100, 300))
     bad = [(noise(80), "north"), (filler, "north"), (None, "north"), ("too short", "south")]
     rows = [(no, *row, None) for no, row in enumerate(good + bad)]

@@ -32,7 +32,8 @@ def test_splitting_takes_the_widest_dimension_until_leaves_reach_the_target(spar
 def test_hot_values_nulls_and_repeats_leave_shards_balanced_and_slots_gapless(spark):
     chance = random.Random(3)
     odd = [7.0, 7.0, 7.0, None, float("nan"), float("-inf"), 1e308, -1e308]
-    rows = [(no, chance.choice(odd), chance.choice(["hot", "hot", None, "b"]), chance.randint(1, 50)) for no in range(900)]
+    sources = ["hot", "hot", None, "b"]
+    rows = [(no, chance.choice(odd), chance.choice(sources), chance.randint(1, 50)) for no in range(900)]
     rows += [rows[0], (None, None, None, 1)]
     table = with_clashing_columns(frame(spark, POINTS, rows))
     tree, shards = fitted(table, shards=7), defaultdict(list)

@@ -32,7 +32,7 @@ def test_classes_equal_those_of_all_pairs(spark):
             words[chance.randrange(400)] = "edited"
             texts += [" ".join(words)] * chance.randint(1, 2)
     prints = [*map(fingerprint_by_hand, texts)]
-    links = [pair for pair in combinations(range(len(texts)), 2) if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= 3]
+    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
     least = least_reachable(range(len(texts)), links)
     assert any((prints[no] ^ prints[first]).bit_count() > 3 for no, first in least.items())
     found = near_duplicate_classes(with_clashing_columns(documents(spark, texts)))

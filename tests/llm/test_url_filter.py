@@ -1,7 +1,6 @@
 """URL rules, against trying every rule on every URL. The addresses are made up."""
 
 import random
-import re
 
 import pytest
 
@@ -47,7 +46,7 @@ def test_deeply_nested_rules_and_a_hot_url_give_what_trying_every_rule_gives(spa
     rules = {address(): chance.choice(["allow", "block"]) for _ in range(150)}
     expected = []
     for host, path in [address() for _ in range(400)] + [("ab.a", "/xy")] * 200:
-        fitting = [rule for rule in rules if re.search(rf"(^|\.){re.escape(rule[0])}$", host) and path.startswith(rule[1])]
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
         best = max(fitting, key=lambda rule: (len("".join(rule)), len(rule[0])), default=None)
         expected.append((f"x://{host}{path}", host, path, best and "".join(best), rules.get(best, "block")))
     listed = [(*rule, verdict) for rule, verdict in rules.items()]
