@@ -8,16 +8,18 @@ rows and further columns are treated as the stage's operator describes, and no r
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterhouse.config import Settings
-from quarterhouse.llm.jobs import SOURCE_WEIGHTS, packing_plan
+from quarterhouse.llm.jobs import SOURCE_WEIGHTS, TOKENIZER_FILE
 from quarterhouse.llm.language_id import keep_identified, train_language_model
 from quarterhouse.llm.mixing import cyclic_weights, mix
+from quarterhouse.llm.packing import packing_plan
 from quarterhouse.llm.quality_rules import keep_good_quality
 from quarterhouse.llm.simhash import drop_near_duplicates
+from quarterhouse.llm.tokenizing import tokenizer_path
 from quarterhouse.sources.inputs import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or in which no labelled language is more likely than all others together."""
+    """Drop the documents that have no letter, or whose best language is less likely than not."""
     return keep_identified(docs, train_language_model(docs))
 
 
@@ -38,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every copy its sequence and offset."""
-    return packing_plan(docs)
+    return packing_plan(docs, tokenizer_path(TOKENIZER_FILE))
 
 
 STAGES = [
