@@ -31,26 +31,26 @@ def jobs_of(area: str) -> dict[str, Job]:
     }
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(areas: Sequence[str] = AREAS) -> dict[str, Job]:
     """Every job by name."""
-    return {name: job for area in AREAS for name, job in jobs_of(area).items()}
+    return {name: job for area in areas for name, job in jobs_of(area).items()}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Carry out a command. An error in the job ends the process with a non-zero status."""
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, areas: Sequence[str] = AREAS) -> None:
+    """Carry out a command on the jobs of these packages. An error ends the process with a non-zero status."""
+    options = _parser(areas).parse_args(arguments)
     options.command(options)
 
 
-def _list(_: argparse.Namespace) -> None:
-    for area in AREAS:
+def _list(options: argparse.Namespace) -> None:
+    for area in options.areas:
         print(f"\n{area}: {import_module(f'quarterhouse.{area}').__doc__.splitlines()[0]}")
         for name, job in jobs_of(area).items():
             print(f"  {name:32}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _describe(options: argparse.Namespace) -> None:
-    job = all_jobs()[options.job]
+    job = all_jobs(options.areas)[options.job]
     print(inspect.getdoc(job))
     for name, default in _defaults(job).items():
         print(f"  --param {name}={json.dumps(default, separators=(',', ':'))}")
@@ -59,7 +59,8 @@ def _describe(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("quarterhouse").setLevel(logging.INFO)
-    job, parameters = all_jobs()[options.job], {name: _json_or_text(value) for name, value in options.param}
+    job = all_jobs(options.areas)[options.job]
+    parameters = {name: _json_or_text(value) for name, value in options.param}
     if unknown := parameters.keys() - _defaults(job).keys():
         raise SystemExit(f"{options.job} has no parameter {', '.join(sorted(unknown))}.")
     result = job(create_session(dict(options.conf)), options.data_dir, **parameters)
@@ -100,17 +101,18 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(areas: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quarterhouse", description=import_module("quarterhouse").__doc__)
+    parser.set_defaults(areas=areas)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="name every job and say what it does").set_defaults(command=_list)
 
     describe = commands.add_parser("describe", help="explain one job and show its parameters")
-    describe.add_argument("job", choices=all_jobs(), metavar="job")
+    describe.add_argument("job", choices=all_jobs(areas), metavar="job")
     describe.set_defaults(command=_describe)
 
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=all_jobs(), metavar="job")
+    run.add_argument("job", choices=all_jobs(areas), metavar="job")
     run.add_argument("data_dir", help="the folder of the input tables")
     repeatable = {"action": "append", "default": [], "type": _assignment}
     run.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **repeatable)

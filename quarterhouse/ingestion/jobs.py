@@ -31,9 +31,9 @@ def repeated_ingestion(
 ) -> DataFrame:
     """Run the ingestion several times on one landing area, judging each download by what is really landed.
 
-    A new area starts as the snapshots. Each of the ``runs`` sees the listings and answers fetched before its instant, or
-    all of them for None, and skips what earlier runs have fetched. A scheduler would set a landing root and pass a single
-    None. Each item of each run comes with its status and with the size and hash of the file in place after that run.
+    A new area starts as the snapshots. Each of the ``runs`` sees the listings and answers fetched before its instant,
+    or all of them for None, and skips what earlier runs have fetched. A scheduler would set a landing root and pass a
+    single None. Each item of each run comes with its status, and the size and hash of the file in place afterwards.
     """
     root = Settings(spark).landing_root
 

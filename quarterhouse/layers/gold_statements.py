@@ -32,8 +32,8 @@ winners AS (
 -- The metadata rows of these series stay where they are, and their one best year is sent to them. A series beyond the
 -- largest thousand holds at most a thousandth of the rows and is joined like any other.
 crowded AS (
-    SELECT series_id FROM {silver_series} GROUP BY ALL HAVING count(*) > :hot_key_rows
-    ORDER BY count(*) DESC, series_id LIMIT 1000
+    SELECT series_id, count(*) AS entries FROM {silver_series} GROUP BY ALL HAVING entries > :hot_key_rows
+    ORDER BY entries DESC, series_id LIMIT 1000
 ),
 described AS (
     SELECT series_id, best, listed, sector_code, measure_code
@@ -60,12 +60,9 @@ LEFT JOIN {silver_measures} USING (measure_code)
 """
 
 FIRST_QUARTERS_WITH_POPULATION = """
-WITH national AS (
-    SELECT year, population FROM {silver_population} WHERE file_path = :document
-)
 SELECT series_id, year, period, value, footnote_codes, population
 FROM {silver_observations}
-LEFT JOIN national USING (year)
+LEFT JOIN (SELECT year, population FROM {silver_population} WHERE file_path = :document) USING (year)
 WHERE series_id = :series_id AND period = 'Q01'
 """
 

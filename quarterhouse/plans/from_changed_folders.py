@@ -37,7 +37,7 @@ class FolderBestYears:
         return not self.builds.writes()
 
     def update(self) -> DataFrame:
-        """Rebuild the folders in which a file was added, changed or removed; return all rows, and if they were ``rebuilt``.
+        """Rebuild the folders in which a file was added, changed or removed; return all rows, marked if ``rebuilt``.
 
         The fingerprints are taken first and stored last, so a stop can only cause a folder to be built again.
         """

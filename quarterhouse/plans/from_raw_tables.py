@@ -26,7 +26,8 @@ def silver_and_gold(spark: SparkSession) -> list[Layer]:
 def unpublished_gold(spark: SparkSession, data_dir: str) -> Tables:
     """The six gold tables straight from the input tables. Only the population records are stored on the way."""
     cleaned = _silver(_bronze(spark, data_dir, {}))
-    return _gold(Settings(spark), {**cleaned, tables.SILVER_POPULATION: checkpointed(cleaned[tables.SILVER_POPULATION])})
+    population = checkpointed(cleaned[tables.SILVER_POPULATION])
+    return _gold(Settings(spark), {**cleaned, tables.SILVER_POPULATION: population})
 
 
 def _bronze(spark: SparkSession, data_dir: str, _: Tables) -> Tables:

@@ -48,7 +48,8 @@ def column_report(stored: Tables) -> DataFrame:
 def _bronze(directories: LandingArea, population: LandingArea, _: Tables) -> Tables:
     files = directories.flat_files(*_KINDS.values())
     plans = {spec: partial(_lines, files, kind) for spec, kind in _KINDS.items()}
-    return side_by_side(directories.spark, {**plans, tables.BRONZE_POPULATION: partial(_records, population.documents())})
+    plans[tables.BRONZE_POPULATION] = partial(_records, population.documents())
+    return side_by_side(directories.spark, plans)
 
 
 def _lines(files: FlatFiles, kind: str) -> DataFrame:
@@ -84,7 +85,7 @@ def _silver(stored: Tables) -> Tables:
     }
     series = stored[tables.BRONZE_SERIES]
     cleaned = silver.series(series) if "series_id" in series.columns else series.where(F.lit(False))
-    return {**from_landed_files.silver_layer(usual), tables.SILVER_SERIES: cleaned}
+    return {**from_landed_files.silver_layer(usual), tables.SILVER_SERIES: cleaned.select(*map(named, series.columns))}
 
 
 def _narrow(wide: DataFrame, *names: str) -> DataFrame:

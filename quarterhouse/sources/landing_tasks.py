@@ -32,7 +32,7 @@ def stored_name(segment: str) -> str:
 
 
 def write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each row's ``content`` to its ``file_path``, and put the file's ``modified_ns`` and any ``error`` instead."""
+    """Write each row's ``content`` to its ``file_path``, and put ``modified_ns`` and any ``error`` in its place."""
     file_system, root = _open_root(root_uri)
     for batch in batches:
         times, errors = [None] * batch.num_rows, [None] * batch.num_rows
@@ -48,7 +48,7 @@ def write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def check_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bring ``size_bytes``, ``modified_ns`` and ``md5`` in line with the storage, and mark the rows that were ``stale``.
+    """Bring ``size_bytes``, ``modified_ns`` and ``md5`` in line with the storage, marking changed rows ``stale``.
 
     A file is opened only if its size or time is not the recorded one. All three become null for an absent file.
     """

@@ -60,9 +60,8 @@ def size_sync(responses: DataFrame, landed: DataFrame, folder: str) -> DataFrame
             late = touched.where(is_late).select("file_path")
             arrived = lookup_join(arrived, late, ["file_path"], "left_anti").unionByName(log.read(matching=late))
         replayed = changes.replay_size_rule(arrived.unionByName(stored_files, allowMissingColumns=True))
-        earlier = touched.select(
-            "file_path", F.when(~is_late, F.struct(*counts)).alias("earlier"), F.greatest("newest", "to").alias("newest")
-        )
+        carried = F.when(~is_late, F.struct(*counts)).alias("earlier")
+        earlier = touched.select("file_path", carried, F.greatest("newest", "to").alias("newest"))
         totals = {name: F.col(name) + F.zeroifnull(F.col("earlier")[name]) for name in counts}
         states.upsert(replayed.join(earlier, "file_path").withColumns(totals), batch)
         log.compact_if_due()
