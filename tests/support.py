@@ -74,6 +74,12 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [*map(_rank, row)])
 
 
+def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+    """Check a result against literal rows in any order. Floats may differ by their rounding error."""
+    found = [tuple(pytest.approx(x, abs=1e-9) if isinstance(x, float) else x for x in row) for row in rows_of(result)]
+    assert found == in_order(expected), found
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Check names, types and rows in any order. Floats may differ by their rounding error."""
     actual, expected = _as_table(actual), _as_table(expected)

@@ -54,6 +54,13 @@ def test_replaced_contents_are_named_for_retention(command, inputs, tmp_path):
     assert re.fullmatch(rf"{tmp_path}/tables/\w+/silver_series/00000001-.*", folder)
 
 
+def test_replaced_state_is_named_too(command, inputs, tmp_path):
+    for year in (2000, 2001):
+        command("run", "stream_rule_failure_windows", inputs.add(raw_observations=full_year("A", year, [1])))
+    (folder,) = command("superseded").splitlines()
+    assert folder.startswith(f"{tmp_path}/state/stream_rule_failure_windows/audit_failure_windows/00000001-")
+
+
 def test_unknown_jobs_and_parameters_are_refused(command):
     with pytest.raises(SystemExit):
         command("run", "no_such_job", "anywhere")

@@ -74,7 +74,7 @@ def test_later_runs_skip_what_earlier_ones_fetched_but_fetch_a_lost_file_again(s
 
     # The size of the empty notes counts as unknown, so they are fetched every time.
     once, always = ["DOWNLOADED", "SKIPPED", "SKIPPED"], ["DOWNLOADED"] * 3
-    expected = {"pr/notes": always, DATA_FILE: once, NATIONAL: once}
+    expected = {NATIONAL: once, "pr/notes": always, DATA_FILE: once}
     assert statuses() == [(path, *run) for path, runs in expected.items() for run in enumerate(runs, 1)]
 
     (tmp_path / "landing/directory" / DATA_FILE).unlink()

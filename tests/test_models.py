@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarterhouse.layers import current
 from quarterhouse.models import forecast, jobs, revision_risk
 from quarterhouse.sources.inputs import read_table, read_tables
-from tests.inputs import full_year
+from tests.inputs import full_year, series
 from tests.support import assert_same_rows, defined_rows, rows_of, supplied
 
 
@@ -96,3 +96,14 @@ def test_revision_risk_with_no_or_one_sided_training_rows(spark, inputs, restate
     training = full_year("A", 2021, [1]) + full_year("A", 2021, [restated_to]) if restated_to else []
     folder = inputs.add(raw_observations=training + full_year("A", 2023, [1]))
     assert low <= jobs.revision_risk_model(spark, folder).first().risk <= high
+
+
+def test_every_one_of_many_measure_codes_bears_on_the_revision_risk(spark, inputs):
+    codes, rows = [f"{no:03}" for no in range(500)], []
+    for code in codes:
+        first, last = [1] * 4, [1 + int(code) % 2] * 4
+        rows += full_year(code, 2021, first) + full_year(code, 2021, last, released="2022-01-01")
+        rows += full_year(code, 2023, [1])
+    inputs.add(raw_observations=rows, raw_series=[series(code, measure=code) for code in codes])
+    risks = [risk for _, risk in rows_of(jobs.revision_risk_model(spark, inputs.path), "series_id", "risk")]
+    assert max(risks[0::2]) < 0.25 and min(risks[1::2]) > 0.75

@@ -3,13 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarterhouse.analytics import jobs as analytics
+from quarterhouse.history.file_changes import row_changes
+from quarterhouse.history.stores import CurrentObservations
 from quarterhouse.ingestion import changes
-from quarterhouse.layers import current, gold, silver
+from quarterhouse.layers import current, gold, gold_statements, silver
+from quarterhouse.quality import jobs as quality
+from quarterhouse.sinks.tables import Table
+from quarterhouse.sinks.warehouse import Warehouse
 from quarterhouse.sources.inputs import read_table, read_tables
-from tests.inputs import HEADLINE, NATIONAL
-from tests.support import plan_of
+from quarterhouse.streaming import jobs as streaming
+from tests.inputs import HEADLINE, NATIONAL, full_year, landed, listing, offer, schema_version, series
+from tests.support import configure, frame, plan_of
 
 
 def shuffled_columns(plan: str) -> set[str]:
@@ -47,8 +54,8 @@ def test_download_decisions_shuffle_no_file_contents(spark, odd_dir):
     pages, responses, files, answers = read_tables(
         spark, odd_dir, "listing_pages", "file_responses", "landed_files", "population_responses"
     )
-    landed = changes.manifest(files)
-    for decisions in (changes.decide_by_size(pages, responses, landed), changes.decide_on_answers(answers, landed)):
+    stored = changes.manifest(files)
+    for decisions in (changes.decide_by_size(pages, responses, stored), changes.decide_on_answers(answers, stored)):
         assert shuffled_columns(plan_of(decisions)).isdisjoint({"body", "content"})
 
 
@@ -68,3 +75,68 @@ def test_rankings_are_cut_before_the_shuffle(spark, odd_dir):
 )
 def test_analyses_need_no_python_no_pairs_and_no_single_partition(spark, odd_dir, job):
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan_of(job(spark, odd_dir)))
+
+
+def test_a_merge_reads_each_year_only_for_the_series_that_it_touches_there(spark, odd_dir, tmp_path):
+    store = CurrentObservations(spark, str(tmp_path))
+    store.merge(read_table(spark, odd_dir, "raw_observations"))
+    keys = frame(spark, "year int, series_id string", [(1995, "H"), (2024, "A"), (2024, "Z")])
+    (pushed,) = re.findall("PushedFilters: .*", plan_of(store.table.read(matching=keys)))
+    assert "LessThanOrEqual(year,1995)),And(GreaterThanOrEqual(series_id,H),LessThanOrEqual(series_id,H))" in pushed
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "pushed"),
+    [
+        (streaming.stream_best_year, "yearly_totals", "GreaterThanOrEqual(series_id,S2)"),
+        (streaming.stream_size_sync, "manifest", "GreaterThanOrEqual(file_path,f2)"),
+        (streaming.stream_listing_response_match, "requests", "GreaterThanOrEqual(listing_id,2)"),
+    ],
+)
+def test_a_batch_pushes_its_key_range_into_the_scan_of_the_stored_table(spark, inputs, monkeypatch, job, table, pushed):
+    restricted, plans = Table._restricted, {}
+
+    def recorded(stored, *arguments):
+        rows = restricted(stored, *arguments)
+        plans[stored.location.rpartition("/")[2]] = plan_of(rows)
+        return rows
+
+    monkeypatch.setattr(Table, "_restricted", recorded)
+    for no in (1, 2):
+        logs = {"listing_pages": [listing(no, "pr", "")], "file_responses": [offer(no, f"f{no}", "x")]}
+        job(spark, inputs.add(raw_observations=full_year(f"S{no}", 2000, [1]), **logs))
+    assert pushed in plans[table]
+
+
+def test_the_headline_series_is_not_shuffled_in_the_sql_form(spark, odd_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    raw, documents = read_tables(spark, odd_dir, "raw_observations", "population_documents")
+    inputs = silver.observations(raw), silver.population_of_documents(documents)
+    assert ") Exchange" not in plan_of(gold_statements.first_quarters_with_population(*inputs, HEADLINE, NATIONAL))
+
+
+def test_the_metadata_of_a_crowded_series_stays_spread_in_the_sql_form(spark, inputs):
+    configure(spark, hotKeyRows=10)
+    inputs.add(raw_observations=full_year("A", 2000, [1]), raw_series=[series("A")] * 400)
+    raw, entries = read_tables(spark, inputs.path, "raw_observations", "raw_series")
+    lookups = read_tables(spark, inputs.path, "raw_sectors", "raw_measures")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    labels = [clean(rows).hint("broadcast") for clean, rows in zip((silver.sectors, silver.measures), lookups)]
+    labelled = gold_statements.labelled_best_years(silver.observations(raw), entries.repartition(4), *labels)
+    assert sorted(row["count"] for row in labelled.groupBy(F.spark_partition_id()).count().collect()) == [100] * 4
+
+
+def test_compared_files_pass_one_shuffle(spark, odd_dir):
+    plan = plan_of(row_changes(*read_tables(spark, odd_dir, "landed_files", "file_responses")))
+    assert len(re.findall(r"\) Exchange\nInput .*(?:content|body)#", plan)) == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(quality.malformed_lines, "quarantine_lines"), (quality.bronze_schema_gate, "bronze_data_files")]
+)
+def test_the_lines_of_one_large_file_are_written_by_several_tasks(spark, inputs, job, table):
+    configure(spark, wholeFileBytes=640)
+    large = landed("a.AllData", "value" + "\n1\tsurplus" * 500)
+    job(spark, inputs.add(landed_files=[large], expected_columns=schema_version("AllData", 1, "value")))
+    written = spark.table(f"{Warehouse(spark).namespace}.{table}").groupBy("_metadata.file_path").count()
+    assert written.agg(F.sum("count"), F.max("count") < 250).first() == (500, True)

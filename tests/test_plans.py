@@ -102,7 +102,8 @@ def test_an_error_page_and_a_bad_payload_leave_gold_unchanged_and_a_new_column_i
     )
     assert rows_of(jobs.guarded_refresh(spark, inputs.path), *columns) == gold
     read = Warehouse(spark).read
-    assert rows_of(read(from_checked_files.REFUSED_DOWNLOADS), "file_path", "verdict") == [("pr/a.AllData", "HTML_PAGE")]
+    refused = rows_of(read(from_checked_files.REFUSED_DOWNLOADS), "file_path", "verdict")
+    assert refused == [("pr/a.AllData", "HTML_PAGE")]
     assert rows_of(read(payloads.QUARANTINED_ANSWERS), "file_path", "verdict") == [(NATIONAL, "BAD_RECORDS")]
     assert rows_of(read(from_checked_files.REFUSED_FILES), "file_path", "missing_required") == [
         ("pr/b.AllData", "period"),

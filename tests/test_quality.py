@@ -10,6 +10,7 @@ from quarterhouse import definitions
 from quarterhouse.layers import tables
 from quarterhouse.quality import gold_checks, jobs, profiles
 from quarterhouse.quality.file_schemas import UnknownSchemaError
+from quarterhouse.quality.payloads import QUARANTINED_ANSWERS
 from quarterhouse.sinks.warehouse import Warehouse
 from tests import odd_inputs
 from tests.inputs import answer, document, landed, observation, record, schema_version
@@ -92,7 +93,7 @@ def test_only_answers_that_keep_the_promises_are_passed_on(spark, inputs):
     bodies = {"whole": document(record(2015.0, 1e3)), "quoted": document(record("2015", 1)), "empty": document()}
     jobs.payload_contract_validation(spark, inputs.add(population_responses=[answer(*body) for body in bodies.items()]))
     assert rows_of(Warehouse(spark).read(jobs.ACCEPTED_ANSWERS), "body") == [(bodies["whole"],)]
-    assert rows_of(Warehouse(spark).read(jobs.QUARANTINED_ANSWERS), "verdict") == [("BAD_RECORDS",), ("EMPTY",)]
+    assert rows_of(Warehouse(spark).read(QUARANTINED_ANSWERS), "verdict") == [("BAD_RECORDS",), ("EMPTY",)]
 
 
 def test_agreement_counts_repeats_and_forgives_rounding(spark):

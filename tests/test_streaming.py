@@ -11,20 +11,20 @@ from quarterhouse.cli import jobs_of
 from quarterhouse.sinks.tables import Table
 from quarterhouse.streaming import jobs
 from tests import odd_inputs
-from tests.inputs import full_year
-from tests.support import assert_same_rows, configure, defined_rows, rows_of
+from tests.inputs import answer, at, document, full_year, landed, listing, observation, offer, record, sector, series
+from tests.support import assert_rows, assert_same_rows, configure, defined_rows, rows_of
 
 STREAMED = ("raw_observations", "listing_pages", "file_responses", "population_responses")
 
 
 @pytest.fixture
 def stop_after_next_write(monkeypatch):
-    """Arms a stop that comes right after a table has been written, before the stream has noted its batch."""
+    """Arms a stop that comes right after a stream's table has been written, before the stream has noted its batch."""
     write, armed = Table._write, []
 
     def write_and_stop(table, *arguments):
         finished = write(table, *arguments)
-        if armed:
+        if armed and "/state/" in table.location:
             armed.clear()
             raise InterruptedError("stopped by the test")
         return finished
@@ -72,3 +72,53 @@ def test_with_an_interval_a_stream_keeps_taking_input_until_it_is_stopped(spark,
         finally:
             query.stop()
     assert rows_of(running.result(), "value") == [("1",), ("2",)]
+
+
+def test_a_row_counts_under_the_first_rule_that_it_breaks(spark, inputs):
+    fields = [(None, "x", "x"), ("A", "x", "x"), ("A", 2000, "-"), (" ", 2000, "NaN")]
+    inputs.add(raw_observations=[observation(name, year, "Q01", value) for name, year, value in fields])
+    outcomes = ["null_series_id", "bad_year", "bad_value", "kept"]
+    assert_rows(jobs.stream_silver_split(spark, inputs.path), [("2021-01", outcome, 1) for outcome in outcomes])
+
+
+def test_a_window_with_exactly_two_percent_of_failures_raises_no_alert(spark, inputs):
+    rows = [observation("A", 2000, "Q01", "-", "2021-01-07")] + [observation("A", 2000, "Q01", 1, "2021-01-08")] * 49
+    found = jobs.stream_rule_failure_windows(spark, inputs.add(raw_observations=rows))
+    counts = [(1, 1, 1, True), *[(50, 1, 0.02, False)] * 6, (49, 0, 0, False)]
+    assert_rows(found, [(at(f"2021-01-{n:02}"), at(f"2021-01-{n + 7:02}"), *row) for n, row in enumerate(counts, 1)])
+
+
+def test_a_row_is_late_only_after_more_than_a_day(spark, inputs):
+    arrivals = [("A", "2021-01-02"), ("A", "2021-01-02 00:00:01"), ("B", "2021-01-01")]
+    inputs.add(
+        raw_observations=[observation(name, 2000, "Q01", 1, landed=instant) for name, instant in arrivals],
+        raw_series=[series("A", "1")],
+        raw_sectors=[sector("1", "Steel"), sector("1", "Mining")],
+    )
+    expected = [("2021-01", "(unknown)", 1, 0), ("2021-01", "Mining", 2, 1)]
+    assert_rows(jobs.stream_sector_activity(spark, inputs.path), expected)
+
+
+def test_the_log_of_offers_is_read_only_for_a_late_one(spark, inputs, monkeypatch):
+    read, opened = Table.read, []
+    monkeypatch.setattr(Table, "read", lambda table, *a, **k: opened.append(table.location) or read(table, *a, **k))
+    inputs.add(landed_files=[landed("f", "a"), landed("unasked", "a")])
+    for body, when, expected in [("b", 1, (1, 0, 0, 1)), ("c", 3, (2, 0, 0, 1)), ("dd", 2, (1, 2, 0, 1))]:
+        found = jobs.stream_size_sync(spark, inputs.add(file_responses=[offer(1, "f", body, when)]))
+        assert_rows(found.drop("file_path", "md5"), [expected])
+        assert any(location.endswith("file_offers") for location in opened) == (when == 2)
+
+
+def test_answers_match_from_the_visit_to_exactly_ten_minutes_later(spark, inputs):
+    offers = [offer(1, "a", "", when, head_status=429 if when == 0 else 200) for when in (-0.1, 0, 10, 10.1)]
+    jobs.stream_listing_response_match(spark, inputs.add(file_responses=offers))
+    inputs.add(listing_pages=[listing(1, "pr", ""), listing(2, "ec", None)])
+    found = jobs.stream_listing_response_match(spark, inputs.path)
+    assert_rows(found, [(1, "pr", 2, 1, 1, at(10)), (2, "ec", 0, 0, 0, None)])
+
+
+def test_the_last_record_of_the_newest_answer_wins_and_none_is_removed(spark, inputs):
+    bodies = {2: document(record(2000, 7), record(2000, 6)), 1: document(record(2000, 9), record(2001, 8)), 3: "{"}
+    inputs.add(population_responses=[answer(f"page_{when}", body, when) for when, body in bodies.items()])
+    found = jobs.stream_population_upsert(spark, inputs.path).select("year", "population", "fetched_at")
+    assert_rows(found, [(2000, 6, at(2)), (2001, 8, at(1))])
