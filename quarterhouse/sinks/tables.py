@@ -146,7 +146,10 @@ class KeyedTable(Table):
         if matching is not None:
             return self._newest(self._restricted(self._scan(writes, numbered), matching))
         upserts = self._scan(writes[1:], numbered)
-        return self._newest(upserts).unionByName(self.rows_of(writes[0]).join(upserts, self.key, "left_anti"))
+        # If both halves were partitioned alike, Spark 4.1 would rely on that in a later join, and fail where it reuses
+        # one of their shuffles.
+        newest = self._newest(upserts).hint("rebalance")
+        return newest.unionByName(self.rows_of(writes[0]).join(upserts, self.key, "left_anti"))
 
     def upsert(self, rows: DataFrame, label: str = "") -> Write:
         """Insert the rows of new keys and replace those of known ones. Keys must be unique in ``rows``."""

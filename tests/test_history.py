@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from quarterhouse.history import jobs
 from quarterhouse.history.stores import BestYears, CurrentObservations, SeriesHistory
@@ -102,7 +103,7 @@ def test_an_update_that_stopped_between_its_two_tables_is_finished(spark, inputs
             raise InterruptedError
         return upsert(table, *arguments)
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
         patch.setattr(KeyedTable, "upsert", only_totals)
         jobs.best_year_incremental_refresh(spark, inputs.path)
     assert rows_of(jobs.best_year_incremental_refresh(spark, inputs.path)) == expected
