@@ -7,9 +7,8 @@ without touching the session's views.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterhouse.config import Settings
 from quarterhouse.layers.gold import STATISTICS_YEARS
-from quarterhouse.operators.skew import broadcast_if_small
+from quarterhouse.operators.skew import broadcast_if_small, hot_key_filter
 
 POPULATION_STATS = """
 SELECT avg(population) AS mean_population, stddev_samp(population) AS stddev_population
@@ -29,22 +28,17 @@ winners AS (
     FROM totals
     GROUP BY ALL
 ),
--- The metadata rows of these series stay where they are, and their one best year is sent to them. A series beyond the
--- largest thousand holds at most a thousandth of the rows and is joined like any other.
-crowded AS (
-    SELECT series_id, count(*) AS entries FROM {silver_series} GROUP BY ALL HAVING entries > :hot_key_rows
-    ORDER BY entries DESC, series_id LIMIT 1000
-),
+-- The metadata rows of a crowded series stay where they are, and its one best year is sent to them.
 described AS (
     SELECT series_id, best, listed, sector_code, measure_code
-    FROM (SELECT /*+ BROADCAST(crowded) */ * FROM winners ANTI JOIN crowded USING (series_id))
+    FROM (SELECT /*+ BROADCAST(crowded) */ * FROM winners ANTI JOIN {crowded_ids} AS crowded USING (series_id))
     LEFT JOIN (
         SELECT /*+ BROADCAST(crowded) */ series_id, true AS listed, sector_code, measure_code
-        FROM {silver_series} ANTI JOIN crowded USING (series_id)
+        FROM {silver_series} ANTI JOIN {crowded_ids} AS crowded USING (series_id)
     ) USING (series_id)
     UNION ALL
     SELECT /*+ BROADCAST(few) */ series_id, best, true, sector_code, measure_code
-    FROM (SELECT /*+ BROADCAST(crowded) */ * FROM winners SEMI JOIN crowded USING (series_id)) AS few
+    FROM (SELECT /*+ BROADCAST(crowded) */ * FROM winners SEMI JOIN {crowded_ids} AS crowded USING (series_id)) AS few
     JOIN (SELECT series_id, sector_code, measure_code FROM {silver_series}) USING (series_id)
 )
 SELECT
@@ -76,10 +70,11 @@ def population_stats(population: DataFrame, years: tuple[int, int] = STATISTICS_
 def labelled_best_years(
     observations: DataFrame, series: DataFrame, sectors: DataFrame, measures: DataFrame
 ) -> DataFrame:
-    """Run :data:`BEST_YEAR_PER_SERIES`."""
+    """Run :data:`BEST_YEAR_PER_SERIES`. The crowded ids, a thousand at most, only decide how rows are joined."""
+    hot = hot_key_filter(series, ["series_id"])
     return observations.sparkSession.sql(
         BEST_YEAR_PER_SERIES,
-        {"hot_key_rows": Settings(observations.sparkSession).hot_key_rows},
+        crowded_ids=series.where(F.lit(False) if hot is None else hot).select("series_id").distinct(),
         silver_observations=observations,
         silver_series=series,
         silver_sectors=sectors,

@@ -12,7 +12,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,10 +35,9 @@ DIRECTORY, POPULATION = "directory", "population"
 _BYTES_PER_TASK = 128 * MEBIBYTE
 _FILES_PER_TASK = 2000
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# ``response_id`` is the download that a file came from, and ``snapshot_md5`` its snapshot row as last seen.
-_ENTRY_SCHEMA = (
-    "file_path string, size_bytes bigint, md5 string, modified_ns bigint, response_id bigint, snapshot_md5 string"
-)
+# The download that a file came from, and the hash of its snapshot row as last seen.
+_ORIGIN = "response_id bigint, snapshot_md5 string"
+_ENTRY_SCHEMA = f"file_path string, size_bytes bigint, md5 string, modified_ns bigint, error string, {_ORIGIN}"
 
 
 class _Load(NamedTuple):
@@ -82,8 +81,8 @@ class LandingArea:
         All other files stay as they are, so an unchanged snapshot never undoes a download.
         """
         files = snapshot.select("file_path", F.col(content).alias("content"), F.md5(content).alias("snapshot_md5"))
-        row_changed = F.col("snapshot_md5") != F.col("landed.snapshot_md5")
-        if (unwritten := self._land(files, may_replace=row_changed)) is not None:
+        outdated = (F.col("snapshot_md5") != F.col("landed.snapshot_md5")) | F.col("landed.error").isNotNull()
+        if (unwritten := self._land(files, may_replace=outdated)) is not None:
             raise OSError("Could not restore {file_path}: {error}".format(**unwritten.first().asDict()))
         return self
 
@@ -155,7 +154,7 @@ class LandingArea:
 
     def _land(self, files: DataFrame, may_replace: Column) -> DataFrame | None:
         """Write the absent files, and the differing ones whose ``landed`` entry meets a condition."""
-        origin = [field for field in self._entries.schema[-2:] if field.name not in files.columns]
+        origin = [field for field in StructType.fromDDL(_ORIGIN) if field.name not in files.columns]
         files = files.withColumns({"size_bytes": byte_size("content"), "md5": F.md5("content")})
         files = files.select("*", *[F.lit(None).cast(field.dataType).alias(field.name) for field in origin])
         if self._root.is_empty():
@@ -180,10 +179,13 @@ class LandingArea:
             files = files.repartition(self._cores, "file_path")
         schema = StructType([*files.drop("content").schema, *StructType.fromDDL("modified_ns bigint, error string")])
         written = files.mapInArrow(partial(landing_tasks.write_files, self._root.uri), schema.toNullable())
-        failed = F.col("error").isNotNull()
-        written, failures = checkpointed_with_count(written, failed)
-        self._entries.upsert(written.where(~failed))
-        return written.where(failed) if failures else None
+        counted = Observation()
+        write = self._entries.upsert(written.observe(counted, F.count("error").alias("failures")))
+        if not counted.get["failures"]:
+            return None
+        unwritten = self._entries.rows_of(write).where(F.col("error").isNotNull())
+        self._checked(unwritten)
+        return unwritten
 
     def _listed(self, *kinds: str) -> DataFrame:
         with self.listing_per_core():
@@ -232,7 +234,7 @@ def _below(kinds: tuple[str, ...]) -> dict[str, str]:
 
 
 def _present(entries: DataFrame) -> DataFrame:
-    return entries.where(F.col("md5").isNotNull()).select("file_path", "size_bytes", "md5")
+    return entries.where(F.col("modified_ns").isNotNull()).select("file_path", "size_bytes", "md5")
 
 
 def _content_as_text() -> Column:
