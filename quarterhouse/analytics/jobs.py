@@ -11,7 +11,7 @@ from quarterhouse.config import Settings
 from quarterhouse.layers import current, silver
 from quarterhouse.session import checkpointed, parses_documents
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
-from quarterhouse.sources.inputs import read_for_parsing, read_table, read_tables
+from quarterhouse.sources.inputs import read_for_current_values, read_for_parsing, read_table, read_tables
 
 # Codes of the series metadata: the unit of an index level, and a series without seasonal adjustment.
 INDEX_LEVEL = "3"
@@ -53,7 +53,7 @@ def top_complete_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only years with all four quarters compete, and the earlier year wins a tie.
     """
-    return totals.top_years(current.complete_years(read_table(spark, data_dir, "raw_observations")))
+    return totals.top_years(current.complete_years(read_for_current_values(spark, data_dir)))
 
 
 def top_series_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def top_series_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Totals are over current values of complete years, and the lesser id wins a tie.
     """
-    raw, series = read_tables(spark, data_dir, "raw_observations", "raw_series")
+    raw, series = read_for_current_values(spark, data_dir), read_table(spark, data_dir, "raw_series")
     return totals.top_series(current.complete_years(raw), series)
 
 
@@ -70,7 +70,7 @@ def sector_measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``grain`` says which of the four a row is, and a code that it does not group by reads ALL.
     """
-    raw, series = read_tables(spark, data_dir, "raw_observations", "raw_series")
+    raw, series = read_for_current_values(spark, data_dir), read_table(spark, data_dir, "raw_series")
     return totals.sector_and_measure_summary(current.years(raw), series)
 
 
@@ -80,8 +80,8 @@ def sector_tree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     There is a row per sector, unit and year. A series counts once in each sector above it, also where the hierarchy
     has loops or several ways up.
     """
-    raw, series, sectors = read_tables(spark, data_dir, "raw_observations", "raw_series", "raw_sectors")
-    return totals.rolled_up_sectors(current.years(raw), series, sectors)
+    series, sectors = read_tables(spark, data_dir, "raw_series", "raw_sectors")
+    return totals.rolled_up_sectors(current.years(read_for_current_values(spark, data_dir)), series, sectors)
 
 
 def quarterly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def quarterly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The average covers the last four quarters. A figure is null if any quarter that it needs is missing.
     """
-    return quarterly.growth(current.years(read_table(spark, data_dir, "raw_observations")))
+    return quarterly.growth(current.years(read_for_current_values(spark, data_dir)))
 
 
 def index_rebase(spark: SparkSession, data_dir: str, base_year: int = 2017) -> DataFrame:
@@ -98,7 +98,7 @@ def index_rebase(spark: SparkSession, data_dir: str, base_year: int = 2017) -> D
     The base is the mean of that year's four current values. A series that lacks one of them, or whose base is not
     clearly positive, keeps its rows with null in ``rebased``.
     """
-    raw, series = read_tables(spark, data_dir, "raw_observations", "raw_series")
+    raw, series = read_for_current_values(spark, data_dir), read_table(spark, data_dir, "raw_series")
     indexes = current.of_series_with(current.years(raw), series, "duration_code", INDEX_LEVEL)
     return quarterly.rebased(indexes, base_year)
 
@@ -108,7 +108,7 @@ def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each current value gets a centred ``trend``, the ``seasonal_part`` of its quarter and the ``adjusted`` rest.
     """
-    raw, series = read_tables(spark, data_dir, "raw_observations", "raw_series")
+    raw, series = read_for_current_values(spark, data_dir), read_table(spark, data_dir, "raw_series")
     return quarterly.seasonally_adjusted(current.of_series_with(current.years(raw), series, "seasonal", UNADJUSTED))
 
 
@@ -153,7 +153,7 @@ def series_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A series needs eight current values. ``level_2017`` is where its line stands in the first quarter of 2017.
     """
-    return fits.trends(current.per_quarter(current.years(read_table(spark, data_dir, "raw_observations"))))
+    return fits.trends(current.per_quarter(current.years(read_for_current_values(spark, data_dir))))
 
 
 def correlation_with_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +162,7 @@ def correlation_with_target(spark: SparkSession, data_dir: str) -> DataFrame:
     Current values of the same quarters are paired. The correlation is null with fewer than eight pairs, or if
     either side is constant.
     """
-    raw, headline = read_table(spark, data_dir, "raw_observations"), Settings(spark).headline_series
+    raw, headline = read_for_current_values(spark, data_dir), Settings(spark).headline_series
     target = checkpointed(current.years(silver.lines_of_series(raw, headline)))
     others = current.years(raw.where(F.trim("series_id") != headline))
     return fits.correlations(current.per_quarter(others), current.per_quarter(target))
@@ -173,5 +173,5 @@ def _population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_quarters_and_national_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    values = current.first_quarters(read_table(spark, data_dir, "raw_observations"))
+    values = current.first_quarters(read_for_current_values(spark, data_dir))
     return values, population.national_by_year(_population(spark, data_dir), Settings(spark).national_document)

@@ -68,6 +68,11 @@ class Settings:
         """Where an incremental or streaming job keeps its tables and its checkpoint."""
         return f"{self._get('stateRoot') or self.run_folder}/{job}"
 
+    @property
+    def current_observations(self) -> str:
+        """Where a stored table of current observations lies, if the jobs on current values are to read one."""
+        return self._get("currentObservations")
+
     @property
     def headline_series(self) -> str:
         """The series that the gold tables and the correlations single out."""

@@ -19,10 +19,14 @@ RELEASE_ORDER = ("released_at", "line_id")
 
 
 def releases(raw: DataFrame, *keep: str, periods: Collection[str] | None = None) -> DataFrame:
-    """Clean observations of these periods, or of any, with the columns that order their releases."""
+    """Clean observations of these periods, or of any, with the columns that order their releases.
+
+    Rows that are already typed come from a stored clean table, and are not cleaned again.
+    """
     # Spark tests conditions in the order given, so the cheap one goes before the cleaning.
     wanted = F.col("period").isNotNull() if periods is None else F.trim("period").isin(*periods)
-    return silver.observations(raw.where(wanted), *RELEASE_ORDER, *keep)
+    clean = silver.observations if ("year", "string") in raw.dtypes else silver.typed
+    return clean(raw.where(wanted), *RELEASE_ORDER, *keep)
 
 
 def latest_finite_value(among: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterhouse.layers import current, silver
 from quarterhouse.models import forecast, revision_risk, shapes
-from quarterhouse.sources.inputs import read_table, read_tables
+from quarterhouse.sources.inputs import read_for_current_values, read_tables
 
 
 def quarterly_forecast(spark: SparkSession, data_dir: str, year: int = 2025, backtest_years: int = 10) -> DataFrame:
@@ -12,7 +12,7 @@ def quarterly_forecast(spark: SparkSession, data_dir: str, year: int = 2025, bac
 
     ``baseline`` repeats the last known value; it is what a forecast has to beat.
     """
-    years = current.years(read_table(spark, data_dir, "raw_observations"))
+    years = current.years(read_for_current_values(spark, data_dir))
     return forecast.backtested_forecasts(years, year - backtest_years, year)
 
 
@@ -24,7 +24,7 @@ def series_shape_clusters(
     Only series that have every quarter of the ``years`` and are not constant take part. ``distance`` says how far a
     series is from the mean shape of its cluster.
     """
-    recent = silver.lines_since(read_table(spark, data_dir, "raw_observations"), years[0])
+    recent = silver.lines_since(read_for_current_values(spark, data_dir), years[0])
     return shapes.clusters(shapes.shapes(current.complete_years(recent), *years), clusters)
 
 

@@ -14,7 +14,7 @@ from quarterhouse.session import checkpointed, parses_documents
 from quarterhouse.sinks.alerts import raise_alerts
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
 from quarterhouse.sources.flat_files import DATA, FlatFiles
-from quarterhouse.sources.inputs import read_for_parsing, read_table, read_tables
+from quarterhouse.sources.inputs import read_for_current_values, read_for_parsing, read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -244,7 +244,7 @@ def annual_average_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     On current values, a year is a MATCH if the two are within 0.05, a MISMATCH if not, and INCOMPLETE without all
     four quarters.
     """
-    return audits.annual_averages(read_table(spark, data_dir, "raw_observations"))
+    return audits.annual_averages(read_for_current_values(spark, data_dir))
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,7 +261,7 @@ def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``score`` is the distance from the series' median in scaled median deviations, which the outliers themselves
     cannot distort. It must exceed 3.5, in a series of at least twelve current values.
     """
-    return audits.outliers(current.years(read_table(spark, data_dir, "raw_observations")))
+    return audits.outliers(current.years(read_for_current_values(spark, data_dir)))
 
 
 def best_year_distortion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_for_current_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that hold the latest release of every observation: the stored current ones if set, else all raw ones."""
+    stored = Settings(spark).current_observations
+    return spark.read.parquet(stored) if stored else read_table(spark, data_dir, "raw_observations")
+
+
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of whole pages, files or documents whose texts are all going to be parsed.
 

@@ -6,13 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quarterhouse.cli import all_jobs
 from quarterhouse.history import jobs
 from quarterhouse.history.stores import BestYears, CurrentObservations, SeriesHistory
 from quarterhouse.layers import silver
 from quarterhouse.sinks.tables import KeyedTable
 from quarterhouse.sources.inputs import read_table
 from tests.inputs import full_year, series
-from tests.support import assert_same_rows, defined_rows, rows_of
+from tests.support import assert_same_rows, configure, defined_rows, rows_of
 
 
 def test_observations_may_be_merged_in_any_order_and_twice(spark, odd_dir, tmp_path):
@@ -52,6 +53,13 @@ def test_rows_added_with_an_equal_or_earlier_arrival_time_are_taken_once(spark,
     assert set(tmp_path.glob("state/**/*.parquet")) == stored
 
 
+def test_analyses_can_read_the_stored_current_table_instead_of_the_raw_rows(spark, odd_dir, inputs, tmp_path):
+    jobs.observation_upsert(spark, odd_dir).write.parquet(f"{tmp_path}/current")
+    configure(spark, currentObservations=tmp_path / "current")
+    for name in ("quarterly_growth", "correlation_with_target", "annual_average_reconciliation"):
+        assert_same_rows(all_jobs()[name](spark, inputs.path), defined_rows(name, odd_dir))
+
+
 def test_series_entries_may_be_loaded_in_any_order(spark, odd_dir, tmp_path):
     entries, history = read_table(spark, odd_dir, "raw_series"), SeriesHistory(spark, str(tmp_path))
     for load in random.Random(11).sample(range(3), 3) + [0]:
