@@ -33,7 +33,8 @@ def constant(value: object, data_type: str) -> Column:
 
 def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``key`` is not a ``key`` of ``unwanted``. They stay in place if those keys measure small."""
-    return unpacked(lookup_join(packed(rows, key=key), checkpointed(unwanted.select("key")), ["key"], "left_anti"))
+    keys = checkpointed(unwanted.select("key").distinct())
+    return unpacked(lookup_join(packed(rows, key=key), keys, ["key"], "left_anti"))
 
 
 def with_running_total(

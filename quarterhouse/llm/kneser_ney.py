@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quarterhouse.llm.frames import constant, unpacked
 from quarterhouse.llm.hash_arrays import HashArray, ShardedHashArray
-from quarterhouse.llm.texts import chunks, lower_case, per_text, utf8
+from quarterhouse.llm.texts import chunks, lower_case, per_text, small_batches, utf8
 from quarterhouse.operators.columns import union_all
 from quarterhouse.operators.skew import lookup_join
 from quarterhouse.session import checkpointed, checkpointed_with_count, shuffle_tasks
@@ -68,7 +68,8 @@ class KneserNeyModel:
         if not 1 <= order <= 7:
             raise ValueError("The order is 1 to 7.")
         by_task = docs.select(utf8(text).alias("text")).mapInArrow(partial(_count, order), "key long, count long")
-        counts = checkpointed(by_task.groupBy("key").agg(F.sum("count").alias("count")))
+        with small_batches(docs.sparkSession):
+            counts = checkpointed(by_task.groupBy("key").agg(F.sum("count").alias("count")))
         entries = checkpointed(_estimate(counts, order, leave_one_out).coalesce(shuffle_tasks(docs.sparkSession)))
         frequent = entries.where(F.col("occurrences") >= _least_copied_count(counts, copied_ngrams))
         return cls(order, ShardedHashArray.of(entries, shard_size), HashArray.of(frequent["key", "value"].toArrow()))
@@ -78,7 +79,8 @@ class KneserNeyModel:
         of_frequent = partial(_frequent_bits, self.frequent, self.order)
         cost = per_text(of_frequent, "struct<bits double, rest array<long>>", text)
         started = docs.select(F.struct(*columns).alias("row"), cost.alias("cost"))
-        started = checkpointed(started.withColumn("row_no", F.monotonically_increasing_id()))
+        with small_batches(docs.sparkSession):
+            started = checkpointed(started.withColumn("row_no", F.monotonically_increasing_id()))
         rest = started.select("row_no", F.explode("cost.rest").alias("key"))
         rest_bits = lookup_join(rest, self._bits_of(rest), ["key"]).groupBy("row_no").agg(F.sum("value").alias("rest"))
         return unpacked(started.join(rest_bits, "row_no", "left"), bits=F.col("cost.bits") + F.zeroifnull("rest"))

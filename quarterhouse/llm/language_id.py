@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from quarterhouse.functions.text import named
 from quarterhouse.llm.examples import sample_by_label
-from quarterhouse.llm.frames import packed, unpacked
-from quarterhouse.llm.texts import lower_case, per_text, utf8
-from quarterhouse.operators.columns import computed_once
+from quarterhouse.llm.frames import without_keys
+from quarterhouse.llm.texts import lower_case, per_text, small_batches, utf8
 from quarterhouse.session import checkpointed
 
 UNDETERMINED = "und"
@@ -143,7 +142,7 @@ def train_language_model(
     examples = labelled.select(named(lang).cast("string").alias("label"), named(text).alias("text"))
     texts = sample_by_label(examples.where(F.col("label").isNotNull() & has_letter), texts_per_language)
     passages = texts.withColumn("text", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0))).where(has_letter)
-    chosen = sample_by_label(checkpointed(passages), bytes_per_language, bytes_per_language)
+    chosen = sample_by_label(checkpointed(passages), texts_per_language, bytes_per_language)
     joined = F.array_join(F.array_sort(F.collect_list("text")), " ")
     learned = chosen.groupBy("label").agg(utf8(joined)).orderBy("label").take(most_languages + 1)
     if len(learned) > most_languages:
@@ -170,10 +169,11 @@ def keep_identified(
     text: str = "text",
 ) -> DataFrame:
     """The documents, unchanged, that are in one of ``languages`` (by default any) with at least ``min_score``."""
-    guessed = computed_once(packed(docs, text=named(text)), guess=_guess(model, F.col("text")))
-    language = F.col("guess.language")
+    key, language = F.struct(F.xxhash64(named(text)), F.octet_length(named(text))), F.col("guess.language")
+    guessed = docs.select(key.alias("key"), _guess(model, named(text)).alias("guess"))
     wanted = language != UNDETERMINED if languages is None else language.isin(languages)
-    return unpacked(guessed.where(wanted & (F.col("guess.score") >= min_score)))
+    with small_batches(docs.sparkSession):
+        return without_keys(docs, key, guessed.where(~wanted | (F.col("guess.score") < min_score)))
 
 
 def _guess(model: LanguageModel, text: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from quarterhouse.functions.text import named
 from quarterhouse.llm.frames import packed, unpacked
+from quarterhouse.llm.texts import small_batches
 from quarterhouse.llm.tokenizing import token_pieces
 from quarterhouse.session import checkpointed_with_count
 
@@ -61,7 +62,8 @@ def pack(pieces: DataFrame, capacity: int, *, length: str = "length", group_size
     """
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
     numbered = packed(pieces, length=named(length).cast("long"), row_no=F.monotonically_increasing_id())
-    numbered, fitting = checkpointed_with_count(numbered, fits)
+    with small_batches(pieces.sparkSession):
+        numbered, fitting = checkpointed_with_count(numbered, fits)
     groups = max(1, -(-fitting // group_size))
 
     def pack_group(group: pa.Table) -> pa.Table:

@@ -104,7 +104,7 @@ def keep_good_quality(
     """The documents, unchanged, that :func:`judge_quality` keeps."""
     rejected = judge_quality(docs, rules, model, doc_id=doc_id, lang=lang, text=text).where(~F.col("kept"))
     keys = rejected.select(F.struct("doc_id", "lang", "text_hash").alias("key"))
-    return without_keys(docs, F.struct(*_identity(doc_id, lang, text)), keys.distinct())
+    return without_keys(docs, F.struct(*_identity(doc_id, lang, text)), keys)
 
 
 def _identity(doc_id: str, lang: str, text: str) -> list[Column]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarterhouse.functions.text import named
 from quarterhouse.llm.components import least_ids
 from quarterhouse.llm.frames import constant, packed, unpacked, without_keys
-from quarterhouse.llm.texts import per_text
+from quarterhouse.llm.texts import per_text, small_batches
 from quarterhouse.operators.columns import computed_once
 from quarterhouse.operators.skew import lookup_join
 from quarterhouse.session import checkpointed
@@ -82,7 +82,8 @@ def near_duplicate_classes(
         F.xxhash64(named(text)).alias("text_hash"),
         fingerprint(named(text), shingle_words).alias("node"),
     )
-    prints = checkpointed(prints)
+    with small_batches(docs.sparkSession):
+        prints = checkpointed(prints)
     nodes = checkpointed(prints.groupBy("node").agg(F.min("doc_id").alias("id"), F.count("*").alias("rows")))
     classes = least_ids(nodes, near_fingerprints(nodes, max_distance, segments, block_size))
     shared = classes.where((F.col("rows") > 1) | ~F.col("id").eqNullSafe(F.col("component_id")))

@@ -1,15 +1,18 @@
 """What the text operators mean by a word, and how their tasks take texts apart."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from quarterhouse.session import overridden
+
 Item = TypeVar("Item")
 
 # A word is a run of anything but ASCII white space, which is also where ``bytes.split`` cuts.
@@ -17,6 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = b" \t\n\v\f\r"
 
 _TO_SPACES = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
+_BATCH_BYTES = 2**22
 _CHUNK_BYTES = 2**18
 _GOLDEN_RATIO_32 = np.uint32(0x9E3779B1)
 
@@ -31,6 +35,11 @@ def utf8(text: Column) -> Column:
     return F.coalesce(text.cast("binary"), F.lit(b""))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """A block whose actions hand Python a few MB of text at a time. A task holds several copies of each batch."""
+    return overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES})
+
+
 def in_runs(items: Iterable[Item], size_of: Callable[[Item], int], run_size: int) -> Iterator[list[Item]]:
     """Deal items out in runs, each of which ends with the item that brings it to ``run_size``."""
     run, size = [], 0
