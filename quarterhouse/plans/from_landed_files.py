@@ -3,12 +3,15 @@
 Every folder is a publication of its own: its series ids and codes mean nothing in another folder.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from quarterhouse.config import Settings
 from quarterhouse.functions.paths import folder_of
 from quarterhouse.layers import bronze, gold, silver, tables
 from quarterhouse.plans.refresh import Refresh, Tables
+from quarterhouse.session import side_by_side
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
 from quarterhouse.sources.flat_files import KINDS, FlatFiles
 from quarterhouse.sources.landing import LandingArea
@@ -31,7 +34,8 @@ def refresh_of(warehouse: Warehouse, directories: LandingArea, population: Landi
     """The refresh of a warehouse from the landed files of both sources."""
 
     def load(_: Tables) -> Tables:
-        return bronze_layer(directories.flat_files(*KINDS), population.documents())
+        listings = {"files": partial(directories.flat_files, *KINDS), "bodies": population.documents}
+        return bronze_layer(**side_by_side(warehouse.spark, listings))
 
     return Refresh(warehouse, str(directories), [load, silver_layer, gold_layer])
 

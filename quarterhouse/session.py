@@ -25,6 +25,8 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Padded text compresses well and is costly to clean, so a small Parquet file is still worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # A refresh or a micro-batch generates more than the hundred classes that Spark keeps, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python line behind every column expression costs further calls into the JVM for each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

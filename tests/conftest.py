@@ -25,7 +25,6 @@ def new_session(tmp_path_factory: pytest.TempPathFactory) -> Iterator[Callable[[
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Sessions that share a class loader also share their generated code.
             "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         }
