@@ -1,30 +1,32 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
-import re
-import string
-import struct
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from operator import attrgetter
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarterhouse.functions.text import named
-from quarterhouse.llm.texts import chunks, utf8
 
 # Ids are stored as unsigned little-endian integers of this many bytes.
 ID_BYTES = 4
 
-_CHUNK_BYTES = 2**22
-_MOST_REMEMBERED_WORDS = 2**20
-_LONGEST_REMEMBERED_WORD = 64
+_REMEMBERED_BYTES = 2**22
+# The Latin, Greek and Cyrillic letters that stay one letter in lower case, and marks that commonly end a word.
+_ALPHABETS = map(chr, [*range(0x180), *range(0x386, 0x3CF), *range(0x400, 0x460)])
+_LETTERS = "".join(letter for letter in _ALPHABETS if letter.isalpha() and len(letter.lower()) == 1)
 _CLOSING_MARKS = '!"#$%&)*,.:;?'
-_PLAIN_WORD = re.compile(f"([A-Za-z]+)([{_CLOSING_MARKS}]*)".encode())
-_PROBE = f" {string.ascii_letters}{_CLOSING_MARKS}  It's\tİ 42\r\n\x0bStraße, é ́ΟΔΟΣ\x0cThe end. ".encode()
+_PLAIN_WORD = f"^(?P<stem>[{_LETTERS}]+)(?P<marks>[{_CLOSING_MARKS}]*)$"
+_PROBE = f" {_LETTERS}{_CLOSING_MARKS}  It's\tİ 42\r\n\vStraße, é \u0301ΟΔΟΣ\fThe end. "
+
+Encoder = Callable[[pa.Array], pa.Array]
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -46,63 +48,81 @@ def token_pieces(
     """
     if max_length < 1:
         raise ValueError("A piece holds at least one token.")
-    texts = docs.select(named(doc_id).alias("doc_id"), utf8(named(text)).alias("text"))
+    texts = docs.select(named(doc_id), F.coalesce(F.make_valid_utf8(named(text)), F.lit(""))).toDF("doc_id", "text")
     cut = partial(_cut, Path(tokenizer_file).read_text(encoding="utf-8"), max_length, end_id)
     pieces = texts.mapInArrow(cut, f"doc_id {texts.dtypes[0][1]}, piece int, ids binary")
     start, length = F.col("piece").cast("long") * max_length, (F.octet_length("ids") / ID_BYTES).cast("long")
     return pieces.select("doc_id", "piece", start.alias("start"), length.alias("length"), "ids")
 
 
-def text_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to binary ids.
+def text_encoder(tokenizer: Tokenizer) -> Encoder:
+    """A function from an array of texts to their binary ids.
 
-    A tokenizer that drops white space and case gives a word the same ids wherever it stands, and remembering them is
-    several times faster. A probe tells whether this tokenizer is of that kind; any other gets whole texts.
+    A tokenizer that drops white space and case gives a word the same ids wherever it stands, so each distinct word
+    needs to be tokenized only once. A probe tells whether this tokenizer is of that kind; any other gets whole texts.
     """
-    by_word = _WordIds(tokenizer)
-    return by_word.encode if by_word.encode(_PROBE) == by_word.encode_whole(_PROBE) else by_word.encode_whole
 
+    def whole(texts: pa.Array) -> pa.Array:
+        return _binary_ids(tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return whole
+    normalise, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    spelling = {ord(letter): "".join(part for part, _ in split(normalise(letter))) for letter in _LETTERS}
+    remainders = _remembering(whole)
+
+    @_remembering
+    def stems(plain: pa.Array) -> pa.Array:
+        tokens = map(tokenizer.model.tokenize, (stem.translate(spelling) for stem in plain.to_pylist()))
+        return _binary_ids(map(partial(map, attrgetter("id")), tokens))
+
+    @_remembering
+    def words(new: pa.Array) -> pa.Array:
+        stem, marks = pc.extract_regex(new, _PLAIN_WORD).flatten()
+        parts = stems(pc.utf8_lower(stem.fill_null(""))), remainders(pc.coalesce(marks, new))
+        return pc.binary_join_element_wise(*parts, b"")
+
+    def by_word(texts: pa.Array) -> pa.Array:
+        lists = pc.ascii_split_whitespace(texts)
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, words(lists.values)), b"")
 
-class _WordIds(dict):
-    """The ids of the words met lately."""
+    return by_word if by_word(pa.array([_PROBE])) == whole(pa.array([_PROBE])) else whole
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._model = tokenizer, tokenizer.model
 
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+def _remembering(encode: Encoder) -> Encoder:
+    """The same encoder, which is asked only for the distinct texts that it has not met lately."""
+    known, ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
-    def encode_whole(self, text: bytes) -> bytes:
-        return _to_bytes(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+    def look_up(texts: pa.Array) -> pa.Array:
+        nonlocal known, ids
+        kept = len(known) if known.nbytes < _REMEMBERED_BYTES else 0
+        # A dictionary lists its values in order of first occurrence, so the known ones keep their places.
+        coded = pa.concat_arrays([known[:kept], texts.cast(pa.string())]).dictionary_encode()
+        # Arrow would hold on to the memory of its hash table, which is several times that of the texts.
+        pa.default_memory_pool().release_unused()
+        known, ids = coded.dictionary, pa.concat_arrays([ids[:kept], encode(coded.dictionary[kept:])])
+        return ids.take(coded.indices[kept:])
 
-    def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha() and word.islower():
-            ids = _to_bytes([token.id for token in self._model.tokenize(word.decode())])
-        elif plain := _PLAIN_WORD.fullmatch(word):
-            ids = self[plain[1].lower()] + self[plain[2]]
-        else:
-            ids = self.encode_whole(word)
-        if len(self) >= _MOST_REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self[word] = ids
-        return ids
+    return look_up
 
 
-def _to_bytes(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def _binary_ids(id_lists: Iterable[Iterable[int]]) -> pa.Array:
+    ids, ends = [], [0]
+    for more in id_lists:
+        ids.extend(more)
+        ends.append(len(ids))
+    offsets, data = np.array(ends, np.int32) * ID_BYTES, np.array(ids, "<u4")
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
 def _cut(definition: str, max_length: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encode, ending, piece_bytes = text_encoder(Tokenizer.from_str(definition)), _to_bytes([end_id]), max_length * ID_BYTES
-    for batch in batches:
-        row_numbers = iter(range(batch.num_rows))
-        for chunk in chunks(batch["text"], _CHUNK_BYTES):
-            pieces = []
-            for text, row in zip(chunk, row_numbers):
-                ids = encode(text) + ending
-                starts = range(0, len(ids), piece_bytes)
-                pieces += [(row, no, ids[start : start + piece_bytes]) for no, start in enumerate(starts)]
-            rows, numbers, contents = zip(*pieces)
-            columns = [batch["doc_id"].take(pa.array(rows)), pa.array(numbers, pa.int32()), pa.array(contents)]
-            yield pa.record_batch(columns, ["doc_id", "piece", "ids"])
+    encode = text_encoder(Tokenizer.from_str(definition))
+    ending, piece_bytes = end_id.to_bytes(ID_BYTES, "little"), max_length * ID_BYTES
+    for docs in filter(len, batches):
+        pieces = []
+        for row, encoded in enumerate(encode(docs["text"])):
+            ids = encoded.as_py() + ending
+            pieces += [(row, no, ids[at : at + piece_bytes]) for no, at in enumerate(range(0, len(ids), piece_bytes))]
+        rows, numbers, contents = zip(*pieces)
+        columns = [docs["doc_id"].take(pa.array(rows)), pa.array(numbers, pa.int32()), pa.array(contents)]
+        yield pa.record_batch(columns, ["doc_id", "piece", "ids"])

@@ -5,6 +5,7 @@ import struct
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -23,15 +24,19 @@ def as_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-@pytest.fixture(scope="module", params=[TOKENIZER_FILE, "byte_bpe_50k.json"])
-def tokenizer(request):
-    return Tokenizer.from_file(tokenizer_path(request.param))
+@pytest.mark.parametrize("file", [TOKENIZER_FILE, "byte_bpe_50k.json"])
+def test_tokenizing_each_distinct_word_once_changes_no_id(file):
+    tokenizer = Tokenizer.from_file(tokenizer_path(file))
+    encode = text_encoder(tokenizer)
 
+    @settings(max_examples=500, deadline=None)
+    @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1, max_size=3))
+    def check(texts):
+        expected = [as_bytes(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+        assert encode(pa.array(texts)).to_pylist() == expected
 
-@settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join))
-def test_remembering_words_changes_no_id(tokenizer, text):
-    assert text_encoder(tokenizer)(text.encode()) == as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+    check()
+    assert (encode.__name__ == "by_word") == (file == TOKENIZER_FILE)
 
 
 @given(st.lists(st.integers(1, 12), max_size=60))
