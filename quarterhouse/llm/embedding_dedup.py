@@ -3,6 +3,9 @@
 Equal vectors are merged first. Only ids travel to find the filters that several vectors share, and filters with the
 same members count as one. A crowded filter is cut into blocks, and each pair of blocks is a tile that one task verifies
 with one matrix product. A tile yields a row per vector, with its links counted and its star, never a row per pair.
+
+The vectors of a crowd that lie within half the linking angle of its mean are its core. By the triangle inequality they
+are all linked with each other, so they are only counted, and a mass of near copies needs no tiles among itself.
 """
 
 from collections.abc import Iterator
@@ -18,12 +21,15 @@ from quarterhouse.functions.text import named
 from quarterhouse.llm.cap_filters import ProductCode, unit_vectors
 from quarterhouse.llm.components import least_ids, stars
 from quarterhouse.llm.texts import in_runs
+from quarterhouse.operators.columns import computed_once
 from quarterhouse.operators.skew import lookup_join
 from quarterhouse.session import checkpointed, shuffle_tasks
 
 _VECTORS_AT_A_TIME = 128
 _VERIFIED_ROWS_PER_BATCH = 10_000
 _TILE = ("bucket", "dimension", "low_block", "high_block")
+_STARS = "node long, centre long, links long"
+_ROUNDING_MARGIN = 1e-9
 
 
 def embedding_classes(
@@ -61,9 +67,10 @@ def embedding_classes(
     lengths = [length for (length,) in distinct.select(F.size("vector")).distinct().collect()]
     codes = {length: ProductCode.for_recall(length, threshold, recall, codewords, seed) for length in lengths}
 
-    tiles = _tiles(distinct, _shared_buckets(distinct, codes, block_size))
-    in_order = tiles.repartition(shuffle_tasks(vectors.sparkSession), *_TILE).sortWithinPartitions(*_TILE)
-    verified = checkpointed(in_order.mapInArrow(partial(_verify, threshold), "node long, centre long, links long"))
+    members = _with_cores(distinct.join(_shared_buckets(distinct, codes), "node"), threshold, block_size)
+    tiles = _tiles(members, block_size).repartition(shuffle_tasks(vectors.sparkSession), *_TILE)
+    compared = tiles.sortWithinPartitions(*_TILE).mapInArrow(partial(_verify, threshold), _STARS)
+    verified = checkpointed(compared.unionByName(_links_in_cores(members)))
     found = verified.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = distinct.join(found, "node", "left").select(
         "node", "id", key.alias("key"), (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
@@ -83,8 +90,8 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda component: component != 0)
 
 
-def _shared_buckets(distinct: DataFrame, codes: dict[int, ProductCode], block_size: int) -> DataFrame:
-    """Each ``node`` with the ``buckets`` (a filter within a label) that it shares, and their numbers of blocks."""
+def _shared_buckets(distinct: DataFrame, codes: dict[int, ProductCode]) -> DataFrame:
+    """Each ``node`` with the ``buckets`` (a filter within a label) that it shares, each after its ``size``."""
     labelled = distinct.select("node", F.xxhash64("group", F.size("vector")).alias("group"), "vector")
     listed = checkpointed(labelled.mapInArrow(partial(_decode, codes), "node long, group long, filters array<long>"))
     postings = listed.select("node", "group", F.explode("filters").alias("filter"))
@@ -93,18 +100,65 @@ def _shared_buckets(distinct: DataFrame, codes: dict[int, ProductCode], block_si
         postings.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
         .where(F.col("size") > 1)
-        .groupBy("members", F.ceil(F.col("size") / block_size).alias("blocks"))
+        .groupBy("members", "size")
         .agg(F.min("bucket").alias("bucket"))
     )
     memberships = lookup_join(postings, checkpointed(shared.drop("members")), ["bucket"], "inner")
-    return memberships.groupBy("node").agg(F.collect_list(F.struct("bucket", "blocks")).alias("buckets"))
+    return memberships.groupBy("node").agg(F.collect_list(F.struct("size", "bucket")).alias("buckets"))
+
+
+def _with_cores(members: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """Add the ``crowd``, a vector's largest bucket if that exceeds a block, and as ``core`` too if it lies in that."""
+    largest = F.array_max("buckets")
+    crowd = F.when(largest["size"] > block_size, largest["bucket"]).alias("crowd")
+    members = checkpointed(members.select("node", "copies", "vector", F.col("buckets.bucket").alias("buckets"), crowd))
+    crowded = members.where(F.col("crowd").isNotNull())
+    crowded = computed_once(crowded, scale=F.array_max(F.transform("vector", lambda x: F.abs(x))).cast("double"))
+    crowded = computed_once(crowded, scaled=F.transform("vector", lambda component: component / F.col("scale")))
+    sums = crowded.select("crowd", F.posexplode("scaled")).groupBy("crowd", "pos").agg(F.sum("col").alias("total"))
+    means = sums.groupBy("crowd").agg(F.array_sort(F.collect_list(F.struct("pos", "total")))["total"].alias("mean"))
+    half_angle = np.sqrt((1 + threshold) / 2).item() + _ROUNDING_MARGIN
+    is_central = _dot("scaled", "mean") > half_angle * F.sqrt(_dot("scaled", "scaled") * _dot("mean", "mean"))
+    placed = lookup_join(crowded, checkpointed(means), ["crowd"])
+    placed = checkpointed(placed.select(*members.columns, F.when(is_central, F.col("crowd")).alias("core")))
+    return placed.unionByName(members.where(F.col("crowd").isNull()), allowMissingColumns=True)
+
+
+def _dot(one: str, other: str) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
 
 
-def _tiles(distinct: DataFrame, buckets: DataFrame) -> DataFrame:
-    """A row for every tile that a vector is in, with the ``earlier`` buckets in which it may have met a partner."""
-    members = distinct.join(buckets, "node").select("node", "copies", "vector", "buckets", F.inline("buckets"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    return members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+def _links_in_cores(members: DataFrame) -> DataFrame:
+    central = members.where(F.col("core").isNotNull()).select("node", "copies", "core")
+    cores = central.groupBy("core").agg(F.min("node").alias("centre"), F.sum("copies").alias("rows"))
+    others = (F.col("rows") - F.col("copies")).alias("links")
+    return lookup_join(central, checkpointed(cores), ["core"]).select("node", "centre", others)
+
+
+def _tiles(members: DataFrame, block_size: int) -> DataFrame:
+    """A row for every tile that a vector is in, with its core and the ``earlier`` buckets in which it has met others.
+
+    The largest core of a crowded bucket gets blocks of its own, which meet only the blocks of the other vectors.
+    """
+    postings, core = members.withColumn("bucket", F.explode("buckets")), F.col("core")
+    main = F.max(F.when(core.isNotNull(), F.struct("count", core)))
+    layouts = (
+        postings.where(F.col("crowd").isNotNull())
+        .groupBy("bucket", core)
+        .count()
+        .groupBy("bucket")
+        .agg(F.sum("count").alias("size"), main.alias("main"))
+        .where(F.col("size") > block_size)
+    )
+    in_core = F.zeroifnull("main.count")
+    core_blocks = F.ceil(in_core / block_size)
+    other_blocks = F.ceil((F.coalesce("size", F.lit(1)) - in_core) / block_size)
+    is_main, dealt = core == F.col("main.core"), F.xxhash64("node")
+    block = F.when(is_main, other_blocks + F.pmod(dealt, core_blocks)).otherwise(F.pmod(dealt, other_blocks))
+    partners = F.when(is_main, other_blocks).otherwise(other_blocks + core_blocks).cast("int")
+    laid_out = lookup_join(postings, checkpointed(layouts), ["bucket"])
+    earlier = F.filter("buckets", lambda bucket: bucket < F.col("bucket"))
+    return laid_out.select("*", F.posexplode(F.array_repeat(F.lit(0), partners)).alias("other", "unused")).select(
         "node",
         "copies",
         "vector",
@@ -113,7 +167,7 @@ def _tiles(distinct: DataFrame, buckets: DataFrame) -> DataFrame:
         F.least(block, "other").alias("low_block"),
         F.greatest(block, "other").alias("high_block"),
         F.signum(block - F.col("other")).cast("tinyint").alias("side"),
-        F.filter("buckets.bucket", lambda bucket: bucket < F.col("bucket")).alias("earlier"),
+        F.nvl2(core, F.array_append(earlier, F.xxhash64(core)), earlier).alias("earlier"),
     )
 
 

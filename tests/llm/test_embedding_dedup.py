@@ -5,6 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from quarterhouse.llm import embedding_dedup
 from quarterhouse.llm.cap_filters import FEWEST_FILTERS, MOST_FILTERS, ProductCode, unit_vectors
 from quarterhouse.llm.embedding_dedup import embedding_classes
 from tests.llm.corpus import least_reachable, with_clashing_columns
@@ -50,8 +51,8 @@ def test_links_and_classes_of_a_crowd_a_chain_and_copies_equal_those_of_all_pair
     chain = [apart[:1]]
     for _ in range(20):
         chain.append(turned(chance, chain[-1], 0.9895))
-    crowd = turned(chance, apart[[1] * 90], 0.999)
-    vectors = np.concatenate([apart, *chain, crowd, crowd[:10], apart[[2] * 40]])
+    crowd, fringe = turned(chance, apart[[1] * 90], 0.999), turned(chance, apart[[1] * 40], 0.9895)
+    vectors = np.concatenate([apart, *chain, crowd, fringe, crowd[:10], apart[[2] * 40]])
     labels = (np.arange(len(vectors)) % 13 == 12).astype(int)
     close = (vectors @ vectors.T >= 0.98) & (labels[:, None] == labels)
     least = least_reachable(range(len(vectors)), zip(*np.nonzero(close)))
@@ -60,6 +61,15 @@ def test_links_and_classes_of_a_crowd_a_chain_and_copies_equal_those_of_all_pair
     assert rows_of(found) == [(no, close[no].sum() - 1, first, no == first) for no, first in least.items()]
 
 
+def test_a_mass_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    tiles, compared = embedding_dedup._tiles, []
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *given: compared.append(tiles(*given)) or compared[-1])
+    crowd = turned(np.random.default_rng(4), unit_vectors(np.ones((3000, 32))), 0.997)
+    found = embedding_classes(frame(spark, VECTORS, [(no, vector, 1) for no, vector in enumerate(crowd.tolist())]))
+    assert rows_of(found, "n_links", "component_id") == [(2999, 0)] * 3000
+    assert compared[0].where("high_block > 0").isEmpty()
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     alone = [(vector, 1) for vector in unusable * 2] + [([1.0, 1.0], None)] * 2 + [([1.0, 1.0, 0.0], 1), ([-1.0], 1)]
