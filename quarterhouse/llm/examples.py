@@ -2,10 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.text import named
+from quarterhouse.llm.frames import with_running_total
 from quarterhouse.llm.texts import utf8
 from quarterhouse.operators.skew import broadcast_if_small, lookup_join
 from quarterhouse.session import checkpointed
@@ -19,23 +20,23 @@ def binary_examples(labelled: DataFrame, label: str, text: str) -> DataFrame:
     )
 
 
-def sample_by_label(examples: DataFrame, most_texts: int, most_bytes: int | None = None) -> DataFrame:
+def sample_by_label(examples: DataFrame, most_texts: int, most_bytes: int = 2**48) -> DataFrame:
     """For each ``label``, up to ``most_texts`` distinct values of ``text`` with up to ``most_bytes`` in all.
 
-    Texts are taken whole, in the order of their hashes, so the sample depends on neither ids nor partitions. Only
-    hashes and sizes are shuffled to choose them. Hashes are uniform, so a label's count tells how low the chosen ones
-    lie, and only about twice as many as wanted meet in one task to be ranked.
+    Texts are taken whole, in the order of their hashes, so the sample depends on neither ids nor partitions. A short
+    text uses up an even share of the bytes, and those long enough to crowd out many others come last. Only hashes and
+    sizes are shuffled to choose them; a label's count tells how low the chosen hashes lie, so few are sorted.
     """
-    keyed = examples.select("label", "text", F.xxhash64("text").alias("text_hash"))
-    sized = keyed.select("label", "text_hash", F.octet_length("text").alias("size")).distinct()
-    sized = checkpointed(sized if most_bytes is None else sized.where(F.col("size") <= most_bytes))
-    expected_place = (F.col("text_hash") / 2.0**64 + 0.5) * F.col("count")
+    keyed, size = examples.select("label", "text", F.xxhash64("text").alias("text_hash")), F.col("size")
+    sized = keyed.select("label", "text_hash", F.octet_length("text").alias("size")).where(size <= most_bytes)
+    sized = checkpointed(sized.distinct())
     counted = lookup_join(sized, checkpointed(sized.groupBy("label").count()), ["label"])
-    in_order = Window.partitionBy("label").orderBy("text_hash")
-    ranked = counted.where(expected_place <= 2 * most_texts + 100).withColumn("place", F.row_number().over(in_order))
-    chosen = ranked.where(F.col("place") <= most_texts)
-    if most_bytes is not None:
-        chosen = chosen.withColumn("so_far", F.sum("size").over(in_order)).where(F.col("so_far") <= most_bytes)
+    expected_place = (F.col("text_hash") / 2.0**64 + 0.5) * F.col("count")
+    candidates = counted.where(expected_place <= 2 * most_texts + 100)
+    share = most_bytes // (most_texts + 1) + 1
+    cost, order = F.greatest(size, F.lit(share)), [size > most_bytes // 16, F.col("text_hash")]
+    in_order = with_running_total(candidates, "spent", cost, F.col("label"), order)
+    chosen = in_order.where(F.col("spent") + cost <= most_bytes)
     keys = broadcast_if_small(checkpointed(chosen.select("label", "text_hash")))
     return keyed.join(keys, ["label", "text_hash"], "left_semi").select("label", "text").distinct()
 
