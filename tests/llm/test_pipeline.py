@@ -3,12 +3,16 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, documents, prose, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import AS_IF_HUGE, configure, frame, rows_of
 
 
-def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
+@pytest.mark.parametrize("limits", [{}, AS_IF_HUGE], ids=["small", "as_if_huge"])
+def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, limits):
+    configure(spark, **limits)
     chance = random.Random(19)
     clean = [(no, prose(chance, 60), "north", "ab"[no % 2]) for no in range(90)]
     odd = {100: None, 101: "12345 " * 20, 102: "kari to " * 50_000, 103: "too short", 104: clean[0][1].upper()}
