@@ -18,9 +18,10 @@ from quarterhouse.llm.texts import lower_case, per_text, small_batches, utf8
 from quarterhouse.session import checkpointed
 
 UNDETERMINED = "und"
-# A text is parsed in windows of this many bytes, all of them side by side. No phrase crosses into the next window.
-WINDOW_BYTES = 256
 
+# Texts are parsed in windows, all of them side by side. These two sizes set the speed and change no result.
+_WINDOW_BYTES = 256
+_RUN_UP_BYTES = 64
 _LETTER = r"\p{L}"
 _PASSAGE = r"(?s).{1,256}"
 _CHUNK_BYTES = 2**21
@@ -86,14 +87,36 @@ class PhraseCounter:
         self._columns = np.array([0, *[column_of.get(byte, 1) for byte in range(1, 256)]], np.uint8)
         self.bits_per_phrase = np.log2(len(labelled_text) + 256)
 
-    def count(self, windows: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of a matrix of bytes that is padded with zeros."""
-        entries, phrases = np.zeros((2, windows.shape[1]), np.int32)
-        for symbols in windows:
-            entries = self._table.take((entries >> 1) + self._columns.take(symbols))
-            phrases += entries & 1
+    def count(self, windows: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """The number of phrases that begin in each column of a matrix of bytes that is padded with zeros.
+
+        A window that ``continues`` a text starts in the state in which the one before it ended. Greedy parses soon fall
+        into step, so a short run-up nearly always foretells that state. Where it did not, the window is parsed again.
+        """
+        foretold, _ = self._parse_side_by_side(windows[-_RUN_UP_BYTES:], np.zeros(len(continues), np.int32))
+        starts = np.roll(foretold, 1) * continues
+        ends, phrases = self._parse_side_by_side(windows, starts)
+        for no in np.flatnonzero(continues & (starts != np.roll(ends, 1))):
+            while no < len(continues) and continues[no] and starts[no] != ends[no - 1]:
+                starts[no] = ends[no - 1]
+                ends[no], phrases[no] = self._parse_one(windows[:, no], int(starts[no]))
+                no += 1
         return phrases
 
+    def _parse_side_by_side(self, windows: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        phrases = np.zeros_like(states)
+        for symbols in windows:
+            entries = self._table.take(states + self._columns.take(symbols))
+            states, phrases = entries >> 1, phrases + (entries & 1)
+        return states, phrases
+
+    def _parse_one(self, window: np.ndarray, state: int) -> tuple[int, int]:
+        entry_at, phrases = self._table.item, 0
+        for column in self._columns.take(window).tolist():
+            entry = entry_at(state + column)
+            state, phrases = entry >> 1, phrases + (entry & 1)
+        return state, phrases
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -103,11 +126,13 @@ class LanguageModel:
 
     def phrases(self, letters: list[bytes]) -> np.ndarray:
         """The number of phrases by text and language, given the :func:`letters_of` each text."""
-        window_counts = np.array([-(-len(text) // WINDOW_BYTES) for text in letters])
-        padded = b"".join(text.ljust(count * WINDOW_BYTES, b"\0") for text, count in zip(letters, window_counts))
-        windows = np.frombuffer(padded, np.uint8).reshape(-1, WINDOW_BYTES).T.copy()
-        by_window = np.stack([counter.count(windows) for counter in self.counters.values()], axis=1)
-        return np.add.reduceat(by_window, np.cumsum(window_counts) - window_counts, dtype=np.int64)
+        window_counts = np.array([-(-len(text) // _WINDOW_BYTES) for text in letters])
+        padded = b"".join(text.ljust(count * _WINDOW_BYTES, b"\0") for text, count in zip(letters, window_counts))
+        windows = np.frombuffer(padded, np.uint8).reshape(-1, _WINDOW_BYTES).T.copy()
+        firsts, continues = np.cumsum(window_counts) - window_counts, np.ones(windows.shape[1], bool)
+        continues[firsts] = False
+        by_window = np.stack([counter.count(windows, continues) for counter in self.counters.values()], axis=1)
+        return np.add.reduceat(by_window, firsts, dtype=np.int64)
 
     def guess(self, texts: list[bytes]) -> list[tuple[str, float]]:
         """The cheapest language of each text, and its share of the probability that the costs imply.

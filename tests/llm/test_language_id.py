@@ -14,11 +14,9 @@ from tests.support import frame, plan_of, rows_of
 
 def phrases_by_hand(text: bytes, labelled: bytes) -> int:
     phrases = 0
-    for start in range(0, len(text), language_id.WINDOW_BYTES):
-        rest = text[start : start + language_id.WINDOW_BYTES]
-        while rest:
-            longest = max(size for size in range(len(rest) + 1) if rest[:size] in labelled)
-            rest, phrases = rest[max(longest, 1) :], phrases + 1
+    while text:
+        longest = max(size for size in range(len(labelled) + 1) if text[:size] in labelled)
+        text, phrases = text[max(longest, 1) :], phrases + 1
     return phrases
 
 
@@ -32,6 +30,13 @@ def test_the_automaton_counts_the_longest_matches(labelled, texts, repeats):
     assert [*counted] == [phrases_by_hand(text, labelled.encode()) for text in texts]
 
 
+def test_phrases_may_be_very_long_and_parses_need_never_fall_into_step():
+    passage = prose(random.Random(9), 400).encode()
+    model = LanguageModel({"quoted": PhraseCounter(passage), "periodic": PhraseCounter(b"x" * 7)})
+    counted = model.phrases([passage, b"x" * 70_000, passage[5:1500], b"x" * 701])
+    assert counted.tolist() == [[1, len(passage)], [70_000, 10_000], [1, 1495], [701, 101]]
+
+
 @pytest.fixture(scope="module")
 def model(new_session):
     """Learned from twenty times as much of one language as of the others, and from rows that teach nothing."""
