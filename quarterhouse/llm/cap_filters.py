@@ -11,11 +11,11 @@ from functools import cached_property
 import numpy as np
 
 BLOCKS = 3
-# A vector whose caps would be fewer or more than this moves its own bar, so that it is neither missed nor costly.
+# A vector that exceeds fewer directions than this also takes the next nearest ones, so that its copies still meet it.
 FEWEST_FILTERS = 16
-MOST_FILTERS = 64
 
 _TRIAL_VECTORS = 512
+_AFFORDABLE_MEAN_FILTERS = 128
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -38,20 +38,24 @@ class ProductCode:
         """The finest code, of at most ``codewords`` per block, in which pairs at ``cosine`` meet with this recall.
 
         It is tried on random pairs, which stand for any data because the code is rotated at random. The cap height is
-        the one at which the median vector has the fewest filters allowed.
+        the one at which the median vector has the fewest filters allowed. Codes are tried from coarse to fine until
+        their lists grow long, as they do in few dimensions. If none will do, all vectors share a single filter.
         """
         random = np.random.default_rng(seed)
         vectors, noise = unit_vectors(random.standard_normal((2, _TRIAL_VECTORS, dimension)))
         across = noise - vectors * (noise * vectors).sum(axis=1, keepdims=True)
         partners = vectors if dimension == 1 else cosine * vectors + np.sqrt(1 - cosine**2) * unit_vectors(across)
-        while codewords**BLOCKS > MOST_FILTERS:
-            code = cls(dimension, codewords, seed)
-            code = replace(code, cap_height=float(np.median(_highest(code._terms(vectors))[:, -FEWEST_FILTERS])))
-            shared = set(zip(*code.decode(vectors))) & set(zip(*code.decode(partners)))
+        finest, halvings = cls(dimension, 1, seed), [codewords >> times for times in range(codewords.bit_length())]
+        for size in sorted(size for size in halvings if size**BLOCKS > FEWEST_FILTERS**2):
+            code = cls(dimension, size, seed)
+            code = replace(code, cap_height=float(np.median(_highest(code._terms(vectors))[:, 0])))
+            rows, filters = code.decode(vectors)
+            if len(rows) > _AFFORDABLE_MEAN_FILTERS * _TRIAL_VECTORS:
+                break
+            shared = set(zip(rows, filters)) & set(zip(*code.decode(partners)))
             if len({row for row, _ in shared}) >= recall * _TRIAL_VECTORS:
-                return replace(code)
-            codewords //= 2
-        return cls(dimension, 1, seed)
+                finest = replace(code)
+        return finest
 
     @cached_property
     def parts(self) -> np.ndarray:
@@ -70,8 +74,7 @@ class ProductCode:
         """
         terms = self._terms(vectors)
         highest = _highest(terms)
-        bars = np.clip(self.cap_height, highest[:, 0], highest[:, -FEWEST_FILTERS:][:, 0])
-        slack = highest[:, -1] - bars + 1e-12
+        slack = highest[:, -1] - np.minimum(self.cap_height, highest[:, 0]) + 1e-12
         rows, filters = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
         for losses in terms.max(axis=2, keepdims=True) - terms:
             choices, codewords = np.nonzero(losses[rows] <= slack[:, None])
@@ -85,8 +88,8 @@ class ProductCode:
 
 
 def _highest(terms: np.ndarray) -> np.ndarray:
-    """Each vector's greatest inner products with whole directions, ascending."""
-    best, *others = np.sort(terms, axis=2)[:, :, -MOST_FILTERS:]
+    """Each vector's ``FEWEST_FILTERS`` greatest inner products with whole directions, ascending."""
+    best, *others = np.sort(terms, axis=2)[:, :, -FEWEST_FILTERS:]
     for block in others:
-        best = np.sort((best[:, :, None] + block[:, None, :]).reshape(len(best), -1), axis=1)[:, -MOST_FILTERS:]
+        best = np.sort((best[:, :, None] + block[:, None, :]).reshape(len(best), -1), axis=1)[:, -FEWEST_FILTERS:]
     return best

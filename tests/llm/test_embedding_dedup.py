@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from quarterhouse.llm import embedding_dedup
-from quarterhouse.llm.cap_filters import FEWEST_FILTERS, MOST_FILTERS, ProductCode, unit_vectors
+from quarterhouse.llm.cap_filters import FEWEST_FILTERS, ProductCode, unit_vectors
 from quarterhouse.llm.embedding_dedup import embedding_classes
 from tests.llm.corpus import least_reachable, with_clashing_columns
 from tests.support import frame, in_order, rows_of
@@ -27,11 +27,18 @@ def test_list_decoding_gives_all_directions_above_the_cap_height():
     products = vectors @ np.array([sum(parts) for parts in product(*code.parts)]).T
     rows, filters = code.decode(vectors)
     exceeded = (products >= 0.45).sum(axis=1)
-    assert {*np.digitize(exceeded, [FEWEST_FILTERS, MOST_FILTERS])} == {0, 1, 2}
-    for row, count in enumerate(np.clip(exceeded, FEWEST_FILTERS, MOST_FILTERS)):
+    assert exceeded.min() < FEWEST_FILTERS and exceeded.max() > 4 * FEWEST_FILTERS
+    for row, count in enumerate(np.maximum(exceeded, FEWEST_FILTERS)):
         assert [*filters[rows == row]] == sorted(np.argsort(products[row])[-count:])
 
 
+@pytest.mark.parametrize("dimension", [1, 2, 3, 8])
+def test_the_code_for_few_dimensions_has_short_lists_even_if_any_code_would_reach_the_recall(dimension):
+    vectors = unit_vectors(np.random.default_rng(5).standard_normal((200, dimension)))
+    rows, _ = ProductCode.for_recall(dimension, 1.0, 0.99, 1024, 0).decode(vectors)
+    assert FEWEST_FILTERS <= len(rows) / len(vectors) <= 200
+
+
 @pytest.mark.parametrize("dimension", [2, 5, 64, 300])
 def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark, dimension):
     chance = np.random.default_rng(2)
