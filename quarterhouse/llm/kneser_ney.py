@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quarterhouse.llm.frames import constant, unpacked
 from quarterhouse.llm.hash_arrays import HashArray, ShardedHashArray
-from quarterhouse.llm.texts import chunks, lower_case, per_text, small_batches, utf8
+from quarterhouse.llm.texts import NO_COUNTS, block_slices, chunks, count_in, lower_case, per_text, small_batches, utf8
 from quarterhouse.operators.columns import union_all
 from quarterhouse.operators.skew import lookup_join
 from quarterhouse.session import checkpointed, checkpointed_with_count, shuffle_tasks
@@ -196,22 +196,20 @@ def _ngram_keys(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]
 
 def _count(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     texts = (chunk for batch in batches for chunk in chunks(batch["text"], _COUNTED_BYTES_AT_A_TIME))
-    keys = counts = np.zeros(0, np.int64)
+    counted = NO_COUNTS
     for chunk in texts:
-        more_keys, more_counts = np.unique(_ngram_keys(chunk, order)[0], return_counts=True)
-        keys, counts = np.append(keys, more_keys), np.append(counts, more_counts)
-        merged = np.argsort(keys, kind="stable")
-        firsts = np.flatnonzero(np.diff(keys[merged], prepend=0))
-        keys, counts = keys[merged[firsts]], np.add.reduceat(counts[merged], firsts)
-        if len(keys) > _COUNTS_IN_MEMORY:
-            yield pa.record_batch({"key": keys, "count": counts})
-            keys = counts = np.zeros(0, np.int64)
-    yield pa.record_batch({"key": keys, "count": counts})
+        keys, _ = _ngram_keys(chunk, order)
+        for some in np.array_split(keys, max(1, len(keys) // _COUNTED_BYTES_AT_A_TIME)):
+            counted = count_in(counted, some)
+            if len(counted[0]) > _COUNTS_IN_MEMORY:
+                yield pa.record_batch([*counted], ["key", "count"])
+                counted = NO_COUNTS
+    yield pa.record_batch([*counted], ["key", "count"])
 
 
 def _frequent_bits(frequent: HashArray, order: int, texts: list[bytes]) -> pa.Array:
     keys, starts = _ngram_keys(texts, order)
-    bits = frequent.find(keys)
+    bits = np.concatenate([frequent.find(keys[block]) for block in block_slices(len(keys))])
     missing = np.flatnonzero(np.isnan(bits))
     bits[missing] = 0
     rest = pa.ListArray.from_arrays(np.searchsorted(missing, starts), keys[missing])

@@ -5,6 +5,7 @@ of its vectors, and a softmax layer turns that into the probabilities of the two
 since they tell much about quality.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from quarterhouse.functions.text import named
 from quarterhouse.llm.examples import binary_examples, collect_sample, with_prediction
-from quarterhouse.llm.texts import extend_hashes, per_text, subword_ngrams, to_buckets
+from quarterhouse.llm.texts import Occurrences, extend_hashes, per_text, subword_ngrams, tally, to_buckets
 
 _LONGEST_NGRAM = 4
 # A word that follows itself is the same sign whichever word it is, so all such pairs share one vector.
@@ -33,17 +34,16 @@ class QualityModel:
     biases: np.ndarray
 
 
-def hashed_features(texts: list[bytes], bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and bucket of every word, pair of neighbouring words and character n-gram."""
+def hashed_features(texts: list[bytes], bucket_bits: int) -> Iterator[Occurrences]:
+    """Block by block, every word, pair of neighbouring words and character n-gram."""
     words = [text.split() for text in texts]
     owners = np.repeat(np.arange(len(texts), dtype=np.int32), [*map(len, words)])
     singles = np.fromiter(map(crc32, chain.from_iterable(words)), np.uint32, len(owners))
     paired = np.flatnonzero(owners[:-1] == owners[1:])
     first, second = singles[paired], singles[paired + 1]
     pairs = np.where(first == second, _DOUBLED_WORD, extend_hashes(first, second))
-    ngram_owners, ngrams = subword_ngrams(texts, _LONGEST_NGRAM, bucket_bits)
-    word_buckets = to_buckets(np.concatenate([singles, pairs]), bucket_bits)
-    return np.concatenate([owners, owners[paired], ngram_owners]), np.concatenate([word_buckets, ngrams])
+    yield np.concatenate([owners, owners[paired]]), to_buckets(np.concatenate([singles, pairs]), bucket_bits)
+    yield from subword_ngrams(texts, _LONGEST_NGRAM, bucket_bits)
 
 
 def train_quality_model(
@@ -96,16 +96,18 @@ def score_quality(docs: DataFrame, model: QualityModel, *, text: str = "text") -
 
 
 def _scores(logits_by_bucket: np.ndarray, biases: np.ndarray, texts: list[bytes]) -> np.ndarray:
-    owners, buckets = hashed_features(texts, logits_by_bucket.shape[1].bit_length() - 1)
-    owners, buckets = owners.astype(np.intp), buckets.astype(np.intp)
-    sums = np.array([np.bincount(owners, logits[buckets], len(texts)) for logits in logits_by_bucket])
-    return _softmax((sums / np.maximum(np.bincount(owners, minlength=len(texts)), 1)).T + biases)[:, 1]
+    sums, features = np.zeros((2, len(texts))), np.zeros(len(texts))
+    for owners, buckets in hashed_features(texts, logits_by_bucket.shape[1].bit_length() - 1):
+        owners, buckets = owners.astype(np.intp), buckets.astype(np.intp)
+        sums += [np.bincount(owners, logits[buckets], len(texts)) for logits in logits_by_bucket]
+        features += np.bincount(owners, minlength=len(texts))
+    return _softmax((sums / np.maximum(features, 1)).T + biases)[:, 1]
 
 
 def _bag(text: bytes, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct buckets of a text, and the share of each in its average."""
-    buckets, counts = np.unique(hashed_features([text], bucket_bits)[1], return_counts=True)
-    return buckets, (counts / max(counts.sum(), 1)).astype(np.float32)
+    _, buckets, counts = tally(hashed_features([text], bucket_bits))
+    return buckets.astype(np.uint32), (counts / max(counts.sum(), 1)).astype(np.float32)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ are filed under those values, and keeps the ones whose complete distance is smal
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import xxhash
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarterhouse.functions.text import named
 from quarterhouse.llm.components import least_ids
 from quarterhouse.llm.frames import constant, packed, unpacked, without_keys
-from quarterhouse.llm.texts import per_text, small_batches
+from quarterhouse.llm.texts import block_slices, per_text, small_batches
 from quarterhouse.operators.columns import computed_once
 from quarterhouse.operators.skew import lookup_join
 from quarterhouse.session import checkpointed
@@ -133,8 +133,8 @@ def _fingerprints(shingle_words: int, texts: list[bytes]) -> np.ndarray:
     majorities = np.zeros((len(texts), 64), bool)
     for no, text in enumerate(texts):
         if words := text.lower().split():
-            shingles = map(b" ".join, zip(*[words[start:] for start in range(min(shingle_words, len(words)))]))
+            shingles = map(b" ".join, zip(*[islice(words, at, None) for at in range(min(shingle_words, len(words)))]))
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
-            bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-            majorities[no] = bits.sum(axis=0, dtype=np.uint32) > len(hashes) // 2
+            bits = (np.unpackbits(hashes[block].view(np.uint8)).reshape(-1, 64) for block in block_slices(len(hashes)))
+            majorities[no] = sum(some.sum(axis=0, dtype=np.uint32) for some in bits) > len(hashes) // 2
     return np.packbits(majorities).view("<i8")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
+from functools import reduce
 from typing import TypeVar
 
 import numpy as np
@@ -14,6 +15,11 @@ from pyspark.sql.types import DataType
 from quarterhouse.session import overridden
 
 Item = TypeVar("Item")
+# The text number and the hash bucket of each occurrence of a feature.
+Occurrences = tuple[np.ndarray, np.ndarray]
+# Distinct keys in ascending order, and how often each was seen.
+Counts = tuple[np.ndarray, np.ndarray]
+NO_COUNTS = (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 # A word is a run of anything but ASCII white space, which is also where ``bytes.split`` cuts.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -22,6 +28,7 @@ WHITE_SPACE = b" \t\n\v\f\r"
 _TO_SPACES = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
 _BATCH_BYTES = 2**22
 _CHUNK_BYTES = 2**18
+_BLOCK_ITEMS = 2**19
 _GOLDEN_RATIO_32 = np.uint32(0x9E3779B1)
 
 
@@ -95,25 +102,45 @@ def extend_hashes(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
     return hashes * _GOLDEN_RATIO_32 + following
 
 
-def subword_ngrams(texts: Sequence[bytes], longest: int, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and hash bucket of every run of 3 to ``longest`` characters of a word between two spaces."""
-    joined = b"".join(b" " + text.translate(_TO_SPACES) + b" \n" for text in texts)
-    characters = np.frombuffer(joined.decode(errors="replace").encode("utf-32-le"), np.uint32)
-    text_ends = characters == ord("\n")
-    text_numbers, in_word = np.cumsum(text_ends, dtype=np.int32), (characters != ord(" ")) & ~text_ends
-    hashes = extend_hashes(characters[:-1], characters[1:])
-    in_one_word = np.ones(len(hashes), bool)
-    owners, found = [], []
-    for size in range(3, longest + 1):
-        hashes = extend_hashes(hashes[:-1], characters[size - 1 :])
-        in_one_word = in_one_word[:-1] & in_word[size - 2 : -1]
-        starts = np.flatnonzero(in_one_word)
-        owners.append(text_numbers[starts])
-        found.append(hashes[starts])
-    return np.concatenate(owners), to_buckets(np.concatenate(found), bucket_bits)
-
-
-def tally(owners: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of text number and bucket, in that order, and how often each occurs."""
-    pairs, counts = np.unique(owners.astype(np.int64) << 32 | buckets, return_counts=True)
+def block_slices(length: int) -> list[slice]:
+    """Slices that cover so many items, each short enough that arrays of its length cost a task little memory."""
+    return [slice(start, start + _BLOCK_ITEMS) for start in range(0, length, _BLOCK_ITEMS)]
+
+
+def subword_ngrams(texts: Sequence[bytes], longest: int, bucket_bits: int) -> Iterator[Occurrences]:
+    """Block by block, every run of 3 to ``longest`` characters of a word between two spaces."""
+    joined = b"".join(b" " + text.translate(_TO_SPACES) + b" \n" for text in texts).decode(errors="replace")
+    texts_before = 0
+    for block in block_slices(len(joined)):
+        characters = np.frombuffer(joined[block.start : block.stop + longest].encode("utf-32-le"), np.uint32)
+        text_ends = characters == ord("\n")
+        text_numbers = texts_before + np.cumsum(text_ends, dtype=np.int32)
+        in_word, hashes = (characters != ord(" ")) & ~text_ends, extend_hashes(characters[:-1], characters[1:])
+        in_one_word = np.ones(len(hashes), bool)
+        owners, found = [], []
+        for size in range(3, longest + 1):
+            hashes = extend_hashes(hashes[:-1], characters[size - 1 :])
+            in_one_word = in_one_word[:-1] & in_word[size - 2 : -1]
+            starts = np.flatnonzero(in_one_word[:_BLOCK_ITEMS])
+            owners.append(text_numbers[starts])
+            found.append(hashes[starts])
+        yield np.concatenate(owners), to_buckets(np.concatenate(found), bucket_bits)
+        texts_before = text_numbers[:_BLOCK_ITEMS][-1]
+
+
+def tally(occurrences: Iterable[Occurrences]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of text number and bucket, in that order, and how often each occurs in all the blocks."""
+    keys = (owners.astype(np.int64) << 32 | buckets for owners, buckets in occurrences)
+    pairs, counts = reduce(count_in, keys, NO_COUNTS)
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
+def count_in(counted: Counts, keys: np.ndarray) -> Counts:
+    """The counts once each of these keys, none of them negative, has been seen one more time."""
+    more = np.unique(keys, return_counts=True)
+    if not len(counted[0]):
+        return more
+    keys, counts = map(np.append, counted, more)
+    merged = np.argsort(keys, kind="stable")
+    firsts = np.flatnonzero(np.diff(keys[merged], prepend=-1))
+    return keys[merged[firsts]], np.add.reduceat(counts[merged], firsts)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarterhouse.functions.text import named
 from quarterhouse.llm.examples import binary_examples, collect_sample, logistic, with_prediction
-from quarterhouse.llm.texts import chunks, lower_case, per_text, subword_ngrams, tally, utf8
+from quarterhouse.llm.texts import Occurrences, chunks, lower_case, per_text, subword_ngrams, tally, utf8
 from quarterhouse.session import checkpointed
 
 _PSEUDO_COUNT = 2.0
@@ -43,9 +43,7 @@ class ToxicityModel:
 
     def features(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text number, feature number and scaled value of every feature that occurs."""
-        owners, buckets = _ngrams(texts, self.longest_ngram, self.bucket_bits)
-        wanted = np.flatnonzero(self.is_feature[buckets])
-        owners, buckets, counts = tally(owners[wanted], buckets[wanted])
+        owners, buckets, counts = tally(map(self._only_features, _ngrams(texts, self.longest_ngram, self.bucket_bits)))
         words = np.array([len(text.split()) for text in texts]) + _ADDED_WORDS
         features = np.searchsorted(self.buckets, buckets)
         return owners, features, np.sqrt(counts * _RATE_WORDS / words[owners]) * self.ratios[features]
@@ -55,6 +53,11 @@ class ToxicityModel:
         owners, features, values = self.features(texts)
         return logistic(np.bincount(owners, values * self.weights[features], len(texts)) + self.bias)
 
+    def _only_features(self, ngrams: Occurrences) -> Occurrences:
+        owners, buckets = ngrams
+        wanted = np.flatnonzero(self.is_feature[buckets])
+        return owners[wanted], buckets[wanted]
+
 
 def train_toxicity_model(
     labelled: DataFrame,
@@ -120,7 +123,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text")
     return with_prediction(docs, per_text(model.scores, "double", named(text)))
 
 
-def _ngrams(texts: list[bytes], longest_ngram: int, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _ngrams(texts: list[bytes], longest_ngram: int, bucket_bits: int) -> Iterator[Occurrences]:
     return subword_ngrams([*map(lower_case, texts)], longest_ngram, bucket_bits)
 
 
@@ -129,7 +132,7 @@ def _count(longest_ngram: int, bucket_bits: int, batches: Iterator[pa.RecordBatc
     for batch in batches:
         for label, label_counts in enumerate(counts):
             for chunk in chunks(batch["text"].filter(batch["label"].to_numpy() == label)):
-                _, buckets, _ = tally(*_ngrams(chunk, longest_ngram, bucket_bits))
+                _, buckets, _ = tally(_ngrams(chunk, longest_ngram, bucket_bits))
                 np.add.at(label_counts, buckets, 1)
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch([seen, *counts[:, seen]], ["bucket", "clean", "toxic"])

@@ -69,7 +69,8 @@ def test_no_labels_give_even_odds_and_one_label_wins_everywhere(spark, kind):
 def test_quality_is_the_softmax_of_the_average_vector_of_the_whole_text(spark, models):
     chance, model = random.Random(15), models["quality"]
     text = prose(chance, 3000) + " " + prose(chance, 30_000).replace(" ", " | ")
-    logits = model.embeddings[hashed_features([text.encode()], 20)[1]].mean(axis=0, dtype=float) @ model.output
+    buckets = np.concatenate([block for _, block in hashed_features([text.encode()], 20)])
+    logits = model.embeddings[buckets].mean(axis=0, dtype=float) @ model.output
     odds = np.exp(np.diff(logits + model.biases)[0])
     assert rows_of(score_quality(documents(spark, [text]), model), "score", "predicted") == [
         (pytest.approx(odds / (1 + odds), rel=1e-3), 0)

@@ -2,19 +2,21 @@
 
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from quarterhouse.llm import kneser_ney, quality_classifier, simhash
 from quarterhouse.llm.components import least_ids, stars
 from quarterhouse.llm.examples import sample_by_label
 from quarterhouse.llm.frames import with_running_total
 from quarterhouse.llm.hash_arrays import HashArray
-from quarterhouse.llm.texts import subword_ngrams
+from quarterhouse.llm.texts import subword_ngrams, tally
 from tests.llm.corpus import least_reachable, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -76,10 +78,34 @@ def test_a_sample_is_bounded_per_label_and_ignores_copies_and_partitions(spark):
     assert rows_of(sample_by_label(examples.repartition(5), 7, 40)) == within_bytes
 
 
-@given(st.lists(st.text("aé😀 \n", max_size=12), min_size=1, max_size=4))
-def test_subword_ngrams_stay_inside_their_word(texts):
+@given(st.lists(st.text("aé😀 \n", max_size=12), min_size=1, max_size=4), st.integers(1, 70))
+def test_subword_ngrams_stay_inside_their_word_wherever_a_block_ends(texts, block_items):
     padded = [(no, f" {word} ") for no, text in enumerate(texts) for word in text.split()]
     expected = [(no, word[at : at + n]) for no, word in padded for n in (3, 4, 5) for at in range(len(word) - n + 1)]
-    owners, buckets = subword_ngrams([text.encode() for text in texts], 5, 32)
+    with patch("quarterhouse.llm.texts._BLOCK_ITEMS", block_items):
+        blocks = [*subword_ngrams([text.encode() for text in texts], 5, 32)]
+    owners, buckets = map(np.concatenate, zip(*blocks))
+    assert {(no, bucket): times for no, bucket, times in zip(*tally(blocks))} == Counter(zip(owners, buckets))
     assert Counter(owners) == Counter(no for no, _ in expected)
     assert sorted(Counter(buckets).values()) == sorted(Counter(ngram for _, ngram in expected).values())
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("abé \n", max_size=40).map(str.encode), min_size=1, max_size=3), st.integers(1, 9))
+def test_fingerprints_scores_and_costs_do_not_depend_on_the_block_size(texts, block_items):
+    logits = np.random.default_rng(0).integers(-9, 9, (2, 256))
+
+    def results() -> list:
+        counted = pa.Table.from_batches(kneser_ney._count(3, [pa.record_batch({"text": texts})]))
+        counts = counted.group_by("key").aggregate([("count", "sum")]).rename_columns(["key", "value"]).sort_by("key")
+        return [
+            counts.to_pylist(),
+            kneser_ney._frequent_bits(HashArray.of(counts[1:]), 3, texts).to_pylist(),
+            simhash._fingerprints(3, texts).tolist(),
+            quality_classifier._scores(logits, np.zeros(2), texts).tolist(),
+        ]
+
+    at_once = results()
+    small_counts = patch.multiple(kneser_ney, _COUNTED_BYTES_AT_A_TIME=block_items, _COUNTS_IN_MEMORY=5)
+    with patch("quarterhouse.llm.texts._BLOCK_ITEMS", block_items), small_counts:
+        assert results() == at_once
