@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterhouse.operators.skew import lookup_join
-from quarterhouse.session import checkpointed
+from quarterhouse.session import checkpointed, overridden
+
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -31,6 +33,16 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """Checkpoint the rows and have Spark free the shuffle files behind them, which nothing can need again.
+
+    Otherwise those stay until the next garbage collection, and a long chain of steps holds the disk of all of them.
+    """
+    with overridden(rows.sparkSession, {_FREE_SHUFFLE_FILES: "true"}):
+        # The setting is read when a DataFrame is made.
+        return checkpointed(rows.select("*"))
+
+
 def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``key`` is not a ``key`` of ``unwanted``. They stay in place if those keys measure small."""
     keys = checkpointed(unwanted.select("key").distinct())

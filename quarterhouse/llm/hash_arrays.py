@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from quarterhouse.llm.frames import settled
 from quarterhouse.llm.texts import scramble
-from quarterhouse.session import checkpointed, shuffle_tasks
+from quarterhouse.session import shuffle_tasks
 
 
 class HashArray:
@@ -56,7 +57,7 @@ class ShardedHashArray:
         """Store rows of distinct ``key`` and ``value`` in shards of at most about ``shard_size`` keys."""
         shards = max(shuffle_tasks(entries.sparkSession), -(-entries.count() // shard_size))
         grouped = _by_shard(entries.select("key", "value"), shards)
-        return cls(checkpointed(grouped.applyInArrow(_store, "shard long, hashes binary, values binary")), shards)
+        return cls(settled(grouped.applyInArrow(_store, "shard long, hashes binary, values binary")), shards)
 
     def find(self, keys: DataFrame) -> DataFrame:
         """Each distinct ``key`` with its ``value``, null where there is none. The keys travel to their shards."""

@@ -19,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterhouse.llm.frames import constant, unpacked
+from quarterhouse.llm.frames import constant, settled, unpacked
 from quarterhouse.llm.hash_arrays import HashArray, ShardedHashArray
 from quarterhouse.llm.texts import NO_COUNTS, block_slices, chunks, count_in, lower_case, per_text, small_batches, utf8
 from quarterhouse.operators.columns import union_all
 from quarterhouse.operators.skew import lookup_join
-from quarterhouse.session import checkpointed, checkpointed_with_count, shuffle_tasks
+from quarterhouse.session import checkpointed_with_count, shuffle_tasks
 
 SYMBOLS = 255
 # What is taken off the counts 1, 2 and 3 or more where a corpus is too small to estimate it.
@@ -69,8 +69,8 @@ class KneserNeyModel:
             raise ValueError("The order is 1 to 7.")
         by_task = docs.select(utf8(text).alias("text")).mapInArrow(partial(_count, order), "key long, count long")
         with small_batches(docs.sparkSession):
-            counts = checkpointed(by_task.groupBy("key").agg(F.sum("count").alias("count")))
-        entries = checkpointed(_estimate(counts, order, leave_one_out).coalesce(shuffle_tasks(docs.sparkSession)))
+            counts = settled(by_task.groupBy("key").agg(F.sum("count").alias("count")))
+        entries = settled(_estimate(counts, order, leave_one_out).coalesce(shuffle_tasks(docs.sparkSession)))
         frequent = entries.where(F.col("occurrences") >= _least_copied_count(counts, copied_ngrams))
         return cls(order, ShardedHashArray.of(entries, shard_size), HashArray.of(frequent["key", "value"].toArrow()))
 
@@ -80,7 +80,7 @@ class KneserNeyModel:
         cost = per_text(of_frequent, "struct<bits double, rest array<long>>", text)
         started = docs.select(F.struct(*columns).alias("row"), cost.alias("cost"))
         with small_batches(docs.sparkSession):
-            started = checkpointed(started.withColumn("row_no", F.monotonically_increasing_id()))
+            started = settled(started.withColumn("row_no", F.monotonically_increasing_id()))
         rest = started.select("row_no", F.explode("cost.rest").alias("key"))
         rest_bits = lookup_join(rest, self._bits_of(rest), ["key"]).groupBy("row_no").agg(F.sum("value").alias("rest"))
         return unpacked(started.join(rest_bits, "row_no", "left"), bits=F.col("cost.bits") + F.zeroifnull("rest"))
@@ -94,14 +94,14 @@ class KneserNeyModel:
         endings = [_ending(key, length) for length in range(1, self.order + 1)]
         parts = F.explode(F.array(*endings, *map(_context, endings)))
         asked = found.where(is_unseen).select(key.alias("ngram"), parts.alias("key"))
-        answers = lookup_join(asked, checkpointed(self.whole.find(asked)), ["key"])
+        answers = lookup_join(asked, settled(self.whole.find(asked)), ["key"])
         by_ngram = answers.groupBy("ngram").agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))))
         bits = F.log2(F.lit(SYMBOLS))
         for ending in endings:
             seen, backing_off = [F.try_element_at("values", part) for part in (ending, _context(ending))]
             bits = F.coalesce(seen, F.zeroifnull(backing_off) + bits)
         backed_off = by_ngram.toDF("key", "values").select("key", bits.cast("float").alias("value"))
-        return checkpointed(found.where(~is_unseen).union(backed_off))
+        return settled(found.where(~is_unseen).union(backed_off))
 
 
 def discounts(how_often: Counter) -> list[float]:
@@ -170,7 +170,7 @@ def _in_context(counts: DataFrame, order: int) -> tuple[DataFrame, list[list[flo
     seen = {f"seen_{times}": F.count_if(F.least(count, F.lit(3)) == times) for times in (1, 2, 3)}
     sums = {name: value.over(same_context) for name, value in {"total": F.sum(count), **seen}.items()}
     described = counts.withColumn("context", _context(key)).withColumns(sums)
-    stored = checkpointed(described.withColumn("opens_context", key == F.min(key).over(same_context)).drop("context"))
+    stored = settled(described.withColumn("opens_context", key == F.min(key).over(same_context)).drop("context"))
     how_many = [Counter() for _ in range(order)]
     for length, times, ngrams in stored.where(count <= 4).groupBy("length", count.alias("times")).count().collect():
         how_many[length - 1][times] = ngrams

@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.text import named
-from quarterhouse.llm.frames import without_keys
+from quarterhouse.llm.frames import settled, without_keys
 from quarterhouse.llm.kneser_ney import KneserNeyModel
 from quarterhouse.llm.texts import WHITE_SPACE, per_text
 from quarterhouse.operators.skew import lookup_join
-from quarterhouse.session import checkpointed
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -70,11 +69,11 @@ def judge_quality(
     measured = model.with_bits(docs, named(text), *_identity(doc_id, lang, text), counts.alias("counts"))
     words, spoken = F.col("counts.n_words"), F.greatest("counts.n_spoken", F.lit(1))
     failed = (words < rules.min_words) | (100 * F.col("counts.n_repeat_words") > rules.max_repeat_percent * words)
-    measured = checkpointed(
+    measured = settled(
         measured.withColumns({"base_failed": failed, "bits": F.col("bits") / spoken, "language": F.struct("lang")})
     )
     sound = measured.where(~F.col("base_failed")).select("language", "text_hash", F.round("bits", 2).alias("bits"))
-    medians = checkpointed(sound.distinct().groupBy("language").agg(F.median("bits").alias("median")))
+    medians = settled(sound.distinct().groupBy("language").agg(F.median("bits").alias("median")))
     low, high = [
         F.col("median") * (1 + (band - 1) * F.sqrt(1 + rules.uncertain_words / spoken))
         for band in (rules.lower_band, rules.upper_band)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarterhouse.llm import kneser_ney, quality_classifier, simhash
 from quarterhouse.llm.components import least_ids, stars
 from quarterhouse.llm.examples import sample_by_label
-from quarterhouse.llm.frames import with_running_total
+from quarterhouse.llm.frames import settled, with_running_total
 from quarterhouse.llm.hash_arrays import HashArray
 from quarterhouse.llm.texts import subword_ngrams, tally
 from tests.llm.corpus import least_reachable, with_clashing_columns
@@ -109,3 +109,10 @@ def test_fingerprints_scores_and_costs_do_not_depend_on_the_block_size(texts, bl
     small_counts = patch.multiple(kneser_ney, _COUNTED_BYTES_AT_A_TIME=block_items, _COUNTS_IN_MEMORY=5)
     with patch("quarterhouse.llm.texts._BLOCK_ITEMS", block_items), small_counts:
         assert results() == at_once
+
+
+def test_settled_rows_and_their_source_can_be_read_again_in_an_unchanged_session(spark):
+    sums, settings = spark.range(10).groupBy(F.col("id") % 2).sum("id").toDF("a.b", "total"), spark.conf.getAll
+    expected, stored = rows_of(sums), settled(sums)
+    assert rows_of(stored) == rows_of(stored) == rows_of(sums) == expected == [(0, 20), (1, 25)]
+    assert spark.conf.getAll == settings
