@@ -5,12 +5,13 @@ distinct combinations, weighted by count, instead of the quarters themselves. Ev
 however many there are; one that training never met leaves the risk as it is.
 """
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterhouse.config import Settings
 from quarterhouse.history.revisions import first_and_last_values
 from quarterhouse.layers import current, silver
 from quarterhouse.session import checkpointed
@@ -40,4 +41,15 @@ def _scored(quarters: DataFrame, training: DataFrame) -> DataFrame:
         return quarters.withColumn("risk", F.lit(UNINFORMED_RISK))
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features")
     model = LogisticRegression(weightCol="count", regParam=_PENALTY, tol=1e-4).fit(hasher.transform(cells))
-    return model.transform(hasher.transform(quarters)).withColumn("risk", vector_to_array(F.col("probability"))[1])
+    scored = _without_summary(model, quarters.sparkSession).transform(hasher.transform(quarters))
+    return scored.withColumn("risk", vector_to_array(F.col("probability"))[1])
+
+
+def _without_summary(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
+    """The model as it reads back from shared storage, which keeps the weights but not the training summary.
+
+    The summary refers to the session, and a session that has ever observed metrics cannot be sent to a task.
+    """
+    folder = f"{Settings(spark).run_folder}/revision_risk_model"
+    model.write().session(spark).save(folder)
+    return LogisticRegressionModel.read().session(spark).load(folder)

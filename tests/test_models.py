@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterhouse.layers import current
 from quarterhouse.models import forecast, jobs, revision_risk
+from quarterhouse.session import checkpointed_with_count
 from quarterhouse.sources.inputs import read_table, read_tables
 from tests.inputs import full_year, series
 from tests.support import assert_same_rows, defined_rows, rows_of, supplied
@@ -107,3 +108,10 @@ def test_every_one_of_many_measure_codes_bears_on_the_revision_risk(spark, input
     inputs.add(raw_observations=rows, raw_series=[series(code, measure=code) for code in codes])
     risks = [risk for _, risk in rows_of(jobs.revision_risk_model(spark, inputs.path), "series_id", "risk")]
     assert max(risks[0::2]) < 0.25 and min(risks[1::2]) > 0.75
+
+
+def test_revision_risk_is_scored_in_a_session_that_has_observed_metrics(spark, inputs):
+    checkpointed_with_count(spark.range(1), F.lit(True))
+    inputs.add(raw_observations=full_year("A", 2021, [1, 1]) + full_year("A", 2021, [2]) + full_year("A", 2023, [1, 1]))
+    (_, often_revised), (_, never_revised) = rows_of(jobs.revision_risk_model(spark, inputs.path), "period", "risk")
+    assert never_revised < 0.5 < often_revised
