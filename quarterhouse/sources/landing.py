@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from quarterhouse.config import MEBIBYTE, Settings
 from quarterhouse.functions.paths import kind_of
 from quarterhouse.functions.text import byte_size
-from quarterhouse.operators.columns import tagged_union
+from quarterhouse.operators.columns import tagged_union, union_all
 from quarterhouse.operators.skew import broadcast_if_small
 from quarterhouse.session import checkpointed, checkpointed_with_count, overridden
 from quarterhouse.sinks.storage import Folder, without_wildcards
@@ -34,6 +34,8 @@ DIRECTORY, POPULATION = "directory", "population"
 
 _BYTES_PER_TASK = 128 * MEBIBYTE
 _FILES_PER_TASK = 2000
+_DEALT_OUT_LEVELS = 4
+_LISTING_SCHEMA = "stored_path string, length bigint"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # The download that a file came from, and the hash of its snapshot row as last seen.
 _ORIGIN = "response_id bigint, snapshot_md5 string"
@@ -96,20 +98,15 @@ class LandingArea:
 
     def documents(self) -> DataFrame:
         """Every file that is not empty, as ``file_path`` and ``body``."""
-        files = self._listed()
-        return files.select("file_path", _content_as_text().alias("body")).coalesce(self._measure(files).tasks)
+        files = self._files()
+        return self._whole(files, self._measure(files).tasks).withColumnRenamed("content", "body")
 
     def flat_files(self, *kinds: str, numbered: bool = False) -> FlatFiles:
         """The tab-separated files of these kinds: small ones whole, large ones in pieces that many tasks read.
 
         Lines of large files have a ``line_no`` only if they are ``numbered``, which takes one more pass.
         """
-        files = self._listed(*kinds)
-        load = self._measure(files)
-        # Each kind is a scan of its own, and Spark applies a condition on the file name before it opens a file.
-        by_kind = {kind: files.where(F.col("_metadata.file_name").contains(kind) & is_of_kind(kind)) for kind in kinds}
-        pieces = {kind: self._pieces(of_kind, load, numbered) for kind, of_kind in by_kind.items()}
-        return FlatFiles.of_pieces(tagged_union("file_kind", **pieces))
+        return self._opened(self._files().where(is_of_kind(*kinds)), kinds, numbered)
 
     def inventory(self, *kinds: str) -> DataFrame:
         """The ``file_path``, ``length`` and ``md5`` that the non-empty files of these kinds have at this moment."""
@@ -187,6 +184,24 @@ class LandingArea:
         self._checked(unwritten)
         return unwritten
 
+    def _files(self) -> DataFrame:
+        """The ``stored_path``, ``length`` and ``file_path`` of every file that is not empty, as the storage has it now.
+
+        Tasks list the folders level by level and store what they find, so the list never gathers in one place.
+        """
+        # Spark takes an RDD to be of unknown size. It would take all that grows from a literal row to fit a broadcast.
+        folders = self.spark.createDataFrame(self.spark.sparkContext.parallelize([("",)], 1), "stored_path string")
+        levels, is_folder = [], F.col("length").isNull()
+        for depth in range(_DEALT_OUT_LEVELS + 1):
+            listing = partial(landing_tasks.list_folders, self._root.uri, depth == _DEALT_OUT_LEVELS)
+            found, subfolders = checkpointed_with_count(folders.mapInArrow(listing, _LISTING_SCHEMA), is_folder)
+            levels.append(found)
+            if not subfolders:
+                break
+            tasks = max(min(self._cores, subfolders), math.ceil(subfolders / _FILES_PER_TASK))
+            folders = found.where(is_folder).repartition(tasks)
+        return union_all(levels).where(F.col("length") > 0).withColumn("file_path", _unescaped(F.col("stored_path")))
+
     def _listed(self, *kinds: str) -> DataFrame:
         with self.listing_per_core():
             files = self.spark.read.load(without_wildcards(self._root.path), "binaryFile", **_below(kinds))
@@ -198,15 +213,28 @@ class LandingArea:
         return files.withColumns({"stored_path": stored_path, "file_path": _unescaped(stored_path)})
 
     def _measure(self, files: DataFrame) -> _Load:
-        """Size up the work, since Spark would start a task, and write a file, for every few files however small."""
+        """Size up the work by the number of files and their bytes."""
         sizes = [F.zeroifnull(F.sum("length")), F.zeroifnull(F.max("length"))]
         count, total, largest = files.select("length").coalesce(self._cores).agg(F.count("*"), *sizes).first()
         tasks = max(self._cores, math.ceil(count / _FILES_PER_TASK + total / _BYTES_PER_TASK))
         return _Load(tasks, has_large_files=largest > self._piece_bytes)
 
+    def _opened(self, files: DataFrame, kinds: tuple[str, ...], numbered: bool) -> FlatFiles:
+        load = self._measure(files)
+        # Each kind is a branch of its own, so that a condition on the kind leaves the other files unopened.
+        pieces = {kind: self._pieces(files.where(is_of_kind(kind)), load, numbered) for kind in kinds}
+        return FlatFiles.of_pieces(tagged_union("file_kind", **pieces))
+
+    def _whole(self, files: DataFrame, tasks: int) -> DataFrame:
+        """Each ``file_path`` with its ``content``. The rows of a stream bring theirs along."""
+        if "content" in files.columns:
+            return files.select("file_path", _content_as_text()).coalesce(tasks)
+        paths = files.select("file_path", "stored_path").repartition(tasks)
+        return self._extended(landing_tasks.read_files, paths, "content binary").select("file_path", _content_as_text())
+
     def _pieces(self, files: DataFrame, load: _Load, numbered: bool) -> DataFrame:
         is_small = F.col("length") <= self._piece_bytes
-        small = in_one_piece(files.where(is_small).select("file_path", _content_as_text()).coalesce(load.tasks))
+        small = in_one_piece(self._whole(files.where(is_small), load.tasks))
         if not load.has_large_files:
             return small
         return small.unionByName(self._read_in_tasks(files.where(~is_small), load.tasks, numbered))

@@ -1,8 +1,8 @@
-"""How executors write and check the files of a landing area, and read the large ones.
+"""How executors write, check, list and read the files of a landing area.
 
-Spark's writers choose their own file names, and its readers do not tell a task which header its part of a
-file has, so these steps use Arrow's file systems. The module imports nothing from the library and travels
-with the task.
+Spark's writers choose their own file names. Its readers gather the status of every file in one process, and do
+not tell a task which header its part of a file has. So these steps use Arrow's file systems. The module imports
+nothing from the library and travels with the task.
 """
 
 import errno
@@ -10,20 +10,26 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 
 ESCAPE = "~"
 
 # What Spark cannot read back in a name: a leading dot or underscore, the suffix of an unfinished copy,
 # colons, backslashes and control characters. Escaping a leading dot also keeps '..' inside the root.
 _UNSAFE = re.compile(r"\A[._]|\.(?=_COPYING_\Z)|[~:/\\\x00-\x1f\x7f]")
+# Unfinished copies and bookkeeping. No stored name looks like this.
+_HIDDEN = re.compile(r"\A[._]|\._COPYING_\Z")
 
 _FILLED = re.compile(rb"[^ \t\r\n]")
 _LINE_END = re.compile(rb"\n|\r(?=[^\n])")
 _SEARCH_BYTES = 2**16
 _HASHED_BYTES_AT_A_TIME = 2**22
+_READ_BYTES_PER_BATCH = 2**22
+_ENTRIES_PER_BATCH = 10_000
+_LISTING = pa.schema({"stored_path": pa.string(), "length": pa.int64()})
 
 
 def stored_name(segment: str) -> str:
@@ -63,6 +69,33 @@ def check_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.RecordBatch.from_pylist(entries, batch.schema)
 
 
+def list_folders(root_uri: str, recursive: bool, folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``stored_path`` and ``length`` of what lies in the folder at each ``stored_path``.
+
+    A folder's path ends with a slash, the root's is empty, and neither has a length. A ``recursive`` listing gives the
+    files below each subfolder in its place.
+    """
+    file_system, root = _open_root(root_uri)
+    for batch in folders:
+        entries = _entries(file_system, root, batch["stored_path"].to_pylist(), recursive)
+        while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, _LISTING)
+
+
+def read_files(root_uri: str, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the whole ``content`` of the file at each ``stored_path``, a few megabytes at a time."""
+    file_system, root = _open_root(root_uri)
+    for batch in files:
+        contents, held_bytes = [], 0
+        for done, stored_path in enumerate(batch["stored_path"].to_pylist(), 1):
+            with file_system.open_input_file(f"{root}/{stored_path}") as file:
+                contents.append(file.read())
+            held_bytes += len(contents[-1])
+            if held_bytes >= _READ_BYTES_PER_BATCH or done == batch.num_rows:
+                yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
+                contents, held_bytes = [], 0
+
+
 def read_pieces(root_uri: str, pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add ``content`` to rows of ``stored_path``, ``start`` and ``stop``: the file's header and the piece's lines."""
     for piece, head, lines in _cut(root_uri, pieces):
@@ -76,6 +109,20 @@ def count_lines(root_uri: str, pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield piece.append_column("line_count", pa.array([line_count], pa.int64()))
 
 
+def _entries(file_system: FileSystem, root: str, folders: list[str], recursive: bool) -> Iterator[dict]:
+    while folders:
+        folder = folders.pop()
+        for found in file_system.get_file_info(FileSelector(f"{root}/{folder}".rstrip("/"))):
+            if _HIDDEN.search(found.base_name) or found.type not in (FileType.File, FileType.Directory):
+                continue
+            if found.is_file:
+                yield {"stored_path": folder + found.base_name, "length": found.size}
+            elif recursive:
+                folders.append(f"{folder}{found.base_name}/")
+            else:
+                yield {"stored_path": f"{folder}{found.base_name}/"}
+
+
 def _cut(root_uri: str, pieces: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bytes, bytes]]:
     """Each piece with its file up to the end of the header, and with the later lines that begin inside it."""
     file_system, root = _open_root(root_uri)

@@ -3,16 +3,17 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quarterhouse.layers import bronze
 from quarterhouse.plans.from_one_publication import population_with_all_keys
-from quarterhouse.sources import as_published
+from quarterhouse.sources import as_published, landing_tasks
 from quarterhouse.sources.flat_files import DATA, KINDS, FlatFiles
 from quarterhouse.sources.landing import LandingArea
 from tests.inputs import DATA_HEADER, document, record
-from tests.support import configure, frame, in_order, rows_of
+from tests.support import configure, frame, in_order, plan_of, rows_of
 
 FILES = "file_path string, content string"
 
@@ -81,6 +82,27 @@ def test_any_path_lands_inside_the_area_and_reads_back(spark, tmp_path):
     assert [entry.name for entry in tmp_path.iterdir()] == ["area"]
 
 
+def test_tasks_find_the_files_of_any_depth_and_leave_out_hidden_and_empty_ones(spark, tmp_path):
+    files = {"sub/" * depth + "file": f"depth {depth}" for depth in range(8)}
+    others = {"empty": "", ".draft.part": "x", "_notes/file": "x", "sub/" * 6 + "file._COPYING_": "x"}
+    for path, content in (files | others).items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text(content)
+    found = LandingArea(spark, str(tmp_path)).documents()
+    assert rows_of(found) == sorted(files.items())
+    assert found.inputFiles() == []
+    assert "Broadcast" not in plan_of(found.join(found.select("file_path"), "file_path"))
+
+
+def test_a_task_hands_on_whole_files_a_few_megabytes_at_a_time(tmp_path):
+    files = {name: name.encode() * 3 * 2**20 for name in "abcde"}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    batches = list(landing_tasks.read_files(tmp_path.as_uri(), [pa.record_batch({"stored_path": [*files]})]))
+    assert [batch.num_rows for batch in batches] == [2, 2, 1]
+    assert dict(rows_of(pa.Table.from_batches(batches))) == files
+
+
 def test_restoring_leaves_present_files_alone(spark, tmp_path):
     area = LandingArea(spark, str(tmp_path))
     area.store(frame(spark, FILES, [("a", "newer")]))
