@@ -35,3 +35,8 @@ def test_a_refresh_with_all_columns_gathers_no_list_of_files(spark, surveys, gat
     counts = rows_of(jobs.evolving_schema_refresh(spark, surveys), "table_name", "row_count")
     assert set(counts) == {("bronze_observations", len(FOLDERS)), ("bronze_population", 1)}
     assert gathered == []
+
+
+def test_a_sync_and_refresh_gathers_no_list_of_files(spark, surveys, gathered):
+    assert rows_of(jobs.sync_and_refresh(spark, surveys), "folder", "year") == [(folder, 2015) for folder in FOLDERS]
+    assert gathered == []
