@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from quarterhouse.plans import jobs
-from tests.inputs import DATA_HEADER, NATIONAL, document, landed, record
+from tests.inputs import DATA_HEADER, NATIONAL, document, landed, record, schema_version
 from tests.support import rows_of
 
 FOLDERS = [f"survey_{no:02}" for no in range(40)]
@@ -40,3 +40,10 @@ def test_a_refresh_with_all_columns_gathers_no_list_of_files(spark, surveys, gat
 def test_a_sync_and_refresh_gathers_no_list_of_files(spark, surveys, gathered):
     assert rows_of(jobs.sync_and_refresh(spark, surveys), "folder", "year") == [(folder, 2015) for folder in FOLDERS]
     assert gathered == []
+
+
+def test_a_guarded_refresh_gathers_no_list_of_files(spark, inputs, surveys, gathered):
+    inputs.add(expected_columns=schema_version("AllData", 1, "series_id!", "value!"))
+    rows = rows_of(jobs.guarded_refresh(spark, surveys), "folder", "mean_population")
+    assert rows == [(None, 7.0), *[(folder, None) for folder in FOLDERS]]
+    assert gathered == []
