@@ -108,6 +108,11 @@ class Settings:
         """The size above which a landed flat file is read by several tasks, in pieces of this size."""
         return max(1, int(self._get("wholeFileBytes", 4 * MEBIBYTE)))
 
+    @property
+    def task_bytes(self) -> int:
+        """The stored or shuffled bytes that one task takes in the jobs that group or sort all observations."""
+        return max(1, int(self._get("taskBytes", 8 * MEBIBYTE)))
+
     @property
     def batch_bytes(self) -> int:
         """The amount of input that a stream takes per micro-batch."""

@@ -13,7 +13,7 @@ from quarterhouse.history.stores import BestYears, CurrentObservations, SeriesHi
 from quarterhouse.layers import silver
 from quarterhouse.session import parses_documents
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
-from quarterhouse.sources.inputs import read_for_parsing, read_table, read_tables, stream_table
+from quarterhouse.sources.inputs import read_for_parsing, read_table, read_tables, session_sized_for, stream_table
 
 REVISION_HISTORY = TableSpec("silver_observation_history", "Every version of each observation and when it held.")
 POPULATION_HISTORY = TableSpec("silver_population_history", "Every version of each population count and when it held.")
@@ -25,6 +25,7 @@ def observation_upsert(spark: SparkSession, data_dir: str, cuts: Sequence[int] =
     Input files that the table has not taken yet are merged in batches, cut where each of the years in ``cuts``
     begins. An older release that lands late never overwrites a newer one.
     """
+    spark = session_sized_for(spark, data_dir, "raw_observations")
     raw, folder = stream_table(spark, data_dir, "raw_observations"), Settings(spark).state_folder("observation_upsert")
     store = CurrentObservations(spark, folder)
     for span in spans_between(cuts):

@@ -27,7 +27,8 @@ class CurrentObservations:
 
     def merge(self, raw: DataFrame, batch: str = "") -> None:
         """Insert the new observations of a raw batch and update those that it supersedes."""
-        self.table.merge(latest(current.releases(raw), OBSERVATION_KEY, RELEASE_ORDER), self._superseding, batch)
+        # Ranked in the order of the table's key, the rows need no second sort when they are written.
+        self.table.merge(latest(current.releases(raw), self.table.key, RELEASE_ORDER), self._superseding, batch)
 
     def read(self) -> DataFrame:
         """One row per series, year and period."""

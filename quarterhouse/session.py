@@ -3,11 +3,12 @@
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,6 +85,18 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A new session that differs from this one in these settings, which thus also hold for results computed later."""
+    other = spark.newSession()
+    for key, value in spark.conf.getAll.items() - other.conf.getAll.items():
+        # Spark refuses the settings of the application, which all its sessions share anyway.
+        with suppress(AnalysisException):
+            other.conf.set(key, value)
+    for key, value in settings.items():
+        other.conf.set(key, str(value))
+    return other
+
+
 def parses_documents(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Let a job read JSON with repeated keys in any session, and leave that session as it was.
 

@@ -41,6 +41,11 @@ class Folder:
         """The total size of the files below the folder."""
         return self._file_system.getContentSummary(self._folder).getLength()
 
+    def matched_bytes(self) -> int:
+        """Like :meth:`size_bytes`, but the path may be a pattern, as for a Spark reader; 0 if nothing matches."""
+        matches = self._file_system.globStatus(self._folder) or []
+        return sum(self._file_system.getContentSummary(found.getPath()).getLength() for found in matches)
+
     def subfolders(self, pattern: str = "*") -> list[str]:
         """The names of the direct subfolders that match a pattern; none if the folder is absent."""
         return [found.getPath().getName() for found in self._matches(pattern) if found.isDirectory()]

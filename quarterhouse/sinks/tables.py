@@ -8,19 +8,21 @@ A table may keep each file sorted. Reading some of its keys then pushes their ra
 skips the row groups and pages that hold none of them.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import and_, or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from quarterhouse.operators.ranking import latest
-from quarterhouse.operators.skew import lookup_join
+from quarterhouse.operators.skew import broadcast_if_small, lookup_join
 from quarterhouse.session import checkpointed
 from quarterhouse.sinks.storage import Folder, without_wildcards
 
@@ -29,7 +31,9 @@ _LABEL = r"[\w.]*"
 _FOLDER_NAME = re.compile(rf"(\d+)-({_FULL}|{_PART})-({_LABEL})-\w+")
 _WRITE_NO = "_write_no"
 _PARTS_BEFORE_COMPACTION = 8
-_MOST_PUSHED_RANGES = 64
+_MOST_LEADING_VALUES = 64
+# Spark also tests every scanned row against the ranges, in one method that the JVM does not compile if it is long.
+_MOST_PUSHED_RANGES = 5
 
 
 class Write(NamedTuple):
@@ -101,7 +105,10 @@ class Table:
         matching = checkpointed(matching)
         if ordered := [name for name in self.sorted_by if name in matching.columns]:
             rows = rows.where(_within_ranges(matching, ordered))
-        return lookup_join(rows, matching, matching.columns, "left_semi").select(*rows.columns)
+        return self._agreeing(rows, matching).select(*rows.columns)
+
+    def _agreeing(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        return lookup_join(rows, matching, matching.columns, "left_semi")
 
     def _size(self, writes: Sequence[Write]) -> int:
         return sum(Folder(self.spark, write.path).size_bytes() for write in writes)
@@ -164,6 +171,12 @@ class KeyedTable(Table):
             rows = combine(rows, self.read(matching=rows.select(*self.key)))
         return self.upsert(rows, label)
 
+    def _agreeing(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        if set(matching.columns) != set(self.key):
+            return super()._agreeing(rows, matching)
+        # A whole key has one row per write at most, so no pass over the table has to look for hot ones.
+        return rows.join(broadcast_if_small(matching), self.key, "left_semi")
+
     def _newest(self, numbered: DataFrame) -> DataFrame:
         return latest(numbered, self.key, [_WRITE_NO]).drop(_WRITE_NO)
 
@@ -191,12 +204,25 @@ def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
 def _within_ranges(keys: DataFrame, columns: Sequence[str]) -> Column:
     """A condition that all the keys meet and that Parquet can test.
 
-    If the first column has few values, each gets its own ranges of the others. A series that is restated for all
-    years then does not widen the years in which nothing else has changed.
+    If the first column has few values, each run of them gets its own ranges of the others. A series that is restated
+    for all years then does not widen the years in which nothing else has changed.
     """
     extremes = F.struct(*[F.array(F.min(name), F.max(name)).alias(name) for name in columns]).alias("extremes")
-    boxes = keys.groupBy(columns[0]).agg(extremes).take(_MOST_PUSHED_RANGES + 1)
-    if len(boxes) > _MOST_PUSHED_RANGES:
-        boxes = keys.agg(extremes).collect()
-    inside = [reduce(and_, [F.col(name).between(*box.extremes[name]) for name in columns]) for box in boxes]
+    summary = [extremes, F.count("*").alias("key_count")]
+    boxes = keys.groupBy(columns[0]).agg(*summary).orderBy(columns[0]).take(_MOST_LEADING_VALUES + 1)
+    if len(boxes) > _MOST_LEADING_VALUES:
+        boxes = keys.agg(*summary).collect()
+
+    def spanned(run: Sequence[Row], name: str) -> Column:
+        ends = F.lit([end for box in run for end in box.extremes[name]])
+        return F.col(name).between(F.array_min(ends), F.array_max(ends))
+
+    inside = [reduce(and_, [spanned(run, name) for name in columns]) for run in _runs(boxes)]
     return reduce(or_, inside, F.lit(False))
+
+
+def _runs(boxes: Sequence[Row]) -> list[Sequence[Row]]:
+    """The boxes in a few runs of neighbours, cut where their ``key_count`` changes most."""
+    cuts = sorted(range(1, len(boxes)), key=lambda no: -abs(math.log(boxes[no].key_count / boxes[no - 1].key_count)))
+    bounds = sorted({0, *cuts[: _MOST_PUSHED_RANGES - 1], len(boxes)})
+    return [boxes[start:stop] for start, stop in pairwise(bounds)]

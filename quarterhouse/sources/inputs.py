@@ -1,8 +1,11 @@
 """The input tables: one Parquet file or folder, ``<name>.parquet``, for each in a data folder."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterhouse.config import Settings
+from quarterhouse.session import session_with, shuffle_tasks
 from quarterhouse.sinks.storage import Folder
 
 # The tables whose columns the loader fixes. The series metadata and the lookups are not among them:
@@ -27,6 +30,9 @@ SCHEMAS = {
     ),
 }
 _STORED_BYTES_WORTH_A_TASK = 200_000
+# Rows take several times as many bytes in a shuffle as in Parquet. Adaptive execution merges surplus tasks.
+_SHUFFLE_TASKS_PER_SPLIT = 4
+_MOST_FILES_PER_SPLIT = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,6 +46,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def session_sized_for(spark: SparkSession, data_dir: str, name: str) -> SparkSession:
+    """The session in which to group or sort all rows of an input table, so that more rows mean more tasks.
+
+    Left alone, Spark grows one split per core up to 128 MB, and that much Parquet can hold twenty million
+    observations. A table that is small enough as it is keeps the given session, which is never changed.
+    """
+    return _sized_for(spark, f"{data_dir}/{name}.parquet")
+
+
 def read_for_current_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that hold the latest release of every observation: the stored current ones if set, else all raw ones."""
     stored = Settings(spark).current_observations
@@ -72,3 +87,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, columns: str | N
 def file_stream_options(spark: SparkSession) -> dict[str, str]:
     """Options that bound a micro-batch and keep Spark from ignoring files that are over a week old."""
     return {"maxBytesPerTrigger": str(Settings(spark).batch_bytes), "maxFileAge": "36500d"}
+
+
+def _sized_for(spark: SparkSession, path: str) -> SparkSession:
+    task_bytes = Settings(spark).task_bytes
+    splits = math.ceil(Folder(spark, path).matched_bytes() / task_bytes)
+    if splits <= spark.sparkContext.defaultParallelism:
+        return spark
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": task_bytes,
+        "spark.sql.files.openCostInBytes": task_bytes // _MOST_FILES_PER_SPLIT,
+        "spark.sql.shuffle.partitions": max(shuffle_tasks(spark), _SHUFFLE_TASKS_PER_SPLIT * splits),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+        # Where one side of a join measures this small in every task, the other side need not be sorted.
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": task_bytes,
+    }
+    return session_with(spark, sizes)

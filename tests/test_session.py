@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from quarterhouse.session import checkpointed, overridden, shared_folder, side_by_side
+from quarterhouse.session import checkpointed, overridden, session_with, shared_folder, side_by_side
 
 
 def test_checkpoints_go_to_the_configured_folder(spark):
@@ -27,6 +27,13 @@ def test_overridden_settings_are_put_back_after_an_error(spark):
     assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.unset", None)) == ("8", None)
 
 
+def test_a_session_with_other_settings_inherits_the_rest_and_leaves_the_first_alone(spark):
+    partitions, schema = "spark.sql.shuffle.partitions", "spark.quarterhouse.schema"
+    other = session_with(spark, {partitions: 3})
+    assert (other.conf.get(partitions), spark.conf.get(partitions)) == ("3", "8")
+    assert other.conf.get(schema) == spark.conf.get(schema)
+
+
 def test_one_failing_action_does_not_stop_the_others(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):
