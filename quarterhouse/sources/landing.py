@@ -110,14 +110,12 @@ class LandingArea:
 
     def inventory(self, *kinds: str) -> DataFrame:
         """The ``file_path``, ``length`` and ``md5`` that the non-empty files of these kinds have at this moment."""
-        listed = checkpointed(self._listed(*kinds).where(is_of_kind(*kinds)).drop("content").coalesce(self._cores))
+        listed = self._files().where(is_of_kind(*kinds))
         return listed.join(self.check(listed).drop("size_bytes"), "file_path")
 
     def chosen_files(self, inventory: DataFrame, *kinds: str) -> FlatFiles:
         """Open some rows of the :meth:`inventory`, and no other files."""
-        tasks = self._measure(inventory).tasks
-        pieces = {kind: self._read_in_tasks(inventory.where(is_of_kind(kind)), tasks, numbered=False) for kind in kinds}
-        return FlatFiles.of_pieces(tagged_union("file_kind", **pieces))
+        return self._opened(inventory, kinds, numbered=False)
 
     def arrivals(self, *kinds: str) -> DataFrame:
         """A stream with one row for each file of these kinds. Pass its batches to :meth:`arrived_files`."""
@@ -202,11 +200,6 @@ class LandingArea:
             folders = found.where(is_folder).repartition(tasks)
         return union_all(levels).where(F.col("length") > 0).withColumn("file_path", _unescaped(F.col("stored_path")))
 
-    def _listed(self, *kinds: str) -> DataFrame:
-        with self.listing_per_core():
-            files = self.spark.read.load(without_wildcards(self._root.path), "binaryFile", **_below(kinds))
-        return self._with_paths(files)
-
     def _with_paths(self, files: DataFrame) -> DataFrame:
         """Add each file's ``stored_path`` under the root, and the ``file_path`` that it stands for."""
         stored_path = F.substr("path", F.lit(len(self._root.path) + 2))

@@ -47,3 +47,9 @@ def test_a_guarded_refresh_gathers_no_list_of_files(spark, inputs, surveys, gath
     rows = rows_of(jobs.guarded_refresh(spark, surveys), "folder", "mean_population")
     assert rows == [(None, 7.0), *[(folder, None) for folder in FOLDERS]]
     assert gathered == []
+
+
+def test_a_refresh_of_changed_folders_gathers_no_list_of_files(spark, surveys, gathered):
+    rows = rows_of(jobs.sync_and_refresh_changed(spark, surveys), "folder", "rebuilt")
+    assert rows == [(folder, False) for folder in FOLDERS]
+    assert gathered == []
