@@ -13,7 +13,14 @@ from quarterhouse.history.stores import BestYears, CurrentObservations, SeriesHi
 from quarterhouse.layers import silver
 from quarterhouse.session import parses_documents
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
-from quarterhouse.sources.inputs import read_for_parsing, read_table, read_tables, session_sized_for, stream_table
+from quarterhouse.sources.inputs import (
+    read_for_grouping,
+    read_for_parsing,
+    read_table,
+    read_tables,
+    session_sized_for,
+    stream_table,
+)
 
 REVISION_HISTORY = TableSpec("silver_observation_history", "Every version of each observation and when it held.")
 POPULATION_HISTORY = TableSpec("silver_population_history", "Every version of each population count and when it held.")
@@ -80,7 +87,7 @@ def best_year_vintages(
 
     A vintage sees the latest release of each quarter among the rows that had landed by then.
     """
-    return revisions.best_years_as_known(read_table(spark, data_dir, "raw_observations"), vintages)
+    return revisions.best_years_as_known(read_for_grouping(spark, data_dir, "raw_observations"), vintages)
 
 
 def revision_size_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:

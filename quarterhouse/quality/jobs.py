@@ -14,7 +14,13 @@ from quarterhouse.session import checkpointed, parses_documents
 from quarterhouse.sinks.alerts import raise_alerts
 from quarterhouse.sinks.warehouse import TableSpec, Warehouse
 from quarterhouse.sources.flat_files import DATA, FlatFiles
-from quarterhouse.sources.inputs import read_for_current_values, read_for_parsing, read_table, read_tables
+from quarterhouse.sources.inputs import (
+    read_for_current_values,
+    read_for_grouping,
+    read_for_parsing,
+    read_table,
+    read_tables,
+)
 
 log = logging.getLogger(__name__)
 
@@ -266,7 +272,7 @@ def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_year_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the series that owe their best year in gold to repeats, replaced values or NaN."""
-    return gold_checks.distorted_best_years(read_table(spark, data_dir, "raw_observations"))
+    return gold_checks.distorted_best_years(read_for_grouping(spark, data_dir, "raw_observations"))
 
 
 @parses_documents

@@ -55,10 +55,16 @@ def session_sized_for(spark: SparkSession, data_dir: str, name: str) -> SparkSes
     return _sized_for(spark, f"{data_dir}/{name}.parquet")
 
 
+def read_for_grouping(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows are all going to be grouped or sorted, in the :func:`session_sized_for` it."""
+    return read_table(session_sized_for(spark, data_dir, name), data_dir, name)
+
+
 def read_for_current_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that hold the latest release of every observation: the stored current ones if set, else all raw ones."""
-    stored = Settings(spark).current_observations
-    return spark.read.parquet(stored) if stored else read_table(spark, data_dir, "raw_observations")
+    if stored := Settings(spark).current_observations:
+        return _sized_for(spark, stored).read.parquet(stored)
+    return read_for_grouping(spark, data_dir, "raw_observations")
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

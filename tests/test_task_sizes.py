@@ -11,6 +11,11 @@ from tests.support import assert_same_rows, configure, defined_rows
 
 JOBS = [
     "observation_upsert",
+    "annual_average_reconciliation",
+    "best_year_distortion",
+    "best_year_vintages",
+    "sector_tree_totals",
+    "correlation_with_target",
 ]
 
 
