@@ -20,6 +20,7 @@ from quarterhouse.sources.inputs import (
     read_for_parsing,
     read_table,
     read_tables,
+    session_sized_for,
 )
 
 log = logging.getLogger(__name__)
@@ -213,6 +214,7 @@ def key_uniqueness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     There is a row per table. A key is conflicting if its rows also disagree in their content.
     """
+    spark = session_sized_for(spark, data_dir, "raw_observations")
     observations, series, sectors, measures = _silver_series_tables(spark, data_dir)
     population = silver.population_of_documents(read_for_parsing(spark, data_dir, "population_documents"))
     return tagged_union(

@@ -16,6 +16,7 @@ JOBS = [
     "best_year_vintages",
     "sector_tree_totals",
     "correlation_with_target",
+    "key_uniqueness_audit",
 ]
 
 
