@@ -17,6 +17,7 @@ JOBS = [
     "sector_tree_totals",
     "correlation_with_target",
     "key_uniqueness_audit",
+    "index_rebase",
 ]
 
 
