@@ -18,6 +18,7 @@ JOBS = [
     "correlation_with_target",
     "key_uniqueness_audit",
     "index_rebase",
+    "seasonal_adjustment",
 ]
 
 
