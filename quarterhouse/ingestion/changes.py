@@ -13,6 +13,7 @@ from quarterhouse.functions.paths import name_of
 from quarterhouse.functions.text import byte_size
 from quarterhouse.ingestion.listings import listed_paths, newest_listings
 from quarterhouse.operators.ranking import latest
+from quarterhouse.operators.skew import never_broadcast
 from quarterhouse.operators.timeline import Timeline, nearest, tally
 
 SKIPPED, DOWNLOADED, FAILED = "SKIPPED", "DOWNLOADED", "FAILED"
@@ -153,8 +154,8 @@ def _decide_on_listed(listings: DataFrame, responses: DataFrame, landed: DataFra
     status = F.when(unchanged, SKIPPED).when(F.col("size_bytes").isNotNull(), DOWNLOADED).otherwise(FAILED)
     reason = F.coalesce(F.when(F.col("response_id").isNull(), "no response"), "probe_fault", F.lit("download failed"))
     return (
-        wanted.join(last_attempts, ["listing_id", "file_path"], "left")
-        .join(stored, "file_path", "left")
+        wanted.join(never_broadcast(last_attempts), ["listing_id", "file_path"], "left")
+        .join(never_broadcast(stored), "file_path", "left")
         .select("file_path", "listing_id", *RESPONSE_ORDER, status.alias("status"), reason.alias("reason"))
         .withColumn("reason", F.when(F.col("status") == FAILED, F.col("reason")))
     )

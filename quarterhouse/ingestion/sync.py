@@ -145,7 +145,7 @@ def _carry_out(decisions: DataFrame, responses: DataFrame, area: LandingArea, sn
     """Bring each path to its last download, or else to the snapshot, and return the items."""
     items = _stored_and_logged(decisions, area)
     chosen = latest(items.where(F.col("status") == DOWNLOADED), ["file_path"], RESPONSE_ORDER)
-    unwritten = area.store(_targets(chosen.select("file_path", "response_id"), responses, snapshot))
+    unwritten = area.store(_targets(chosen.select("response_id"), responses, snapshot))
     if unwritten is None:
         return items
     if unrestored := unwritten.where(F.col("response_id").isNull()).first():
@@ -157,14 +157,17 @@ def _carry_out(decisions: DataFrame, responses: DataFrame, area: LandingArea, sn
 
 
 def _targets(chosen: DataFrame, responses: DataFrame, snapshot: DataFrame | None) -> DataFrame:
-    """The content that each path is to have: that of its ``chosen`` response, or else that of the snapshot."""
-    bodies = responses.select("response_id", F.col("body").alias("content"))
+    """The content that each path is to have: that of its ``chosen`` response, or else that of the snapshot.
+
+    Only the ids of the chosen responses may be broadcast. That keeps all other bodies of the log out of the shuffle.
+    """
+    downloads = responses.join(broadcast_if_small(checkpointed(chosen)), "response_id", "left_semi")
+    bodies = downloads.select("file_path", "response_id", F.col("body").alias("content"))
     if snapshot is None:
-        return bodies.join(broadcast_if_small(checkpointed(chosen)), "response_id")
-    snapshot = snapshot.select("file_path", "content", F.md5("content").alias("snapshot_md5"))
-    chosen = broadcast_if_small(checkpointed(chosen.join(snapshot.drop("content"), "file_path", "left")))
-    not_downloaded = snapshot.join(chosen, "file_path", "left_anti")
-    return bodies.join(chosen, "response_id").unionByName(not_downloaded, allowMissingColumns=True)
+        return bodies
+    snapshot = snapshot.select("file_path", F.col("content").alias("kept"), F.md5("content").alias("snapshot_md5"))
+    content = F.nvl2("response_id", "content", "kept")
+    return bodies.join(snapshot, "file_path", "full").withColumn("content", content).drop("kept")
 
 
 def _stored_and_logged(decisions: DataFrame, area: LandingArea) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarterhouse.functions.numbers import at_six_decimals
 from quarterhouse.functions.periods import FIRST_QUARTER, is_quarter
 from quarterhouse.operators.ranking import first_per_group
-from quarterhouse.operators.skew import fan_out_join, lookup_join
+from quarterhouse.operators.skew import fan_out_join, lookup_join, never_broadcast
 
 # The first and the last year of the population statistics.
 STATISTICS_YEARS = (2013, 2018)
@@ -55,13 +55,15 @@ def labelled_best_years(
 ) -> DataFrame:
     """Each series' best year with its labels. Ids and codes only mean something within their ``scope``.
 
-    The lookups are not hinted: Spark broadcasts them if their files are small, and otherwise splits the
-    partitions of popular codes adaptively.
+    Spark broadcasts the lookups of a single publication if their files are small, and otherwise splits the
+    partitions of popular codes adaptively. Those with a scope grow with the publications and are shuffled.
     """
     best = best_years(yearly_totals(observations, scope), scope)
     codes = series.select(*scope, "series_id", "sector_code", "measure_code", F.lit(True).alias("listed"))
     measures = measures.select(*scope, "measure_code", F.col("measure_text").alias("measure"))
     sectors = sectors.select(*scope, "sector_code", F.col("sector_name").alias("industry"))
+    if scope:
+        codes, measures, sectors = map(never_broadcast, (codes, measures, sectors))
     return (
         fan_out_join(best, codes, [*scope, "series_id"])
         .join(measures, [*scope, "measure_code"], "left")

@@ -42,6 +42,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark rows that grow with the input for a shuffle join.
+
+    Spark goes by the size of compressed files, and would gather rows in one process that are many times as large.
+    """
+    return rows.hint("merge")
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join facts, whose keys may be skewed, to a lookup of any size.
 

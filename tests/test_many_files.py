@@ -1,11 +1,14 @@
 """Refreshes leave the listing of the landing area to the tasks, since it may hold millions of files."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameReader
 
 from quarterhouse.plans import jobs
-from tests.inputs import DATA_HEADER, NATIONAL, document, landed, record, schema_version
-from tests.support import rows_of
+from quarterhouse.sinks.tables import Table
+from tests.inputs import DATA_HEADER, NATIONAL, document, landed, listing, offer, page_of, record, schema_version
+from tests.support import plan_of, rows_of
 
 FOLDERS = [f"survey_{no:02}" for no in range(40)]
 
@@ -31,6 +34,22 @@ def gathered(monkeypatch) -> list[str]:
     return files
 
 
+@pytest.fixture
+def broadcast_columns(spark, monkeypatch) -> set[str]:
+    """The columns that Spark has planned to broadcast on the way to any table or checkpoint."""
+    frame_type, columns = type(spark.range(0)), set()
+    checkpoint, write = frame_type.checkpoint, Table._write
+
+    def recorded(rows):
+        sent = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", plan_of(rows))
+        columns.update(re.findall(r"(\w+)#", " ".join(sent)))
+        return rows
+
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(recorded(rows)))
+    monkeypatch.setattr(Table, "_write", lambda table, rows, *others: write(table, recorded(rows), *others))
+    return columns
+
+
 def test_a_refresh_with_all_columns_gathers_no_list_of_files(spark, surveys, gathered):
     counts = rows_of(jobs.evolving_schema_refresh(spark, surveys), "table_name", "row_count")
     assert set(counts) == {("bronze_observations", len(FOLDERS)), ("bronze_population", 1)}
@@ -53,3 +72,13 @@ def test_a_refresh_of_changed_folders_gathers_no_list_of_files(spark, surveys, g
     rows = rows_of(jobs.sync_and_refresh_changed(spark, surveys), "folder", "rebuilt")
     assert rows == [(folder, False) for folder in FOLDERS]
     assert gathered == []
+
+
+def test_a_sync_and_refresh_broadcasts_no_paths_hashes_or_labels(spark, inputs, surveys, broadcast_columns):
+    replaced, *kept = FOLDERS
+    for no, folder in enumerate(("added", replaced)):
+        download = offer(no, f"{folder}/a.AllData", f"{DATA_HEADER}\nA\t2016\tQ01\t22\t")
+        inputs.add(listing_pages=[listing(no, folder, page_of("a.AllData"))], file_responses=[download])
+    rows = rows_of(jobs.sync_and_refresh(spark, surveys), "folder", "year")
+    assert rows == [("added", 2016), (replaced, 2016), *[(folder, 2015) for folder in kept]]
+    assert broadcast_columns == {"response_id", "year", "population"}
