@@ -1,13 +1,27 @@
 """Refreshes leave the listing of the landing area to the tasks, since it may hold millions of files."""
 
 import re
+import threading
 
 import pytest
 from pyspark.sql import DataFrameReader
 
 from quarterhouse.plans import jobs
+from quarterhouse.quality.payloads import QUARANTINED_ANSWERS
 from quarterhouse.sinks.tables import Table
-from tests.inputs import DATA_HEADER, NATIONAL, document, landed, listing, offer, page_of, record, schema_version
+from quarterhouse.sinks.warehouse import Warehouse
+from tests.inputs import (
+    DATA_HEADER,
+    NATIONAL,
+    answer,
+    document,
+    landed,
+    listing,
+    offer,
+    page_of,
+    record,
+    schema_version,
+)
 from tests.support import plan_of, rows_of
 
 FOLDERS = [f"survey_{no:02}" for no in range(40)]
@@ -37,11 +51,13 @@ def gathered(monkeypatch) -> list[str]:
 @pytest.fixture
 def broadcast_columns(spark, monkeypatch) -> set[str]:
     """The columns that Spark has planned to broadcast on the way to any table or checkpoint."""
-    frame_type, columns = type(spark.range(0)), set()
+    frame_type, columns, printing = type(spark.range(0)), set(), threading.Lock()
     checkpoint, write = frame_type.checkpoint, Table._write
 
     def recorded(rows):
-        sent = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", plan_of(rows))
+        # Tables are written side by side, and their threads share the standard output.
+        with printing:
+            sent = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", plan_of(rows))
         columns.update(re.findall(r"(\w+)#", " ".join(sent)))
         return rows
 
@@ -82,3 +98,12 @@ def test_a_sync_and_refresh_broadcasts_no_paths_hashes_or_labels(spark, inputs,
     rows = rows_of(jobs.sync_and_refresh(spark, surveys), "folder", "year")
     assert rows == [("added", 2016), (replaced, 2016), *[(folder, 2015) for folder in kept]]
     assert broadcast_columns == {"response_id", "year", "population"}
+
+
+def test_a_guarded_refresh_broadcasts_no_paths_or_verdicts(spark, inputs, surveys, broadcast_columns):
+    good, empty = answer(NATIONAL, document(record(2015, 9))), answer(NATIONAL, document(), when=1)
+    inputs.add(expected_columns=schema_version("AllData", 1, "value!"), population_responses=[good, empty])
+    assert set(rows_of(jobs.guarded_refresh(spark, surveys), "mean_population")) == {(None,), (9.0,)}
+    assert rows_of(Warehouse(spark).read(QUARANTINED_ANSWERS)) == [(*empty.values(), "EMPTY", 0, 0)]
+    schema_versions = {"file_kind", "versions", "_extract_names"}
+    assert broadcast_columns == {"response_id", "year", "population", *schema_versions}
