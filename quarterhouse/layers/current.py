@@ -86,5 +86,9 @@ def with_codes(rows: DataFrame, raw_series: DataFrame, *codes: str) -> DataFrame
 
 
 def of_series_with(rows: DataFrame, raw_series: DataFrame, column: str, code: str) -> DataFrame:
-    """The yearly or quarterly rows of those series whose entry has this code in this column."""
-    return rows.join(entries(raw_series, column).where(F.col(column) == code), "series_id", "left_semi")
+    """The yearly or quarterly rows of those series whose entry has this code in this column.
+
+    Spark may move a semi join below the aggregation that made the rows, and then shuffle all releases of a series
+    into one task. An inner join stays above it, and keeps the same rows because a series has one latest entry.
+    """
+    return with_codes(rows, raw_series, column).where(F.col(column) == code).drop(column)

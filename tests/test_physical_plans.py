@@ -16,7 +16,7 @@ from quarterhouse.sinks.warehouse import Warehouse
 from quarterhouse.sources.inputs import read_table, read_tables
 from quarterhouse.streaming import jobs as streaming
 from tests.inputs import HEADLINE, NATIONAL, full_year, landed, listing, offer, schema_version, series
-from tests.support import configure, frame, plan_of
+from tests.support import configure, frame, plan_of, rows_of
 
 
 def shuffled_columns(plan: str) -> set[str]:
@@ -37,6 +37,15 @@ def test_current_values_need_one_shuffle_of_partial_results(spark, odd_dir):
     assert "value" not in shuffled_columns(plan)
 
 
+@pytest.mark.parametrize("job", [analytics.index_rebase])
+def test_a_restated_series_is_reduced_to_current_values_before_it_meets_its_entry(spark, inputs, job):
+    releases = [row for name in "AB" for value in range(1, 51) for row in full_year(name, 2017, [value] * 4)]
+    entries = [*[series(name, duration_code="3", seasonal="U") for name in "AAB"], series("B")]
+    result = job(spark, inputs.add(raw_observations=releases, raw_series=entries))
+    assert re.findall(r"\n\(\d+\) \w*(Aggregate|Join)", plan_of(result)) == ["Aggregate", "Aggregate", "Join"]
+    assert rows_of(result, "series_id", "value") == [("A", 50.0)] * 4
+
+
 def test_the_headline_series_and_the_national_document_are_picked_by_the_scan(spark, odd_dir):
     raw, documents = read_tables(spark, odd_dir, "raw_observations", "population_documents")
     headline = silver.observations(silver.lines_of_series(raw, HEADLINE))
