@@ -37,7 +37,7 @@ def test_current_values_need_one_shuffle_of_partial_results(spark, odd_dir):
     assert "value" not in shuffled_columns(plan)
 
 
-@pytest.mark.parametrize("job", [analytics.index_rebase])
+@pytest.mark.parametrize("job", [analytics.index_rebase, analytics.seasonal_adjustment])
 def test_a_restated_series_is_reduced_to_current_values_before_it_meets_its_entry(spark, inputs, job):
     releases = [row for name in "AB" for value in range(1, 51) for row in full_year(name, 2017, [value] * 4)]
     entries = [*[series(name, duration_code="3", seasonal="U") for name in "AAB"], series("B")]
