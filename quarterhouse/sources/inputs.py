@@ -1,8 +1,10 @@
 """The input tables: one Parquet file or folder, ``<name>.parquet``, for each in a data folder."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterhouse.config import Settings
 from quarterhouse.session import session_with, shuffle_tasks
@@ -33,6 +35,10 @@ _STORED_BYTES_WORTH_A_TASK = 200_000
 # Rows take several times as many bytes in a shuffle as in Parquet. Adaptive execution merges surplus tasks.
 _SHUFFLE_TASKS_PER_SPLIT = 4
 _MOST_FILES_PER_SPLIT = 16
+# Every task that shares a row group decodes all of it.
+_MOST_TASKS_PER_ROW_GROUP = 8
+# Neighbouring rows mostly belong to one series, and can be combined before the shuffle if they stay together.
+_ROWS_PER_TURN = 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,13 +63,14 @@ def session_sized_for(spark: SparkSession, data_dir: str, name: str) -> SparkSes
 
 def read_for_grouping(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table whose rows are all going to be grouped or sorted, in the :func:`session_sized_for` it."""
-    return read_table(session_sized_for(spark, data_dir, name), data_dir, name)
+    rows = read_table(session_sized_for(spark, data_dir, name), data_dir, name)
+    return _with_row_groups_shared(rows, f"{data_dir}/{name}.parquet")
 
 
 def read_for_current_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that hold the latest release of every observation: the stored current ones if set, else all raw ones."""
     if stored := Settings(spark).current_observations:
-        return _sized_for(spark, stored).read.parquet(stored)
+        return _with_row_groups_shared(_sized_for(spark, stored).read.parquet(stored), stored)
     return read_for_grouping(spark, data_dir, "raw_observations")
 
 
@@ -109,3 +116,30 @@ def _sized_for(spark: SparkSession, path: str) -> SparkSession:
         "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": task_bytes,
     }
     return session_with(spark, sizes)
+
+
+def _with_row_groups_shared(scan: DataFrame, path: str) -> DataFrame:
+    """All rows of a Parquet scan, with each row group that is worth several tasks dealt out among them in turns.
+
+    However small the splits are, Spark gives a whole row group to one task, and it writes groups of up to 128 MB.
+    """
+    task_bytes = Settings(scan.sparkSession).task_bytes
+    if Folder(scan.sparkSession, path).matched_bytes() < 2 * task_bytes:
+        return scan
+    worth = F.floor(F.col("_metadata.file_size") / task_bytes)
+    most = min(_largest_split_bytes(scan.where(worth > 1)) // task_bytes, _MOST_TASKS_PER_ROW_GROUP)
+    if most < 2:
+        return scan
+    tasks = F.greatest(F.lit(1), F.least(worth, F.lit(most)))
+    turn = F.floor(F.col("_metadata.row_index") / _ROWS_PER_TURN) % tasks
+    # Spark tests the first condition on the list of files, so a small file is still read only once.
+    return reduce(DataFrame.union, [scan.where((tasks > no) & (turn == no)) for no in range(most)])
+
+
+def _largest_split_bytes(scan: DataFrame) -> int:
+    """The stored bytes that the fullest split really takes, judged by its share of its file's turns."""
+    turns = scan.where(F.col("_metadata.row_index") % _ROWS_PER_TURN == 0)
+    splits = turns.groupBy("_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start").count()
+    fullest = F.ceil(F.max("count") / F.sum("count") * F.col("file_size"))
+    files = splits.groupBy("file_path", "file_size").agg(fullest.alias("bytes"))
+    return files.agg(F.max("bytes")).first()[0] or 0

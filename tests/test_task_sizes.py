@@ -2,12 +2,16 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quarterhouse.cli import all_jobs
 from quarterhouse.session import shuffle_tasks
-from quarterhouse.sources.inputs import read_table
-from tests.support import assert_same_rows, configure, defined_rows
+from quarterhouse.sources.inputs import read_for_current_values, read_table
+from tests.inputs import full_year, series
+from tests.support import assert_same_rows, configure, defined_rows, plan_of
 
 JOBS = [
     "observation_upsert",
@@ -32,3 +36,44 @@ def test_a_large_table_gives_the_same_rows_from_more_tasks(spark, odd_dir, name)
     assert read_table(result.sparkSession, odd_dir, "raw_observations").rdd.getNumPartitions() >= tasks
     assert shuffle_tasks(result.sparkSession) >= tasks
     assert spark.conf.getAll == settings
+
+
+@pytest.fixture
+def large_file(spark, inputs) -> Path:
+    """One row group of 16,384 made-up observations that is worth four tasks, beside a small file of revisions."""
+    names = [f"S{no}" for no in range(256)]
+    rows = [
+        row
+        for no, name in enumerate(names)
+        for year in range(2000, 2016)
+        for row in full_year(name, year, [no, year, no + year, 1])
+    ]
+    inputs.add(raw_observations=rows, raw_series=[series(name, seasonal="U") for name in names])
+    inputs.add(raw_observations=full_year("S0", 2001, [5, 6, 7, 8]) * 2)
+    file = max(Path(inputs.path).glob("raw_observations.parquet/*"), key=lambda path: path.stat().st_size)
+    configure(spark, taskBytes=file.stat().st_size // 4)
+    return file
+
+
+def most_rows_in_a_task(rows: DataFrame) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_a_large_row_group_is_shared_among_tasks_with_every_row_once(spark, inputs, large_file, is_stored):
+    configure(spark, currentObservations=large_file.parent if is_stored else "")
+    rows = read_for_current_values(spark, inputs.path)
+    assert_same_rows(rows, read_table(spark, inputs.path, "raw_observations"))
+    assert most_rows_in_a_task(rows) <= 16_384 // 4 + 8
+
+
+def test_seasonal_adjustment_sorts_a_large_row_group_in_shares(spark, inputs, large_file):
+    result = all_jobs()["seasonal_adjustment"](spark, inputs.path)
+    assert plan_of(result).count("ReadSchema: struct<line_id") == 4
+    assert_same_rows(result, defined_rows("seasonal_adjustment", inputs.path))
+
+
+def test_a_large_file_of_small_row_groups_is_read_once(spark, inputs, large_file):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", large_file.stat().st_size // 4)
+    pq.write_table(pq.read_table(large_file), large_file, row_group_size=1024)
+    assert plan_of(read_for_current_values(spark, inputs.path)).count("ReadSchema") == 1
