@@ -31,15 +31,18 @@ def landed_between(rows: DataFrame, since: datetime | None, until: datetime | No
     return rows
 
 
-def take_new_rows(stream: DataFrame, span: Span, folder: str, merge: Callable[[DataFrame, str], object]) -> None:
+def take_new_rows(
+    stream: DataFrame, span: Span, folder: str, merge: Callable[[DataFrame, str], object], skip_empty: bool = True
+) -> None:
     """Pass the span's rows of all files that it has not taken yet to ``merge``, in labelled batches.
 
-    After a stop, the unfinished batch comes again with the same rows and the same label.
+    After a stop, the unfinished batch comes again with the same rows and the same label. Skipping empty batches costs
+    a scan of all new files outside the span, so turn ``skip_empty`` off if ``merge`` skips them itself.
     """
     name = "landed_" + "_to_".join("any" if end is None else f"{end:%Y%m%d}" for end in span)
 
     def merge_unless_empty(rows: DataFrame, batch: str) -> None:
-        if not rows.isEmpty():
+        if not (skip_empty and rows.isEmpty()):
             merge(rows, f"{name}.{batch}")
 
     catch_up(landed_between(stream, *span), f"{folder}/{name}", merge_unless_empty, once=True)

@@ -36,7 +36,7 @@ def observation_upsert(spark: SparkSession, data_dir: str, cuts: Sequence[int] =
     raw, folder = stream_table(spark, data_dir, "raw_observations"), Settings(spark).state_folder("observation_upsert")
     store = CurrentObservations(spark, folder)
     for span in spans_between(cuts):
-        take_new_rows(raw, span, folder, store.merge)
+        take_new_rows(raw, span, folder, store.merge, skip_empty=False)
     return store.read()
 
 

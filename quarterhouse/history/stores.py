@@ -26,7 +26,10 @@ class CurrentObservations:
         self.table = KeyedTable(spark, f"{folder}/current_observations", self.SCHEMA, ["year", "series_id", "period"])
 
     def merge(self, raw: DataFrame, batch: str = "") -> None:
-        """Insert the new observations of a raw batch and update those that it supersedes."""
+        """Insert the new observations of a raw batch and update those that it supersedes. An empty one is skipped."""
+        # Looking for a first row can take a whole scan. Once the table has been written, its merge counts them anyway.
+        if not self.table.writes() and raw.isEmpty():
+            return
         # Ranked in the order of the table's key, the rows need no second sort when they are written.
         self.table.merge(latest(current.releases(raw), self.table.key, RELEASE_ORDER), self._superseding, batch)
 
@@ -62,9 +65,10 @@ class BestYears:
         self.add_totals(totals, batch)
         return totals
 
-    def add_totals(self, totals: DataFrame, batch: str) -> Write:
+    def add_totals(self, totals: DataFrame, batch: str) -> Write | None:
         """Like :meth:`add`, for a batch that is already summed by series and year."""
-        return self._rank_anew(self.totals.merge(totals, lambda new, old: self._summed(new.unionByName(old)), batch))
+        changed = self.totals.merge(totals, lambda new, old: self._summed(new.unionByName(old)), batch)
+        return self._rank_anew(changed) if changed else None
 
     def set_totals(self, totals: DataFrame) -> Write:
         """Replace the totals of some years. A year with a ``value_count`` of 0 no longer competes."""

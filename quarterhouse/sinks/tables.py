@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from quarterhouse.operators.ranking import latest
 from quarterhouse.operators.skew import broadcast_if_small, lookup_join
-from quarterhouse.session import checkpointed
+from quarterhouse.session import checkpointed, checkpointed_with_count
 from quarterhouse.sinks.storage import Folder, without_wildcards
 
 _FULL, _PART = "full", "part"
@@ -70,8 +70,9 @@ class Table:
     def read(self, matching: DataFrame | None = None, as_of: Write | None = None) -> DataFrame:
         """The table's rows, or those that agree with one of the distinct rows ``matching`` in all its columns."""
         writes = self.live_writes(as_of)
-        rows = self.rows_of(*writes)
-        return self._restricted(rows, matching) if writes and matching is not None else rows
+        if writes and matching is not None:
+            return self._looked_up(writes, checkpointed(matching))
+        return self.rows_of(*writes)
 
     def touched_by(self, write: Write, *columns: str) -> DataFrame:
         """The table's rows that agree in these columns with any row of a write."""
@@ -101,8 +102,11 @@ class Table:
         if len(writes) > _PARTS_BEFORE_COMPACTION and 2 * self._size(writes[1:]) >= self._size(writes[:1]):
             self.replace((rows or self.read)().hint("rebalance"))
 
+    def _looked_up(self, writes: Sequence[Write], matching: DataFrame) -> DataFrame:
+        """The rows that agree with ``matching``, which is read several times and so should come from a checkpoint."""
+        return self._restricted(self.rows_of(*writes), matching)
+
     def _restricted(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
-        matching = checkpointed(matching)
         if ordered := [name for name in self.sorted_by if name in matching.columns]:
             rows = rows.where(_within_ranges(matching, ordered))
         return self._agreeing(rows, matching).select(*rows.columns)
@@ -147,12 +151,9 @@ class KeyedTable(Table):
         ``matching`` has some or all of the key columns.
         """
         writes = self.live_writes(as_of)
-        if len(writes) <= 1:
+        if len(writes) <= 1 or matching is not None:
             return super().read(matching, as_of)
-        numbered = StructType([*self.schema, StructField(_WRITE_NO, LongType())])
-        if matching is not None:
-            return self._newest(self._restricted(self._scan(writes, numbered), matching))
-        upserts = self._scan(writes[1:], numbered)
+        upserts = self._numbered(writes[1:])
         # If both halves were partitioned alike, Spark 4.1 would rely on that in a later join, and fail where it reuses
         # one of their shuffles.
         newest = self._newest(upserts).hint("rebalance")
@@ -164,19 +165,34 @@ class KeyedTable(Table):
         self.compact_if_due()
         return write
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str = "") -> Write:
-        """Upsert what ``combine`` makes of these rows and the stored rows of the same keys, if there are any."""
-        if self.writes() and label not in self.labels():
-            rows = checkpointed(rows)
-            rows = combine(rows, self.read(matching=rows.select(*self.key)))
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str = ""
+    ) -> Write | None:
+        """Upsert what ``combine`` makes of these rows and the stored rows of the same keys, if there are any.
+
+        After the table's first write, a batch without rows neither reads nor writes it, and gives None.
+        """
+        if (writes := self.live_writes()) and label not in self.labels():
+            rows, count = checkpointed_with_count(rows, F.lit(True))
+            if not count:
+                return None
+            rows = combine(rows, self._looked_up(writes, rows.select(*self.key)))
         return self.upsert(rows, label)
 
+    def _looked_up(self, writes: Sequence[Write], matching: DataFrame) -> DataFrame:
+        if len(writes) == 1:
+            return super()._looked_up(writes, matching)
+        return self._newest(self._restricted(self._numbered(writes), matching))
+
     def _agreeing(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
         if set(matching.columns) != set(self.key):
             return super()._agreeing(rows, matching)
         # A whole key has one row per write at most, so no pass over the table has to look for hot ones.
         return rows.join(broadcast_if_small(matching), self.key, "left_semi")
 
+    def _numbered(self, writes: Sequence[Write]) -> DataFrame:
+        return self._scan(writes, StructType([*self.schema, StructField(_WRITE_NO, LongType())]))
+
     def _newest(self, numbered: DataFrame) -> DataFrame:
         return latest(numbered, self.key, [_WRITE_NO]).drop(_WRITE_NO)
 

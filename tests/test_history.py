@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from quarterhouse.cli import all_jobs
 from quarterhouse.history import jobs
@@ -12,7 +13,7 @@ from quarterhouse.history.stores import BestYears, CurrentObservations, SeriesHi
 from quarterhouse.layers import silver
 from quarterhouse.sinks.tables import KeyedTable
 from quarterhouse.sources.inputs import read_table
-from tests.inputs import full_year, series
+from tests.inputs import full_year, observation, series
 from tests.support import assert_same_rows, configure, defined_rows, rows_of
 
 
@@ -33,6 +34,42 @@ def test_a_later_upsert_merges_only_what_has_landed_since(spark, inputs, tmp_pat
     assert len(CurrentObservations(spark, f"{tmp_path}/state/observation_upsert").table.writes()) == 2
 
 
+def test_a_merge_into_a_stored_table_scans_its_files_once(spark, inputs, monkeypatch):
+    jobs.observation_upsert(spark, inputs.add(raw_observations=full_year("A", 2000, [1])))
+    for year in (2022, 2023, 2024):
+        inputs.add(raw_observations=full_year("A", 2000, [year], released=f"{year}-05-01"))
+    stop, scanned = StreamingQuery.stop, []
+
+    def recorded(query):
+        scanned.append(sum(progress.numInputRows for progress in query.recentProgress))
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", recorded)
+    assert rows_of(jobs.observation_upsert(spark, inputs.path), "value") == [(2024.0,)]
+    assert 0 < max(scanned) <= 3
+
+
+def test_a_merge_checkpoints_its_batch_once(spark, inputs, tmp_path, monkeypatch):
+    raw = read_table(spark, inputs.add(raw_observations=full_year("A", 2000, [1, 2, 3])), "raw_observations")
+    store, checkpoint, stored = CurrentObservations(spark, f"{tmp_path}/store"), type(raw).checkpoint, []
+    monkeypatch.setattr(type(raw), "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
+    for period in ("Q01", "Q02", "Q03"):
+        store.merge(raw.where(raw.period == period))
+    assert rows_of(store.read(), "value") == [(1.0,), (2.0,), (3.0,)]
+    assert len(stored) == 2
+
+
+def test_batches_that_are_empty_unusable_or_repeated_change_no_observation(spark, inputs):
+    assert jobs.observation_upsert(spark, inputs.path).isEmpty()
+    # Made-up lines, each with one field that is missing or unreadable.
+    fields = [(None, 2000, "Q01", 9), ("A", None, "Q01", 9), ("A", 2000, None, 9), ("A", 2000, "Q01", "-")]
+    unusable = [observation(*row, released) for row in fields for released in ("2022-05-01", "2024-05-01")]
+    rows = unusable + full_year("A", 2000, [1], released="2023-05-01") * 2
+    for _ in range(2):
+        found = jobs.observation_upsert(spark, inputs.add(raw_observations=rows))
+        assert rows_of(found, "series_id", "year", "period", "value") == [("A", 2000, "Q01", 1.0)]
+
+
 @pytest.mark.parametrize("name", ["observation_upsert", "best_year_incremental_refresh", "series_dimension_history"])
 def test_rows_added_with_an_equal_or_earlier_arrival_time_are_taken_once(spark, inputs, tmp_path, name):
     def deliver(series_id: str, year: int, landed: str) -> str:
@@ -75,6 +112,15 @@ def test_the_same_batch_is_added_to_the_totals_once(spark, inputs, tmp_path):
     assert rows_of(store.read()) == [("A", 2000, 6.0, 4, 4)]
 
 
+def test_a_batch_without_quarters_leaves_the_best_years_as_they_are(spark, inputs, tmp_path):
+    rows = [observation("A", 2000, "Q01", 1), observation("A", 2001, "Q05", 9)]
+    clean = silver.observations(read_table(spark, inputs.add(raw_observations=rows), "raw_observations"))
+    store = BestYears(spark, f"{tmp_path}/store")
+    for period in ("Q01", "Q05"):
+        store.add(clean.where(clean.period == period), period)
+    assert rows_of(store.read()) == [("A", 2000, 1.0, 1, 1)]
+
+
 @pytest.fixture
 def first_deliveries(inputs):
     years = [("A", 2000, [5]), ("A", 2001, [4]), ("B", 2000, [1]), ("C", 2000, [1])]
