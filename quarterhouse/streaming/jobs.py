stream_replay_removal: sort each line once, in smaller tasks

Symptom: Tasks held more rows as the table grew, until their sorts spilled to disk.
Evidence: Whole rows were sorted both before and after a shuffle of fixed width. On 6.4 million lines the first sort held 151 MB in a task and removed 0.4 percent of the rows.
Fix: Lines are shuffled unsorted, in blocks of neighbouring ids, and ranked once together with the stored ids. The number of tasks follows the table's size, unless a stream interval is set. Only lines with too many copies for one task are still reduced before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 774 -> 798 s, shuffle 2.31 -> 1.30 GB, spill 0.81 -> 0.00 GB, read 1.61 -> 1.36 GB, longest task 28 -> 6 s, peak JVM execution memory of a task 906 -> 84 MB; at 6 GB of input CPU 3417 -> 3645 s, shuffle 13.87 -> 7.81 GB, spill 7.67 -> 0.00 GB, read 11.77 -> 8.15 GB, longest task 29 -> 5 s, peak JVM execution memory of a task 1174 -> 235 MB; with hot keys, at 1 GB of input CPU 722 -> 788 s, shuffle 2.33 -> 1.47 GB, spill 0.80 -> 0.00 GB, read 1.68 -> 1.50 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 906 -> 84 MB.

@@ -10,7 +10,7 @@ from quarterhouse.config import Settings
 from quarterhouse.layers import silver
 from quarterhouse.session import parses_documents
 from quarterhouse.sources.flat_files import DATA, is_of_kind
-from quarterhouse.sources.inputs import read_table, read_tables, stream_table
+from quarterhouse.sources.inputs import read_table, read_tables, session_sized_for, stream_table
 from quarterhouse.sources.landing import DIRECTORY, LandingArea
 from quarterhouse.streaming import observations, requests
 
@@ -39,6 +39,9 @@ def stream_replay_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A copy has the ``line_id`` of its original, whereas a restatement has one of its own. No row is changed.
     """
+    # A stream that runs until it is stopped has to stay in the session where its caller can find it.
+    if not Settings(spark).stream_interval:
+        spark = session_sized_for(spark, data_dir, "raw_observations")
     raw, folder = _stream_and_folder(spark, data_dir, "raw_observations", "stream_replay_removal")
     return observations.without_replays(raw, folder)
 

@@ -9,7 +9,7 @@ from quarterhouse.functions.periods import month_label, month_of
 from quarterhouse.history.stores import BestYears
 from quarterhouse.layers import current, silver
 from quarterhouse.operators.ranking import latest
-from quarterhouse.operators.skew import lookup_join
+from quarterhouse.operators.skew import hot_key_filter, lookup_join
 from quarterhouse.quality.rules import broken_rules, with_failure_rate
 from quarterhouse.session import checkpointed, side_by_side
 from quarterhouse.sinks.alerts import raise_alerts
@@ -18,6 +18,8 @@ from quarterhouse.streaming.runner import catch_up
 
 KEPT = "kept"
 UNKNOWN_INDUSTRY = "(unknown)"
+# Neighbouring lines of a delivery have most fields in common, and compress well if they are shuffled together.
+_LINE_IDS_PER_BLOCK = 1024
 
 
 def split_by_hard_rules(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -55,15 +57,18 @@ def without_replays(raw: DataFrame, folder: str) -> DataFrame:
     """Append each ``line_id`` once, however long after its first arrival a copy comes.
 
     The stored table is the memory, so no state grows beside it. Only its ids within the batch's range are
-    read, and copies inside a batch are dropped before the shuffle.
+    read. They are ranked together with the batch, which is shuffled once and sorted only after that.
     """
     lines = Table(raw.sparkSession, f"{folder}/unique_lines", raw.schema, sorted_by=["line_id"])
 
     def store(rows: DataFrame, batch: str) -> None:
-        new = latest(rows, ["line_id"], ["landed_at"])
+        seen = _without_hot_copies(rows).withColumn("is_stored", F.lit(False))
         if lines.writes():
-            new = new.join(lines.read(matching=rows.select("line_id").distinct()), "line_id", "left_anti")
-        _append(lines, new, batch)
+            stored = lines.read(matching=rows.select("line_id").distinct()).select("line_id")
+            seen = seen.unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
+        blocks = seen.withColumn("block", F.floor(F.col("line_id") / _LINE_IDS_PER_BLOCK)).repartition("block")
+        once = latest(blocks, ["line_id", "block"], ["is_stored", "landed_at"])
+        _append(lines, once.where(~F.col("is_stored")).select(*rows.columns), batch)
 
     catch_up(raw, folder, store)
     return lines.read()
@@ -141,6 +146,12 @@ def sector_activity(raw: DataFrame, raw_series: DataFrame, sectors: DataFrame, f
     return table.read()
 
 
+def _without_hot_copies(rows: DataFrame) -> DataFrame:
+    """The rows, with each line that has too many copies for one task reduced to one before any shuffle."""
+    hot = hot_key_filter(rows, ["line_id"])
+    return rows if hot is None else rows.where(~hot).unionByName(latest(rows.where(hot), ["line_id"], ["landed_at"]))
+
+
 def _append(table: Table, rows: DataFrame, batch: str) -> None:
     table.append(rows, batch)
     table.compact_if_due()

@@ -1,6 +1,7 @@
 """Streams give the same tables however their input is cut and ordered, and wherever they are stopped."""
 
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -8,11 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quarterhouse.cli import jobs_of
+from quarterhouse.session import shuffle_tasks
 from quarterhouse.sinks.tables import Table
 from quarterhouse.streaming import jobs
 from tests import odd_inputs
 from tests.inputs import answer, at, document, full_year, landed, listing, observation, offer, record, sector, series
-from tests.support import assert_rows, assert_same_rows, configure, defined_rows, rows_of
+from tests.support import AS_IF_HUGE, assert_rows, assert_same_rows, configure, defined_rows, plan_of, rows_of
 
 STREAMED = ("raw_observations", "listing_pages", "file_responses", "population_responses")
 
@@ -58,8 +60,9 @@ def test_revisions_unseat_a_best_year_and_late_releases_do_not(spark, inputs):
     assert rows_of(jobs.stream_best_year(spark, inputs.path)) == [("A", 2001, 4.0, 1)]
 
 
-def test_with_an_interval_a_stream_keeps_taking_input_until_it_is_stopped(spark, inputs):
-    configure(spark, streamInterval="100 milliseconds")
+@pytest.mark.parametrize("sizes", [{}, {"taskBytes": 1}])
+def test_with_an_interval_a_stream_keeps_taking_input_until_it_is_stopped(spark, inputs, sizes):
+    configure(spark, streamInterval="100 milliseconds", **sizes)
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(jobs.stream_replay_removal, spark, inputs.path)
         while not (spark.streams.active or running.done()):
@@ -74,6 +77,41 @@ def test_with_an_interval_a_stream_keeps_taking_input_until_it_is_stopped(spark,
     assert rows_of(running.result(), "value") == [("1",), ("2",)]
 
 
+@pytest.fixture
+def appended(monkeypatch):
+    """Gathers the DataFrames that are appended to any table."""
+    append, frames = Table.append, []
+    monkeypatch.setattr(Table, "append", lambda table, rows, label: frames.append(rows) or append(table, rows, label))
+    return frames
+
+
+def test_replayed_lines_are_sorted_only_after_one_shuffle_that_grows_with_the_input(spark, inputs, appended):
+    jobs.stream_replay_removal(spark, inputs.add(raw_observations=full_year("A", 2000, [1, 2])))
+    configure(spark, taskBytes=2000 // spark.sparkContext.defaultParallelism)
+    jobs.stream_replay_removal(spark, inputs.add(raw_observations=full_year("A", 2001, [3, 4])))
+    steps = [re.findall(r"\n\(\d+\) (Exchange|Sort)\b", plan_of(rows)) for rows in appended]
+    assert steps == [["Exchange", "Sort"]] * 2
+    assert shuffle_tasks(appended[1].sparkSession) > shuffle_tasks(spark)
+
+
+def test_the_copies_of_a_hot_line_are_dropped_before_the_shuffle(spark, inputs, appended):
+    rows = full_year("A", 2000, [1]) * 50 + full_year("A", 2001, [2, 3]) * 2
+    found = jobs.stream_replay_removal(configure(spark, hotKeyRows=10), inputs.add(raw_observations=rows))
+    assert rows_of(found, "value") == [("1",), ("2",), ("3",)]
+    assert "row_number(), 1, Partial" in plan_of(appended[0])
+
+
+@pytest.mark.parametrize("limits", [{}, AS_IF_HUGE])
+def test_odd_lines_and_their_copies_are_stored_once_and_unchanged(spark, inputs, limits):
+    assert jobs.stream_replay_removal(configure(spark, **limits), inputs.path).isEmpty()
+    # Made-up lines that are blank but for their ids.
+    ids = [None, -(2**63), -1, 0, 1023, 1024, 2**63 - 2, 2**63 - 1]
+    rows = [observation(None, None, " ", "", line_id=line_id) for line_id in ids]
+    jobs.stream_replay_removal(spark, inputs.add(raw_observations=rows[::2] * 3))
+    found = jobs.stream_replay_removal(spark, inputs.add(raw_observations=rows[1:] + rows[1:4] * 2))
+    assert rows_of(found, "line_id", "series_id", "period", "value") == [(line_id, None, " ", "") for line_id in ids]
+
+
 def test_a_row_counts_under_the_first_rule_that_it_breaks(spark, inputs):
     fields = [(None, "x", "x"), ("A", "x", "x"), ("A", 2000, "-"), (" ", 2000, "NaN")]
     inputs.add(raw_observations=[observation(name, year, "Q01", value) for name, year, value in fields])

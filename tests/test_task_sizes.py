@@ -23,6 +23,7 @@ JOBS = [
     "key_uniqueness_audit",
     "index_rebase",
     "seasonal_adjustment",
+    "stream_replay_removal",
 ]
 
 
