best_year_vintages: shuffle narrower rows

Symptom: The job shuffled about four times the bytes that it read.
Evidence: On 6.4 million observations the first shuffle wrote 108 MB, with each release repeated for every vintage that knew it. The second wrote 47 MB of yearly totals wrapped in an array of structs.
Fix: A release travels only under the first vintage that knows it, and later vintages take it from there after the shuffle. Totals travel as plain columns, to ranking tasks that are no longer merged by size, so that these do not grow.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 732 -> 490 s, shuffle 1.73 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2972 -> 1849 s, shuffle 10.82 -> 8.52 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 2.20 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 310 -> 243 MB; with hot keys, at 1 GB of input CPU 714 -> 567 s, shuffle 1.79 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -11,6 +11,7 @@ from quarterhouse.layers import current, gold, silver
 from quarterhouse.layers.current import OBSERVATION_KEY, RELEASE_ORDER
 from quarterhouse.operators.timeline import Timeline, highest
 from quarterhouse.operators.versions import versions
+from quarterhouse.session import shuffle_tasks
 
 _ARRIVAL_ORDER = ("landed_at", "line_id")
 
@@ -56,22 +57,27 @@ def sizes_by_measure(raw: DataFrame, raw_series: DataFrame) -> DataFrame:
 def best_years_as_known(raw: DataFrame, vintages: Sequence[int]) -> DataFrame:
     """Each series' best year on the values that had landed when each of these years began.
 
-    All vintages come from one aggregation per series and year, so the observations are read and shuffled once.
+    All vintages come from one aggregation per series and year, so the observations are read and shuffled once. A
+    release is shuffled only under the first vintage that knows it, and the later ones take it from there.
     """
+    vintages = sorted(set(vintages))
     landed, period = F.col("landed_at"), F.col("period")
+    first_vintage = F.coalesce(*[F.when(landed < year_start(vintage), vintage) for vintage in vintages])
 
-    def as_known(vintage: int) -> Column:
-        known = landed < year_start(vintage)
-        values = [current.latest_finite_value((period == quarter) & known) for quarter in QUARTERS]
-        return F.struct(
-            F.lit(vintage).alias("vintage"),
-            sum(map(F.zeroifnull, values)).alias("total_value"),
-            sum(value.isNotNull().cast("int") for value in values).alias("quarter_count"),
-        )
+    sums, stacked = [], []
+    for vintage in vintages:
+        known = [F.col("first_vintage") == first for first in vintages if first <= vintage]
+        values = [current.latest_finite_value(*[(period == quarter) & part for part in known]) for quarter in QUARTERS]
+        total, count = f"total_value_{vintage}", f"quarter_count_{vintage}"
+        sums.append(sum(map(F.zeroifnull, values)).alias(total))
+        sums.append(sum(value.isNotNull().cast("int") for value in values).alias(count))
+        stacked += [F.lit(vintage), total, count]
 
     releases = current.releases(raw.where(landed < year_start(max(vintages))), "landed_at", periods=QUARTERS)
-    years = releases.groupBy("series_id", "year").agg(F.array(*map(as_known, vintages)).alias("vintages"))
-    totals = years.repartition("series_id").select("series_id", "year", F.inline_outer("vintages"))
+    years = releases.withColumn("first_vintage", first_vintage).groupBy("series_id", "year").agg(*sums)
+    per_vintage = F.stack(F.lit(len(vintages)), *stacked).alias("vintage", "total_value", "quarter_count")
+    # The rows multiply after this shuffle, so its tasks are not to be merged for how little they read.
+    totals = years.repartition(shuffle_tasks(raw.sparkSession), "series_id").select("series_id", "year", per_vintage)
     best = gold.best_years(totals.where(F.col("quarter_count") > 0), ["vintage"])
     return best.select("vintage", "series_id", "year", "total_value", "quarter_count")
 

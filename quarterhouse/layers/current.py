@@ -29,9 +29,13 @@ def releases(raw: DataFrame, *keep: str, periods: Collection[str] | None = None)
     return clean(raw.where(wanted), *RELEASE_ORDER, *keep)
 
 
-def latest_finite_value(among: Column) -> Column:
-    """Aggregate: the value of the latest release that meets a condition; null if it is not finite."""
-    return finite_or_null(F.max(F.when(among, F.struct(*RELEASE_ORDER, "value"))).value)
+def latest_finite_value(among: Column, *or_among: Column) -> Column:
+    """Aggregate: the value of the latest release that meets any of the conditions; null if it is not finite.
+
+    Spark keeps and shuffles one release per condition, however many columns of an aggregation use it.
+    """
+    newest = [F.max(F.when(condition, F.struct(*RELEASE_ORDER, "value"))) for condition in (among, *or_among)]
+    return finite_or_null((F.greatest(*newest) if or_among else newest[0]).value)
 
 
 def years(raw: DataFrame, columns: Mapping[str, str] = QUARTER_COLUMNS) -> DataFrame:

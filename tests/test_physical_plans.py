@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterhouse.analytics import jobs as analytics
+from quarterhouse.history import jobs as history
 from quarterhouse.history.file_changes import row_changes
 from quarterhouse.history.stores import CurrentObservations
 from quarterhouse.ingestion import changes
@@ -25,6 +27,18 @@ def shuffled_columns(plan: str) -> set[str]:
     return set(re.findall(r"(\w+)#", " ".join(inputs)))
 
 
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Run a plan that is not adaptive, and sum the uncompressed bytes of its shuffles."""
+    rows.collect()
+    total, steps = 0, [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(no) for no in range(step.children().size())]
+        if step.nodeName() == "Exchange":
+            total += step.metrics().apply("dataSize").value()
+    return total
+
+
 def test_yearly_totals_read_four_columns_and_sum_before_the_shuffle(spark, odd_dir):
     plan = plan_of(gold.yearly_totals(silver.observations(read_table(spark, odd_dir, "raw_observations"))))
     assert "ReadSchema: struct<series_id:string,year:string,period:string,value:string>" in plan
@@ -37,6 +51,14 @@ def test_current_values_need_one_shuffle_of_partial_results(spark, odd_dir):
     assert "value" not in shuffled_columns(plan)
 
 
+def test_further_vintages_shuffle_no_release_again(spark, inputs):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    inputs.add(raw_observations=full_year("A", 2000, [1, 2, 3, 4], landed="2021-05-01"))
+    known_in_one = shuffled_bytes(history.best_year_vintages(spark, inputs.path, range(2019, 2023)))
+    known_in_all = shuffled_bytes(history.best_year_vintages(spark, inputs.path, range(2022, 2026)))
+    assert known_in_all == known_in_one > 0
+
+
 @pytest.mark.parametrize("job", [analytics.index_rebase, analytics.seasonal_adjustment])
 def test_a_restated_series_is_reduced_to_current_values_before_it_meets_its_entry(spark, inputs, job):
     releases = [row for name in "AB" for value in range(1, 51) for row in full_year(name, 2017, [value] * 4)]

@@ -33,6 +33,18 @@ def test_a_row_that_lands_as_a_year_begins_is_not_in_its_vintage(spark, inputs):
     assert_rows(jobs.best_year_vintages(spark, inputs.path), [(2022, "A", 2000, 1, 1), *later])
 
 
+def test_a_vintage_takes_the_latest_release_among_all_earlier_arrivals(spark, inputs):
+    # Made-up lines: a late older release, a revision to NaN, and four that lack a field.
+    releases = [("Q01", 1, JUNE), ("Q01", 9, MARCH, NEXT_YEAR), ("Q02", 2, JUNE), ("Q02", "NaN", "2023-02-01")]
+    unusable = [(None, 2000, "Q03", 9), ("A", None, "Q03", 9), ("A", 2000, None, 9), ("A", 2000, "Q03", None)]
+    rows = [observation("A", 2000, *release) for release in releases] + [observation(*row) for row in unusable]
+    assert_rows(jobs.best_year_vintages(spark, inputs.path), [])
+    inputs.add(raw_observations=rows)
+    inputs.add(raw_observations=[*rows[::2], observation("A", 2001, "Q01", 3, NEXT_YEAR)])
+    found = jobs.best_year_vintages(spark, inputs.path, vintages=(2025, 2022, 2020, 2023, 2022))
+    assert_rows(found, [(2022, "A", 2000, 3, 2), (2023, "A", 2000, 3, 2), (2025, "A", 2001, 3, 1)])
+
+
 def test_a_restored_value_counts_as_unrevised(spark, inputs):
     values = {"Q01": [1, 5, 1], "Q02": [1, 2], "Q03": [4, 1], "Q04": [7, "NaN"]}
     rows = [observation("A", 2000, period, value) for period in values for value in values[period]]
